@@ -24,6 +24,7 @@ from tallyhouse.jobs.reports import ReportOptions, Reports
 from tallyhouse.plans.reports import consumption
 from tallyhouse.session import output_folder
 from tallyhouse.settings import DEFAULT_RUN_DATE, REPORTED_PERIODS, Period
+from tallyhouse.sinks.files import write_csv
 from tallyhouse.sinks.keyed_table import NO_VERSION
 from tallyhouse.sinks.publish import publish_counts
 from tallyhouse.sources.tables import Tables
@@ -124,6 +125,15 @@ def published_overview(
     return amounts_as_doubles(published.table.read())
 
 
+def published_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
+    """The negotiated rates as cleaned and published for readers, without a whole run."""
+    reports = _reports(spark, data_dir, output_dir, **options)
+    [published] = reports.publish_reports({"tarif_nego": reports.negotiated_rates.read()})
+    return published.table.read()
+
+
 def entity_tabs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
@@ -140,6 +150,13 @@ def entity_tabs(
     )
 
 
+def entity_tab_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
+    """The rows, columns and cells of the two published entity tables."""
+    return publish_counts(spark, _reports(spark, data_dir, output_dir, **options).entity_tabs)
+
+
 def report_pack(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
@@ -203,6 +220,14 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     return amounts_as_doubles(register.read())
 
 
+def billing_register_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """All billing records, exported as CSV with the nested address as JSON, and read back."""
+    path = f"{output_folder(spark, output_dir)}/billing_register"
+    return write_csv(Tables(spark, data_dir).billings, path).read()
+
+
 def bills_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A stored copy of the bills with the export merged in, the latest version winning."""
     tables = Tables(spark, data_dir)

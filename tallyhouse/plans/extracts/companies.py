@@ -128,6 +128,11 @@ def company_crm_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.drop_columns_matching(companies_with_crm(spark, data_dir), JOIN_LEFTOVERS)
 
 
+def crm_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered organisation with its place, and its custom fields under readable names."""
+    return Tables(spark, data_dir).organisations
+
+
 def crm_status_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every organisation's status code beside the label it is reported under."""
     label = map_codes(F.col("status_code"), CRM_STATUS_LABELS).alias("company_status")

@@ -1,0 +1,7 @@
+SELECT societyId, page, coalesce(string_agg(record_id, ',' ORDER BY record_id), '') AS record_ids
+FROM (
+    SELECT s._id AS societyId, b._id AS record_id,
+           (row_number() OVER (PARTITION BY s._id ORDER BY b._id) - 1) // 100 AS page
+    FROM societies s LEFT JOIN billings b ON lower(b.companyId) = s._id
+)
+GROUP BY ALL
