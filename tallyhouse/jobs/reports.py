@@ -190,8 +190,8 @@ class Reports:
         return saved
 
     def _publish(self, destination: str, tabs: Mapping[str, DataFrame]) -> list[Publication]:
-        root, fmt = f"{self.output_dir}/published", self.options.publish_format
-        publications = publish_tables(self.spark, tabs, root, destination, fmt)
+        fmt = self.options.publish_format
+        publications = publish_tables(self.spark, tabs, self.output_dir, destination, fmt)
         for publication in publications:
             logger.info("%s/%s: %d cells", destination, publication.name, publication.n_cells)
         return publications

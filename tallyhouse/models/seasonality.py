@@ -40,7 +40,8 @@ def seasonality_segments(
         .sortWithinPartitions("societyId")
     ).withColumn("features", array_to_vector("profile"))
 
-    if profiles.isEmpty():
+    # K-means fails unless there are two different points.
+    if not profiles.agg(F.min("profile") != F.max("profile")).first()[0]:
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
         learners = [KMeans(k=n_segments, seed=s, predictionCol="segment") for s in range(n_starts)]

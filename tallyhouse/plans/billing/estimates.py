@@ -58,7 +58,8 @@ def approx_bill_quantiles(
     Each is an amount that occurs, whose rank is off by at most ``1 / accuracy`` of the bills.
     """
     priced = summary.where(F.col("amount").isNotNull())
-    estimates = F.percentile_approx("amount", list(_PERCENTILES.values()), accuracy)
+    shares = list(_PERCENTILES.values())
+    estimates = F.percentile_approx(F.col("amount").cast("double"), shares, accuracy)
     return (
         counted_bills(priced, societies)
         .rollup("month")

@@ -64,14 +64,15 @@ def publish_tables(
     destination: str,
     fmt: str = "parquet",
 ) -> list[Publication]:
-    """Write each table, as it is, to ``root/destination/name``.
+    """Write each table, as it is, to ``root/published/destination/name``.
 
     Earlier content is replaced in full, and only if all the tables could be written.
     """
     if len({name.casefold() for name in tables}) < len(tables):
         raise ValueError("Names that differ only by case need separate destinations")
     with Delivery(spark, root) as delivery:
-        writes = [partial(delivery.write, df, f"{destination}/{n}", fmt) for n, df in tables.items()]
+        folder = f"published/{destination}"
+        writes = [partial(delivery.write, df, f"{folder}/{n}", fmt) for n, df in tables.items()]
         written = concurrently(spark, writes)
     return [Publication(destination, *pair) for pair in zip(tables, written, strict=True)]
 
