@@ -1,4 +1,4 @@
-"""The command line: ``python -m tallyhouse {run,query,list}``."""
+"""The command line: ``python -m tallyhouse {run,query,stream,list}``."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
+from pyspark.sql import DataFrame
+
 from tallyhouse.catalog import all_queries
 from tallyhouse.functions.calendar import midnight
 from tallyhouse.jobs.reporting_run import SUCCESS, run_reporting
@@ -17,6 +19,22 @@ from tallyhouse.session import build_session
 from tallyhouse.settings import CUTOFF, EXCLUDED_NAMES, REPORTED_PERIODS, CrmFields, Period
 from tallyhouse.sinks.delivery import Delivery
 from tallyhouse.sources.tables import Tables
+from tallyhouse.streaming.company_status import CompanyStatus
+from tallyhouse.streaming.export_ingest import ExportIngest
+from tallyhouse.streaming.job import watch
+from tallyhouse.streaming.silence import SilenceAlerts
+from tallyhouse.streaming.spend import MonthlyConsumption, WeeklyRefunds
+from tallyhouse.streaming.unbilled_items import UnbilledItems
+
+# How to make each stream job from the input tables, its folder and the run date.
+_STREAM_JOBS = {
+    "monthly_consumption": lambda tables, folder, _: MonthlyConsumption(tables.societies, folder),
+    "weekly_refunds": lambda tables, folder, _: WeeklyRefunds(tables.societies, folder),
+    "silence_alerts": lambda tables, folder, day: SilenceAlerts(tables.societies, folder, day),
+    "export_ingest": lambda tables, folder, _: ExportIngest(tables.spark, folder),
+    "unbilled_items": lambda tables, folder, day: UnbilledItems(tables.spark, folder, day),
+    "company_status": lambda tables, folder, _: CompanyStatus(tables.spark, folder),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -51,9 +69,20 @@ def _query(args: argparse.Namespace) -> int:
     extras = {"output_dir": args.output} if "output_dir" in accepted else {}
     if "run_date" in accepted or "options" in accepted:
         extras["run_date"] = args.run_date
-    with Delivery(spark, args.output) as delivery:
-        result = delivery.write(query(spark, args.input, **extras), f"results/{args.name}", args.format)
-    print(f"{result.n_rows:,} rows in {result.path}")
+    return _deliver(query(spark, args.input, **extras), args)
+
+
+def _stream(args: argparse.Namespace) -> int:
+    tables = Tables(build_session(), args.input)
+    job = _STREAM_JOBS[args.name](tables, f"{args.output}/streams/{args.name}", args.run_date)
+    streams = [watch(tables.spark, t, tables.path(t), args.files_per_batch) for t in job.reads]
+    return _deliver(job.catch_up(*streams), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
+    with Delivery(result.sparkSession, args.output) as delivery:
+        written = delivery.write(result, f"results/{args.name}", args.format)
+    print(f"{written.n_rows:,} rows in {written.path}")
     return 0
 
 
@@ -108,5 +137,10 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(command=_query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
 
+    stream = commands.add_parser("stream", parents=[common], help="take in newly arrived files")
+    stream.set_defaults(command=_stream)
+    stream.add_argument("name", choices=_STREAM_JOBS)
+    stream.add_argument("--files-per-batch", type=int, help="the most files to take in at once")
+
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
     return parser

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.ordered import group_sum, previous, scan_in_order
-from tallyhouse.operators.skew import find_hot_keys
+from tallyhouse.operators.skew import find_hot_keys, with_group_aggregates
 from tallyhouse.plans.ledger import counted_bills
 from tallyhouse.session import materialize
 
@@ -30,9 +30,7 @@ def bill_anomaly_scores(summary: DataFrame, societies: DataFrame) -> DataFrame:
     """Every counted bill with its four surprises, their sum ``score`` and the main ``reason``."""
     bills = materialize(_with_habits(summary, societies))
     overall = bills.agg(*(f(f"log_{name}") for name in _MEASURED for f in (F.avg, F.var_pop))).first()
-    bills = scan_in_order(
-        bills, ["societyId", "billingId"], ["bill_id"], {"n_same_entity": group_sum(F.lit(1))}
-    )
+    bills = with_group_aggregates(bills, ["societyId", "billingId"], {"n_same_entity": F.count("*")})
     n_same_kind = F.when(F.col("is_charge"), F.col("n_charges")).otherwise(
         F.col("n_bills") - F.col("n_charges")
     )

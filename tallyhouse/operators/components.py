@@ -7,10 +7,18 @@ about as many passes as its length has binary digits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import materialize, shuffle_partitions
+from tallyhouse.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    hot_group_rows,
+    with_group_aggregates,
+)
+from tallyhouse.session import materialize
+
+_NO_HUBS = HotKeys(("node",))
 
 
 def link_by_shared_values(holdings: DataFrame, member: str, value: str) -> DataFrame:
@@ -21,7 +29,7 @@ def link_by_shared_values(holdings: DataFrame, member: str, value: str) -> DataF
     the smallest of them, so a value held n times costs n edges rather than n squared.
     """
     pairs = holdings.select(F.col(value).alias("node"), F.col(member).alias("neighbour")).dropna()
-    edges = _with_smallest_neighbour(pairs).select("neighbour", "smallest")
+    edges = _with_smallest_neighbour(materialize(pairs)).select("neighbour", "smallest")
     return connected_components(edges).withColumnRenamed("node", member)
 
 
@@ -34,58 +42,50 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("neighbour")
     )
-    downward = materialize(downward.distinct())
-    while not _only_stars(downward):
-        downward = materialize(_small_star(_large_star(downward)))
+    while True:
+        downward = materialize(downward.distinct())
+        both_ways = downward.union(downward.select("neighbour", "node"))
+        n_unsettled, n_hubs = _take_stock(both_ways)
+        if n_unsettled == 0:
+            break
+        hubs = find_hot_keys(both_ways, ["node"]) if n_hubs else _NO_HUBS
+        downward = _small_star(_large_star(both_ways, hubs), hubs)
     leaves = downward.select("node", F.col("neighbour").alias("root"))
     centres = leaves.select(F.col("root").alias("node"), "root").distinct()
     return leaves.unionByName(centres)
 
 
-def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
-    """Add each node's ``smallest`` neighbour to its edges, spreading a hub over all tasks."""
-    ways = shuffle_partitions(edges.sparkSession)
-    salted = edges.withColumn("salt", F.pmod(F.xxhash64("neighbour"), F.lit(ways)))
-    minima = (
-        salted.groupBy("node", "salt")
-        .agg(F.min("neighbour").alias("smallest"))
-        .withColumn("smallest", F.min("smallest").over(Window.partitionBy("node")))
+def _take_stock(both_ways: DataFrame) -> tuple[int, int]:
+    """Count the nodes that are neither leaf nor centre of a star, and those with hot degrees."""
+    nodes = both_ways.groupBy("node").agg(
+        F.count("*").alias("degree"),
+        F.bool_or(F.col("neighbour") < F.col("node")).alias("points_down"),
     )
-    return salted.join(minima, ["node", "salt"]).drop("salt")
+    unsettled = F.col("points_down") & (F.col("degree") > 1)
+    is_hub = F.col("degree") >= hot_group_rows(both_ways.sparkSession)
+    return nodes.agg(F.count_if(unsettled), F.count_if(is_hub)).first()
 
 
-def _both_ways(downward: DataFrame) -> DataFrame:
-    return downward.union(downward.select("neighbour", "node"))
+def _with_smallest_neighbour(edges: DataFrame, hubs: HotKeys | None = None) -> DataFrame:
+    return with_group_aggregates(edges, ["node"], {"smallest": F.min("neighbour")}, hubs)
 
 
-def _large_star(downward: DataFrame) -> DataFrame:
+def _large_star(both_ways: DataFrame, hubs: HotKeys) -> DataFrame:
     """Tie every node's larger neighbours to the smallest node of its neighbourhood."""
     return (
-        _with_smallest_neighbour(_both_ways(downward))
+        _with_smallest_neighbour(both_ways, hubs)
         .where(F.col("neighbour") > F.col("node"))
         .select(F.col("neighbour").alias("node"), F.least("node", "smallest").alias("neighbour"))
     )
 
 
-def _small_star(downward: DataFrame) -> DataFrame:
-    """Tie every node and its smaller neighbours to the smallest of them."""
+def _small_star(downward: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Tie every node and its smaller neighbours to the smallest of them.
+
+    The large star gives no node more smaller neighbours than it had, so the hubs are the same.
+    """
     to_smallest = F.col("neighbour") == F.col("smallest")
     moved = F.when(to_smallest, F.col("node")).otherwise(F.col("neighbour"))
-    return (
-        _with_smallest_neighbour(downward)
-        .select(moved.alias("node"), F.col("smallest").alias("neighbour"))
-        .distinct()
-    )
-
-
-def _only_stars(downward: DataFrame) -> bool:
-    """Whether every node that points to a smaller one has no other edge."""
-    degrees = (
-        _both_ways(downward)
-        .groupBy("node")
-        .agg(
-            F.count("*").alias("degree"),
-            F.bool_or(F.col("neighbour") < F.col("node")).alias("points_down"),
-        )
+    return _with_smallest_neighbour(downward, hubs).select(
+        moved.alias("node"), F.col("smallest").alias("neighbour")
     )
-    return degrees.where(F.col("points_down") & (F.col("degree") > 1)).isEmpty()

@@ -116,18 +116,22 @@ def scan_in_order(
     n_slices = shuffle_partitions(df.sparkSession)
     ranged = df.where(hot.holds_row).repartitionByRange(n_slices, *keys, *order)
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    # One slice per task; hashing the slice numbers would give some tasks several.
+    placed = sliced.repartitionById(n_slices, _SLICE)
     for stage in stages:
-        sliced = _scan_slices(sliced, keys, order, stage)
+        sliced = placed = _scan_slices(sliced, placed, keys, order, stage)
     same_types = [F.col(field.name).cast(field.dataType) for field in ordinary.schema.toNullable()]
     return ordinary.unionByName(sliced.select(same_types))
 
 
 def _scan_slices(
     sliced: DataFrame,
+    placed: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     measures: Mapping[str, Measure],
 ) -> DataFrame:
+    """Add the measures to ``placed``. Summaries come from ``sliced``: the same rows, anywhere."""
     slice_keys = [*keys, _SLICE]
     summaries = sliced.groupBy(slice_keys).agg(
         *(m.summary(F.struct(*order)).alias(name) for name, m in measures.items())
@@ -139,7 +143,7 @@ def _scan_slices(
     )
     # One row per hot key and per slice border: under twice the number of shuffle partitions.
     same_slice = [F.col(key).eqNullSafe(F.col("_of")[key]) for key in slice_keys]
-    joined = sliced.join(F.broadcast(carries), same_slice)
+    joined = placed.join(F.broadcast(carries), same_slice)
     rows = Window.partitionBy(slice_keys).orderBy(*order)
     return joined.withColumns(
         {name: m.combine(m.local(rows), F.col("_carry")[name]) for name, m in measures.items()}

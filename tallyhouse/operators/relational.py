@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.ordered import row_number, scan_in_order
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import find_hot_keys, salted_join
 
 
 def flatten_struct(df: DataFrame, column: str, prefix: str = "") -> DataFrame:
@@ -78,28 +78,27 @@ def lookup_nested(
     *,
     child_id: str,
     into: str,
-    page_size: int | None = None,
+    page_size: int = 100_000,
 ) -> DataFrame:
     """Give each parent the array ``into`` of its whole child rows, sorted by ``child_id``.
 
-    Null matches null, and a parent without children gets an empty array.
-
-    With ``page_size`` a parent has a row per ``page`` (from 0) of at most that many children,
-    which works for families of any size. Without it a family must fit into one row.
+    Null matches null, and a parent without children gets an empty array. A family of more than
+    ``page_size`` continues in further rows, numbered by ``page`` from 0, so none is ever too
+    large for a row or a task.
     """
     child = F.struct(child_id, *(name for name in children.columns if name != child_id))
-    family = children.select(F.col(child_key).alias("_parent"), child.alias("_child"))
-    related = F.col(parent_key).eqNullSafe(F.col("_parent"))
-    if page_size is None:
-        # Orphans go first, so that no array is built which no parent would receive.
-        family = family.join(parents.select(parent_key), related, "left_semi")
-        groups = family.groupBy("_parent")
-    else:
-        order = [F.col("_child")[child_id]]
-        numbered = scan_in_order(family, ["_parent"], order, {"_position": row_number()})
-        page = F.floor((F.col("_position") - 1) / page_size)
-        groups = numbered.groupBy("_parent", page.alias("page"))
-    nested = groups.agg(F.sort_array(F.collect_list("_child")).alias(into))
-    joined = parents.join(nested, related, "left").drop("_parent")
-    joined = joined.withColumn(into, F.coalesce(into, F.array()))
-    return joined if page_size is None else joined.fillna({"page": 0})
+    # Inside an array, a null key joins like any other.
+    family = children.select(F.array(child_key).alias("_parent"), child.alias("_child"))
+    parents = parents.withColumn("_parent", F.array(parent_key))
+
+    hot = find_hot_keys(family, ["_parent"])
+    order = [F.col("_child")[child_id]]
+    pages = (
+        scan_in_order(family, ["_parent"], order, {"_position": row_number()}, hot=hot)
+        .groupBy("_parent", F.floor((F.col("_position") - 1) / page_size).alias("page"))
+        .agg(F.sort_array(F.collect_list("_child")).alias(into))
+    )
+    with_children = salted_join(pages, parents, ["_parent"], row_id="page", hot=hot)
+    childless = parents.join(family.select("_parent").distinct(), "_parent", "left_anti")
+    empty_page = childless.withColumns({"page": F.lit(0), into: F.array()})
+    return empty_page.unionByName(with_children).drop("_parent")

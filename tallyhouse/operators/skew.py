@@ -1,11 +1,11 @@
-"""Finding the keys that would overload one task, and joining on them evenly."""
+"""Finding the keys that would overload one task, and joining and aggregating around them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_partitions
@@ -28,7 +28,7 @@ class HotKeys:
     """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
+    hashes: tuple[int, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -39,6 +39,11 @@ class HotKeys:
         return F.xxhash64(*self.keys).isin(*self.hashes)
 
 
+def hot_group_rows(spark: SparkSession) -> int:
+    """The number of rows from which the session treats a group as hot."""
+    return int(spark.conf.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Probe the key columns of ``df`` for groups too large to leave to one task.
 
@@ -46,7 +51,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     holds fewer rows than an average partition does.
     """
     spark = df.sparkSession
-    hot_rows = int(spark.conf.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
+    hot_rows = hot_group_rows(spark)
     fraction = min(1.0, _SIGHTINGS / hot_rows)
     heaviest = (
         df.select(*keys)
@@ -103,3 +108,25 @@ def salted_join(
     last_salt = F.when(hot.holds_row, ways - 1).otherwise(0)
     copied = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
+
+
+def with_group_aggregates(
+    df: DataFrame,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Column],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Add to every row some aggregates, by name, of its whole group. Null is a key too.
+
+    Ordinary groups use a window. The rows of a hot group are not shuffled at all: they are
+    aggregated where they lie, and the results are sent back to them.
+    """
+    hot = find_hot_keys(df, keys) if hot is None else hot
+    windowed = {name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()}
+    if not hot:
+        return df.withColumns(windowed)
+    heavy = df.where(hot.holds_row).withColumn("_group", F.struct(*keys))
+    results = heavy.groupBy("_group").agg(*(value.alias(name) for name, value in aggregates.items()))
+    # One row per hot key, and so at most one per shuffle partition.
+    heavy = heavy.join(F.broadcast(results), "_group").drop("_group")
+    return df.where(~hot.holds_row).withColumns(windowed).unionByName(heavy)

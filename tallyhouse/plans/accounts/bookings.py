@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.calendar import format_month, utc_day
 from tallyhouse.functions.company import FLIGHT_CODE, HOTEL_CODE, is_active, list_price, pack_name
 from tallyhouse.functions.money import ratio, to_number, total
 from tallyhouse.operators.relational import lookup_nested
@@ -16,26 +17,38 @@ from tallyhouse.plans.ledger import companies
 from tallyhouse.settings import CONFIRMED_ITEM
 
 
-def company_items(
-    societies: DataFrame, trip_items: DataFrame, page_size: int | None = None
-) -> DataFrame:
+def company_items(societies: DataFrame, trip_items: DataFrame, **paging: int) -> DataFrame:
     """Each active company with its whole items as the array ``items``, in the order of their ids.
 
-    A company without an ``id`` gets the items without a company. Pass ``page_size`` where one
-    company's items may be too many for a single row.
+    A company without an ``id`` gets the items without a company. One with more items than
+    ``page_size`` has several rows; see ``lookup_nested``.
     """
     active = companies(societies.where(is_active()), "id")
     return lookup_nested(
-        active, trip_items, "id", "society._id", child_id="_id", into="items", page_size=page_size
+        active, trip_items, "id", "society._id", child_id="_id", into="items", **paging
     )
 
 
-def list_item_ids(nested: DataFrame) -> DataFrame:
+def item_ids_per_page(nested: DataFrame) -> DataFrame:
     """Flatten ``company_items`` to the number of items and their ids, joined by commas."""
-    listed = {"n_items": F.size("items").cast("long"), "item_ids": F.array_join("items._id", ",")}
+    ids = F.col("items._id")
+    listed = {"n_items": F.size(ids).cast("long"), "item_ids": F.array_join(ids, ",")}
     return nested.withColumns(listed).drop("items")
 
 
+def item_ids_per_company(nested: DataFrame) -> DataFrame:
+    """The same with a company's pages strung together.
+
+    One text value holds at most 2 GB, or some 80 million ids; beyond that, read the pages.
+    """
+    pages = F.sort_array(F.collect_list(F.struct("page", "item_ids")))
+    return (
+        item_ids_per_page(nested)
+        .groupBy("societyId", "id")
+        .agg(F.sum("n_items").alias("n_items"), F.array_join(pages["item_ids"], ",").alias("item_ids"))
+    )
+
+
 def negotiated_rate_usage(societies: DataFrame, trip_items: DataFrame) -> DataFrame:
     """The share of confirmed items booked at a negotiated rate, per active company and item type.
 
@@ -76,6 +89,29 @@ def negotiated_rate_usage(societies: DataFrame, trip_items: DataFrame) -> DataFr
     )
 
 
+def billing_delays(trip_items: DataFrame, bills: DataFrame) -> DataFrame:
+    """Per booking month and item type, how many calendar days confirmed items wait for a bill.
+
+    The percentiles are exact and cover the items that have a dated bill. They are merged from
+    counts per whole number of days, which the calendar bounds.
+    """
+    items = trip_items.where((F.col("status") == CONFIRMED_ITEM) & F.col("createdAt").isNotNull())
+    dates = bills.select(F.col("_id").alias("billId"), utc_day("createdAt").alias("billed_on"))
+    booked_on = utc_day("createdAt")
+    days = F.date_diff("billed_on", booked_on)
+    return (
+        salted_join(items, dates, ["billId"], "left", row_id="_id")
+        .groupBy(format_month(booked_on).alias("yearMonth"), "type")
+        .agg(
+            F.count("*").alias("n_items"),
+            F.count(days).alias("n_billed"),
+            F.median(days).alias("median_days"),
+            F.percentile(days, 0.9).alias("p90_days"),
+            total("price.amount", where=days.isNull()).alias("unbilled_amount"),
+        )
+    )
+
+
 def subscription_revenue(societies: DataFrame) -> DataFrame:
     """Per pack, what active companies agreed to pay against the list price of their subscriptions.
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.company import CARD_HOLDER
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import or_zero, total
 from tallyhouse.operators.components import link_by_shared_values
-from tallyhouse.operators.ordered import group_sum, scan_in_order
 from tallyhouse.operators.relational import first_per_group
+from tallyhouse.operators.skew import with_group_aggregates
 from tallyhouse.plans.ledger import companies
 from tallyhouse.session import materialize
 
@@ -97,5 +97,5 @@ def payer_groups(summary: DataFrame, societies: DataFrame) -> DataFrame:
         .join(spend, "societyId", "left")
         .select("societyId", F.coalesce("root", "societyId").alias("group_id"), "spend")
     )
-    totals = {"group_size": group_sum(F.lit(1)), "group_spend": group_sum(F.col("spend"))}
-    return scan_in_order(members, ["group_id"], ["societyId"], totals).drop("spend")
+    totals = {"group_size": F.count("*"), "group_spend": F.sum(or_zero("spend"))}
+    return with_group_aggregates(members, ["group_id"], totals).drop("spend")

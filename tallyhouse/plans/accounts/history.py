@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import fiscal_start_year, fiscal_year_name, utc_day
-from tallyhouse.functions.money import total
+from tallyhouse.functions.calendar import fiscal_start_year, fiscal_year_name, format_month, utc_day
+from tallyhouse.functions.company import is_active
+from tallyhouse.functions.money import or_zero, total
 from tallyhouse.operators.ordered import asof_join, previous, scan_in_order
 from tallyhouse.operators.skew import find_hot_keys
 from tallyhouse.plans.ledger import of_known_companies
@@ -40,6 +41,28 @@ def company_history(states: DataFrame) -> DataFrame:
     )
 
 
+def subscription_movements(states: DataFrame) -> DataFrame:
+    """How the list value of active companies' subscriptions moved in each month with a change.
+
+    Every change is valued against the company's state before it, as value ``won`` from nothing,
+    ``upgraded``, ``downgraded`` or ``lost`` altogether. ``closing_value`` is their running total.
+    """
+    value, before = F.col("value"), or_zero("before")
+    worth = F.when(is_active(), F.col("list_price")).otherwise(0).alias("value")
+    changes = materialize(states.select("societyId", *CHANGE_ORDER, worth).distinct())
+    steps = scan_in_order(changes, ["societyId"], CHANGE_ORDER, {"before": previous(value)})
+    delta, continues = value - before, (before != 0) & (value != 0)
+    months = steps.groupBy(format_month(utc_day("changedAt")).alias("yearMonth")).agg(
+        total(delta, where=before == 0).alias("won"),
+        total(delta, where=continues & (delta > 0)).alias("upgraded"),
+        total(delta, where=continues & (delta < 0)).alias("downgraded"),
+        total(delta, where=value == 0).alias("lost"),
+        total(delta).alias("net"),
+    )
+    # One row per calendar month is left.
+    return months.withColumn("closing_value", F.sum("net").over(Window.orderBy("yearMonth")))
+
+
 def spend_by_rep_at_bill_time(
     summary: DataFrame, societies: DataFrame, states: DataFrame
 ) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.money import amounts_as_doubles
 from tallyhouse.plans.accounts import bookings, entities, history
 from tallyhouse.plans.ledger import summary_bills
+from tallyhouse.session import output_folder
+from tallyhouse.sinks.files import write_table
 from tallyhouse.sources.society_changes import company_states
 from tallyhouse.sources.tables import Tables
 
@@ -29,17 +31,20 @@ def payer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts_as_doubles(entities.payer_groups(summary_bills(tables.bills), tables.societies))
 
 
-def company_items_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per active company, listing all its booked items."""
-    tables = Tables(spark, data_dir)
-    return bookings.list_item_ids(bookings.company_items(tables.societies, tables.trip_items))
+def company_items_nested(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each active company's item ids, after storing it with its whole items nested."""
+    tables, path = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/company_items"
+    stored = write_table(bookings.company_items(tables.societies, tables.trip_items), path)
+    return bookings.item_ids_per_company(stored.read())
 
 
 def company_item_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
     """All booked items of every active company, listed in pages of bounded size."""
     tables = Tables(spark, data_dir)
-    pages = bookings.company_items(tables.societies, tables.trip_items, page_size)
-    return bookings.list_item_ids(pages)
+    pages = bookings.company_items(tables.societies, tables.trip_items, page_size=page_size)
+    return bookings.item_ids_per_page(pages)
 
 
 def negotiated_rate_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +53,18 @@ def negotiated_rate_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts_as_doubles(bookings.negotiated_rate_usage(tables.societies, tables.trip_items))
 
 
+def billing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long confirmed items wait for their bill, per booking month and item type."""
+    tables = Tables(spark, data_dir)
+    return amounts_as_doubles(bookings.billing_delays(tables.trip_items, tables.bills))
+
+
+def subscription_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscription value won, upgraded, downgraded and lost in each month."""
+    states = company_states(Tables(spark, data_dir).society_changes)
+    return amounts_as_doubles(history.subscription_movements(states))
+
+
 def subscription_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreed subscription prices against list prices, per pack."""
     return amounts_as_doubles(bookings.subscription_revenue(Tables(spark, data_dir).societies))

@@ -19,11 +19,13 @@ from tallyhouse.functions.calendar import (
     within,
 )
 from tallyhouse.functions.money import or_zero, total
+from tallyhouse.functions.text import or_blank
 from tallyhouse.operators.ordered import last_known, previous, running_sum, scan_in_order
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.skew import find_hot_keys, salted_join
 from tallyhouse.plans.ledger import counted_bills, created_in, of_known_companies
 from tallyhouse.plans.reports.companies import deactivated
+from tallyhouse.session import materialize
 from tallyhouse.settings import CANCELLED_ITEM
 
 
@@ -65,8 +67,8 @@ def double_billing(
         {"previous_at": previous(F.col("createdAt"))},
         {"original_id": last_known(F.when(~repeats, F.col("bill_id")))},
     )
-    hot = find_hot_keys(summary, ["societyId"])
-    return counted_bills(chained.where(repeats), societies, hot).select(*columns, "original_id")
+    found = materialize(chained.where(repeats).select(*columns, "original_id"))
+    return counted_bills(found, societies).select(found.columns)
 
 
 def refund_matching(
@@ -88,9 +90,8 @@ def refund_matching(
         ["createdAt", is_refund, "bill_id"],
         {"charge": last_known(charge)},
     )
-    hot = find_hot_keys(summary, ["societyId"])
     original = F.when(within("charge.createdAt", "createdAt", max_age), F.col("charge"))
-    return counted_bills(timeline.where(is_refund), societies, hot).select(
+    return counted_bills(materialize(timeline.where(is_refund)), societies).select(
         F.col("bill_id").alias("refund_id"),
         "societyId",
         amount,
@@ -155,6 +156,22 @@ def inactive_entity_spend(
     )
 
 
+def misaddressed_bills(summary: DataFrame, societies: DataFrame, billings: DataFrame) -> DataFrame:
+    """Spend addressed to an entity that has no billing record, or one not filed under the company."""
+    per_entity = (
+        summary.where(F.col("billingId").isNotNull())
+        .groupBy("societyId", F.col("billingId").alias("entity_id"))
+        .agg(F.count("*").alias("n_bills"), total("amount").alias("spend"))
+    )
+    owners = billings.select(
+        F.col("_id").alias("entity_id"), or_blank(F.lower("companyId")).alias("owner")
+    )
+    owner = F.col("owner")
+    finding = F.when(owner.isNull(), "no_record").when(owner != F.col("societyId"), "filed_elsewhere")
+    suspect = per_entity.join(owners, "entity_id", "left").withColumn("finding", finding)
+    return of_known_companies(suspect.dropna(subset="finding").drop("owner"), societies)
+
+
 def item_bill_reconciliation(trip_items: DataFrame, bills: DataFrame) -> DataFrame:
     """Bills of any type whose amount is not the sum of their items that were not cancelled."""
     stands = ~F.col("status").eqNullSafe(CANCELLED_ITEM)

@@ -68,6 +68,13 @@ def inactive_entity_spend(
     return amounts_as_doubles(spend)
 
 
+def misaddressed_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend addressed to a billing entity that is not on record for the company billed."""
+    tables = Tables(spark, data_dir)
+    found = controls.misaddressed_bills(summary_bills(tables.bills), tables.societies, tables.billings)
+    return amounts_as_doubles(found)
+
+
 def item_bill_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills that do not add up to the booked items they cover."""
     tables = Tables(spark, data_dir)

@@ -10,7 +10,7 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.text import match_key
 from tallyhouse.operators.components import link_by_shared_values
 from tallyhouse.operators.similarity import edit_distance_join
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import salted_join, with_group_aggregates
 from tallyhouse.plans.ledger import companies
 from tallyhouse.session import materialize
 from tallyhouse.settings import ACTIVE_COMPANY, CRM_ACTIVE, CRM_INACTIVE
@@ -87,7 +87,5 @@ def crm_duplicate_clusters(orgs: DataFrame) -> DataFrame:
     current = current_organisations(orgs, "name", "societyId")
     held = current.select("org_id", F.explode(clues).alias("clue"))
     members = link_by_shared_values(held, "org_id", "clue")
-    sizes = members.groupBy("root").agg(F.count("*").alias("cluster_size"))
-    return salted_join(members, sizes, ["root"], row_id="org_id").select(
-        "org_id", F.col("root").alias("cluster_id"), "cluster_size"
-    )
+    sized = with_group_aggregates(members, ["root"], {"cluster_size": F.count("*")})
+    return sized.withColumnRenamed("root", "cluster_id")

@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections import Counter
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import documents as json
-from tallyhouse.sources.documents import with_document
+_KEYS = ["source", "path", "json_type"]
+_COUNTS = ["n_values", "n_documents"]
+_TALLY = "source string, path string, json_type string, n_values bigint, n_documents bigint"
 
-# A walk holds the values of one level still to `visit`, and a "type path" entry per value seen.
-_WALK = "struct<visit:array<struct<path:string,type:string,value:variant>>,seen:array<string>>"
+_JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+}
 
 
 def raw_documents(export: DataFrame, changes: DataFrame, pages: DataFrame) -> DataFrame:
@@ -28,68 +40,49 @@ def raw_documents(export: DataFrame, changes: DataFrame, pages: DataFrame) -> Da
 def document_field_profile(documents: DataFrame) -> DataFrame:
     """How many values, in how many documents, each source has per field path and JSON type.
 
-    Paths join keys with ``.`` and mark array elements with ``[]``. Each document is walked to
-    any depth and counted where it lies, so only per-task counts are shuffled.
+    Paths join keys with ``.`` and mark array elements with ``[]``. Documents are counted where
+    they lie, so only a few tallies per batch are shuffled.
     """
-    walked = (
-        with_document(documents, "text")
-        .where(F.col("document").isNotNull())
-        .select("source", _entries(F.col("document"), F.col("text")).alias("entries"))
-    )
-    tallies = F.stack(
-        F.lit(2), F.lit(False), F.col("entries"), F.lit(True), F.array_distinct("entries")
-    )
-    type_and_path = F.split("entry", r" \.", 2)
-    return (
-        walked.select("source", tallies.alias("once_per_document", "tally"))
-        .withColumn("entry", F.explode("tally"))
-        .groupBy("source", "entry")
-        .agg(
-            F.count_if(~F.col("once_per_document")).alias("n_values"),
-            F.count_if("once_per_document").alias("n_documents"),
-        )
-        .select(
-            "source",
-            type_and_path[1].alias("path"),
-            type_and_path[0].alias("json_type"),
-            "n_values",
-            "n_documents",
-        )
-    )
-
-
-def _entries(document: Column, text: Column) -> Column:
-    """An entry like ``string .data[].name`` for every value below the root, level by level."""
-    start = F.struct(F.array(_node(F.lit(""), document)), F.array()).cast(_WALK)
+    tallies = documents.mapInArrow(_batch_tallier(), _TALLY)
+    return tallies.groupBy(_KEYS).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
-    def descend(walk: Column, _: Column) -> Column:
-        level = F.flatten(F.transform(walk["visit"], _children))
-        # Passing `level` through a one-element array names it, so that it is computed once.
-        advanced = F.transform(F.array(level), lambda nodes: _record(nodes, walk["seen"]))[0]
-        return F.when(F.size(walk["visit"]) == 0, walk).otherwise(advanced.cast(_WALK))
 
-    # No document is deeper than it has opening brackets.
-    levels = F.sequence(F.lit(1), F.regexp_count(text, F.lit(r"[\[{]")))
-    return F.aggregate(levels, start, descend, lambda walk: walk["seen"])
-
-
-def _node(path: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), json.json_type(value).alias("type"), value.alias("value"))
-
-
-def _children(parent: Column) -> Column:
-    path, value = parent["path"], parent["value"]
-    members = F.transform(
-        F.map_entries(json.as_members(value)),
-        lambda entry: _node(F.concat(path, F.lit("."), entry["key"]), entry["value"]),
-    )
-    elements = F.transform(
-        json.as_array(value), lambda element: _node(F.concat(path, F.lit("[]")), element)
-    )
-    return F.when(parent["type"] == "object", members).otherwise(elements)
+def _batch_tallier() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task function. It is Python because SQL expressions cannot recurse to any depth.
 
+    Being local, it is shipped by value, so executors need not have this package installed.
+    """
 
-def _record(nodes: Column, seen: Column) -> Column:
-    containers = F.filter(nodes, lambda node: node["type"].isin("object", "array"))
-    entries = F.transform(nodes, lambda node: F.concat_ws(" ", node["type"], node["path"]))
-    return F.struct(containers, F.concat(seen, entries))
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def fields(text: str | None) -> Iterator[tuple[str, type]]:
+        try:
+            root = json.loads(text or "", parse_int=float, parse_constant=refuse)
+        except (ValueError, RecursionError):
+            return
+        waiting = list(root.items()) if isinstance(root, dict) else []
+        while waiting:
+            path, value = waiting.pop()
+            yield path, type(value)
+            if isinstance(value, dict):
+                waiting += [(f"{path}.{key}", member) for key, member in value.items()]
+            elif isinstance(value, list):
+                waiting += [(f"{path}[]", element) for element in value]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, documents = Counter(), Counter()
+            for row in batch.to_pylist():
+                found = [(row["source"], *field) for field in fields(row["text"])]
+                values.update(found)
+                documents.update(set(found))
+            if values:
+                sources, paths, types = zip(*values, strict=True)
+                # A key may hold half a surrogate pair, which UTF-8 cannot express.
+                paths = [path.encode(errors="replace").decode() for path in paths]
+                counts = [list(values.values()), [documents[key] for key in values]]
+                columns = [sources, paths, [_JSON_TYPES[kind] for kind in types], *counts]
+                yield pa.record_batch(columns, names=_KEYS + _COUNTS)
+
+    return tally

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.quality import company_ids, crm_extract, profile
+from tallyhouse.functions.money import amounts_as_doubles
+from tallyhouse.plans.ledger import summary_bills
+from tallyhouse.plans.quality import company_ids, crm_extract, profile, tie_outs
 from tallyhouse.session import materialize, output_folder
 from tallyhouse.sinks.files import write_table
+from tallyhouse.sources.society_changes import company_states
 from tallyhouse.sources.tables import Tables
 
 
@@ -35,3 +38,24 @@ def document_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     documents = profile.raw_documents(tables.bill_export, tables.society_changes, tables.crm_pages)
     return profile.document_field_profile(documents)
+
+
+def spend_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All bills by month, and by whether they are reported or why not."""
+    tables = Tables(spark, data_dir)
+    return amounts_as_doubles(tie_outs.spend_waterfall(tables.bills, tables.societies))
+
+
+def overview_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend that the account overview shows more than once, because of repeated CRM entries."""
+    tables = Tables(spark, data_dir)
+    repeated = tie_outs.overview_overstatement(
+        summary_bills(tables.bills), tables.societies, tables.organisations
+    )
+    return amounts_as_doubles(repeated)
+
+
+def company_copy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the copy of the companies agrees with the change log at the time it was taken."""
+    tables = Tables(spark, data_dir)
+    return tie_outs.company_copy_drift(tables.societies, company_states(tables.society_changes))

@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import fiscal_start_year, fiscal_year_name, format_month
 from tallyhouse.functions.company import pack_name, report_name
 from tallyhouse.functions.money import ratio, total
-from tallyhouse.operators.ordered import group_sum, row_number, running_sum, scan_in_order
-from tallyhouse.operators.skew import find_hot_keys
+from tallyhouse.operators.ordered import (
+    group_sum,
+    last_known,
+    previous,
+    row_number,
+    running_sum,
+    scan_in_order,
+)
 from tallyhouse.plans.ledger import of_known_companies, yearly_totals
 from tallyhouse.session import materialize
 
@@ -41,35 +47,21 @@ def peak_month(monthly: DataFrame) -> DataFrame:
 def top_spenders(yearly: DataFrame, societies: DataFrame, top: int = 20) -> DataFrame:
     """The companies ranked ``top`` or better in each fiscal year, and their rank the year before.
 
-    Equal spend shares a rank, so ranks are worked out once per distinct amount.
+    Equal spend shares a rank. Every company is ranked, since a leader may come from anywhere.
     """
-    yearly = materialize(yearly.select("societyId", "year", "spend"))
-    levels = yearly.groupBy("year", "spend").agg(F.count("*").alias("n_level"))
-    counted = scan_in_order(
-        levels,
+    spend, year = F.col("spend"), F.col("year")
+    first_of_equals = F.when(~spend.eqNullSafe(F.col("above")), F.col("position"))
+    ranked = scan_in_order(
+        materialize(yearly.select("societyId", year, spend)),
         ["year"],
-        [-F.col("spend")],
-        {"n_at_or_above": running_sum(F.col("n_level"))},
-        hot=find_hot_keys(yearly, ["year"]),
+        [-spend, "societyId"],
+        {"position": row_number(), "above": previous(spend)},
+        {"spend_rank": last_known(first_of_equals)},
     )
-    rank = (F.col("n_at_or_above") - F.col("n_level") + 1).alias("spend_rank")
-    ranks = materialize(counted.select("year", "spend", rank))
-
-    # At most `top` amounts per fiscal year.
-    best_ranks = F.broadcast(ranks.where(F.col("spend_rank") <= top))
-    leaders = yearly.join(best_ranks, ["year", "spend"])
-    year_before = leaders.select("societyId", (F.col("year") - 1).alias("year"))
-    earlier = (
-        yearly.join(year_before, ["societyId", "year"], "left_semi")
-        .join(ranks, ["year", "spend"])
-        .select(
-            "societyId",
-            (F.col("year") + 1).alias("year"),
-            F.col("spend_rank").alias("previous_rank"),
-        )
-    )
-    compared = leaders.join(earlier, ["societyId", "year"], "left")
-    return of_known_companies(compared, societies, report_name().alias("societyName")).select(
+    year_before = Window.partitionBy("societyId").orderBy(year).rangeBetween(-1, -1)
+    compared = ranked.withColumn("previous_rank", F.max("spend_rank").over(year_before))
+    leaders = compared.where(F.col("spend_rank") <= top)
+    return of_known_companies(leaders, societies, report_name().alias("societyName")).select(
         fiscal_year_name(F.col("year")).alias("fiscal_year"),
         "societyId",
         "societyName",

@@ -52,7 +52,7 @@ def typed_field(document: Column, schema: StructType, path: str) -> Column:
     keys, data_type = path.split("."), schema
     for key in keys:
         data_type = data_type[key].dataType
-    return _typed(json.member(document, *keys), data_type, path).alias(keys[-1])
+    return _typed(document, keys, data_type, path).alias(keys[-1])
 
 
 def typed_fields(document: Column, schema: StructType) -> list[Column]:
@@ -60,13 +60,15 @@ def typed_fields(document: Column, schema: StructType) -> list[Column]:
     return [typed_field(document, schema, name) for name in schema.names]
 
 
-def _typed(value: Column, data_type: DataType, path: str) -> Column:
+def _typed(root: Column, keys: list[str], data_type: DataType, path: str) -> Column:
+    """``keys`` lead to the value from ``root``: the document, or the array element it is in."""
+    value = json.member(root, *keys) if keys else root
     if path in _FIELD_READERS:
         return _FIELD_READERS[path](value)
     match data_type:
         case StructType():
             fields = [
-                _typed(json.member(value, f.name), f.dataType, f"{path}.{f.name}").alias(f.name)
+                _typed(root, [*keys, f.name], f.dataType, f"{path}.{f.name}").alias(f.name)
                 for f in data_type
             ]
             return F.when(json.is_object(value), F.struct(*fields))
@@ -74,7 +76,7 @@ def _typed(value: Column, data_type: DataType, path: str) -> Column:
             elements = json.as_array(value)
             if path in _ONE_OR_MANY:
                 elements = F.when(json.is_object(value), F.array(value)).otherwise(elements)
-            return F.transform(elements, lambda item: _typed(item, data_type.elementType, path))
+            return F.transform(elements, lambda item: _typed(item, [], data_type.elementType, path))
         case StringType():
             return json.as_string(value)
         case BooleanType():

@@ -25,6 +25,8 @@ class CompanyStatus(StreamJob):
     arrives later neither overrides a newer one nor revives a deleted company.
     """
 
+    reads = ("society_changes",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.companies = KeyedTable(spark, f"{folder}/companies", _COMPANIES, ["societyId"])

@@ -27,6 +27,8 @@ class ExportIngest(StreamJob):
     however late it comes, and no state grows with the log.
     """
 
+    reads = ("bill_export",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.bills = BatchLog(spark, f"{folder}/bills", bill_export.ACCEPTED_BILLS, "line_id")

@@ -6,6 +6,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +15,9 @@ from tallyhouse.session import prepare, scratch_folder
 from tallyhouse.sources.schemas import TABLE_SCHEMAS
 from tallyhouse.sources.tables import Tables
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A stream that keeps its checkpoint and its tables in ``folder``.
@@ -22,6 +26,9 @@ class StreamJob(ABC):
     deliver the last batch a second time, so ``store`` must not count a batch number twice.
     """
 
+    # The tables whose streams the job takes, in order.
+    reads: ClassVar[tuple[str, ...]]
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = prepare(spark)
         self.folder = folder
@@ -40,6 +47,8 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job; ``trigger`` takes the options of ``DataStreamWriter.trigger``."""
+        # Spark's default state store lives on the heap, which a row per company would outgrow.
+        self.spark.conf.set(_STATE_STORE, self.spark.conf.get(_STATE_STORE, _ROCKSDB))
         writer = (
             self.transform(*streams)
             .writeStream.outputMode("update")

@@ -6,11 +6,12 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
 from tallyhouse.functions.calendar import midnight, utc_day, within
 from tallyhouse.plans.ledger import of_known_companies, summary_bills
-from tallyhouse.sinks.keyed_table import KeyedTable
+from tallyhouse.sinks.keyed_table import NO_VERSION, KeyedTable
 from tallyhouse.sources.schemas import INSTANT, TEXT, record
 from tallyhouse.streaming.job import StreamJob
 
@@ -31,6 +32,8 @@ class SilenceAlerts(StreamJob):
     day and held back, so that a job resumed with a later horizon can take them in exactly.
     """
 
+    reads = ("bills",)
+
     def __init__(
         self,
         societies: DataFrame,
@@ -64,9 +67,11 @@ class SilenceAlerts(StreamJob):
         spans = self.spans.read().join(touched, "societyId", "left_semi")
         self.alerts.sync(self._gaps(spans), scope=touched)
 
-    def sweep(self) -> None:
-        """Re-examine all companies. Call it after moving the horizon: silence sends no bill."""
-        self.alerts.sync(self._gaps(self.spans.read()))
+    def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Resume after re-examining all companies: time may have passed, and silence sends no bill."""
+        if self.spans.version != NO_VERSION:
+            self.alerts.sync(self._gaps(self.spans.read()))
+        return super().start(*streams, **trigger)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

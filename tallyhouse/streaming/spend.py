@@ -26,6 +26,8 @@ class MonthlyConsumption(StreamJob):
     The state is one running total per company and month, and a batch upserts those it changed.
     """
 
+    reads = ("bills",)
+
     def __init__(self, societies: DataFrame, folder: str) -> None:
         super().__init__(societies.sparkSession, folder)
         self.societies = societies
@@ -48,6 +50,8 @@ class WeeklyRefunds(StreamJob):
     A batch is reduced to daily totals first, so only those are copied into seven windows.
     """
 
+    reads = ("bills",)
+
     def __init__(self, societies: DataFrame, folder: str) -> None:
         super().__init__(societies.sparkSession, folder)
         self.societies = societies

@@ -29,6 +29,8 @@ class UnbilledItems(StreamJob):
     deadline lies before the day ``horizon``.
     """
 
+    reads = ("trip_items", "bills")
+
     def __init__(
         self,
         spark: SparkSession,

@@ -15,7 +15,7 @@ from tallyhouse.operators import ordered, relational, series
 from tallyhouse.operators.components import connected_components, link_by_shared_values
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.similarity import edit_distance_join
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import salted_join, with_group_aggregates
 from tests.helpers import frame, rows, sorted_rows
 
 
@@ -47,6 +47,13 @@ def test_salting_refuses_keys_that_would_hash_differently(spark):
         salted_join(frame(spark, [], "k int"), frame(spark, [], "k bigint"), ["k"])
 
 
+def test_group_aggregates_equal_a_window(stressed):
+    df = frame(stressed, skewed_rows(1), SKEWED)
+    expected = df.withColumn("sum", F.sum("value").over(Window.partitionBy("key", "time")))
+    added = with_group_aggregates(df, ["key", "time"], {"sum": F.sum("value")})
+    assert sorted_rows(added) == sorted_rows(expected)
+
+
 def test_an_ordered_scan_equals_one_window_per_group(either):
     df, value = frame(either, skewed_rows(2), SKEWED), F.col("value")
     measures = {
@@ -123,7 +130,7 @@ def test_quantiles_are_exact(either):
         assert quantiles == [values[math.ceil(q * n) - 1] for q in wanted.values()]
 
 
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
+def test_components_of_a_long_chain_a_hub_and_a_random_graph(either):
     rng = random.Random(8)
     chain = rng.sample(range(300), 300)
     edges = [*zip(chain, chain[1:], strict=False), *((999, leaf) for leaf in range(900, 999))]
@@ -135,7 +142,7 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
         merged = groups[one] | groups[other]
         groups.update(dict.fromkeys(merged, merged))
     expected = sorted((node, min(group)) for node, group in groups.items() if len(group) > 1)
-    assert sorted_rows(connected_components(frame(spark, edges, "a int, b int"))) == expected
+    assert sorted_rows(connected_components(frame(either, edges, "a int, b int"))) == expected
 
 
 def test_nulls_and_unshared_values_link_nothing(spark):
@@ -212,7 +219,7 @@ def test_lookup_nested_matches_nulls_and_keeps_childless_parents(either):
         found = relational.lookup_nested(parents, children, "k", "of", child_id="n", into="c", **options)
         return sorted_rows(found.withColumn("c", F.col("c.n")))
 
-    assert nested() == [(None, [4]), ("a", [1, 2, 3]), ("z", [])]
+    assert nested() == [(None, 0, [4]), ("a", 0, [1, 2, 3]), ("z", 0, [])]
     assert nested(page_size=2) == [(None, 0, [4]), ("a", 0, [1, 2]), ("a", 1, [3]), ("z", 0, [])]
 
 

@@ -125,6 +125,12 @@ def test_profile_reaches_any_depth_and_any_key(spark):
     ]
 
 
+def test_profile_skips_what_is_not_one_json_object(spark):
+    texts = ['{"a":NaN}', '{"a":1} x', '{"a":1,}', "[{}]", None, '{"\\ud83d":' + "9" * 5000 + "}"]
+    documents = frame(spark, [("s", text) for text in texts], "source string, text string")
+    assert rows(document_field_profile(documents)) == [("s", "?", "number", 1, 1)]
+
+
 def test_csv_keeps_every_combination_of_troublesome_characters(either, tmp_path):
     pieces = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "é🧭", "﻿"]
     texts = sorted({"".join(parts) for parts in itertools.product(pieces, repeat=4)} - {""})

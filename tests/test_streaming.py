@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse import cli
 from tallyhouse.streaming.company_status import CompanyStatus
 from tallyhouse.streaming.export_ingest import ExportIngest
 from tallyhouse.streaming.job import StreamJob, watch
@@ -86,10 +87,9 @@ def test_late_bills_split_and_withdraw_a_silence(societies, tmp_path):
     assert feed.deliver([bill(5, 1, april, 1)], crash=True) == split
     assert feed.deliver([bill(6, 1, "2024-03-01", 1)]) == split[1:]
 
-    later = SilenceAlerts(societies, str(tmp_path / "job"), date(2024, 9, 1))
-    later.sweep()
+    feed.make_job = lambda folder: SilenceAlerts(societies, folder, date(2024, 9, 1))
     resumed = (oid(2), january, at("2024-07-20"))
-    assert sorted_rows(later.result()) == [(oid(1), april, july), (oid(1), july, None), resumed]
+    assert feed.deliver([]) == [(oid(1), april, july), (oid(1), july, None), resumed]
 
 
 def test_each_export_line_is_stored_once(spark, tmp_path):
@@ -124,3 +124,14 @@ def test_an_older_change_neither_overrides_nor_revives(spark, tmp_path):
     assert feed.deliver([*first, change(3, 3, "2024-02-01")]) == [(None, None, 1, 0), (0, "Pro", 1, 49)]
     older = [change(n + 3, n, "2024-01-01", status=2) for n in (1, 2)]
     assert feed.deliver([*older, change(6, 3, "2024-02-01", "delete")], crash=True) == [(0, "Pro", 1, 49)]
+
+
+def test_the_command_line_takes_in_only_new_files(spark, tmp_path):
+    inbox = tmp_path / "bill_export.parquet"
+    inbox.mkdir()
+    for number in (1, 2):
+        lines = arrow_table("bill_export", [export_line(number, 1, 1, "2024-01-02", 10)])
+        pq.write_table(lines, inbox / f"{number}.parquet")
+        assert cli.main(f"stream export_ingest --input {tmp_path} --output {tmp_path}".split()) == 0
+    result = spark.read.parquet(str(tmp_path / "results/export_ingest"))
+    assert rows(result, "n_accepted", "amount") == [(2, 20)]
