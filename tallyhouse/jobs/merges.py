@@ -109,7 +109,9 @@ class StoredCompanies:
         return remaining.select(*SOCIETIES.names, "origin")
 
 
-def _starting_from(copy: DataFrame, fields: StructType, history: StructType, path: str) -> KeyedTable:
+def _starting_from(
+    copy: DataFrame, fields: StructType, history: StructType, path: str
+) -> KeyedTable:
     unchanged = {**{name: F.lit(None) for name in history.names}, "origin": F.lit(KEPT)}
     schema = StructType([*fields, *history, *record(origin=TEXT)])
     return KeyedTable(copy.sparkSession, path, schema, ["_id"], origin=copy.withColumns(unchanged))

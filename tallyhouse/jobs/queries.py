@@ -142,7 +142,12 @@ def entity_tabs(
         tab.table.read().withColumn("tab", F.lit(tab.name))
         for tab in _reports(spark, data_dir, output_dir, **options).entity_tabs
     )
-    names = {"_id": "row_id", "societyId": "row_id", "societyName": "name", "mandat_status": "status"}
+    names = {
+        "_id": "row_id",
+        "societyId": "row_id",
+        "societyName": "name",
+        "mandat_status": "status",
+    }
     return (
         inactive.withColumnsRenamed(names)
         .unionByName(embedded.withColumnsRenamed(names), allowMissingColumns=True)
@@ -185,7 +190,9 @@ def reporting_run_restart(
     return step_log(spark, folder)
 
 
-def bill_export_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bill_export_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each line of the bill export with its verdict and, if accepted, its typed values."""
     export = Tables(spark, data_dir).bill_export
     lines = transfers.import_bills(export, output_folder(spark, output_dir))
@@ -239,7 +246,9 @@ def bills_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return amounts_as_doubles(bills.read().select(columns))
 
 
-def societies_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def societies_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """An outline of the stored companies after the change log's inserts, updates and deletes."""
     tables = Tables(spark, data_dir)
     stored = StoredCompanies(tables.societies, output_folder(spark, output_dir))

@@ -154,7 +154,8 @@ class Reports:
     def publish_reports(self, tabs: Mapping[str, DataFrame]) -> list[Publication]:
         """Clean tables for readers and publish them to the destination ``reports``."""
         numeric = {"sub_price", *(period.column for period in self.options.periods)}
-        return self._publish("reports", {n: clean_for_readers(df, numeric) for n, df in tabs.items()})
+        cleaned = {name: clean_for_readers(df, numeric) for name, df in tabs.items()}
+        return self._publish("reports", cleaned)
 
     def _read(self, *names: str) -> list[DataFrame]:
         """Saved reports that rest on no common report, produced side by side if need be."""

@@ -29,8 +29,10 @@ _MEASURED = ("amount", "rhythm")
 def bill_anomaly_scores(summary: DataFrame, societies: DataFrame) -> DataFrame:
     """Every counted bill with its four surprises, their sum ``score`` and the main ``reason``."""
     bills = materialize(_with_habits(summary, societies))
-    overall = bills.agg(*(f(f"log_{name}") for name in _MEASURED for f in (F.avg, F.var_pop))).first()
-    bills = with_group_aggregates(bills, ["societyId", "billingId"], {"n_same_entity": F.count("*")})
+    moments = (moment(f"log_{name}") for name in _MEASURED for moment in (F.avg, F.var_pop))
+    overall = bills.agg(*moments).first()
+    per_entity = {"n_same_entity": F.count("*")}
+    bills = with_group_aggregates(bills, ["societyId", "billingId"], per_entity)
     n_same_kind = F.when(F.col("is_charge"), F.col("n_charges")).otherwise(
         F.col("n_bills") - F.col("n_charges")
     )
@@ -48,7 +50,7 @@ def bill_anomaly_scores(summary: DataFrame, societies: DataFrame) -> DataFrame:
         *(F.round(surprise, 6).alias(f"{name}_surprise") for name, surprise in surprises.items()),
     )
     parts = {name: F.col(f"{name}_surprise") for name in surprises}
-    ranked = (F.struct(part.alias("size"), F.lit(name).alias("name")) for name, part in parts.items())
+    ranked = (F.struct(p.alias("size"), F.lit(name).alias("name")) for name, p in parts.items())
     return scored.withColumns({"score": sum(parts.values()), "reason": F.greatest(*ranked)["name"]})
 
 

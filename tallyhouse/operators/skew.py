@@ -126,7 +126,8 @@ def with_group_aggregates(
     if not hot:
         return df.withColumns(windowed)
     heavy = df.where(hot.holds_row).withColumn("_group", F.struct(*keys))
-    results = heavy.groupBy("_group").agg(*(value.alias(name) for name, value in aggregates.items()))
+    named = (value.alias(name) for name, value in aggregates.items())
+    results = heavy.groupBy("_group").agg(*named)
     # One row per hot key, and so at most one per shuffle partition.
     heavy = heavy.join(F.broadcast(results), "_group").drop("_group")
     return df.where(~hot.holds_row).withColumns(windowed).unionByName(heavy)

@@ -45,7 +45,10 @@ def item_ids_per_company(nested: DataFrame) -> DataFrame:
     return (
         item_ids_per_page(nested)
         .groupBy("societyId", "id")
-        .agg(F.sum("n_items").alias("n_items"), F.array_join(pages["item_ids"], ",").alias("item_ids"))
+        .agg(
+            F.sum("n_items").alias("n_items"),
+            F.array_join(pages["item_ids"], ",").alias("item_ids"),
+        )
     )
 
 

@@ -23,7 +23,8 @@ def company_history(states: DataFrame) -> DataFrame:
     A change that alters none of these continues the current version. A version ends with the
     next one or with a delete, and ``valid_to`` is null while it lasts.
     """
-    changes = materialize(states.select("societyId", *CHANGE_ORDER, "deleted", *_TRACKED).distinct())
+    tracked = states.select("societyId", *CHANGE_ORDER, "deleted", *_TRACKED)
+    changes = materialize(tracked.distinct())
     hot = find_hot_keys(changes, ["societyId"])
     state = F.struct("deleted", *_TRACKED)
     turning_points = (

@@ -157,7 +157,7 @@ def inactive_entity_spend(
 
 
 def misaddressed_bills(summary: DataFrame, societies: DataFrame, billings: DataFrame) -> DataFrame:
-    """Spend addressed to an entity that has no billing record, or one not filed under the company."""
+    """Spend addressed to an entity whose billing record is missing or names another company."""
     per_entity = (
         summary.where(F.col("billingId").isNotNull())
         .groupBy("societyId", F.col("billingId").alias("entity_id"))
@@ -167,7 +167,8 @@ def misaddressed_bills(summary: DataFrame, societies: DataFrame, billings: DataF
         F.col("_id").alias("entity_id"), or_blank(F.lower("companyId")).alias("owner")
     )
     owner = F.col("owner")
-    finding = F.when(owner.isNull(), "no_record").when(owner != F.col("societyId"), "filed_elsewhere")
+    elsewhere = owner != F.col("societyId")
+    finding = F.when(owner.isNull(), "no_record").when(elsewhere, "filed_elsewhere")
     suspect = per_entity.join(owners, "entity_id", "left").withColumn("finding", finding)
     return of_known_companies(suspect.dropna(subset="finding").drop("owner"), societies)
 

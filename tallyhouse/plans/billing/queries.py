@@ -71,7 +71,8 @@ def inactive_entity_spend(
 def misaddressed_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend addressed to a billing entity that is not on record for the company billed."""
     tables = Tables(spark, data_dir)
-    found = controls.misaddressed_bills(summary_bills(tables.bills), tables.societies, tables.billings)
+    summary = summary_bills(tables.bills)
+    found = controls.misaddressed_bills(summary, tables.societies, tables.billings)
     return amounts_as_doubles(found)
 
 

@@ -77,7 +77,10 @@ def renewals_due(
         .where(F.col("churn").isNull() & F.col("days_left").between(0, horizon_days))
         .drop("churn")
     )
-    years = {"spend_12m": in_trailing_year(run_date), "prior_spend_12m": in_trailing_year(run_date, 1)}
+    years = {
+        "spend_12m": in_trailing_year(run_date),
+        "prior_spend_12m": in_trailing_year(run_date, years_back=1),
+    }
     spend = (
         summary.where(created_in(month_of(run_date, -24), month_of(run_date, -1)))
         .groupBy("societyId")

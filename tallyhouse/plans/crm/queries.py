@@ -41,7 +41,9 @@ def award_attainment(
     return amounts_as_doubles(agreements.award_attainment(*_inputs(spark, data_dir), year))
 
 
-def renewals_due(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def renewals_due(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Client terms that end within 180 days, with the spend at stake."""
     return amounts_as_doubles(agreements.renewals_due(*_inputs(spark, data_dir), run_date))
 

@@ -55,7 +55,10 @@ def bill_company_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bill's company id as typed and as it is matched, and whether it is malformed."""
     typed = F.col("societyId")
     return Tables(spark, data_dir).bills.select(
-        "_id", typed, normalize_id(typed).alias("normalized"), is_malformed_id(typed).alias("malformed")
+        "_id",
+        typed,
+        normalize_id(typed).alias("normalized"),
+        is_malformed_id(typed).alias("malformed"),
     )
 
 

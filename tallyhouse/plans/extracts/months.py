@@ -113,7 +113,8 @@ def look_back_unbilled_months(
 ) -> DataFrame:
     """The months of the look-back in which a billed company had no bill."""
     spine = calendar.month_spine(run_date)
-    return _listed(series.missing_months(_monthly(spark, data_dir), "societyId", spine[0], spine[-1]))
+    monthly = _monthly(spark, data_dir)
+    return _listed(series.missing_months(monthly, "societyId", spine[0], spine[-1]))
 
 
 def look_back_totals(
@@ -152,7 +153,7 @@ def look_back_streaks(
 def look_back_warnings(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Those streaks with ``warning_month`` set, in the run's own month, where they raise an alert."""
+    """The look-back's streaks, with ``warning_month`` set where the current one raises an alert."""
     alert = series.streak_alert(F.col("zero_streak"), ALERT_THRESHOLD)
     is_current = F.col("yearMonth") == f"{run_date:%Y-%m}"
     streaks = look_back_streaks(spark, data_dir, run_date)

@@ -88,7 +88,7 @@ def monthly_totals(summary: DataFrame, societies: DataFrame, strict: bool = Fals
 
 
 def yearly_totals(summary: DataFrame, societies: DataFrame, *attributes: Column | str) -> DataFrame:
-    """``n_bills`` and ``spend`` per company and billed fiscal year, given as its opening ``year``."""
+    """``n_bills`` and ``spend`` per company and billed fiscal year, by its opening ``year``."""
     totals = summary.groupBy("societyId", fiscal_start_year("month").alias("year")).agg(
         F.count("*").alias("n_bills"), total("amount").alias("spend")
     )

@@ -21,7 +21,8 @@ def crm_page_audit(pages: DataFrame, request_limit: int = REQUEST_LIMIT) -> Data
     A page ``at_limit`` suggests that more were waiting. Repeats are a page's ids less those
     that it delivered first, so the copies of an id are never brought together.
     """
-    ids = F.transform(F.filter("data", json.is_object), lambda o: json.as_text(json.member(o, "id")))
+    entries = F.filter("data", json.is_object)
+    ids = F.transform(entries, lambda entry: json.as_text(json.member(entry, "id")))
     parsed = materialize(parse_pages(pages).select("page_id", "state", ids.alias("ids")))
     first_deliveries = (
         parsed.select("page_id", F.explode("ids").alias("id"))

@@ -23,7 +23,9 @@ def crm_first_500(spark: SparkSession, data_dir: str) -> DataFrame:
     return crm_extract.first_request(Tables(spark, data_dir).organisations)
 
 
-def company_id_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def company_id_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How many rows of each source lead to a company; those with bad ids are quarantined."""
     tables = Tables(spark, data_dir)
     mentions = company_ids.company_mentions(tables.bills, tables.billings, tables.organisations)

@@ -85,8 +85,9 @@ def company_copy_drift(
     fields = ["name", "status", "salesName", "pack_name"]
     earlier = states.where(F.col("changedAt") < copied_at).drop("list_price")
     replayed = last_per_group(earlier, ["societyId"], CHANGE_ORDER).where(~F.col("deleted"))
-    copy = companies(societies.withColumn("pack_name", pack_name()), F.struct(fields).alias("copied"))
-    both = copy.join(replayed.select("societyId", F.struct(fields).alias("logged")), "societyId", "full")
+    values = F.struct(fields)
+    copy = companies(societies.withColumn("pack_name", pack_name()), values.alias("copied"))
+    both = copy.join(replayed.select("societyId", values.alias("logged")), "societyId", "full")
 
     copied, logged = F.col("copied"), F.col("logged")
     finding = (

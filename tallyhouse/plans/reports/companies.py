@@ -86,6 +86,7 @@ def inactive_entities(billings: DataFrame, societies: DataFrame, strict: bool =
 
     If ``strict``, a malformed company id fails the query instead of being left out.
     """
-    records = deactivated(billings).withColumn("societyId", normalize_id(F.col("companyId"), strict))
+    owner = normalize_id(F.col("companyId"), strict)
+    records = deactivated(billings).withColumn("societyId", owner)
     named = salted_join(records, companies(societies, "name"), ["societyId"], row_id="_id")
     return named.select("_id", "name", "raison", F.col("address.label").alias("address"), "status")

@@ -45,7 +45,8 @@ class ExportIngest(StreamJob):
         accepted_before, rejected_before = (
             log.read(before=batch_id).select("line_id") for log in (self.bills, self.quarantine)
         )
-        seen = accepted_before.union(rejected_before).where(F.col("line_id").between(lowest, highest))
+        in_range = F.col("line_id").between(lowest, highest)
+        seen = accepted_before.union(rejected_before).where(in_range)
         with cached(bill_export.parse_export(batch).join(seen, "line_id", "left_anti")) as lines:
             accepted = F.col("verdict") == bill_export.ACCEPTED
             hours = lines.groupBy(utc_hour("exportedAt").alias("hour_start")).agg(

@@ -53,7 +53,8 @@ def stream_unbilled_items(
     """Confirmed items not billed within thirty days, from the streams of items and bills."""
     tables = Tables(spark, data_dir)
     job = UnbilledItems(spark, scratch_folder(spark, "stream"), run_date)
-    return amounts_as_doubles(job.catch_up(backfill(tables, "trip_items"), backfill(tables, "bills")))
+    streams = [backfill(tables, name) for name in job.reads]
+    return amounts_as_doubles(job.catch_up(*streams))
 
 
 def stream_company_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ class SilenceAlerts(StreamJob):
         self.alerts.sync(self._gaps(spans), scope=touched)
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Resume after re-examining all companies: time may have passed, and silence sends no bill."""
+        """Re-examine all companies first: time may have passed, and silence sends no bill."""
         if self.spans.version != NO_VERSION:
             self.alerts.sync(self._gaps(self.spans.read()))
         return super().start(*streams, **trigger)

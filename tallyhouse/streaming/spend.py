@@ -31,7 +31,8 @@ class MonthlyConsumption(StreamJob):
     def __init__(self, societies: DataFrame, folder: str) -> None:
         super().__init__(societies.sparkSession, folder)
         self.societies = societies
-        self.totals = KeyedTable(self.spark, f"{folder}/totals", _MONTHS, ["societyId", "yearMonth"])
+        keys = ["societyId", "yearMonth"]
+        self.totals = KeyedTable(self.spark, f"{folder}/totals", _MONTHS, keys)
 
     def transform(self, bills: DataFrame) -> DataFrame:
         return monthly_sums(summary_bills(bills)).withColumn("yearMonth", format_month("month"))
@@ -73,4 +74,5 @@ class WeeklyRefunds(StreamJob):
         self.weeks.add(weeks.withColumn("window_start", F.col("window.start")), version=batch_id)
 
     def result(self) -> DataFrame:
-        return self.weeks.read().withColumn("refund_ratio", ratio(F.col("refunded"), F.col("billed")))
+        refund_ratio = ratio(F.col("refunded"), F.col("billed"))
+        return self.weeks.read().withColumn("refund_ratio", refund_ratio)

@@ -33,7 +33,7 @@ def company(number: int, **fields: object) -> dict:
     return {"_id": oid(number), "id": oid(number), "name": f"Firm {number}", "status": 0, **fields}
 
 
-def bill(number: int, owner: int, created: str | datetime, amount: object, **fields: object) -> dict:
+def bill(number: int, owner: int, created: str | datetime, amount: object, **fields) -> dict:
     return {
         "_id": oid(1000 + number),
         "type": "resume",
@@ -99,7 +99,7 @@ _TEXTS = [
     "carriage\r\nreturn\r",
     "+Simple +Simple +simple",
     "a\nExCluded",
-    "Zéphyr 霧 🧭",
+    "Ze\u0301phyr 霧 🧭",
 ]
 _NAMES = ["Alpha SA", "alpha sa ", "Alpho SA", "Alpha SAS", "Béta 🧭", "Beta", "ab", "x", "Gamma"]
 _AMOUNTS = [None, 0, 0.01, 0.1, 0.2, -0.3, 149, 149, 149, -149, 980.5, -980.5, 25_000, 50_000]
@@ -133,7 +133,8 @@ _CRM_DATES = [
     20250101,
 ]
 _WRONG_TYPES = [None, True, 12, 1.5, "12", [], [1, [2]], {}, {"a": {"b": None}}]
-_NOT_ONE_OBJECT = [None, "", "null", "[{}]", '"{}"', "<html>", '{"a":', "{} {}", "{},{}", "{}]", "{'a':1}"]
+_NOT_JSON = [None, "", "<html>", '{"a":', "{} {}", "{},{}", "{}]", "{'a':1}"]
+_NOT_ONE_OBJECT = [*_NOT_JSON, "null", "[{}]", '"{}"']
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -225,7 +226,8 @@ def _awkward_company(rng: random.Random, number: int) -> dict:
         "config": rng.choice([None, {"ssoConnect": rng.choice([None, True, False])}]),
         "amex": {"cardHolderName": rng.choice([None, None, None, "", "M1", "Card", "card"])},
     }
-    prices = [None, "", "149", " 49 ", "\t49", "1e3", "1E-2", "-.5", "5.", "0.005", "74,50", "12d", "1e16"]
+    prices = ["149", " 49 ", "1e3", "1E-2", "-.5", "5.", "0.005"]
+    prices += [None, "", "\t49", "74,50", "12d", "1e16"]
     return company(
         number,
         id=rng.choice([oid(number), oid(number), oid(0), None]) if number else oid(0),
@@ -293,7 +295,8 @@ def _awkward_pages(rng: random.Random) -> list[dict]:
         )
 
     pages = [page(n, *(organisation() for _ in range(rng.randrange(14)))) for n in range(30)]
-    pages += [page(30, None, 3, "{}", [{}], organisation()), page(31, 7), page(-1, *[{"id": 9}] * 500)]
+    pages += [page(30, None, 3, "{}", [{}], organisation()), page(31, 7)]
+    pages.append(page(-1, *[{"id": 9}] * 500))
     bodies = [*_NOT_ONE_OBJECT, "{}", '{"data":null}', '{"data":{"id":1}}', ' {"data":"[{}]"}\n']
     pages += [{"page_id": 40 + n, "body": body} for n, body in enumerate(bodies)]
     rng.shuffle(pages)
@@ -302,11 +305,13 @@ def _awkward_pages(rng: random.Random) -> list[dict]:
 
 def _awkward_export(rng: random.Random) -> list[dict]:
     lines = [
-        {**export_line(n, 0, 0, "2024-01-01", 0), "doc": doc} for n, doc in enumerate(_NOT_ONE_OBJECT)
+        {**export_line(n, 0, 0, "2024-01-01", 0), "doc": doc}
+        for n, doc in enumerate(_NOT_ONE_OBJECT)
     ]
     for line_id in range(20, 220):
         identifier = oid(1000 + 880 + _skewed(rng, 60))
-        dates = [_instant(rng).isoformat(), "2024-01-31T23:30:00-02:00", "2024-01-05", "2024-13-01T00:00:00Z"]
+        odd_dates = ["2024-01-31T23:30:00-02:00", "2024-01-05", "2024-13-01T00:00:00Z"]
+        dates = [_instant(rng).isoformat(), *odd_dates]
         document = {
             "_id": {"$oid": rng.choice([*[identifier] * 6, identifier.upper(), identifier[1:]])},
             "type": rng.choice(["resume", "resume", "detail"]),

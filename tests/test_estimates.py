@@ -30,7 +30,8 @@ def test_distinct_companies(spark, folder):
         folder,
     )
     estimates = rows(queries.approx_billed_companies(spark, folder).orderBy("period"))
-    for (level, *period, estimate), (*true_period, n_companies) in zip(estimates, counts, strict=True):
+    for estimated, counted in zip(estimates, counts, strict=True):
+        (level, *period, estimate), (*true_period, n_companies) = estimated, counted
         assert period == true_period
         assert level == {7: "month", 9: "fiscal_year", 3: "all"}[len(period[0])]
         assert abs(estimate - n_companies) <= max(2, 0.05 * n_companies)
@@ -54,7 +55,7 @@ def test_quantiles(spark, folder):
 
 def test_heavy_companies(spark, folder):
     counts = exact(
-        "fiscal_year, lower(societyId), count(*), sum(count(*)) OVER (PARTITION BY fiscal_year)::INT",
+        "fiscal_year, lower(societyId), count(*) AS n, sum(n) OVER (PARTITION BY fiscal_year)::INT",
         "classified_bills",
         "WHERE societyId IS NOT NULL AND createdAt IS NOT NULL GROUP BY 1, 2",
         folder,
@@ -62,7 +63,8 @@ def test_heavy_companies(spark, folder):
     found = {row[:2]: row[2:] for row in rows(queries.approx_heavy_companies(spark, folder))}
     for year, company, n_bills, year_bills in counts:
         if (year, company) in found:
-            assert found.pop((year, company)) == (year_bills, pytest.approx(n_bills, abs=year_bills / 200))
+            close_enough = pytest.approx(n_bills, abs=year_bills / 200)
+            assert found.pop((year, company)) == (year_bills, close_enough)
             assert n_bills >= year_bills / 200
         else:
             assert n_bills < year_bills / 100

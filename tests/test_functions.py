@@ -53,13 +53,19 @@ def test_fiscal_calendar(spark):
 
 def test_the_first_period_that_holds_a_date_names_it(spark):
     periods = [Period("winter", date(2024, 1, 1), date(2024, 3, 31)), Period.fiscal_year(2023)]
-    cases = [(date(2024, 3, 31), "winter"), (date(2024, 9, 30), "2023-2024"), (date(2024, 10, 1), None)]
+    cases = [
+        (date(2024, 3, 31), "winter"),
+        (date(2024, 9, 30), "2023-2024"),
+        (date(2024, 10, 1), None),
+    ]
     check(spark, "d date", lambda day: calendar.label_period(day, periods), cases)
 
 
 def test_only_real_iso_dates_are_read(spark):
-    unreadable = [(s, None) for s in ("2025-02-30", "31/12/2025", "2025-1-5", " 2025-01-05", "", None)]
-    check(spark, "s string", calendar.parse_day, [("2024-02-29 10:00", date(2024, 2, 29)), *unreadable])
+    texts = ["2025-02-30", "31/12/2025", "2025-1-5", " 2025-01-05", "", None]
+    unreadable = [(s, None) for s in texts]
+    days = [("2024-02-29 10:00", date(2024, 2, 29)), *unreadable]
+    check(spark, "s string", calendar.parse_day, days)
     months = [("2024-02", date(2024, 2, 1)), ("2024-13", None), ("2024", None), *unreadable]
     check(spark, "s string", calendar.parse_month, months)
 
@@ -99,13 +105,15 @@ def test_text_to_number(spark):
         "1e-999999999": "0",
         "9999999999999999.99": "9999999999999999.99",
     }
-    others = ["1,5", "12d", "49 €", "nan", "inf", "", "\t1", "1\n", "٣", "1e16", "1e999999999", None]
+    others = ["1,5", "12d", "49 €", "nan", "inf", "", "\t1", "1\n", "٣", None]
+    others += ["1e16", "1e999999999"]
     cases = [*((s, Decimal(n)) for s, n in numbers.items()), *((s, None) for s in others)]
     check(spark, "s string", money.to_number, cases)
 
 
 def test_report_name_replaces_the_literal_text_only(spark):
-    cases = [("+Simple a +Simple", "Plus Simple a Plus Simple"), ("+simple", "+simple"), (None, None)]
+    twice = ("+Simple a +Simple", "Plus Simple a Plus Simple")
+    cases = [twice, ("+simple", "+simple"), (None, None)]
     check(spark, "s string", company.report_name, cases)
 
 
@@ -131,7 +139,7 @@ def test_a_card_overrides_a_mandate_and_empty_text_is_present(spark):
 
 
 def test_plain_words_drop_case_accents_and_punctuation(spark):
-    cases = [("Édition & Société, n°2", ["edition", "societe", "n", "2"]), ("--", [])]
+    cases = [("Édition & Socie\u0301te\u0301, n°2", ["edition", "societe", "n", "2"]), ("--", [])]
     check(spark, "s string", text.plain_words, cases)
 
 

@@ -42,7 +42,10 @@ def tables(spark, tmp_path_factory):
             {"_id": oid(500), "companyId": oid(1), "status": "unactive"},
             {"_id": oid(501), "companyId": "", "status": "unactive"},
         ],
-        crm_pages=[page(1, {"cf_company": oid(2), "cf_status": 1}), {"page_id": 2, "body": "<html>"}],
+        crm_pages=[
+            page(1, {"cf_company": oid(2), "cf_status": 1}),
+            {"page_id": 2, "body": "<html>"},
+        ],
     )
     return Tables(spark, folder)
 
@@ -89,7 +92,8 @@ def test_a_restart_after_a_corrupt_source_equals_an_undisturbed_run(
     corrupt, folder = tmp_path / "crm.parquet", tmp_path / "out"
     corrupt.write_text("not a Parquet file")
     failed = run_reporting(replace(tables, paths={"crm_pages": str(corrupt)}), str(folder))
-    assert [step.status for step in failed.steps] == ["success"] * 6 + ["failed", "skipped", "skipped"]
+    statuses = [step.status for step in failed.steps]
+    assert statuses == ["success"] * 6 + ["failed", "skipped", "skipped"]
     assert not [name for name in written_tables(folder) if "crm" in name or "overview" in name]
     assert not (folder / "published/reports").exists()
 
@@ -130,7 +134,8 @@ def test_the_command_line_runs_from_raw_json_exports(spark, tmp_path, capsys):
     for name, text in exports.items():
         (tmp_path / f"{name}.json").write_text(text)
     arguments = f"run --input {tmp_path} --output {tmp_path}/out --input-format json --format csv"
-    arguments += ' --run-date 2021-06-15 --since 2020-10-01 --fiscal-years 2020 --crm-fields {"company":"a1b2"}'
+    arguments += " --run-date 2021-06-15 --since 2020-10-01 --fiscal-years 2020"
+    arguments += ' --crm-fields {"company":"a1b2"}'
     assert cli.main(arguments.split()) == 0
     assert "Attempt 1: success" in capsys.readouterr().out
     published = tmp_path / "out/published/reports"
@@ -201,13 +206,19 @@ def test_a_late_older_change_does_not_revive_a_company(spark, tmp_path):
         assert rows(companies.read(), "name", "origin") == [("Firm 2", "kept")]
     assert rows(companies.quarantine.read(), "change_id") == [(6,)]
     companies.merge(table(spark, "society_changes", [change(8, 1, "2025-12-10", name="Back")]))
-    assert sorted_rows(companies.read(), "name", "origin") == [("Back", "updated"), ("Firm 2", "kept")]
+    revived = sorted_rows(companies.read(), "name", "origin")
+    assert revived == [("Back", "updated"), ("Firm 2", "kept")]
 
 
 def test_a_refresh_rewrites_only_touched_totals_and_catches_up(spark, tmp_path):
-    original = [bill(1, 1, "2024-01-02", 10), bill(2, 1, "2024-02-02", 20), bill(3, 2, "2024-01-02", 30)]
+    original = [
+        bill(1, 1, "2024-01-02", 10),
+        bill(2, 1, "2024-02-02", 20),
+        bill(3, 2, "2024-01-02", 30),
+    ]
     bills = StoredBills(table(spark, "bills", original), str(tmp_path))
-    totals = StoredMonthlyTotals(bills, table(spark, "societies", [company(1), company(2)]), str(tmp_path))
+    societies = table(spark, "societies", [company(1), company(2)])
+    totals = StoredMonthlyTotals(bills, societies, str(tmp_path))
     totals.refresh()
 
     moved = table(spark, "bill_export", [export_line(1, 2, 2, "2024-01-02", 5)])
@@ -227,7 +238,8 @@ def test_a_refresh_rewrites_only_touched_totals_and_catches_up(spark, tmp_path):
 def test_stored_alerts_follow_the_runs(spark, tmp_path):
     societies = table(spark, "societies", [company(n) for n in (1, 2, 3)])
     late = bill(4, 1, "2025-11-02", 5, storedAt=at("2025-11-15"))
-    on_time = [bill(1, 1, "2025-08-02", 5), bill(2, 2, "2025-08-02", 5), bill(3, 3, "2025-10-02", 5)]
+    days = {1: "2025-08-02", 2: "2025-08-02", 3: "2025-10-02"}
+    on_time = [bill(n, n, day, 5) for n, day in days.items()]
     bills, alerts = table(spark, "bills", [*on_time, late]), StoredAlerts(spark, str(tmp_path))
     alerts.update(bills, societies, date(2025, 11, 15))
     assert sorted_rows(alerts.update(bills, societies, date(2025, 12, 15))) == [

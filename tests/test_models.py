@@ -52,7 +52,7 @@ def test_churn_risk_does_not_see_the_held_out_bills(tables, earlier_bills):
         sorted_rows(churn.churn_risk(bills, tables.societies, HELD_OUT).predictions)
         for bills in (summary_bills(tables.bills), earlier_bills)
     )
-    assert blind == [(company_id, True, pytest.approx(risk, abs=1e-7)) for company_id, _, risk in full]
+    assert blind == [(row[0], True, pytest.approx(row[2], abs=1e-7)) for row in full]
 
 
 def test_the_forecast_beats_last_years_figure_without_seeing_ahead(
@@ -64,7 +64,10 @@ def test_the_forecast_beats_last_years_figure_without_seeing_ahead(
     assert errors[0] < 0.9 * errors[1]
     assert tuple(reported(tmp_path).values()) == pytest.approx(errors)
     totals = monthly_totals_of(tables).where(F.col("month").between(HELD_OUT, date(2025, 11, 1)))
-    spend = {(i, f"{m:%Y-%m}"): float(v) for i, m, v in rows(totals, "societyId", "month", "totalAmount")}
+    spend = {
+        (company_id, f"{month:%Y-%m}"): float(amount)
+        for company_id, month, amount in rows(totals, "societyId", "month", "totalAmount")
+    }
     assert list(actual) == [spend.get(row[:2], 0) for row in predicted]
 
     blind = forecast.spend_forecast(monthly_totals(earlier_bills, tables.societies), HELD_OUT)
@@ -97,7 +100,7 @@ def test_planted_anomalies_stand_out_for_the_right_reason(either):
         start = at("2023-01-02")
         days = (start + timedelta(days=7 * week + rng.random()) for week in range(120))
         return [
-            bill(200 * owner + n, owner, day, round(usual * rng.uniform(0.8, 1.2)), billingId="main")
+            bill(200 * owner + n, owner, day, round(usual * rng.uniform(0.8, 1.2)), billingId="a")
             for n, day in enumerate(days)
         ]
 

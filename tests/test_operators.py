@@ -36,7 +36,8 @@ SKEWED = "id int, key string, time int, value int"
 @pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(stressed, how, row_id):
     many = frame(stressed, skewed_rows(1), SKEWED)
-    few = frame(stressed, [("hot", 1), ("hot", 2), ("a", 3), ("z", 4), (None, 5)], "key string, n int")
+    options = [("hot", 1), ("hot", 2), ("a", 3), ("z", 4), (None, 5)]
+    few = frame(stressed, options, "key string, n int")
     expected = many.join(few, "key", how)
     salted = salted_join(many, few, ["key"], how, row_id=row_id)
     assert sorted_rows(salted, *expected.columns) == sorted_rows(expected)
@@ -146,7 +147,8 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(either):
 
 
 def test_nulls_and_unshared_values_link_nothing(spark):
-    held = [("a", None), ("b", None), ("c", "x"), ("c", "x"), ("e", "y"), ("d", "y"), ("f", "z"), ("e", "z")]
+    held = [("a", None), ("b", None), ("c", "x"), ("c", "x")]
+    held += [("e", "y"), ("d", "y"), ("f", "z"), ("e", "z")]
     linked = link_by_shared_values(frame(spark, held, "who string, what string"), "who", "what")
     assert sorted_rows(linked) == [("d", "d"), ("e", "d"), ("f", "d")]
 
@@ -166,10 +168,10 @@ def test_edit_distance_join_misses_nothing(spark, max_distance, crowd_size):
 
     def names():
         stems = ("".join(rng.choices("abé🧭", k=rng.randrange(7))) for _ in range(120))
-        return [rng.choice(["{}", "{} conseil", "sa {}", "le {} sa"]).format(stem) for stem in stems]
+        return [rng.choice(["{}", "{} conseil", "sa {}", "le {} sa"]).format(s) for s in stems]
 
     probes, targets = names(), names()
-    sides = (frame(spark, [(n,) for n in [*side, None]], "name string") for side in (probes, targets))
+    sides = (frame(spark, [(n,) for n in [*side, None]], "n string") for side in (probes, targets))
     found = edit_distance_join(*sides, max_distance, crowd_size=crowd_size)
     pairs = {(p, t, edit_distance(p, t)) for p in probes for t in targets}
     assert sorted_rows(found) == sorted(pair for pair in pairs if pair[2] <= max_distance)
@@ -184,7 +186,8 @@ def test_edit_distance_join_reads_long_texts_to_their_end(spark):
 
 def test_fill_months(spark):
     jan, feb, mar, apr, may = (date(2024, month, 1) for month in range(1, 6))
-    sparse = frame(spark, [("a", jan, 1), ("a", mar, 2), ("b", may, 3)], "k string, month date, v int")
+    billed = [("a", jan, 1), ("a", mar, 2), ("b", may, 3)]
+    sparse = frame(spark, billed, "k string, month date, v int")
 
     from_own_start = series.fill_months(sparse, "k", ["v"], last=apr)
     assert sorted_rows(from_own_start) == [
@@ -213,10 +216,13 @@ def test_zero_streaks_and_windows(spark):
 
 def test_lookup_nested_matches_nulls_and_keeps_childless_parents(either):
     parents = frame(either, [("a",), (None,), ("z",)], "k string")
-    children = frame(either, [(3, "a"), (1, "a"), (2, "a"), (4, None), (5, "q")], "n int, of string")
+    family = [(3, "a"), (1, "a"), (2, "a"), (4, None), (5, "q")]
+    children = frame(either, family, "n int, of string")
 
     def nested(**options):
-        found = relational.lookup_nested(parents, children, "k", "of", child_id="n", into="c", **options)
+        found = relational.lookup_nested(
+            parents, children, "k", "of", child_id="n", into="c", **options
+        )
         return sorted_rows(found.withColumn("c", F.col("c.n")))
 
     assert nested() == [(None, 0, [4]), ("a", 0, [1, 2, 3]), ("z", 0, [])]

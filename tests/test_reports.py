@@ -107,7 +107,7 @@ def test_cents_that_cancel_out_are_exactly_zero(summary, societies):
 
 
 def test_any_two_fiscal_years_can_be_compared(monthly):
-    variation = consumption.yoy_variation(monthly, Period.fiscal_year(2023), Period.fiscal_year(2022))
+    variation = consumption.yoy_variation(monthly, *map(Period.fiscal_year, (2023, 2022)))
     assert sorted_rows(variation)[0] == (None, oid(1), "01-octobre", 150, 200, 33.33)
 
 
@@ -120,7 +120,8 @@ def test_pack_name_and_price_may_come_from_different_subscriptions(spark):
 
 def test_overview_repeats_a_company_per_exact_crm_match(spark, monthly, societies):
     entries = [{"cf_company": oid(1)}, {"cf_company": oid(1)}, {"cf_company": oid(2).upper()}]
-    orgs = organisations(table(spark, "crm_pages", [page(1, *({**e, "name": "N"} for e in entries))]))
+    named = page(1, *({**entry, "name": "N"} for entry in entries))
+    orgs = organisations(table(spark, "crm_pages", [named]))
     combined = overview.account_overview(
         consumption.fiscal_consumption(monthly),
         companies.company_base(societies),
@@ -146,7 +147,10 @@ def test_trend_of_a_straight_and_of_a_constant_series(summary, societies):
     months = [f"2024-{month:02d}-02" for month in range(1, 13)]
     bills = [*((1, m, 10 * n) for n, m in enumerate(months)), *((2, m, 0.1) for m in months)]
     fits = trends.spend_trend(monthly_totals(summary(*bills), societies), date(2024, 12, 1))
-    assert sorted_rows(fits) == [(oid(1), 12, 55, 10, pytest.approx(1)), (oid(2), 12, pytest.approx(0.1), 0, None)]
+    assert sorted_rows(fits) == [
+        (oid(1), 12, 55, 10, pytest.approx(1)),
+        (oid(2), 12, pytest.approx(0.1), 0, None),
+    ]
 
 
 def test_a_chain_of_repeats_may_outlast_the_gap(summary, societies):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.plans.quality.profile import document_field_profile
+from tallyhouse.settings import CrmFields
 from tallyhouse.sinks.files import write_csv
 from tallyhouse.sources import crm
 from tallyhouse.sources.bill_export import parse_export, read_export_files
@@ -20,14 +21,14 @@ from tallyhouse.sources.csv_files import scan_csv
 from tallyhouse.sources.documents import scan_documents, with_document
 from tallyhouse.sources.schemas import SOCIETIES
 from tallyhouse.sources.society_changes import parse_changes, read_document_files
-from tallyhouse.settings import CrmFields
 from tests.helpers import frame, rows, sorted_rows, table
 from tests.made_up import at, export_line, oid, page
 
 
 def test_a_document_is_exactly_one_json_object(spark):
     valid = ["{}", ' {"a": 1}\r\n', '{"a": 1, "a": 2}']
-    invalid = ['{"a":1} x', "{}{}", "{},1", "{}]", '{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":[1', "1", ""]
+    trailing = ['{"a":1} x', "{}{}", "{},1", "{}]"]
+    invalid = [*trailing, '{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":[1', "1", ""]
     texts = frame(spark, [(text,) for text in valid + invalid], "text string")
     parsed = with_document(texts, "text").where(F.col("document").isNotNull())
     assert rows(parsed, "text") == [(text,) for text in valid]
@@ -106,7 +107,8 @@ def test_saved_responses_with_the_accounts_own_field_keys(spark, tmp_path):
 def test_failed_pages_keep_their_body(spark):
     pages = [page(1, {}), page(2), {"page_id": 3, "body": '{"data":null}'}, {"page_id": 4}]
     failed = crm.failed_pages(table(spark, "crm_pages", pages))
-    assert sorted_rows(failed, "state", "body") == [("error", '{"data":null}'), ("unreadable", None)]
+    expected = [("error", '{"data":null}'), ("unreadable", None)]
+    assert sorted_rows(failed, "state", "body") == expected
 
 
 def test_profile_reaches_any_depth_and_any_key(spark):
@@ -132,7 +134,7 @@ def test_profile_skips_what_is_not_one_json_object(spark):
 
 
 def test_csv_keeps_every_combination_of_troublesome_characters(either, tmp_path):
-    pieces = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "é🧭", "﻿"]
+    pieces = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "é🧭", "\ufeff"]
     texts = sorted({"".join(parts) for parts in itertools.product(pieces, repeat=4)} - {""})
     instant = at("2024-03-31T02:30:00.000001")
     data = [(text, n, instant, text) for n, text in enumerate([*texts, "nan", "x" * 50_000, None])]
@@ -143,9 +145,11 @@ def test_csv_keeps_every_combination_of_troublesome_characters(either, tmp_path)
 def test_csv_is_replaced_in_full_and_nested_values_become_json(spark, tmp_path):
     path = str(tmp_path / "out")
     write_csv(spark.range(100).repartition(3), path)
-    written = write_csv(frame(spark, [(1, "", ["a", None])], "n int, s string, a array<string>"), path)
+    nested = frame(spark, [(1, "", ["a", None])], "n int, s string, a array<string>")
+    written = write_csv(nested, path)
     assert written.n_rows == 1
-    assert "".join(f.read_text() for f in tmp_path.glob("out/*.csv")) == 'n,s,a\n1,,"[""a"",null]"\n'
+    text = "".join(file.read_text() for file in tmp_path.glob("out/*.csv"))
+    assert text == 'n,s,a\n1,,"[""a"",null]"\n'
 
 
 def test_csv_types_are_inferred_only_without_a_schema(spark, tmp_path):

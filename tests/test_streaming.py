@@ -37,7 +37,8 @@ class Feed:
         self.n_deliveries += 1
         for name, batch in zip(self.tables, records, strict=True):
             (self.root / name).mkdir(exist_ok=True)
-            pq.write_table(arrow_table(name, batch), self.root / name / f"{self.n_deliveries}.parquet")
+            file = self.root / name / f"{self.n_deliveries}.parquet"
+            pq.write_table(arrow_table(name, batch), file)
         job = self.job
         streams = [watch(job.spark, name, str(self.root / name)) for name in self.tables]
         if crash:
@@ -78,11 +79,13 @@ def test_weekly_windows_count_a_replayed_batch_once(societies, tmp_path):
 
 
 def test_late_bills_split_and_withdraw_a_silence(societies, tmp_path):
-    feed = Feed(tmp_path, lambda folder: SilenceAlerts(societies, folder, date(2024, 7, 10)), "bills")
+    horizon = date(2024, 7, 10)
+    feed = Feed(tmp_path, lambda folder: SilenceAlerts(societies, folder, horizon), "bills")
     january, april, july = at("2024-01-01"), at("2024-04-01"), at("2024-07-01")
     still_silent = (oid(2), january, None)
     first = [bill(1, 1, january, 1), bill(2, 1, july, 1), bill(3, 2, january, 1)]
-    assert feed.deliver([*first, bill(4, 2, "2024-07-20", 1)]) == [(oid(1), january, july), still_silent]
+    held_back = bill(4, 2, "2024-07-20", 1)
+    assert feed.deliver([*first, held_back]) == [(oid(1), january, july), still_silent]
     split = [(oid(1), january, april), (oid(1), april, july), still_silent]
     assert feed.deliver([bill(5, 1, april, 1)], crash=True) == split
     assert feed.deliver([bill(6, 1, "2024-03-01", 1)]) == split[1:]
@@ -105,7 +108,8 @@ def test_each_export_line_is_stored_once(spark, tmp_path):
 def test_items_and_bills_may_arrive_in_either_order(spark, tmp_path):
     def item(number: int, booked: str = "2024-01-01") -> dict:
         billed_on = oid(1000 + number)
-        return {"_id": oid(number), "status": "confirmed", "createdAt": at(booked), "billId": billed_on}
+        confirmed = {"_id": oid(number), "status": "confirmed", "createdAt": at(booked)}
+        return {**confirmed, "billId": billed_on}
 
     def make_job(folder: str) -> UnbilledItems:
         return UnbilledItems(spark, folder, date(2024, 6, 1))
@@ -120,10 +124,15 @@ def test_items_and_bills_may_arrive_in_either_order(spark, tmp_path):
 def test_an_older_change_neither_overrides_nor_revives(spark, tmp_path):
     feed = Feed(tmp_path, lambda folder: CompanyStatus(spark, folder), "society_changes")
     pro = {"subscriptions": [{"name": "Pro", "price": {"amount": 49}}]}
-    first = [change(1, 1, "2024-02-01", status=0, settings=pro), change(2, 2, "2024-02-01", "delete")]
-    assert feed.deliver([*first, change(3, 3, "2024-02-01")]) == [(None, None, 1, 0), (0, "Pro", 1, 49)]
+    first = [
+        change(1, 1, "2024-02-01", status=0, settings=pro),
+        change(2, 2, "2024-02-01", "delete"),
+        change(3, 3, "2024-02-01"),
+    ]
+    assert feed.deliver(first) == [(None, None, 1, 0), (0, "Pro", 1, 49)]
     older = [change(n + 3, n, "2024-01-01", status=2) for n in (1, 2)]
-    assert feed.deliver([*older, change(6, 3, "2024-02-01", "delete")], crash=True) == [(0, "Pro", 1, 49)]
+    deleted = change(6, 3, "2024-02-01", "delete")
+    assert feed.deliver([*older, deleted], crash=True) == [(0, "Pro", 1, 49)]
 
 
 def test_the_command_line_takes_in_only_new_files(spark, tmp_path):
