@@ -17,7 +17,7 @@ from tallyhouse.jobs.reporting_run import SUCCESS, run_reporting
 from tallyhouse.jobs.reports import ReportOptions
 from tallyhouse.session import build_session
 from tallyhouse.settings import CUTOFF, EXCLUDED_NAMES, REPORTED_PERIODS, CrmFields, Period
-from tallyhouse.sinks.delivery import Delivery
+from tallyhouse.sinks.delivery import write_table
 from tallyhouse.sources.tables import Tables
 from tallyhouse.streaming.company_status import CompanyStatus
 from tallyhouse.streaming.export_ingest import ExportIngest
@@ -55,7 +55,7 @@ def _run(args: argparse.Namespace) -> int:
         strict_ids=args.strict_ids,
         publish_format=args.format,
     )
-    outcome = run_reporting(tables, args.output, options)
+    outcome = run_reporting(tables, args.output, options, args.resume)
     for step in outcome.steps:
         rows = "" if step.n_rows is None else f"{step.n_rows:>12,} rows"
         print(f"{step.step_no} {step.step:<20} {step.status:<8}{rows}".rstrip())
@@ -80,8 +80,7 @@ def _stream(args: argparse.Namespace) -> int:
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
-    with Delivery(result.sparkSession, args.output) as delivery:
-        written = delivery.write(result, f"results/{args.name}", args.format)
+    written = write_table(result, args.output, f"results/{args.name}", args.format)
     print(f"{written.n_rows:,} rows in {written.path}")
     return 0
 
@@ -124,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
         help="the opening years of the fiscal years that get a column",
     )
     run.add_argument("--exclude", default=EXCLUDED_NAMES, help="names to keep off the rates report")
+    run.add_argument("--resume", action="store_true", help="keep what a failed attempt finished")
     run.add_argument("--strict-ids", action="store_true", help="fail on a malformed company id")
     run.add_argument(
         "--crm-fields",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +49,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system.mkdirs(new.getParent())
     if system.exists(new) or not system.rename(old, new):
         raise OSError(f"Could not move {source} to {target}")
+
+
+def make_room(spark: SparkSession, root: str, name: str) -> str:
+    """Return the path ``root/name``, free to be written.
+
+    Whatever lay there is kept, by time of replacement, under ``root/_replaced``. Spark does not
+    look into that folder when it reads ``root``.
+    """
+    path = f"{root}/{name}"
+    if exists(spark, path):
+        move(spark, path, f"{root}/_replaced/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}/{name}")
+    return path

@@ -118,7 +118,9 @@ def _starting_from(
 
 
 def _apply_newer(table: KeyedTable, incoming: DataFrame, sequence: Sequence[str]) -> None:
-    stored = table.read().select(
+    # The semi-join lets Spark take a small set of changes to the table, not shuffle the table.
+    stored = table.read().join(incoming.select("_id"), "_id", "left_semi")
+    stored = stored.select(
         "_id", F.struct(*sequence).alias("stored_at"), F.col("origin").alias("stored_origin")
     )
     is_newer = F.col("stored_at").isNull() | (F.struct(*sequence) > F.col("stored_at"))

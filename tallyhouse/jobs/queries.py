@@ -24,7 +24,7 @@ from tallyhouse.jobs.reports import ReportOptions, Reports
 from tallyhouse.plans.reports import consumption
 from tallyhouse.session import output_folder
 from tallyhouse.settings import DEFAULT_RUN_DATE, REPORTED_PERIODS, Period
-from tallyhouse.sinks.files import write_csv
+from tallyhouse.sinks.delivery import write_csv
 from tallyhouse.sinks.keyed_table import NO_VERSION
 from tallyhouse.sinks.publish import publish_counts
 from tallyhouse.sources.tables import Tables
@@ -186,7 +186,7 @@ def reporting_run_restart(
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     without_crm = replace(tables, paths={"crm_pages": f"{folder}/crm-extract-not-delivered"})
     for sources in (without_crm, tables):
-        run_reporting(sources, folder, ReportOptions(**options))
+        run_reporting(sources, folder, ReportOptions(**options), resume=True)
     return step_log(spark, folder)
 
 
@@ -222,8 +222,8 @@ def society_documents_scan(
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The bill register, exported as CSV and read back."""
-    tables, path = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/bill_register"
-    register = transfers.export_bill_register(tables.bills, tables.billings, path)
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    register = transfers.export_bill_register(tables.bills, tables.billings, folder)
     return amounts_as_doubles(register.read())
 
 
@@ -231,8 +231,8 @@ def billing_register_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """All billing records, exported as CSV with the nested address as JSON, and read back."""
-    path = f"{output_folder(spark, output_dir)}/billing_register"
-    return write_csv(Tables(spark, data_dir).billings, path).read()
+    billings = Tables(spark, data_dir).billings
+    return write_csv(billings, output_folder(spark, output_dir), "billing_register").read()
 
 
 def bills_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

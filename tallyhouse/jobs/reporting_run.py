@@ -9,12 +9,13 @@ from dataclasses import astuple, dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructType
 
 from tallyhouse import filesystem
 from tallyhouse.jobs.reports import ReportOptions, Reports
 from tallyhouse.session import literal_table
-from tallyhouse.sinks.files import write_table
+from tallyhouse.sinks.delivery import write_table
 from tallyhouse.sinks.publish import Publication
 from tallyhouse.sources.schemas import INSTANT, TEXT, record
 from tallyhouse.sources.tables import Tables
@@ -25,7 +26,7 @@ SUCCESS, FAILED, SKIPPED = "success", "failed", "skipped"
 
 _ATTEMPT = record(attempt=IntegerType())
 _STEP_LOG = record(step_no=IntegerType(), step=TEXT, status=TEXT, n_rows=LongType())
-_STATUS_LOG = record(run_date=DateType(), ended_at=INSTANT, status=TEXT, message=TEXT)
+_STATUS_LOG = record(run_date=DateType(), options=TEXT, ended_at=INSTANT, status=TEXT, message=TEXT)
 
 
 def _rows_in(publications: Sequence[Publication]) -> int:
@@ -67,16 +68,22 @@ class RunOutcome:
 
 
 def run_reporting(
-    tables: Tables, output_dir: str, options: ReportOptions | None = None
+    tables: Tables, output_dir: str, options: ReportOptions | None = None, resume: bool = False
 ) -> RunOutcome:
     """Run the steps in order, stop at the first that fails, and log the attempt.
 
-    A failed step leaves its earlier output, if any, as it was. Running again into the same
-    folder needs no clean-up; it redoes every step, so that all reports describe one extract.
+    A failed step leaves its earlier output, if any, as it was, so running again into the same
+    folder needs no clean-up. Normally every step is then redone. With ``resume``, if the last
+    attempt failed under the same options, the steps that it finished are kept; that spares
+    reading the bills again, and is right as long as those steps' sources have not changed.
     """
-    reports = Reports(tables, output_dir, options)
-    status, message, steps = SUCCESS, "OK", []
-    for number, (name, step) in enumerate(STEPS.items(), start=1):
+    spark, options = tables.spark, options or ReportOptions()
+    attempt = len(filesystem.committed_children(spark, f"{output_dir}/log/status")) + 1
+    steps = _resumable_steps(spark, output_dir, attempt - 1, options) if resume else []
+    reports = Reports(tables, output_dir, options, keep=[outcome.step for outcome in steps])
+
+    status, message = SUCCESS, "OK"
+    for number, (name, step) in list(enumerate(STEPS.items(), start=1))[len(steps) :]:
         if status == FAILED:
             steps.append(StepOutcome(number, name, SKIPPED))
             continue
@@ -88,17 +95,28 @@ def run_reporting(
             status, message = FAILED, traceback.format_exc()
             steps.append(StepOutcome(number, name, FAILED))
 
-    spark = tables.spark
-    attempt = len(filesystem.committed_children(spark, f"{output_dir}/log/status")) + 1
-    ending = (reports.options.run_date, datetime.now(timezone.utc), status, message)
+    ending = (options.run_date, repr(options), datetime.now(timezone.utc), status, message)
     for log, rows in (
         ("steps", literal_table(spark, [astuple(step) for step in steps], _STEP_LOG)),
         ("status", literal_table(spark, [ending], _STATUS_LOG)),
     ):
-        write_table(rows, f"{output_dir}/log/{log}/attempt={attempt}")
+        write_table(rows, output_dir, f"log/{log}/attempt={attempt}")
     return RunOutcome(attempt, status, message, steps)
 
 
+def _resumable_steps(
+    spark: SparkSession, output_dir: str, attempt: int, options: ReportOptions
+) -> list[StepOutcome]:
+    if attempt == 0:
+        return []
+    of_attempt = F.col("attempt") == attempt
+    ending = status_log(spark, output_dir).where(of_attempt).first()
+    if ending.status != FAILED or ending.options != repr(options):
+        return []
+    finished = step_log(spark, output_dir).where(of_attempt & (F.col("status") == SUCCESS))
+    return [StepOutcome(*row) for row in sorted(finished.drop("attempt").take(len(STEPS)))]
+
+
 def step_log(spark: SparkSession, output_dir: str) -> DataFrame:
     """The outcome of every step of every attempt made in an output folder."""
     return _read_log(spark, f"{output_dir}/log/steps", _STEP_LOG)

@@ -11,7 +11,7 @@ The output folder holds:
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import cached_property, partial
@@ -39,6 +39,9 @@ from tallyhouse.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
+# Outputs for which a further table is saved on the way.
+_MADE_FOR = {"fiscal_consumption": "monthly_totals", "entity_tabs": "inactive_entities"}
+
 
 @dataclass(frozen=True)
 class ReportOptions:
@@ -64,13 +67,23 @@ class ReportOptions:
 
 
 class Reports:
-    """The reports of one extract. Each is written when first asked for, after those it reads."""
+    """The reports of one extract. Each is written when first asked for, after those it reads.
+
+    Those named in ``keep``, and the tables made for them, are taken as already saved.
+    """
 
-    def __init__(self, tables: Tables, output_dir: str, options: ReportOptions | None = None):
+    def __init__(
+        self,
+        tables: Tables,
+        output_dir: str,
+        options: ReportOptions | None = None,
+        keep: Collection[str] = (),
+    ) -> None:
         self.spark = tables.spark
         self.tables = tables
         self.output_dir = output_dir
         self.options = options or ReportOptions()
+        self._kept = {*keep, *(_MADE_FOR[name] for name in keep if name in _MADE_FOR)}
 
     @cached_property
     def monthly_totals(self) -> WrittenTable:
@@ -171,6 +184,11 @@ class Reports:
         order: Sequence[Column | str] = (),
         quarantine: Mapping[str, DataFrame] | None = None,
     ) -> WrittenTable:
+        if name in self._kept:
+            path = f"{self.output_dir}/saved/{name}"
+            rows = self.spark.read.schema(report.schema).parquet(path)
+            return WrittenTable(self.spark, path, "parquet", report.schema, rows.count())
+
         with Delivery(self.spark, self.output_dir) as delivery:
 
             def write_report() -> WrittenTable:

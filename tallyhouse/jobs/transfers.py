@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.session import concurrently, materialize
-from tallyhouse.sinks.delivery import Delivery
-from tallyhouse.sinks.files import WrittenTable, write_csv
+from tallyhouse.sinks.delivery import Delivery, write_csv
+from tallyhouse.sinks.files import WrittenTable
 from tallyhouse.sources.bill_export import accepted_bills, parse_export, rejected_lines
 from tallyhouse.sources.society_changes import parse_changes, unreadable_changes
 
@@ -40,15 +40,15 @@ def import_companies(changes: DataFrame, output_dir: str) -> DataFrame:
     return _deliver(tables, output_dir)[0].read()
 
 
-def export_bill_register(bills: DataFrame, billings: DataFrame, path: str) -> WrittenTable:
-    """Write every bill, with the legal name and address of the entity billed, as CSV."""
+def export_bill_register(bills: DataFrame, billings: DataFrame, output_dir: str) -> WrittenTable:
+    """Write every bill, with the name and address of its entity, as the CSV ``bill_register``."""
     columns = ["_id", "type", "societyId", "createdAt"]
     register = bills.select(*columns, "price.amount", "billingId")
     entities = billings.select(
         F.col("_id").alias("billingId"), "raison", F.col("address.label").alias("address")
     )
     addressed = salted_join(register, entities, ["billingId"], "left", row_id="_id")
-    return write_csv(addressed.drop("billingId"), path)
+    return write_csv(addressed.drop("billingId"), output_dir, "bill_register")
 
 
 def _deliver(tables: Mapping[str, DataFrame], output_dir: str) -> list[WrittenTable]:

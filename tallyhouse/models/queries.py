@@ -14,7 +14,6 @@ from tallyhouse.functions.calendar import month_of
 from tallyhouse.functions.money import amounts_as_doubles
 from tallyhouse.models import anomalies, churn, dormancy, forecast, linkage, seasonality
 from tallyhouse.plans.ledger import monthly_totals_of, summary_bills
-from tallyhouse.session import output_folder
 from tallyhouse.settings import DEFAULT_RUN_DATE, REPORTED_PERIODS
 from tallyhouse.sources.tables import Tables
 
@@ -28,7 +27,7 @@ def churn_risk(
     """Each recently billed company's learned risk of going silent, beside whether it did."""
     tables = Tables(spark, data_dir)
     scored = churn.churn_risk(summary_bills(tables.bills), tables.societies, month_of(run_date, -3))
-    return scored.report(f"{output_folder(spark, output_dir)}/metrics/churn_risk")
+    return scored.report("churn_risk", output_dir)
 
 
 def spend_forecast(
@@ -40,7 +39,7 @@ def spend_forecast(
     """Each company's forecast for the held-out months, beside its actual spend."""
     monthly = monthly_totals_of(Tables(spark, data_dir))
     forecasts = forecast.spend_forecast(monthly, month_of(run_date, -3))
-    return forecasts.report(f"{output_folder(spark, output_dir)}/metrics/spend_forecast")
+    return forecasts.report("spend_forecast", output_dir)
 
 
 def seasonality_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,4 +71,4 @@ def crm_record_linkage(
     links = linkage.crm_record_linkage(
         summary_bills(tables.bills), tables.societies, tables.organisations
     )
-    return links.report(f"{output_folder(spark, output_dir)}/metrics/crm_record_linkage")
+    return links.report("crm_record_linkage", output_dir)

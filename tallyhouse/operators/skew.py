@@ -45,21 +45,23 @@ def hot_group_rows(spark: SparkSession) -> int:
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Probe the key columns of ``df`` for groups too large to leave to one task.
+    """Probe a sample of the key columns of ``df`` for groups too large to leave to one task."""
+    fraction = min(1.0, _SIGHTINGS / hot_group_rows(df.sparkSession))
+    sightings = df.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
+    return hot_keys_among(sightings, keys, F.col("count") / fraction)
+
+
+def hot_keys_among(groups: DataFrame, keys: Sequence[str], n_rows: Column) -> HotKeys:
+    """The hot keys, given a table with one row per group and each group's size.
 
     At most one key per shuffle partition comes back. That loses nothing: a key ranked lower
     holds fewer rows than an average partition does.
     """
-    spark = df.sparkSession
-    hot_rows = hot_group_rows(spark)
-    fraction = min(1.0, _SIGHTINGS / hot_rows)
+    spark = groups.sparkSession
     heaviest = (
-        df.select(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("hash"))
-        .count()
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"))
+        groups.select(F.xxhash64(*keys).alias("hash"), n_rows.alias("n_rows"))
+        .where(F.col("n_rows") >= hot_group_rows(spark))
+        .orderBy(F.desc("n_rows"))
         .take(shuffle_partitions(spark))
     )
     return HotKeys(tuple(keys), tuple(row.hash for row in heaviest))

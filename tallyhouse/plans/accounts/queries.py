@@ -8,7 +8,7 @@ from tallyhouse.functions.money import amounts_as_doubles
 from tallyhouse.plans.accounts import bookings, entities, history
 from tallyhouse.plans.ledger import summary_bills
 from tallyhouse.session import output_folder
-from tallyhouse.sinks.files import write_table
+from tallyhouse.sinks.delivery import write_table
 from tallyhouse.sources.society_changes import company_states
 from tallyhouse.sources.tables import Tables
 
@@ -35,8 +35,9 @@ def company_items_nested(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each active company's item ids, after storing it with its whole items nested."""
-    tables, path = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/company_items"
-    stored = write_table(bookings.company_items(tables.societies, tables.trip_items), path)
+    tables = Tables(spark, data_dir)
+    nested = bookings.company_items(tables.societies, tables.trip_items)
+    stored = write_table(nested, output_folder(spark, output_dir), "company_items")
     return bookings.item_ids_per_company(stored.read())
 
 

@@ -11,7 +11,7 @@ from tallyhouse.plans.billing import controls, estimates, statements
 from tallyhouse.plans.ledger import monthly_totals_of, summary_bills
 from tallyhouse.session import output_folder
 from tallyhouse.settings import DEFAULT_RUN_DATE
-from tallyhouse.sinks.files import write_table
+from tallyhouse.sinks.delivery import write_table
 from tallyhouse.sources.tables import Tables
 
 
@@ -87,7 +87,7 @@ def approx_billed_companies(
 ) -> DataFrame:
     """Estimated billed companies per month, fiscal year and overall, from stored sketches."""
     sketches = estimates.company_sketches(monthly_totals_of(Tables(spark, data_dir)))
-    stored = write_table(sketches, f"{output_folder(spark, output_dir)}/company_sketches")
+    stored = write_table(sketches, output_folder(spark, output_dir), "company_sketches")
     return estimates.approx_billed_companies(stored.read())
 
 

@@ -56,7 +56,7 @@ def company_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That frame with each month's totals, one row per year in which it was billed."""
+    """Every billed company's twelve months, each with a total per year in which it was billed."""
     totals = _monthly(spark, data_dir).withColumn("month_number", F.month("month"))
     framed = company_calendar(spark, data_dir).join(totals, ["societyId", "month_number"], "left")
     return _listed(framed, "month_number", "totalAmount")

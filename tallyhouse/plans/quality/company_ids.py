@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ids import normalize_id
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import hot_keys_among, salted_join
+from tallyhouse.session import materialize
 from tallyhouse.sources.crm import DELIVERY_ORDER
 
 
@@ -53,4 +54,7 @@ def company_id_audit(verdicts: DataFrame) -> DataFrame:
 def unusable_mentions(mentions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The source rows whose company id is malformed or unknown, with that verdict."""
     unusable = verdicts.where(F.col("verdict").isin("malformed", "unknown")).drop("n_rows")
-    return salted_join(mentions, unusable, ["source", "value"], row_id="row_id")
+    keys = ["source", "value"]
+    hot = hot_keys_among(verdicts, keys, F.col("n_rows"))
+    # Once the size of the bad ids is known, Spark can usually avoid shuffling the sources.
+    return salted_join(mentions, materialize(unusable), keys, row_id="row_id", hot=hot)

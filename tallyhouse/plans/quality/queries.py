@@ -8,7 +8,7 @@ from tallyhouse.functions.money import amounts_as_doubles
 from tallyhouse.plans.ledger import summary_bills
 from tallyhouse.plans.quality import company_ids, crm_extract, profile, tie_outs
 from tallyhouse.session import materialize, output_folder
-from tallyhouse.sinks.files import write_table
+from tallyhouse.sinks.delivery import write_table
 from tallyhouse.sources.society_changes import company_states
 from tallyhouse.sources.tables import Tables
 
@@ -30,8 +30,8 @@ def company_id_audit(
     tables = Tables(spark, data_dir)
     mentions = company_ids.company_mentions(tables.bills, tables.billings, tables.organisations)
     verdicts = materialize(company_ids.id_verdicts(mentions, tables.societies))
-    quarantine = f"{output_folder(spark, output_dir)}/quarantine/company_ids"
-    write_table(company_ids.unusable_mentions(mentions, verdicts), quarantine)
+    unusable = company_ids.unusable_mentions(mentions, verdicts)
+    write_table(unusable, output_folder(spark, output_dir), "quarantine/company_ids")
     return company_ids.company_id_audit(verdicts)
 
 

@@ -16,7 +16,7 @@ _BATCH = "batch"
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A table partitioned by batch number. Delivering a batch again rewrites its partition.
+    """A table partitioned by batch number. Delivering a batch again replaces its partition.
 
     Attributes:
         sorted_by: each file is sorted by this column, so that a reader who asks for a range of
@@ -31,7 +31,7 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch."""
         ordered = rows.select(self.schema.names).sortWithinPartitions(self.sorted_by)
-        ordered.write.mode("overwrite").parquet(f"{self.path}/{_BATCH}={batch_id}")
+        ordered.write.parquet(filesystem.make_room(self.spark, self.path, f"{_BATCH}={batch_id}"))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those numbered below ``before``."""

@@ -1,14 +1,13 @@
-"""Replacing several output tables together, or not at all."""
+"""Replacing output tables safely: one at a time, or several together."""
 
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import filesystem
-from tallyhouse.sinks.files import WrittenTable, write_table
+from tallyhouse.sinks.files import WrittenTable, create_table
 
 
 class Delivery:
@@ -27,7 +26,7 @@ class Delivery:
 
     def write(self, df: DataFrame, name: str, fmt: str = "parquet") -> WrittenTable:
         """Stage ``df`` as the table ``root/name``, which can be read once the block has ended."""
-        staged = write_table(df, f"{self._staging}/{name}", fmt)
+        staged = create_table(df, f"{self._staging}/{name}", fmt)
         self._names.append(name)
         return replace(staged, path=f"{self._root}/{name}")
 
@@ -41,9 +40,17 @@ class Delivery:
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
         if error_type is not None:
             return
-        archive = f"{self._root}/_replaced/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
         for name in self._names:
-            target = f"{self._root}/{name}"
-            if filesystem.exists(self._spark, target):
-                filesystem.move(self._spark, target, f"{archive}/{name}")
+            target = filesystem.make_room(self._spark, self._root, name)
             filesystem.move(self._spark, f"{self._staging}/{name}", target)
+
+
+def write_table(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> WrittenTable:
+    """Make ``df`` the table ``root/name``, replacing any earlier one in full."""
+    with Delivery(df.sparkSession, root) as delivery:
+        return delivery.write(df, name, fmt)
+
+
+def write_csv(df: DataFrame, root: str, name: str) -> WrittenTable:
+    """Make ``df`` the CSV table ``root/name``, replacing any earlier one in full."""
+    return write_table(df, root, name, "csv")

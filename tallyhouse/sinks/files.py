@@ -1,4 +1,4 @@
-"""Writing a table in full, and counting its rows on the way out."""
+"""Writing a new table, and counting its rows on the way out."""
 
 from __future__ import annotations
 
@@ -32,8 +32,12 @@ class WrittenTable:
         return self.spark.read.schema(self.schema).format(self.fmt).load(self.path)
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> WrittenTable:
-    """Write ``df`` as the table at ``path``, replacing earlier content in full."""
+def create_table(df: DataFrame, path: str, fmt: str = "parquet") -> WrittenTable:
+    """Write ``df`` to a path that does not exist yet.
+
+    CSV gets a header, empty cells for null and empty text, and JSON for nested values. The files
+    of a sorted table continue each other in the order of their names.
+    """
     options = {}
     if fmt == "csv":
         options = {**CSV_DIALECT, "maxRecordsPerFile": _CSV_ROWS_PER_FILE}
@@ -41,13 +45,5 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> WrittenTable:
         df = df.withColumns({f.name: stringify(F.col(f.name), f.dataType) for f in nested})
     written = Observation()
     counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode("overwrite").format(fmt).options(**options).save(path)
+    counted.write.format(fmt).options(**options).save(path)
     return WrittenTable(df.sparkSession, path, fmt, df.schema, written.get["rows"])
-
-
-def write_csv(df: DataFrame, path: str) -> WrittenTable:
-    """Write CSV with a header. Null and empty text are empty cells; nested values are JSON.
-
-    The files of a sorted table continue each other in the order of their names.
-    """
-    return write_table(df, path, "csv")

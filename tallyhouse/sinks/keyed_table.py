@@ -1,7 +1,7 @@
 """Upserts and deletes on plain Parquet.
 
-A change is one Spark write of the changed rows into a new, numbered folder, so it costs what
-changed rather than what is stored. It counts once Spark has marked the write as finished:
+A change is one Spark write of the changed rows into a new, numbered folder, so the stored rows
+are not rewritten. It counts once Spark has marked the write as finished:
 a job that dies midway leaves the table as it was. Reading overlays the changes on the last
 snapshot, and every few changes a new snapshot keeps that overlay short.
 
@@ -30,6 +30,10 @@ _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _DELETED = "_deleted"
 
 
+def _name(kind: str, version: int) -> str:
+    return f"{version:08d}-{kind}"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per value of ``keys``, which are never null.
@@ -56,7 +60,7 @@ class KeyedTable:
         """The rows at a version, by default the last. Later writes do not affect the result."""
         snapshot, changes = self._parts(version)
         if snapshot != NO_VERSION:
-            rows = self.spark.read.schema(self.schema).parquet(self._folder(_SNAPSHOT, snapshot))
+            rows = self._load(_SNAPSHOT, snapshot, self.schema)
         elif self.origin is not None:
             rows = self.origin.select(self._columns())
         else:
@@ -65,9 +69,7 @@ class KeyedTable:
             return rows
         latest = self._latest(changes)
         untouched = rows.join(latest.select(*self.keys), list(self.keys), "left_anti")
-        return untouched.unionByName(latest.where(~F.col(_DELETED)).drop(_DELETED)).select(
-            self.schema.names
-        )
+        return latest.where(~F.col(_DELETED)).drop(_DELETED).unionByName(untouched)
 
     def upserted_since(self, version: int) -> DataFrame:
         """The current rows that were upserted after ``version``, without reading the others."""
@@ -134,11 +136,11 @@ class KeyedTable:
     def _columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.schema]
 
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{version:08d}-{kind}"
+    def _load(self, kind: str, version: int, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{_name(kind, version)}")
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(kind, version))
+        rows.write.parquet(filesystem.make_room(self.spark, self.path, _name(kind, version)))
 
     def _writes(self) -> list[tuple[str, int]]:
         names = filesystem.committed_children(self.spark, self.path)
@@ -154,7 +156,7 @@ class KeyedTable:
     def _latest(self, changes: Sequence[int]) -> DataFrame:
         """The last word on each key; a key has at most one row in each set of changes."""
         schema = StructType([*self.schema, StructField(_DELETED, BooleanType())])
-        parts = [self.spark.read.schema(schema).parquet(self._folder(_CHANGES, n)) for n in changes]
+        parts = [self._load(_CHANGES, version, schema) for version in changes]
         if len(parts) == 1:
             return parts[0]
         aged = (part.withColumn("_age", F.lit(age)) for age, part in enumerate(reversed(parts)))

@@ -86,8 +86,9 @@ def test_a_run_quarantines_what_it_cannot_use(spark, undisturbed):
     assert stored(spark, undisturbed / "quarantine/crm_pages", "body") == [("<html>",)]
 
 
+@pytest.mark.parametrize("resume", [False, True])
 def test_a_restart_after_a_corrupt_source_equals_an_undisturbed_run(
-    spark, tables, undisturbed, tmp_path
+    spark, tables, undisturbed, tmp_path, resume
 ):
     corrupt, folder = tmp_path / "crm.parquet", tmp_path / "out"
     corrupt.write_text("not a Parquet file")
@@ -97,7 +98,8 @@ def test_a_restart_after_a_corrupt_source_equals_an_undisturbed_run(
     assert not [name for name in written_tables(folder) if "crm" in name or "overview" in name]
     assert not (folder / "published/reports").exists()
 
-    run_reporting(tables, str(folder))
+    run_reporting(tables, str(folder), resume=resume)
+    assert (folder / "_replaced").exists() != resume
     first, second = sorted_rows(status_log(spark, str(folder)), "attempt", "status", "message")
     assert first[:2] == (1, "failed") and "crm.parquet" in first[2]
     assert second == (2, "success", "OK")
@@ -108,6 +110,13 @@ def test_a_restart_after_a_corrupt_source_equals_an_undisturbed_run(
         assert stored(spark, folder / name) == stored(spark, undisturbed / name)
 
 
+def test_nothing_is_resumed_under_other_options(tables, tmp_path):
+    without_billings = replace(tables, paths={"billings": str(tmp_path / "absent")})
+    assert run_reporting(without_billings, str(tmp_path)).steps[0].status == "success"
+    strict = run_reporting(tables, str(tmp_path), ReportOptions(strict_ids=True), resume=True)
+    assert strict.steps[0].status == "failed"
+
+
 @pytest.mark.parametrize("report", ["monthly_totals", "inactive_entities"])
 def test_strict_mode_fails_and_keeps_the_earlier_report(tables, tmp_path, report):
     earlier = getattr(Reports(tables, str(tmp_path)), report)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.session import materialize
 from tallyhouse.sinks.batch_log import BatchLog
+from tallyhouse.sinks.delivery import write_table
 from tallyhouse.sinks.keyed_table import NO_VERSION, KeyedTable
 from tallyhouse.sinks.publish import clean_for_readers, publish_counts, publish_tables
 from tests.helpers import frame, rows, sorted_rows
@@ -98,6 +99,14 @@ def test_publishing_is_all_or_nothing(spark, pairs, failing, tmp_path):
     assert [folder.name for folder in (tmp_path / "published/tabs").iterdir()] == ["one"]
 
 
+def test_what_a_table_replaces_is_kept(pairs, tmp_path):
+    (tmp_path / "report").mkdir()
+    (tmp_path / "report/notes.txt").write_text("not ours")
+    assert rows(write_table(pairs(a=1), str(tmp_path), "report").read()) == [("a", 1)]
+    [kept] = tmp_path.glob("_replaced/*/report/notes.txt")
+    assert kept.read_text() == "not ours"
+
+
 def test_names_that_differ_by_case_cannot_share_a_destination(spark, pairs, tmp_path):
     with pytest.raises(ValueError, match="differ only by case"):
         publish_tables(spark, {"tab": pairs(), "Tab": pairs()}, str(tmp_path), "tabs")

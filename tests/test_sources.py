@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.plans.quality.profile import document_field_profile
 from tallyhouse.settings import CrmFields
-from tallyhouse.sinks.files import write_csv
+from tallyhouse.sinks.delivery import write_csv
 from tallyhouse.sources import crm
 from tallyhouse.sources.bill_export import parse_export, read_export_files
 from tallyhouse.sources.csv_files import scan_csv
@@ -139,14 +139,13 @@ def test_csv_keeps_every_combination_of_troublesome_characters(either, tmp_path)
     instant = at("2024-03-31T02:30:00.000001")
     data = [(text, n, instant, text) for n, text in enumerate([*texts, "nan", "x" * 50_000, None])]
     df = frame(either, data, "first string, n int, at timestamp, last string").repartition(3)
-    assert rows(write_csv(df, str(tmp_path / "out")).read().orderBy("n")) == data
+    assert rows(write_csv(df, str(tmp_path), "out").read().orderBy("n")) == data
 
 
 def test_csv_is_replaced_in_full_and_nested_values_become_json(spark, tmp_path):
-    path = str(tmp_path / "out")
-    write_csv(spark.range(100).repartition(3), path)
+    write_csv(spark.range(100).repartition(3), str(tmp_path), "out")
     nested = frame(spark, [(1, "", ["a", None])], "n int, s string, a array<string>")
-    written = write_csv(nested, path)
+    written = write_csv(nested, str(tmp_path), "out")
     assert written.n_rows == 1
     text = "".join(file.read_text() for file in tmp_path.glob("out/*.csv"))
     assert text == 'n,s,a\n1,,"[""a"",null]"\n'
