@@ -2,8 +2,9 @@
 
 A company's habits are the mean and spread of its log amounts and of the log time between its
 bills, how often it bills each entity, and how often it issues something other than a charge.
-A bill is compared with the company's *other* bills, and a company with few of them borrows
-from the habits of all companies. Each comparison gives a surprise in nats, and these add up.
+Amount and rhythm are compared with the company's *other* bills, and a company with few of them
+borrows from the habits of all companies. Each comparison gives a surprise: the log of how much
+less likely the bill is than the company's most usual one. The four add up to the score.
 """
 
 from __future__ import annotations
@@ -12,8 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
+from tallyhouse.functions.text import or_blank
 from tallyhouse.operators.ordered import group_sum, previous, scan_in_order
-from tallyhouse.operators.skew import find_hot_keys, with_group_aggregates
+from tallyhouse.operators.skew import (
+    find_hot_keys,
+    hot_keys_among,
+    salted_join,
+    with_group_aggregates,
+)
 from tallyhouse.plans.ledger import counted_bills
 from tallyhouse.session import materialize
 
@@ -31,18 +38,15 @@ def bill_anomaly_scores(summary: DataFrame, societies: DataFrame) -> DataFrame:
     bills = materialize(_with_habits(summary, societies))
     moments = (moment(f"log_{name}") for name in _MEASURED for moment in (F.avg, F.var_pop))
     overall = bills.agg(*moments).first()
-    per_entity = {"n_same_entity": F.count("*")}
-    bills = with_group_aggregates(bills, ["societyId", "billingId"], per_entity)
-    n_same_kind = F.when(F.col("is_charge"), F.col("n_charges")).otherwise(
-        F.col("n_bills") - F.col("n_charges")
-    )
+    n_charges, n_others = F.col("n_charges"), F.col("n_bills") - F.col("n_charges")
+    n_same_kind = F.when(F.col("is_charge"), n_charges).otherwise(n_others)
     surprises = {
         "amount": _deviation("amount", *overall[:2]),
         "rhythm": _deviation("rhythm", *overall[2:]),
-        "entity": _rarity(F.col("n_same_entity")),
-        "kind": _rarity(n_same_kind),
+        "entity": F.log(F.col("n_usual_entity") / F.col("n_same_entity")),
+        "kind": F.log(F.greatest(n_charges, n_others) / n_same_kind),
     }
-    scored = bills.select(
+    scored = _with_entity_use(bills).select(
         "bill_id",
         "societyId",
         "createdAt",
@@ -56,7 +60,8 @@ def bill_anomaly_scores(summary: DataFrame, societies: DataFrame) -> DataFrame:
 
 def _with_habits(summary: DataFrame, societies: DataFrame) -> DataFrame:
     """Each bill's own measurements, beside their count, sum and sum of squares in its company."""
-    bills = summary.select("bill_id", "societyId", "billingId", "createdAt", "amount")
+    entity = or_blank("billingId").alias("entity")
+    bills = summary.select("bill_id", "societyId", entity, "createdAt", "amount")
     waited = (F.unix_micros("createdAt") - F.unix_micros("previous_at")) / 1e6
     logs = {"amount": F.log1p(F.abs(F.nullif("amount", F.lit(0)))), "rhythm": F.log1p(waited)}
     is_charge = (F.col("amount") > 0).eqNullSafe(True)
@@ -80,6 +85,15 @@ def _with_habits(summary: DataFrame, societies: DataFrame) -> DataFrame:
     return scanned.withColumns({**own, "is_charge": is_charge}).drop("previous_at")
 
 
+def _with_entity_use(bills: DataFrame) -> DataFrame:
+    """Add how often the company bills this bill's entity, and how often its most usual one."""
+    keys = ["societyId", "entity"]
+    counts = materialize(bills.groupBy(keys).agg(F.count("*").alias("n_same_entity")))
+    use = with_group_aggregates(counts, ["societyId"], {"n_usual_entity": F.max("n_same_entity")})
+    hot = hot_keys_among(counts, keys, F.col("n_same_entity"))
+    return salted_join(bills, use, keys, row_id="bill_id", hot=hot)
+
+
 def _deviation(name: str, overall_mean: float | None, overall_variance: float | None) -> Column:
     """How much less likely a measurement is than the company's most usual one; 0 if missing."""
     if not overall_variance:
@@ -91,8 +105,3 @@ def _deviation(name: str, overall_mean: float | None, overall_variance: float |
     variance = (F.col(f"{name}_squares") - value * value + prior_squares) / weight - mean * mean
     squared_z = F.pow(value - mean, 2) / F.greatest(variance, F.lit(1e-4))
     return or_zero((_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(squared_z / _DEGREES_OF_FREEDOM))
-
-
-def _rarity(n_alike: Column) -> Column:
-    """The surprise of a trait that ``n_alike`` of the company's bills have; 0 if all do."""
-    return F.log(F.col("n_bills") / n_alike)

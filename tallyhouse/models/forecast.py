@@ -59,7 +59,7 @@ def _case(ahead: int) -> Column:
     offset = F.col("offset")
 
     def spend(first: int, last: int) -> Column:
-        return total("totalAmount", where=offset.between(first, last)).cast("double")
+        return total(F.col("totalAmount").cast("double"), where=offset.between(first, last))
 
     def months_known(at_most: int) -> Column:
         return F.greatest(F.least(-F.min(offset), F.lit(at_most)), F.lit(1))

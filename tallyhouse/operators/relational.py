@@ -55,6 +55,14 @@ def _pick_per_group(pick, df: DataFrame, keys: Sequence[str], order) -> DataFram
     return picked.select(*keys, "_row.*").select(df.columns)
 
 
+def left_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join on columns that both sides have, letting null match null."""
+    others = (name for name in right.columns if name not in keys)
+    keyed = right.select(F.struct(*keys).alias("_keys"), *others)
+    same_keys = [F.col(key).eqNullSafe(F.col("_keys")[key]) for key in keys]
+    return left.join(keyed, same_keys, "left").drop("_keys")
+
+
 def left_join_suffixed(
     left: DataFrame, right: DataFrame, key: str, unique: bool = False
 ) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import calendar
+from tallyhouse.functions.company import report_name
 from tallyhouse.functions.money import amounts_as_doubles, pct_change, ratio, round_scaled
 from tallyhouse.operators import series
-from tallyhouse.operators.relational import last_per_group
+from tallyhouse.operators.relational import last_per_group, left_join_keys
 from tallyhouse.plans.ledger import (
     companies,
     monthly_sums,
@@ -47,7 +48,7 @@ def billed_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies that have a counted bill, and so appear in the spend reports."""
     tables = Tables(spark, data_dir)
     billed = summary_bills(tables.bills).select("societyId").distinct()
-    return of_known_companies(billed, tables.societies, "name")
+    return of_known_companies(billed, tables.societies, report_name().alias("societyName"))
 
 
 def company_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def company_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every billed company's twelve months, each with a total per year in which it was billed."""
     totals = _monthly(spark, data_dir).withColumn("month_number", F.month("month"))
-    framed = company_calendar(spark, data_dir).join(totals, ["societyId", "month_number"], "left")
+    keys = ["societyName", "societyId", "month_number"]
+    framed = left_join_keys(company_calendar(spark, data_dir), totals, keys)
     return _listed(framed, "month_number", "totalAmount")
 
 

@@ -1,2 +1,2 @@
--- uses: counted_bills
-SELECT _id AS societyId, name FROM societies WHERE _id IN (SELECT societyId FROM counted_bills)
+-- uses: counted_bills, company_facts
+SELECT societyId, societyName FROM company_facts SEMI JOIN counted_bills USING (societyId)

@@ -1,10 +1,9 @@
 -- The monthly totals on each company's twelve fiscal months, with both warning tiers.
--- uses: company_calendar, company_facts, fiscal_months, monthly_totals
+-- uses: company_calendar, fiscal_months, monthly_totals
 WITH grid AS (
-    SELECT c.societyId, f.societyName, mois, yearMonth, fiscal_year, total,
+    SELECT c.societyId, c.societyName, mois, yearMonth, fiscal_year, total,
            row_number() OVER (PARTITION BY c.societyId ORDER BY yearMonth NULLS LAST, mois) AS line
     FROM company_calendar c
-    JOIN company_facts f USING (societyId)
     JOIN fiscal_months USING (month_number)
     LEFT JOIN monthly_totals t ON t.societyId = c.societyId AND month(t.month) = month_number
 ), zero_stretches AS (

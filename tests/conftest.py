@@ -15,9 +15,13 @@ from tests.helpers import EVERYTHING_HOT, session_with
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g"}
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny plans never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.models import anomalies, churn, forecast, linkage, queries
+from tallyhouse.plans.billing import controls
 from tallyhouse.plans.ledger import monthly_totals, monthly_totals_of, summary_bills
 from tallyhouse.sources.tables import Tables
 from tests.helpers import rows, sorted_rows, table
@@ -119,6 +120,17 @@ def test_planted_anomalies_stand_out_for_the_right_reason(either):
     assert dict(ranked[:4]) == {reason: oid(1200 + n) for reason, n in planted.items()}
 
 
+def test_bills_caught_by_the_exact_controls_score_high(spark, tables):
+    scores = dict(rows(queries.bill_anomaly_scores(spark, tables.folder), "bill_id", "score"))
+    top_tenth = np.quantile(list(scores.values()), 0.9)
+    summary = summary_bills(tables.bills)
+    for caught in (
+        controls.double_billing(summary, tables.societies),
+        controls.bill_outliers(summary, tables.societies, spreads=10),
+    ):
+        assert np.median([scores[bill_id] for (bill_id,) in rows(caught, "bill_id")]) > top_tenth
+
+
 def test_linkage_recovers_links_that_were_taken_away(tables):
     forgotten = F.col("org_id") % 3 == 0
     known = {row[0] for row in rows(tables.societies, "_id")}
