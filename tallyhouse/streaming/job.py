@@ -15,8 +15,14 @@ from tallyhouse.session import prepare, scratch_folder
 from tallyhouse.sources.schemas import TABLE_SCHEMAS
 from tallyhouse.sources.tables import Tables
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Used unless the session says otherwise. Spark's default keeps state on the heap, which a row
+# per company and month would outgrow; with a changelog, a batch uploads only what it changed.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -47,8 +53,8 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job; ``trigger`` takes the options of ``DataStreamWriter.trigger``."""
-        # Spark's default state store lives on the heap, which a row per company would outgrow.
-        self.spark.conf.set(_STATE_STORE, self.spark.conf.get(_STATE_STORE, _ROCKSDB))
+        for key, default in _STATE_STORE_DEFAULTS.items():
+            self.spark.conf.set(key, self.spark.conf.get(key, default))
         writer = (
             self.transform(*streams)
             .writeStream.outputMode("update")
