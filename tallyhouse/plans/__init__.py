@@ -1,5 +1,5 @@
-"""Reports and analyses, as functions from DataFrames to a DataFrame. None of them delivers files.
+"""Reports and analyses, as functions from DataFrames to a DataFrame.
 
-Each sub-package also has ``queries``, which binds its plans to a folder of input tables, and
-``sql``, which states each result independently for the tests to compare with.
+A sub-package's ``queries`` module binds its plans to a folder of input tables, and its ``sql``
+folder states each result independently for the tests to compare with.
 """

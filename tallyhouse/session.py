@@ -29,6 +29,8 @@ _REQUIRED_SETTINGS = {
 
 _APPLICATION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Before Java 18 the locale sets the default charset, which reading JSON needs to be UTF-8.
+    "spark.executorEnv.LC_ALL": "C.UTF-8",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression dominates planning time.

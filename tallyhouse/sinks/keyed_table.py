@@ -1,9 +1,9 @@
 """Upserts and deletes on plain Parquet.
 
 A change is one Spark write of the changed rows into a new, numbered folder, so the stored rows
-are not rewritten. It counts once Spark has marked the write as finished:
-a job that dies midway leaves the table as it was. Reading overlays the changes on the last
-snapshot, and every few changes a new snapshot keeps that overlay short.
+are not rewritten. It counts once Spark has marked the write as finished, so a job that dies
+midway leaves the table as it was. Reading overlays the changes on the last snapshot, and every
+few changes a new snapshot keeps that overlay short.
 
 Nothing is ever removed. Folders numbered below the second-newest snapshot are no longer read
 and can be left to a storage expiry rule. A table has one writer at a time.

@@ -18,7 +18,13 @@ from pyspark.sql.types import (
 from tallyhouse.functions import documents as json
 from tallyhouse.operators.ordered import row_number, scan_in_order
 
-_END_MARK = "end of document"
+# The marks between which a document is parsed; see `with_document`.
+_START_MARK, _END_MARK = "é", "end of document"
+
+_NOT_UTF8 = (
+    "This JVM's default charset is not UTF-8, so Spark would garble JSON text. "
+    "Start Spark and its executors with LC_ALL=C.UTF-8 or -Dfile.encoding=UTF-8."
+)
 
 # Fields that the store exports otherwise than their declared type suggests.
 _FIELD_READERS = {
@@ -33,14 +39,19 @@ _ONE_OR_MANY = {"billings"}
 
 def with_document(df: DataFrame, text: str) -> DataFrame:
     """Add ``document``: the column ``text`` parsed if it is exactly one JSON object, else null."""
-    # The parser stops after the first value and ignores what follows. Parsing the text inside
-    # an array, with a mark behind it, shows whether anything stood in between.
-    framed = F.concat(F.lit("["), F.col(text), F.lit(f',"{_END_MARK}"]'))
+    framed = F.concat(F.lit(f'["{_START_MARK}",'), F.col(text), F.lit(f',"{_END_MARK}"]'))
     # Filters are not pushed through a generator, so none of them can cause a second parse.
     parsed = df.withColumn("_framed", F.explode(F.array(F.try_parse_json(framed))))
-    value = F.try_variant_get("_framed", "$[0]", "variant")
-    whole = F.try_variant_get("_framed", "$[1]", "string") == _END_MARK
-    document = F.when(whole & json.is_object(value), value)
+    start, value, end = (
+        F.try_variant_get("_framed", f"$[{index}]", data_type)
+        for index, data_type in enumerate(["string", "variant", "string"])
+    )
+    # Spark decodes a variant's strings with the JVM's default charset, which the start mark
+    # tests on every executor. Its parser also ignores whatever follows the first value; the end
+    # mark shows whether anything stood in between.
+    document = F.when(start != _START_MARK, F.raise_error(_NOT_UTF8)).when(
+        (end == _END_MARK) & json.is_object(value), value
+    )
     return parsed.withColumn("document", document).drop("_framed")
 
 

@@ -2,7 +2,7 @@
 WITH parsed AS (
     SELECT line_id, exportedAt, (CASE WHEN json_valid(doc) THEN doc END)::JSON AS doc
     FROM (SELECT DISTINCT * FROM bill_export)
-), judged AS (
+), checked AS (
     SELECT line_id, exportedAt,
            CASE WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
                 WHEN regexp_full_match((doc -> '$._id."$oid"')::VARCHAR, '"[0-9a-fA-F]{24}"') THEN 'ok'
@@ -19,4 +19,4 @@ SELECT line_id, exportedAt, verdict,
             THEN TRY_CAST(bill ->> '$.createdAt."$date"' AS TIMESTAMPTZ) END AS createdAt,
        CASE WHEN json_type(bill, '$.price.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             THEN TRY_CAST(bill ->> '$.price.amount' AS DECIMAL(18, 2)) END AS amount
-FROM judged
+FROM checked

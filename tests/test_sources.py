@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import itertools
 import json
+import os
+import subprocess
+import sys
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -34,6 +38,28 @@ def test_a_document_is_exactly_one_json_object(spark):
     assert rows(parsed, "text") == [(text,) for text in valid]
 
 
+READ_AN_ACCENT = """
+from pyspark.sql import functions as F
+from tallyhouse.session import build_session
+from tallyhouse.sources.documents import with_document
+
+text = build_session("local[1]").range(1).select(F.lit('{"a": "\\xe9"}').alias("text"))
+print(ascii(with_document(text, "text").select(F.to_json("document")).first()[0]))
+"""
+
+
+def test_an_ascii_locale_cannot_garble_text_unnoticed():
+    ended = subprocess.run(
+        [sys.executable, "-c", READ_AN_ACCENT],
+        cwd=Path(__file__).parents[1],
+        env={**os.environ, "LC_ALL": "C"},
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
+    assert "\\xe9" in ended.stdout or "default charset is not UTF-8" in ended.stderr
+
+
 def test_amounts_are_json_numbers_rounded_half_up(spark):
     amounts = {"1.005": "1.01", "-2.675": "-2.68", "12": "12", "1.5e2": "150", "1e-400": "0"}
     others = ['"12.50"', "true", "1e16", "9999999999999999.995", "1e400", "[1]", "null"]
