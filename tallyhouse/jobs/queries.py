@@ -1,7 +1,7 @@
 """The batch jobs, run on a folder of input tables.
 
 Each writes below ``output_dir``, or into scratch space that lasts as long as the session, and
-returns what it wrote as read back from there.
+returns what it wrote as read back from there. ``options`` are the fields of ``ReportOptions``.
 """
 
 from __future__ import annotations

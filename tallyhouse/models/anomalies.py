@@ -15,13 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.text import or_blank
 from tallyhouse.operators.ordered import group_sum, previous, scan_in_order
-from tallyhouse.operators.skew import (
-    find_hot_keys,
-    hot_keys_among,
-    salted_join,
-    with_group_aggregates,
-)
-from tallyhouse.plans.ledger import counted_bills
+from tallyhouse.operators.skew import hot_keys_among, salted_join, with_group_aggregates
+from tallyhouse.plans.ledger import companies
 from tallyhouse.session import materialize
 
 # How many bills' worth of evidence the habits of all companies count for.
@@ -72,14 +67,13 @@ def _with_habits(summary: DataFrame, societies: DataFrame) -> DataFrame:
         habits[f"{name}_sum"] = group_sum(value)
         habits[f"{name}_squares"] = group_sum(value * value)
 
-    hot = find_hot_keys(bills, ["societyId"])
     scanned = scan_in_order(
-        counted_bills(bills, societies, hot),
+        bills,
         ["societyId"],
         ["createdAt", "bill_id"],
         {"previous_at": previous(F.col("createdAt"))},
         habits,
-        hot=hot,
+        lookup=companies(societies),
     )
     own = {f"log_{name}": value for name, value in logs.items()}
     return scanned.withColumns({**own, "is_charge": is_charge}).drop("previous_at")

@@ -38,26 +38,27 @@ def seasonality_segments(
         .agg(F.count("*").cast("int").alias("n_months"), F.array(shares).alias("profile"))
         .where(F.col("n_months") >= min_months)
         .sortWithinPartitions("societyId")
-    ).withColumn("features", array_to_vector("profile"))
-
+    )
     # K-means fails unless there are two different points.
-    if not profiles.agg(F.min("profile") != F.max("profile")).first()[0]:
-        assigned = profiles.withColumn("segment", F.lit(0))
+    if profiles.agg(F.min("profile") != F.max("profile")).first()[0]:
+        segmented = _cluster(profiles, n_segments, n_starts)
     else:
-        learners = [KMeans(k=n_segments, seed=s, predictionCol="segment") for s in range(n_starts)]
-        models = concurrently(monthly.sparkSession, [partial(k.fit, profiles) for k in learners])
-        assigned = min(models, key=lambda m: round(m.summary.trainingCost, 9)).transform(profiles)
+        segmented = profiles.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
+    peak_share = F.array_max("profile").alias("peak_share")
+    return segmented.select("societyId", "n_months", peak_share, "segment", "distance")
+
 
+def _cluster(profiles: DataFrame, n_segments: int, n_starts: int) -> DataFrame:
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    learners = [KMeans(k=n_segments, seed=s, predictionCol="segment") for s in range(n_starts)]
+    models = concurrently(points.sparkSession, [partial(k.fit, points) for k in learners])
+    assigned = min(models, key=lambda m: round(m.summary.trainingCost, 9)).transform(points)
+
+    # The model's centres date from before its last assignment, so the true means are taken anew.
     profile, mean = F.col("profile"), F.col("mean")
     means = assigned.groupBy("segment").agg(
         F.array([F.avg(profile[i]) for i in _MONTHS]).alias("mean")
     )
     distance = F.sqrt(sum(F.pow(profile[i] - mean[i], 2) for i in _MONTHS))
     # One row per segment.
-    return assigned.join(F.broadcast(means), "segment").select(
-        "societyId",
-        "n_months",
-        F.array_max(profile).alias("peak_share"),
-        "segment",
-        distance.alias("distance"),
-    )
+    return assigned.join(F.broadcast(means), "segment").withColumn("distance", distance)

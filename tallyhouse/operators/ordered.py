@@ -91,6 +91,7 @@ def scan_in_order(
     keys: Sequence[str],
     order: Sequence[Column | str],
     *stages: Mapping[str, Measure],
+    lookup: DataFrame | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add a column per measure, computed within each group of ``keys`` in ``order``.
@@ -100,6 +101,8 @@ def scan_in_order(
         order: ascending sort expressions; negate a number to descend. They should end in a
             unique column, because rows that tie cannot be put in different slices.
         stages: measures by output name. A later stage may use the columns of an earlier one.
+        lookup: a table with at most one row per key, to inner-join first. Joining here costs
+            ``df`` no shuffle beyond that of the scan.
         hot: the hot keys of ``df``, if they are already known.
 
     ``df`` is read more than once, so materialize it first if it is costly to compute.
@@ -107,14 +110,20 @@ def scan_in_order(
     hot = find_hot_keys(df, keys) if hot is None else hot
     window = Window.partitionBy(*keys).orderBy(*order)
     ordinary = df.where(~hot.holds_row) if hot else df
+    if lookup is not None:
+        ordinary = ordinary.join(lookup, list(keys))
     for stage in stages:
         ordinary = ordinary.withColumns({name: m.local(window) for name, m in stage.items()})
     if not hot:
         return ordinary
 
+    heavy = df.where(hot.holds_row)
+    if lookup is not None:
+        # One row per hot key, and so at most one per shuffle partition.
+        heavy = heavy.join(F.broadcast(lookup.where(hot.holds_row)), list(keys))
     # Range borders come from a sample, so they are fixed in a table before it is read twice.
     n_slices = shuffle_partitions(df.sparkSession)
-    ranged = df.where(hot.holds_row).repartitionByRange(n_slices, *keys, *order)
+    ranged = heavy.repartitionByRange(n_slices, *keys, *order)
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
     # One slice per task; hashing the slice numbers would give some tasks several.
     placed = sliced.repartitionById(n_slices, _SLICE)

@@ -8,32 +8,34 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordered import group_sum, row_number, scan_in_order
-from tallyhouse.operators.skew import HotKeys
+from tallyhouse.operators.ordered import Measure, group_sum, row_number, scan_in_order
 
 
-def exact_quantiles(
+def with_quantiles(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
     quantiles: Mapping[str, Fraction],
     *,
     row_id: str,
-    hot: HotKeys | None = None,
+    lookup: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per group: its keys, its number of values ``n``, and a column per quantile.
+    """The rows that have a ``value``, each with its group's size ``n`` and named quantiles.
 
-    Quantile q is the value at position ``ceil(q * n)`` in ascending order, so it is always a
-    value that occurs. Nulls are ignored. ``row_id`` lets a run of equal values be split.
+    Quantile q, above 0, is the value at position ``ceil(q * n)`` in ascending order, so it is
+    always one that occurs. ``row_id`` lets a run of equal values be split, and ``lookup`` is
+    passed on to ``scan_in_order``.
     """
-    values = df.where(F.col(value).isNotNull()).select(*keys, value, F.hash(row_id).alias("tie"))
-    numbering = {"position": row_number(), "n": group_sum(F.lit(1))}
-    numbered = scan_in_order(values, keys, [value, "tie"], numbering, hot=hot)
 
-    def reached(quantile: Fraction):
-        return F.col("position") * quantile.denominator >= F.col("n") * quantile.numerator
-
-    return numbered.groupBy(*keys).agg(
-        F.max("n").alias("n"),
-        *(F.min(F.when(reached(q), F.col(value))).alias(name) for name, q in quantiles.items()),
-    )
+    def value_at(quantile: Fraction) -> Measure:
+        excess = F.col("_position") * quantile.denominator - F.col("n") * quantile.numerator
+        return group_sum(F.when(excess.between(0, quantile.denominator - 1), F.col(value)))
+
+    return scan_in_order(
+        df.where(F.col(value).isNotNull()),
+        keys,
+        [value, row_id],
+        {"_position": row_number(), "n": group_sum(F.lit(1))},
+        {name: value_at(quantile) for name, quantile in quantiles.items()},
+        lookup=lookup,
+    ).drop("_position")

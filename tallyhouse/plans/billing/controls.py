@@ -21,9 +21,9 @@ from tallyhouse.functions.calendar import (
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.functions.text import or_blank
 from tallyhouse.operators.ordered import last_known, previous, running_sum, scan_in_order
-from tallyhouse.operators.quantiles import exact_quantiles
-from tallyhouse.operators.skew import find_hot_keys, salted_join
-from tallyhouse.plans.ledger import counted_bills, created_in, of_known_companies
+from tallyhouse.operators.quantiles import with_quantiles
+from tallyhouse.operators.skew import find_hot_keys
+from tallyhouse.plans.ledger import companies, counted_bills, created_in, of_known_companies
 from tallyhouse.plans.reports.companies import deactivated
 from tallyhouse.session import materialize
 from tallyhouse.settings import CANCELLED_ITEM
@@ -37,16 +37,12 @@ def bill_outliers(
     Quartiles are exact, over the positive bills of companies that have ``min_bills`` of them.
     """
     charges = summary.where(F.col("amount") > 0).select("bill_id", "societyId", "amount")
-    hot = find_hot_keys(charges, ["societyId"])
     wanted = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
-    quartiles = exact_quantiles(charges, ["societyId"], "amount", wanted, row_id="bill_id", hot=hot)
-    q1, q3 = F.col("q1"), F.col("q3")
-    fences = of_known_companies(quartiles.where(F.col("n") >= min_bills), societies).withColumn(
-        "fence", q3 + (q3 - q1) * spreads
-    )
+    known, q1, q3 = companies(societies), F.col("q1"), F.col("q3")
     return (
-        salted_join(charges, fences, ["societyId"], row_id="bill_id", hot=hot)
-        .where(F.col("amount") > F.col("fence"))
+        with_quantiles(charges, ["societyId"], "amount", wanted, row_id="bill_id", lookup=known)
+        .withColumn("fence", q3 + (q3 - q1) * spreads)
+        .where((F.col("n") >= min_bills) & (F.col("amount") > F.col("fence")))
         .select(*charges.columns, "q1", "q3", "fence")
     )
 

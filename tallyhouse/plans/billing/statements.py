@@ -12,22 +12,21 @@ from tallyhouse.functions.calendar import format_month, months_apart, utc_day
 from tallyhouse.functions.company import CARD_HOLDER, payment_method
 from tallyhouse.functions.money import total
 from tallyhouse.operators.ordered import previous, row_number, running_sum, scan_in_order
-from tallyhouse.operators.skew import find_hot_keys
 from tallyhouse.plans.accounts.entities import embedded_entities
-from tallyhouse.plans.ledger import counted_bills, of_known_companies
+from tallyhouse.plans.ledger import companies, of_known_companies
 
 
 def company_statements(summary: DataFrame, societies: DataFrame) -> DataFrame:
     """Every counted bill as a numbered line of its company's statement, with a running total."""
     lines = summary.select("bill_id", "societyId", "createdAt", "amount")
-    hot = find_hot_keys(lines, ["societyId"])
     measures = {
         "line_no": row_number(),
         "running_total": running_sum(F.col("amount")),
         "previous_bill_at": previous(F.col("createdAt")),
     }
-    counted = counted_bills(lines, societies, hot)
-    statements = scan_in_order(counted, ["societyId"], ["createdAt", "bill_id"], measures, hot=hot)
+    statements = scan_in_order(
+        lines, ["societyId"], ["createdAt", "bill_id"], measures, lookup=companies(societies)
+    )
     return statements.select(*lines.columns, *measures)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import format_month, month_of, parse_day, utc_day
 from tallyhouse.functions.money import MONEY, or_zero, ratio, total
 from tallyhouse.operators.ordered import running_sum, scan_in_order
-from tallyhouse.operators.skew import find_hot_keys, salted_join
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.plans.ledger import created_in, in_trailing_year
 from tallyhouse.session import materialize
 from tallyhouse.settings import CUTOFF, Period
@@ -40,14 +40,13 @@ def award_attainment(
     bills = summary.where(created_in(year.first_day, year.last_day)).select(
         "societyId", "createdAt", or_zero(amount).alias("amount"), F.hash("bill_id").alias("tie")
     )
-    hot = find_hot_keys(bills, ["societyId"])
     # Within an instant refunds go first, so the total never peaks there above where it ends.
     progress = scan_in_order(
-        salted_join(bills, awards, ["societyId"], row_id="tie", hot=hot),
+        bills,
         ["societyId"],
         ["createdAt", "amount", "tie"],
         {"so_far": running_sum(amount)},
-        hot=hot,
+        lookup=awards,
     )
     outcomes = progress.groupBy("societyId").agg(
         F.sum(amount).alias("spend"),

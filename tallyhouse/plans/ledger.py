@@ -15,7 +15,7 @@ from tallyhouse.functions.calendar import fiscal_start_year, midnight, month_of,
 from tallyhouse.functions.company import report_name
 from tallyhouse.functions.ids import normalize_id
 from tallyhouse.functions.money import total
-from tallyhouse.operators.skew import HotKeys, salted_join
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.settings import CUTOFF, SUMMARY_BILL
 from tallyhouse.sources.tables import Tables
 
@@ -61,12 +61,10 @@ def of_known_companies(
     return totals.join(companies(societies, *attributes), "societyId")
 
 
-def counted_bills(
-    summary: DataFrame, societies: DataFrame, hot: HotKeys | None = None
-) -> DataFrame:
+def counted_bills(summary: DataFrame, societies: DataFrame) -> DataFrame:
     """Keep the individual summary bills whose company is known, however many one company has."""
     known = companies(societies)
-    return salted_join(summary, known, ["societyId"], "left_semi", row_id="bill_id", hot=hot)
+    return salted_join(summary, known, ["societyId"], "left_semi", row_id="bill_id")
 
 
 def monthly_sums(summary: DataFrame) -> DataFrame:

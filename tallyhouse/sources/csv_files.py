@@ -20,13 +20,16 @@ CSV_DIALECT = {
 }
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, **options: str
+) -> DataFrame:
     """Read CSV files with a header. Empty cells are null, and values may span lines.
 
     With a schema, a header or a cell that does not fit it fails the read. Without one the
     types are inferred, which costs a pass and turns ids made only of digits into numbers.
+    ``options`` override the dialect for other programs' files, such as ``lineSep`` or ``sep``.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST").options(**options)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     return reader.csv(path, schema=schema, enforceSchema=False)

@@ -95,8 +95,12 @@ def backfill(tables: Tables, table: str, n_batches: int = 3) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several writes of one batch need; lost blocks are recomputed."""
+    """Compute a batch's rows once for the length of a block; lost parts are recomputed.
+
+    Spark then knows their size, and joins a small batch to a large table without shuffling that.
+    """
     try:
-        yield df.persist()
+        df.persist().count()
+        yield df
     finally:
         df.unpersist()

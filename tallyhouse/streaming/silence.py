@@ -13,7 +13,7 @@ from tallyhouse.functions.calendar import midnight, utc_day, within
 from tallyhouse.plans.ledger import of_known_companies, summary_bills
 from tallyhouse.sinks.keyed_table import NO_VERSION, KeyedTable
 from tallyhouse.sources.schemas import INSTANT, TEXT, record
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import StreamJob, cached
 
 _SPANS = record(societyId=TEXT, span=DateType(), first_at=INSTANT, last_at=INSTANT)
 _ALERTS = record(societyId=TEXT, silent_since=INSTANT, resumed_at=INSTANT)
@@ -62,7 +62,8 @@ class SilenceAlerts(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.spans.upsert(of_known_companies(batch, self.societies), version=batch_id)
+        with cached(batch):
+            self.spans.upsert(of_known_companies(batch, self.societies), version=batch_id)
         touched = self.spans.upserted_since(batch_id - 1).select("societyId")
         spans = self.spans.read().join(touched, "societyId", "left_semi")
         self.alerts.sync(self._gaps(spans), scope=touched)

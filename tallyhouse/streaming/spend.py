@@ -12,7 +12,7 @@ from tallyhouse.functions.money import MONEY_SUM, ratio, total
 from tallyhouse.plans.ledger import monthly_sums, of_known_companies, summary_bills
 from tallyhouse.sinks.keyed_table import KeyedTable
 from tallyhouse.sources.schemas import INSTANT, TEXT, record
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import StreamJob, cached
 
 _MONTHS = record(
     societyId=TEXT, societyName=TEXT, yearMonth=TEXT, n_bills=LongType(), totalAmount=MONEY_SUM
@@ -38,8 +38,9 @@ class MonthlyConsumption(StreamJob):
         return monthly_sums(summary_bills(bills)).withColumn("yearMonth", format_month("month"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        named = of_known_companies(batch, self.societies, report_name().alias("societyName"))
-        self.totals.upsert(named, version=batch_id)
+        with cached(batch):
+            named = of_known_companies(batch, self.societies, report_name().alias("societyName"))
+            self.totals.upsert(named, version=batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()

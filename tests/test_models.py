@@ -76,7 +76,9 @@ def test_the_forecast_beats_last_years_figure_without_seeing_ahead(
     assert sorted_rows(blind.predictions) == expected
 
 
-def test_segments_are_tight_and_distances_are_true(spark, tables):
+@pytest.mark.parametrize("extract", ["sample_dir", "large_dir"])
+def test_segments_are_tight_and_distances_are_true(request, spark, extract):
+    tables = Tables(spark, request.getfixturevalue(extract))
     segments = rows(queries.seasonality_segments(spark, tables.folder))
     ids, n_months, peaks, labels, distances = map(np.array, zip(*segments, strict=True))
     months = monthly_totals_of(tables).where("month < '2025-10-01' AND totalAmount > 0").toArrow()

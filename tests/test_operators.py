@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import ordered, relational, series
 from tallyhouse.operators.components import connected_components, link_by_shared_values
-from tallyhouse.operators.quantiles import exact_quantiles
+from tallyhouse.operators.quantiles import with_quantiles
 from tallyhouse.operators.similarity import edit_distance_join
 from tallyhouse.operators.skew import salted_join, with_group_aggregates
-from tests.helpers import frame, rows, sorted_rows
+from tests.helpers import frame, sorted_rows
 
 
 def skewed_rows(seed: int, size: int = 150) -> list[tuple]:
@@ -122,10 +122,10 @@ def test_nearest_join_looks_both_ways(either):
 def test_quantiles_are_exact(either):
     data = skewed_rows(7)
     wanted = {"low": Fraction(1, 4), "high": Fraction(9, 10)}
-    result = exact_quantiles(frame(either, data, SKEWED), ["key"], "value", wanted, row_id="id")
-    found = rows(result)
-    assert {row[0] for row in found} == {row[1] for row in data if row[3] is not None}
-    for key, n, *quantiles in found:
+    result = with_quantiles(frame(either, data, SKEWED), ["key"], "value", wanted, row_id="id")
+    found = sorted_rows(result, "id", "key", "n", *wanted)
+    assert [row[:2] for row in found] == [row[:2] for row in data if row[3] is not None]
+    for _, key, n, *quantiles in found:
         values = sorted(row[3] for row in data if row[1] == key and row[3] is not None)
         assert n == len(values)
         assert quantiles == [values[math.ceil(q * n) - 1] for q in wanted.values()]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import row_number, scan_in_order
 from tallyhouse.operators.skew import HOT_GROUP_ROWS, find_hot_keys, salted_join
+from tallyhouse.plans.billing import queries as billing
 from tallyhouse.plans.ledger import monthly_totals_of
 from tallyhouse.plans.reports import consumption, overview
 from tallyhouse.sources.tables import Tables
@@ -24,6 +25,10 @@ def plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def n_shuffles(df: DataFrame) -> int:
+    return len(re.findall(r"^\(\d+\) Exchange", plan(df), re.MULTILINE))
+
+
 def test_filters_and_columns_reach_the_scan_of_the_bills(spark, small_dir):
     text = plan(monthly_totals_of(Tables(spark, small_dir)))
     assert re.search(r"PushedFilters: .*EqualTo\(type,resume\).*GreaterThan\(createdAt", text)
@@ -35,11 +40,13 @@ def test_filters_and_columns_reach_the_scan_of_the_bills(spark, small_dir):
 
 def test_the_fiscal_grid_adds_no_shuffle_to_the_monthly_totals(stressed, small_dir):
     monthly = monthly_totals_of(Tables(stressed, small_dir))
-    shuffles = [
-        len(re.findall(r"^\(\d+\) Exchange", plan(df), re.MULTILINE))
-        for df in (monthly, consumption.fiscal_consumption(monthly))
-    ]
-    assert shuffles == [3, 3]
+    assert n_shuffles(consumption.fiscal_consumption(monthly)) == n_shuffles(monthly) == 3
+
+
+@pytest.mark.parametrize("query", [billing.company_statements, billing.bill_outliers])
+def test_bills_and_companies_are_each_shuffled_once(spark, small_dir, query):
+    without_broadcasts = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert n_shuffles(query(without_broadcasts, small_dir)) == 2
 
 
 def test_a_page_is_parsed_once_however_many_fields_are_used(spark, small_dir):

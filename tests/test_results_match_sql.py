@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -32,6 +33,9 @@ WITHOUT_SQL = {
     "spend_forecast",
 }
 
+# Physical operators that pair every row with every other, or call Python row by row.
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
+
 
 @pytest.fixture(scope="module")
 def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
@@ -43,7 +47,9 @@ def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Fu
     ]
 
     def compute(name: str, session, folder: str) -> pa.Table:
-        return QUERIES[name](session, folder).toArrow()
+        result = QUERIES[name](session, folder)
+        assert not UNSCALABLE.search(result._jdf.queryExecution().executedPlan().toString())
+        return result.toArrow()
 
     pool = ThreadPoolExecutor(max_workers=6)
     yield {

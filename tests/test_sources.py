@@ -184,3 +184,9 @@ def test_csv_types_are_inferred_only_without_a_schema(spark, tmp_path):
     assert rows(scan_csv(spark, str(tmp_path), declared)) == [("007", 1.5)]
     with pytest.raises(Py4JJavaError, match="header does not conform"):
         scan_csv(spark, str(tmp_path), StructType.fromDDL("amount string, code string")).collect()
+
+
+def test_csv_from_a_spreadsheet_program(spark, tmp_path):
+    (tmp_path / "in.csv").write_bytes(b"name;n\r\nAbe;1\r\n")
+    read = scan_csv(spark, str(tmp_path), sep=";", lineSep="\r\n")
+    assert rows(read, "name", "n") == [("Abe", 1)]
