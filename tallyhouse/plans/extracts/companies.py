@@ -10,6 +10,7 @@ from tallyhouse.functions.calendar import date_prefix, parse_day, parse_month
 from tallyhouse.functions.money import amounts_as_doubles, to_number
 from tallyhouse.functions.text import lacks_pattern, map_codes, stringify
 from tallyhouse.operators import relational
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.plans.ledger import companies
 from tallyhouse.plans.quality.crm_extract import REQUEST_LIMIT
 from tallyhouse.plans.reports.overview import crm_portfolio
@@ -111,9 +112,10 @@ def billing_records_with_company(spark: SparkSession, data_dir: str) -> DataFram
     """Billing records with their company's fields; where names clash, the record's own win."""
     tables = Tables(spark, data_dir)
     records = tables.billings.select("_id", "companyId", "status", "raison")
-    owners = tables.societies.select("_id", "name", "status", "salesName")
-    joined = records.join(owners, F.lower(records["companyId"]) == owners["_id"])
-    return relational.dedupe_column_names(joined)
+    owners = companies(tables.societies, F.struct("_id", "name", "status", "salesName").alias("of"))
+    filed = records.withColumn("societyId", F.lower("companyId"))
+    joined = salted_join(filed, owners, ["societyId"], row_id="_id")
+    return relational.dedupe_column_names(joined.select(*records.columns, "of.*"))
 
 
 def companies_with_crm(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,21 +98,12 @@ def zero_spend_tiers(monthly: DataFrame, sizes: Sequence[int] = (3, 2)) -> DataF
 def yoy_variation(monthly: DataFrame, current: Period, previous: Period) -> DataFrame:
     """For every billed company and fiscal month, the spend in two years and its change."""
 
-    def spend(period: Period, number: int) -> Column:
-        month = F.col("month")
-        return total("totalAmount", where=in_period(month, period) & (F.month(month) == number))
-
-    comparisons = [
-        F.struct(
-            fiscal_month(F.lit(number)).alias("mois"),
-            spend(previous, number).alias("N_1"),
-            spend(current, number).alias("N"),
-        )
-        for number in range(1, 13)
-    ]
+    def spend(period: Period) -> Column:
+        return total("totalAmount", where=in_period(F.col("month"), period))
+
     return (
-        monthly.groupBy("societyName", "societyId")
-        .agg(F.array(comparisons).alias("comparisons"))
-        .select("societyName", "societyId", F.inline("comparisons"))
+        fiscal_grid(monthly)
+        .groupBy("societyName", "societyId", "mois")
+        .agg(spend(previous).alias("N_1"), spend(current).alias("N"))
         .withColumn("variation_pct", round_scaled(pct_change(F.col("N"), F.col("N_1"))))
     )

@@ -36,6 +36,8 @@ _APPLICATION_SETTINGS = {
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Monthly totals are compact but fan out into grids, so small shuffles still deserve all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

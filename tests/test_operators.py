@@ -15,8 +15,8 @@ from tallyhouse.operators import ordered, relational, series
 from tallyhouse.operators.components import connected_components, link_by_shared_values
 from tallyhouse.operators.quantiles import with_quantiles
 from tallyhouse.operators.similarity import edit_distance_join
-from tallyhouse.operators.skew import salted_join, with_group_aggregates
-from tests.helpers import frame, sorted_rows
+from tallyhouse.operators.skew import HOT_GROUP_ROWS, salted_join, with_group_aggregates
+from tests.helpers import frame, session_with, sorted_rows
 
 
 def skewed_rows(seed: int, size: int = 150) -> list[tuple]:
@@ -164,6 +164,8 @@ def edit_distance(one: str, other: str) -> int:
 
 @pytest.mark.parametrize(("max_distance", "crowd_size"), [(0, 1), (1, 1), (2, 1), (2, 1000)])
 def test_edit_distance_join_misses_nothing(spark, max_distance, crowd_size):
+    # With small limits, blocks are cut again and again even among these few names.
+    spark = session_with(spark, {HOT_GROUP_ROWS: str(20 * crowd_size)})
     rng = random.Random(9)
 
     def names():

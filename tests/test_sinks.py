@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, scratch_folder
 from tallyhouse.sinks.batch_log import BatchLog
 from tallyhouse.sinks.delivery import write_table
 from tallyhouse.sinks.keyed_table import NO_VERSION, KeyedTable
@@ -125,3 +127,9 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", "")
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(f"{shared}/tallyhouse-" in file for file in files)
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="all executors share"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "stage")
