@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import functools
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -68,17 +70,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     It lies below ``spark.checkpoint.dir``. Only a local session may leave that unset.
     """
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def _scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file://{tempfile.gettempdir()}"
-    return f"{_scratch_root(spark, shared)}/{label}-{uuid.uuid4().hex[:12]}"
+    return _application_folder(spark, shared)
 
 
 @functools.lru_cache(maxsize=16)
-def _scratch_root(spark: SparkSession, shared: str) -> str:
-    return filesystem.make_temporary_folder(spark, shared)
+def _application_folder(spark: SparkSession, shared: str) -> str:
+    return filesystem.TemporaryFolder(spark, shared).path
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -91,10 +97,47 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The copy outlives any executor, ends the lineage, and gives the optimizer true sizes.
     """
-    spark = df.sparkSession
-    folder = scratch_folder(spark, "stage")
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return ScratchTable(df).rows
+
+
+class ScratchTable:
+    """A materialized DataFrame whose space can be given back before the application ends.
+
+    As a context manager it yields ``rows`` and drops them at the end of the block.
+    """
+
+    def __init__(self, df: DataFrame) -> None:
+        spark = df.sparkSession
+        self._folder = filesystem.TemporaryFolder(spark, _scratch_root(spark))
+        path = f"{self._folder.path}/rows"
+        df.write.parquet(path)
+        self.rows = spark.read.schema(df.schema).parquet(path)
+
+    def drop(self) -> None:
+        """Remove the files. Nothing that has yet to run may depend on ``rows``."""
+        self._folder.remove()
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_: object) -> None:
+        self.drop()
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, free an action's shuffle files as soon as the action ends.
+
+    Spark otherwise keeps them until a garbage collection, so that a job of many passes needs the
+    disk space of all of them at once.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

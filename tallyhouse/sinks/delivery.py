@@ -21,7 +21,7 @@ class Delivery:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._root = root
-        self._staging = filesystem.make_temporary_folder(spark, f"{root}/_staging")
+        self._staging = filesystem.TemporaryFolder(spark, f"{root}/_staging").path
         self._names: list[str] = []
 
     def write(self, df: DataFrame, name: str, fmt: str = "parquet") -> WrittenTable:
