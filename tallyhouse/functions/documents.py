@@ -11,7 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+
+# The tokens of JSON text: a string, an integer of up to 19 digits, and any number.
+STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+_INTEGER_TOKEN = r"-?\d{1,19}+(?![\d.eE])"
+_NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+
+# The keys under which a type-preserving export wraps the digits of a number.
+_INTEGER_WRAPPERS = ("$numberInt", "$numberLong")
+_NUMBER_WRAPPERS = (*_INTEGER_WRAPPERS, "$numberDecimal", "$numberDouble")
 
 
 def member(value: Column, *keys: str) -> Column:
@@ -24,11 +33,6 @@ def is_object(value: Column) -> Column:
     return value.try_cast("struct<any:variant>").isNotNull()
 
 
-def as_members(value: Column) -> Column:
-    """A JSON object as a map from key to value."""
-    return value.try_cast("map<string,variant>")
-
-
 def as_array(value: Column) -> Column:
     """A JSON array as an array of values."""
     return value.try_cast("array<variant>")
@@ -62,23 +66,30 @@ def as_id(value: Column) -> Column:
 def as_instant(value: Column) -> Column:
     """The ISO instant inside an exported date, ``{"$date": "..."}``."""
     text = member(value, "$date").try_cast("string")
-    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
-
-
-def as_text(value: Column) -> Column:
-    """Any value as text: strings decoded, everything else as JSON, JSON null as null."""
-    text = value.try_cast("string")
-    # A variant prints 7.0 as 7, which would pass for the integer.
-    lost_fraction = F.schema_of_variant(value).endswith(",0)") & text.try_cast("long").isNotNull()
-    return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
-
-
-def json_type(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    scalars = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
-    names = F.create_map(*(F.lit(text) for entry in scalars.items() for text in entry))
-    return (
-        F.when(is_object(value), "object")
-        .when(as_array(value).isNotNull(), "array")
-        .otherwise(F.coalesce(F.try_element_at(names, F.schema_of_variant(value)), F.lit("number")))
-    )
+    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
+    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
+
+
+def as_wrapped_integer(value: Column, data_type: DataType | str = "bigint") -> Column:
+    """An integer exported like ``{"$numberLong": "12"}``, if it fits ``data_type``."""
+    return F.coalesce(*(as_string(member(value, k)) for k in _INTEGER_WRAPPERS)).try_cast(data_type)
+
+
+def as_wrapped_number(value: Column, data_type: DataType | str) -> Column:
+    """Any number exported like ``{"$numberDecimal": "12.50"}``, read from its digits."""
+    return F.coalesce(*(as_string(member(value, k)) for k in _NUMBER_WRAPPERS)).try_cast(data_type)
+
+
+def as_wrapped_instant(value: Column) -> Column:
+    """A date exported as epoch milliseconds, ``{"$date": {"$numberLong": "..."}}``."""
+    milliseconds = as_wrapped_integer(member(value, "$date"))
+    return F.timestamp_micros(F.try_multiply(milliseconds, F.lit(1000)))
+
+
+def quote_fractions(text: Column, prefix: str = "") -> Column:
+    """JSON text with every number but a plain integer as a string, so that it keeps its spelling.
+
+    A parser would turn ``9800.50`` into 9800.5 and ``1e3`` into 1000. Broken JSON stays broken.
+    """
+    unchanged = rf'(?:{STRING_TOKEN}|[^"\d-]++|{_INTEGER_TOKEN})*+'
+    return F.regexp_replace(text, rf"\G({unchanged})({_NUMBER_TOKEN})(?!\s*:)", f'$1"{prefix}$2"')

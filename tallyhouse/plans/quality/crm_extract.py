@@ -22,7 +22,7 @@ def crm_page_audit(pages: DataFrame, request_limit: int = REQUEST_LIMIT) -> Data
     that it delivered first, so the copies of an id are never brought together.
     """
     entries = F.filter("data", json.is_object)
-    ids = F.transform(entries, lambda entry: json.as_text(json.member(entry, "id")))
+    ids = F.transform(entries, lambda entry: json.member(entry, "id").try_cast("string"))
     parsed = materialize(parse_pages(pages).select("page_id", "state", ids.alias("ids")))
     first_deliveries = (
         parsed.select("page_id", F.explode("ids").alias("id"))

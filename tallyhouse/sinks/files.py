@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,11 +29,13 @@ class WrittenTable:
     def read(self) -> DataFrame:
         """The table as it now lies in storage."""
         if self.fmt == "csv":
-            return scan_csv(self.spark, self.path, self.schema)
+            return scan_csv(self.spark, self.path, self.schema, lineSep=CSV_DIALECT["lineSep"])
         return self.spark.read.schema(self.schema).format(self.fmt).load(self.path)
 
 
-def create_table(df: DataFrame, path: str, fmt: str = "parquet") -> WrittenTable:
+def create_table(
+    df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()
+) -> WrittenTable:
     """Write ``df`` to a path that does not exist yet.
 
     CSV gets a header, empty cells for null and empty text, and JSON for nested values. The files
@@ -45,5 +48,5 @@ def create_table(df: DataFrame, path: str, fmt: str = "parquet") -> WrittenTable
         df = df.withColumns({f.name: stringify(F.col(f.name), f.dataType) for f in nested})
     written = Observation()
     counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
-    counted.write.format(fmt).options(**options).save(path)
+    counted.write.format(fmt).options(**options).save(path, partitionBy=list(partition_by) or None)
     return WrittenTable(df.sparkSession, path, fmt, df.schema, written.get["rows"])

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tallyhouse.functions.ids import is_document_id
-from tallyhouse.operators.relational import last_per_group
-from tallyhouse.sources.documents import read_numbered_texts, typed_field, with_document
+from tallyhouse.sources.documents import typed_field, with_document
 from tallyhouse.sources.schemas import BILL_EXPORT, BILLS, INSTANT, TEXT, record
+from tallyhouse.sources.text_files import read_numbered_texts
 
 ACCEPTED, BAD_JSON, BAD_ID = "ok", "bad_json", "bad_id"
 
@@ -20,8 +20,12 @@ _EXPORTED_FIELDS = ["_id", "type", "societyId", "billingId", "createdAt", "price
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """JSON-lines files as the ``bill_export`` table. Later file names hold later lines."""
-    return read_numbered_texts(spark, path).toDF(*BILL_EXPORT.names)
+    """JSON-lines files as the ``bill_export`` table. Later file names hold later lines.
+
+    Line ids start from 1 in every read. The further column ``file`` lets a merge place them among
+    those of other reads.
+    """
+    return read_numbered_texts(spark, path).toDF(*BILL_EXPORT.names, "file")
 
 
 def parse_export(export: DataFrame) -> DataFrame:
@@ -42,22 +46,17 @@ def parse_export(export: DataFrame) -> DataFrame:
     return (
         with_document(export, "doc")
         .withColumn("verdict", verdict)
-        .select("line_id", "exportedAt", "verdict", *fields, raw)
+        .select(*export.drop("doc").columns, "verdict", *fields, raw)
         .distinct()
     )
 
 
-def accepted_bills(lines: DataFrame) -> DataFrame:
+def accepted_bills(lines: DataFrame, *extra: str) -> DataFrame:
     """Accepted lines as rows of ``bills``, stored when they were exported, plus ``line_id``."""
-    accepted = lines.where(F.col("verdict") == ACCEPTED)
-    return accepted.withColumnRenamed("exportedAt", "storedAt").select(ACCEPTED_BILLS.names)
+    accepted = lines.where(F.col("verdict") == ACCEPTED).withColumnRenamed("exportedAt", "storedAt")
+    return accepted.select(*ACCEPTED_BILLS.names, *extra)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame, *extra: str) -> DataFrame:
     """Rejected lines with their verdict and raw text."""
-    return lines.where(F.col("verdict") != ACCEPTED).select(REJECTED_LINES.names)
-
-
-def latest_versions(lines: DataFrame) -> DataFrame:
-    """Of each exported bill, the version that stands last in the log."""
-    return last_per_group(accepted_bills(lines), ["_id"], ["line_id"])
+    return lines.where(F.col("verdict") != ACCEPTED).select(*REJECTED_LINES.names, *extra)

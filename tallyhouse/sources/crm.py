@@ -2,29 +2,39 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import documents as json
 from tallyhouse.operators.relational import last_per_group
 from tallyhouse.settings import CRM_FIELDS, CRM_STATUS_LABELS, CrmFields
-from tallyhouse.sources.documents import read_numbered_texts, with_document
+from tallyhouse.sources.documents import with_document
 from tallyhouse.sources.schemas import CRM_PAGES
+from tallyhouse.sources.text_files import read_numbered_texts
 
 # The order in which the CRM delivered its organisations. A later entry supersedes an earlier.
 DELIVERY_ORDER = ("page_id", "position")
 
+_FAILED_STATES = ("unreadable", "error")
+
+# Marks the numbers that were made strings to keep their spelling. No input can know it.
+_NUMBER_MARK = uuid.uuid4().hex
+
 
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     """A folder with one response per file as ``crm_pages``, numbered by file name."""
-    return read_numbered_texts(spark, path, whole_files=True).toDF(*CRM_PAGES.names)
+    return read_numbered_texts(spark, path, whole_files=True).drop("file").toDF(*CRM_PAGES.names)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add each page's ``data`` array and its ``state``.
 
     A page is ``unreadable`` unless it is one JSON object, an ``error`` without a data array,
-    ``empty`` if that array holds no object, and otherwise ``ok``.
+    ``empty`` if that array holds no object, and otherwise ``ok``. In ``data``, numbers other than
+    integers are strings, spelled as in the page.
     """
     document, data = F.col("document"), F.col("data")
     state = (
@@ -34,44 +44,73 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .otherwise("empty")
     )
     return (
-        with_document(pages, "body")
+        with_document(pages.withColumn("quoted", json.quote_fractions(F.col("body"))), "quoted")
         .withColumn("data", json.as_array(json.member(document, "data")))
         .withColumn("state", state)
-        .drop("document")
+        .drop("document", "quoted")
     )
 
 
-def failed_pages(pages: DataFrame) -> DataFrame:
-    """The unreadable and error pages with their raw body, to be fetched again."""
-    return parse_pages(pages).where(F.col("state").isin("unreadable", "error")).drop("data")
+def page_contents(pages: DataFrame, fields: CrmFields = CRM_FIELDS) -> DataFrame:
+    """The organisations and the failed pages from one parse; ``split_contents`` parts them."""
+    paths = {
+        "id": ["id"],
+        "name": ["name"],
+        "societyId": [fields.company],
+        "status_code": [fields.status],
+        "golive": [fields.golive],
+        "signature": [fields.signature],
+        "contract_end": [fields.contract_end],
+        "award": [fields.award],
+        "account": [fields.account, "name"],
+        "churn": [fields.churn],
+        "update_time": ["update_time"],
+    }
+    # A variant sorts an object's keys, so a page with such a value also keeps its entries' text.
+    last_keys = "|".join(re.escape(path[-1]) for path in paths.values())
+    nests_values = F.col("body").rlike(rf'"(?:{last_keys})"\s*+:\s*+[\[{{]')
+    marked = json.quote_fractions(F.col("body"), _NUMBER_MARK)
+    sources = F.when(nests_values, F.from_json(marked, "data array<string>")["data"])
+    entries = F.arrays_zip("data", F.coalesce(sources, F.array()).alias("source"))
+    failure = F.when(F.col("state").isin(*_FAILED_STATES), F.struct(*pages.columns, "state"))
+    rows = parse_pages(pages).select("page_id", failure.alias("failure"), entries.alias("entries"))
+    entry, source = F.col("entry.data"), F.col("entry.source")
+
+    def text(keys: list[str]) -> Column:
+        value = json.member(entry, *keys)
+        is_nested = source.isNotNull() & (json.is_object(value) | json.as_array(value).isNotNull())
+        nested = F.get_json_object(source, "$" + "".join(f"['{key}']" for key in keys))
+        unmarked = F.regexp_replace(nested, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+        return F.coalesce(F.when(is_nested, unmarked), value.try_cast("string"))
+
+    own_id, *others = (text(keys).alias(name) for name, keys in paths.items())
+    org_id = json.as_integer(json.member(entry, "id")).alias("org_id")
+    return (
+        rows.select("page_id", "failure", F.posexplode_outer("entries").alias("position", "entry"))
+        .where(json.is_object(entry) | F.col("failure").isNotNull())
+        .select(*DELIVERY_ORDER, own_id, org_id, *others, "failure")
+    )
+
+
+def split_contents(contents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``organisations``, and the ``failed_pages``."""
+    has_failed = F.col("failure").isNotNull()
+    failures = contents.where(has_failed).select("failure.*")
+    return contents.where(~has_failed).drop("failure"), failures
 
 
 def organisations(pages: DataFrame, fields: CrmFields = CRM_FIELDS) -> DataFrame:
     """One row per delivered organisation, repeats included, under readable column names.
 
-    Values are text exactly as the CRM holds them, except ``org_id``, which is the
-    organisation's id where that is an integer.
+    Values are text as the CRM holds them: strings decoded, numbers as spelled, anything else as
+    compact JSON. Only ``org_id`` is not: it is the organisation's id where that is an integer.
     """
-    entries = parse_pages(pages).select("page_id", F.posexplode("data").alias("position", "entry"))
-    entry = F.col("entry")
-
-    def text(*keys: str) -> Column:
-        return json.as_text(json.member(entry, *keys))
-
-    return entries.where(json.is_object(entry)).select(
-        *DELIVERY_ORDER,
-        text("id").alias("id"),
-        json.as_integer(json.member(entry, "id")).alias("org_id"),
-        text("name").alias("name"),
-        text(fields.company).alias("societyId"),
-        text(fields.status).alias("status_code"),
-        text(fields.golive).alias("golive"),
-        text(fields.signature).alias("signature"),
-        text(fields.contract_end).alias("contract_end"),
-        text(fields.award).alias("award"),
-        text(fields.account, "name").alias("account"),
-        text(fields.churn).alias("churn"),
-    )
+    return split_contents(page_contents(pages, fields))[0]
+
+
+def failed_pages(pages: DataFrame) -> DataFrame:
+    """The unreadable and error pages with their ``state`` and raw body, to be fetched again."""
+    return split_contents(page_contents(pages))[1]
 
 
 def scan_crm_pages(spark: SparkSession, path: str, fields: CrmFields = CRM_FIELDS) -> DataFrame:

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructType
 
 # UTF-8 with a header and doubled quotes. Spark's defaults would trim spaces, escape with
 # backslashes, cut instants to milliseconds and, by guessing the line ending, rewrite CRLF.
@@ -27,9 +32,43 @@ def scan_csv(
 
     With a schema, a header or a cell that does not fit it fails the read. Without one the
     types are inferred, which costs a pass and turns ids made only of digits into numbers.
-    ``options`` override the dialect for other programs' files, such as ``lineSep`` or ``sep``.
+    Each file's records end the way its first line does, in LF or CRLF, and line breaks in quoted
+    values stay as they are. Finding that out costs a pass too, unless ``lineSep`` is among the
+    ``options``, which override the dialect.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST").options(**options)
+    files = {options["lineSep"]: [path]} if "lineSep" in options else _by_line_ending(spark, path)
+
+    def read(**typing: object) -> list[DataFrame]:
+        dialect = {**CSV_DIALECT, "multiLine": True, "mode": "FAILFAST", **options}
+        reader = spark.read.options(**dialect)
+        return [reader.csv(paths, lineSep=ending, **typing) for ending, paths in files.items()]
+
     if schema is None:
-        return reader.csv(path, inferSchema=True)
-    return reader.csv(path, schema=schema, enforceSchema=False)
+        schema = reduce(_union_widening, read(inferSchema=True)).schema
+    return reduce(DataFrame.union, read(schema=schema, enforceSchema=False))
+
+
+def _by_line_ending(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    in_first_split = F.col("_metadata.file_block_start") == 0
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.when(in_first_split, F.monotonically_increasing_id()).alias("n"),
+        F.col("value").endswith("\r").alias("has_cr"),
+    )
+    files = lines.groupBy("file").agg(F.min_by("has_cr", "n"))
+    groups: dict[str, list[str]] = {}
+    # One row per file: no more than the listing that any read keeps.
+    for file, has_cr in sorted(files.collect()):
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file))
+        groups.setdefault("\r\n" if has_cr else "\n", []).append(literal)
+    return groups if len(groups) > 1 else {next(iter(groups), "\n"): [path]}
+
+
+def _union_widening(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Spark widens numbers by itself; any other two types meet as text."""
+    as_text = {
+        a.name: F.lit(None).cast(StringType())
+        for a, b in zip(one.schema, other.schema, strict=True)
+        if a.dataType != b.dataType and not all(isinstance(f.dataType, NumericType) for f in (a, b))
+    }
+    return one.withColumns(as_text).union(other.withColumns(as_text))

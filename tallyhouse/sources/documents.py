@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -16,10 +18,17 @@ from pyspark.sql.types import (
 )
 
 from tallyhouse.functions import documents as json
-from tallyhouse.operators.ordered import row_number, scan_in_order
 
-# The marks between which a document is parsed; see `with_document`.
-_START_MARK, _END_MARK = "é", "end of document"
+# The marks between which a document is parsed; see `with_document`. No input can know the second.
+_START_MARK, _END_MARK = "é", uuid.uuid4().hex
+
+# What Spark's JSON parser accepts at most.
+_MAX_CHARS, _MAX_DEPTH, _MAX_KEY_CHARS, _MAX_DIGITS = 20_000_000, 999, 50_000, 1_000
+
+_TOO_LARGE = (
+    f"A document may be valid JSON but is beyond the parser's limits of {_MAX_CHARS:,} characters, "
+    f"{_MAX_DEPTH} levels, {_MAX_KEY_CHARS:,} characters in a key or {_MAX_DIGITS:,} digits: "
+)
 
 _NOT_UTF8 = (
     "This JVM's default charset is not UTF-8, so Spark would garble JSON text. "
@@ -33,15 +42,26 @@ _FIELD_READERS = {
     "sub_price": lambda value: F.coalesce(json.as_string(value), json.as_integer(value, "string")),
 }
 
+# The further spellings that these fields have in the export of a whole collection.
+_WRAPPED_READERS = {
+    "society._id": json.as_id,
+    "sub_price": lambda value: json.as_wrapped_number(value, "string"),
+}
+
 # Arrays that may be exported as their only element.
 _ONE_OR_MANY = {"billings"}
 
 
 def with_document(df: DataFrame, text: str) -> DataFrame:
-    """Add ``document``: the column ``text`` parsed if it is exactly one JSON object, else null."""
+    """Add ``document``: the column ``text`` parsed if it is exactly one JSON object, else null.
+
+    A document that is too large for the parser fails the query, rather than pass for a broken one.
+    """
     framed = F.concat(F.lit(f'["{_START_MARK}",'), F.col(text), F.lit(f',"{_END_MARK}"]'))
+    complaint = F.raise_error(F.concat(F.lit(_TOO_LARGE), F.left(text, F.lit(80))))
+    attempt = F.coalesce(F.try_parse_json(framed), F.when(_exceeds_parser(F.col(text)), complaint))
     # Filters are not pushed through a generator, so none of them can cause a second parse.
-    parsed = df.withColumn("_framed", F.explode(F.array(F.try_parse_json(framed))))
+    parsed = df.withColumn("_framed", F.explode(F.array(attempt)))
     start, value, end = (
         F.try_variant_get("_framed", f"$[{index}]", data_type)
         for index, data_type in enumerate(["string", "variant", "string"])
@@ -55,50 +75,83 @@ def with_document(df: DataFrame, text: str) -> DataFrame:
     return parsed.withColumn("document", document).drop("_framed")
 
 
-def typed_field(document: Column, schema: StructType, path: str) -> Column:
+def _exceeds_parser(text: Column) -> Column:
+    """Whether a text has the outline of a JSON object and goes beyond one of the limits."""
+    keys_only = F.regexp_replace(text, rf"({json.STRING_TOKEN}\s*+:)|{json.STRING_TOKEN}", "$1")
+    bare = F.regexp_replace(text, json.STRING_TOKEN, "")
+    brackets = F.translate(F.regexp_replace(bare, r"[^\[\]{}]+", ""), "[]{}", "()()")
+    # Each sweep takes off the innermost level, so only very deep nesting leaves many brackets.
+    trunk = brackets
+    for _ in range(16):
+        trunk = F.replace(trunk, F.lit("()"))
+    return (
+        text.rlike(r"(?s)\A\s*+\{.*\}\s*+\z")
+        & (F.regexp_count(brackets, F.lit(r"\(")) * 2 == F.length(brackets))
+        & (
+            (F.length(text) > _MAX_CHARS)
+            | (F.length(trunk) > 2 * (_MAX_DEPTH - 16))
+            | keys_only.rlike(rf'"[^"]{{{_MAX_KEY_CHARS + 1}}}[^"]*+"\s*+:')
+            | bare.rlike(rf"(?<![\d.])[\d.]{{{_MAX_DIGITS + 1}}}")
+        )
+    )
+
+
+def typed_field(document: Column, schema: StructType, path: str, wrapped: bool = False) -> Column:
     """The field of a document at a dotted ``path``, with the type that ``schema`` declares.
 
-    A value that is absent or of another JSON type is null; its neighbours are unaffected.
+    A value that is absent or of another JSON type is null; its neighbours are unaffected. With
+    ``wrapped``, numbers and dates may also be spelled as a type-preserving export does.
     """
     keys, data_type = path.split("."), schema
     for key in keys:
         data_type = data_type[key].dataType
-    return _typed(document, keys, data_type, path).alias(keys[-1])
+    return _typed(document, keys, data_type, path, wrapped).alias(keys[-1])
 
 
-def typed_fields(document: Column, schema: StructType) -> list[Column]:
+def typed_fields(document: Column, schema: StructType, wrapped: bool = False) -> list[Column]:
     """A column for every top-level field of ``schema``; see ``typed_field``."""
-    return [typed_field(document, schema, name) for name in schema.names]
+    return [typed_field(document, schema, name, wrapped) for name in schema.names]
 
 
-def _typed(root: Column, keys: list[str], data_type: DataType, path: str) -> Column:
+def _typed(root: Column, keys: list[str], data_type: DataType, path: str, wrapped: bool) -> Column:
     """``keys`` lead to the value from ``root``: the document, or the array element it is in."""
     value = json.member(root, *keys) if keys else root
-    if path in _FIELD_READERS:
-        return _FIELD_READERS[path](value)
     match data_type:
         case StructType():
             fields = [
-                _typed(root, [*keys, f.name], f.dataType, f"{path}.{f.name}").alias(f.name)
+                _typed(root, [*keys, f.name], f.dataType, f"{path}.{f.name}", wrapped).alias(f.name)
                 for f in data_type
             ]
             return F.when(json.is_object(value), F.struct(*fields))
-        case ArrayType():
+        case ArrayType(elementType=element_type):
             elements = json.as_array(value)
             if path in _ONE_OR_MANY:
                 elements = F.when(json.is_object(value), F.array(value)).otherwise(elements)
-            return F.transform(elements, lambda item: _typed(item, [], data_type.elementType, path))
-        case StringType():
-            return json.as_string(value)
+            return F.transform(elements, lambda item: _typed(item, [], element_type, path, wrapped))
         case BooleanType():
             return json.as_boolean(value)
+        case StringType():
+            plain = _FIELD_READERS.get(path, json.as_string)(value)
+            if path not in _WRAPPED_READERS:
+                return plain
+            unwrapped = _WRAPPED_READERS[path](value)
         case TimestampType():
-            return json.as_instant(value)
+            plain, unwrapped = json.as_instant(value), json.as_wrapped_instant(value)
         case IntegralType():
-            return json.as_integer(value, data_type)
+            plain = json.as_integer(value, data_type)
+            unwrapped = json.as_wrapped_integer(value, data_type)
         case FractionalType():
-            return json.as_number(value, data_type)
-    raise TypeError(f"Cannot read {path} as {data_type.simpleString()}")
+            plain = json.as_number(value, data_type)
+            unwrapped = json.as_wrapped_number(value, data_type)
+        case _:
+            raise TypeError(f"Cannot read {path} as {data_type.simpleString()}")
+    return F.coalesce(plain, unwrapped) if wrapped else plain
+
+
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` of some files that is not blank, with its ``document`` or null."""
+    lines = spark.read.text(path).toDF("line")
+    return with_document(lines.where(F.trim("line") != ""), "line")
 
 
 def scan_documents(
@@ -106,29 +159,12 @@ def scan_documents(
 ) -> DataFrame:
     """Read a collection, exported as JSON lines or stored in a columnar format, as ``schema``.
 
-    Blank lines are skipped. Any other line that is not a JSON object fails the read, because a
-    collection with holes would silently understate every report.
+    Numbers and dates may be plain or wrapped. Blank lines are skipped. Any other line that is not a
+    JSON object fails the read, because a collection with holes would understate every report.
     """
     if fmt != "json":
         return spark.read.schema(schema).format(fmt).load(path)
-    lines = with_document(spark.read.text(path).where(F.trim("value") != ""), "value")
-    complaint = F.concat(F.lit(f"Not a JSON object in {path}: "), F.col("value"))
-    checked = lines.where(F.assert_true(F.col("document").isNotNull(), complaint).isNull())
-    return checked.select(typed_fields(F.col("document"), schema))
-
-
-def read_numbered_texts(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
-    """Text files as ``number``, ``savedAt`` and ``text``, one row per line or per whole file.
-
-    Numbers run from 1 through the files in the order of their names.
-    """
-    texts = spark.read.text(path, wholetext=whole_files).select(
-        F.lit(path).alias("source"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("_metadata.file_modification_time").alias("savedAt"),
-        F.col("value").alias("text"),
-    )
-    numbered = scan_in_order(texts, ["source"], ["file", "split", "line"], {"number": row_number()})
-    return numbered.select("number", "savedAt", "text")
+    complaint = F.concat(F.lit(f"Not a JSON object in {path}: "), F.col("line"))
+    is_readable = F.assert_true(F.col("document").isNotNull(), complaint).isNull()
+    lines = read_json_lines(spark, path).where(is_readable)
+    return lines.select(typed_fields(F.col("document"), schema, wrapped=True))

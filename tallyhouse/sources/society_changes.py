@@ -7,13 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.company import SUBSCRIPTIONS, list_price, pack_name
 from tallyhouse.settings import DELETE_OP
-from tallyhouse.sources.documents import (
-    read_numbered_texts,
-    typed_field,
-    typed_fields,
-    with_document,
-)
+from tallyhouse.sources.documents import typed_field, typed_fields, with_document
 from tallyhouse.sources.schemas import SOCIETIES
+from tallyhouse.sources.text_files import read_numbered_texts
 
 # Changes take effect in this order, whatever the order in which they arrive.
 CHANGE_ORDER = ("changedAt", "change_id")

@@ -21,6 +21,7 @@ SELECT page_id, position,
        entry ->> '$.cf_end' AS contract_end,
        entry ->> '$.cf_award' AS award,
        entry ->> '$.cf_account.name' AS account,
-       entry ->> '$.cf_churn' AS churn
+       entry ->> '$.cf_churn' AS churn,
+       entry ->> '$.update_time' AS update_time
 FROM entries
 WHERE json_type(entry) = 'OBJECT'

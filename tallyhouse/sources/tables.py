@@ -31,6 +31,7 @@ class Tables:
         folder: holds a file or folder ``<table>.<fmt>`` per table.
         fmt: ``parquet``, ``orc``, or ``json`` for raw exports and saved responses.
         paths: the locations of tables that lie elsewhere.
+        frames: tables that are given as DataFrames instead.
         crm_fields: the keys of the CRM's custom fields.
     """
 
@@ -38,6 +39,7 @@ class Tables:
     folder: str
     fmt: str = "parquet"
     paths: Mapping[str, str] = field(default_factory=dict)
+    frames: Mapping[str, DataFrame] = field(default_factory=dict)
     crm_fields: CrmFields = CRM_FIELDS
 
     def __post_init__(self) -> None:
@@ -49,6 +51,8 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """Open a table by name."""
+        if name in self.frames:
+            return self.frames[name]
         if self.fmt == "json" and name in _RAW_TEXT_READERS:
             return _RAW_TEXT_READERS[name](self.spark, self.path(name))
         return scan_documents(self.spark, self.path(name), TABLE_SCHEMAS[name], self.fmt)

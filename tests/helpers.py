@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,3 +53,20 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
 def sorted_rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     return sorted(rows(df, *columns), key=lambda row: [(v is not None, v) for v in row])
+
+
+def ranges_read(df: DataFrame) -> set[str]:
+    """The id ranges of stored tables whose files a plan opens."""
+    return set(re.findall(r"id_range=(\w+)", " ".join(df.inputFiles())))
+
+
+@contextmanager
+def unreadable(folder: Path, pattern: str) -> Iterator[None]:
+    """Corrupt the matching files for the length of a block, so that any read of them fails."""
+    contents = {file: file.read_bytes() for file in folder.rglob(pattern)}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"deliberately corrupted")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)

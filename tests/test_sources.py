@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import json
 import os
+import re
 import subprocess
 import sys
 from decimal import Decimal
@@ -23,15 +24,16 @@ from tallyhouse.sources import crm
 from tallyhouse.sources.bill_export import parse_export, read_export_files
 from tallyhouse.sources.csv_files import scan_csv
 from tallyhouse.sources.documents import scan_documents, with_document
-from tallyhouse.sources.schemas import SOCIETIES
+from tallyhouse.sources.schemas import BILLS, SOCIETIES
 from tallyhouse.sources.society_changes import parse_changes, read_document_files
-from tests.helpers import frame, rows, sorted_rows, table
+from tallyhouse.sources.text_files import read_numbered_texts
+from tests.helpers import frame, rows, session_with, sorted_rows, table
 from tests.made_up import at, export_line, oid, page
 
 
 def test_a_document_is_exactly_one_json_object(spark):
     valid = ["{}", ' {"a": 1}\r\n', '{"a": 1, "a": 2}']
-    trailing = ['{"a":1} x', "{}{}", "{},1", "{}]"]
+    trailing = ['{"a":1} x', "{}{}", "{},1", "{}]", '{},"end of document"] junk']
     invalid = [*trailing, '{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":[1', "1", ""]
     texts = frame(spark, [(text,) for text in valid + invalid], "text string")
     parsed = with_document(texts, "text").where(F.col("document").isNotNull())
@@ -137,10 +139,13 @@ def test_failed_pages_keep_their_body(spark):
     assert sorted_rows(failed, "state", "body") == expected
 
 
+RAW_DOCUMENTS = "source string, id bigint, text string"
+
+
 def test_profile_reaches_any_depth_and_any_key(spark):
     deep = '{"k":' * 60 + "1" + "}" * 60
     odd_keys = '{"a.b": 1, "a": {"b": 2}, "": [[null, null]], "x .y": "{["}'
-    documents = frame(spark, [("deep", deep), ("odd", odd_keys)], "source string, text string")
+    documents = frame(spark, [("deep", 1, deep), *[("odd", 1, odd_keys)] * 2], RAW_DOCUMENTS)
     profile = sorted_rows(document_field_profile(documents))
     assert profile[59] == ("deep", ".".join("k" * 60), "number", 1, 1)
     assert profile[60:] == [
@@ -155,7 +160,7 @@ def test_profile_reaches_any_depth_and_any_key(spark):
 
 def test_profile_skips_what_is_not_one_json_object(spark):
     texts = ['{"a":NaN}', '{"a":1} x', '{"a":1,}', "[{}]", None, '{"\\ud83d":' + "9" * 5000 + "}"]
-    documents = frame(spark, [("s", text) for text in texts], "source string, text string")
+    documents = frame(spark, [("s", n, text) for n, text in enumerate(texts)], RAW_DOCUMENTS)
     assert rows(document_field_profile(documents)) == [("s", "?", "number", 1, 1)]
 
 
@@ -188,5 +193,83 @@ def test_csv_types_are_inferred_only_without_a_schema(spark, tmp_path):
 
 def test_csv_from_a_spreadsheet_program(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes(b"name;n\r\nAbe;1\r\n")
-    read = scan_csv(spark, str(tmp_path), sep=";", lineSep="\r\n")
+    read = scan_csv(spark, str(tmp_path), sep=";")
     assert rows(read, "name", "n") == [("Abe", 1)]
+
+
+def test_csv_files_with_either_line_ending_in_one_folder(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'name,n,code\r\n"x\r\ny\nz",1,7\r\nAbe,2,\r\n')
+    (tmp_path / "b 100%.csv").write_bytes(b'name,n,code\n"p\r\nq\r",2.5,k\n')
+    (tmp_path / "c.csv").write_bytes(b"name,n,code\r\n")
+    expected = [("Abe", 2, None), ("p\r\nq\r", 2.5, "k"), ("x\r\ny\nz", 1, "7")]
+    assert sorted_rows(scan_csv(spark, str(tmp_path)), "name", "n", "code") == expected
+    (tmp_path / "d [1].csv").write_bytes(b"name,n,code\r\nzz,,\r\n")
+    declared = StructType.fromDDL("name string, n double, code string")
+    assert sorted_rows(scan_csv(spark, str(tmp_path), declared)) == [*expected, ("zz", None, None)]
+
+
+def test_collections_but_not_export_lines_may_wrap_numbers_and_dates(spark, tmp_path):
+    amounts = {"$numberDecimal": "12.50", "$numberLong": "-3", "$numberDouble": "1.005E2"}
+    created = {"$date": {"$numberLong": "-1500"}}
+    lines = [
+        export_line(n, n, 0, "", {wrapper: digits}, createdAt=created)
+        for n, (wrapper, digits) in enumerate([*amounts.items(), ("$numberDouble", "NaN")])
+    ]
+    (tmp_path / "bills.json").write_text("\n".join(line["doc"] for line in lines))
+    scanned = scan_documents(spark, str(tmp_path), BILLS)
+    instant = at("1969-12-31T23:59:58.5")
+    expected = [(instant, amount) for amount in (Decimal("12.5"), -3, Decimal("100.5"), None)]
+    assert rows(scanned, "createdAt", "price.amount") == expected
+    exported = parse_export(table(spark, "bill_export", lines))
+    assert rows(exported, "createdAt", "price.amount") == [(None, None)] * 4
+
+
+def test_an_instant_may_leave_out_its_seconds(spark):
+    spellings = ["2025-12-01T10:00Z", "2025-12-01T11:00+01:00", "2025-12-01T10:00"]
+    lines = [export_line(n, n, 0, "", 1, createdAt={"$date": s}) for n, s in enumerate(spellings)]
+    parsed = parse_export(table(spark, "bill_export", lines)).orderBy("line_id")
+    assert rows(parsed, "createdAt") == [*[(at("2025-12-01T10:00"),)] * 2, (None,)]
+
+
+@pytest.mark.parametrize(
+    "opening, middle, count, closing",
+    [
+        ('{"a":"', "x", 21_000_000, '"}'),
+        ("", '{"a":', 1_100, "1" + "}" * 1_100),
+        ('{"a":', "9", 1_100, "}"),
+        ('{"', "k", 60_000, '":1}'),
+    ],
+    ids=["string", "depth", "number", "key"],
+)
+def test_a_document_beyond_the_parser_is_not_called_broken(spark, opening, middle, count, closing):
+    def parse(ending):
+        text = F.concat(F.lit(opening), F.repeat(F.lit(middle), F.col("n")), F.lit(ending))
+        texts = frame(spark, [(count,)], "n int").repartition(1).select(text.alias("text"))
+        return with_document(texts, "text").select(F.col("document").isNull()).first()[0]
+
+    assert parse(closing[:-1])
+    with pytest.raises(SparkRuntimeException, match="beyond the parser's limits"):
+        parse(closing)
+
+
+def test_crm_values_keep_their_spelling(spark):
+    values = ["9800.50", "1e3", "1.2e7", "-0.0", "9" * 45, '{"b":1.50,"a":["2.50",1e1]}', "[]"]
+    entries = ",".join(f'{{"name": "1.0 \\" 2.0", "cf_award": {value}}}' for value in values)
+    broken = ['{"data":[{}],1.5:2}', '{"data":[{"id":01.5}]}', '{"data":[{"id":1.}]}']
+    bodies = [f'{{"data": [null, {entries}]}}', *broken]
+    pages = table(spark, "crm_pages", [{"page_id": n, "body": b} for n, b in enumerate(bodies)])
+    found = crm.organisations(pages).orderBy("position")
+    assert rows(found, "name", "award") == [('1.0 " 2.0', value) for value in values]
+
+
+def test_lines_are_numbered_across_splits_where_they_are_read(spark, tmp_path):
+    for name, numbers in (("a", range(1, 901)), ("b", range(901, 905)), ("c", range(905, 2001))):
+        (tmp_path / name).write_text("".join(f"{n}\n" for n in numbers))
+    tiny = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1"}
+    readings = []
+    for session in (spark, session_with(spark, tiny)):
+        texts = read_numbered_texts(session, str(tmp_path))
+        assert not re.search(r"\bExchange", texts._jdf.queryExecution().executedPlan().toString())
+        readings.append(sorted_rows(texts, "number", "text", "file"))
+    assert [row[:2] for row in readings[0]] == [(n, str(n)) for n in range(1, 2001)]
+    assert readings[0] == readings[1]
