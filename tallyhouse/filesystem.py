@@ -21,6 +21,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, not a folder, at ``path``."""
+    system, location = _resolve(spark, path)
+    return system.isFile(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and any parents that it lacks."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    system, location = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
     return exists(spark, f"{folder}/{_COMMIT_MARKER}")
@@ -28,9 +46,7 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 def committed_children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the sub-folders of ``folder`` that hold a finished Spark write."""
-    system, pattern = _resolve(spark, f"{folder}/*/{_COMMIT_MARKER}")
-    markers = system.globStatus(pattern) or ()
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    return sorted(path.split("/")[-2] for path in matching(spark, f"{folder}/*/{_COMMIT_MARKER}"))
 
 
 class TemporaryFolder:
@@ -45,6 +61,10 @@ class TemporaryFolder:
     def remove(self) -> None:
         """Remove the folder with whatever has been written into it."""
         self._system.delete(self._location, True)
+        self.outlive_application()
+
+    def outlive_application(self) -> None:
+        """Do not remove the folder when the application ends."""
         self._system.cancelDeleteOnExit(self._location)
 
 
@@ -57,13 +77,19 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def make_room(spark: SparkSession, root: str, name: str) -> str:
-    """Return the path ``root/name``, free to be written.
+def set_aside(spark: SparkSession, root: str, name: str) -> str | None:
+    """Move whatever lies at ``root/name`` under ``root/_replaced``, and return where it is now.
 
-    Whatever lay there is kept, by time of replacement, under ``root/_replaced``. Spark does not
-    look into that folder when it reads ``root``.
+    It is kept there by time of replacement. Spark does not look there when it reads ``root``.
     """
-    path = f"{root}/{name}"
-    if exists(spark, path):
-        move(spark, path, f"{root}/_replaced/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}/{name}")
-    return path
+    if not exists(spark, f"{root}/{name}"):
+        return None
+    kept = f"{root}/_replaced/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}/{name}"
+    move(spark, f"{root}/{name}", kept)
+    return kept
+
+
+def make_room(spark: SparkSession, root: str, name: str) -> str:
+    """Return the path ``root/name``, free to be written; see ``set_aside``."""
+    set_aside(spark, root, name)
+    return f"{root}/{name}"

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import salted_join
-from tallyhouse.session import concurrently, materialize
-from tallyhouse.sinks.delivery import Delivery, write_csv
+from tallyhouse.session import materialize
+from tallyhouse.sinks.delivery import write_csv, write_tables
 from tallyhouse.sinks.files import WrittenTable
 from tallyhouse.sources.bill_export import accepted_bills, parse_export, rejected_lines
 from tallyhouse.sources.society_changes import parse_changes, unreadable_changes
@@ -23,7 +20,7 @@ def import_bills(export: DataFrame, output_dir: str) -> DataFrame:
     """
     lines = materialize(parse_export(export))
     tables = {"bills": accepted_bills(lines), "quarantine/bill_export": rejected_lines(lines)}
-    _deliver(tables, output_dir)
+    write_tables(tables, output_dir)
     return lines
 
 
@@ -37,7 +34,7 @@ def import_companies(changes: DataFrame, output_dir: str) -> DataFrame:
     documents = parsed.where(F.col("company").isNotNull()).select("change_id", "company.*")
     rejects = unreadable_changes(parsed)
     tables = {"company_documents": documents, "quarantine/society_changes": rejects}
-    return _deliver(tables, output_dir)[0].read()
+    return write_tables(tables, output_dir)[0].read()
 
 
 def export_bill_register(bills: DataFrame, billings: DataFrame, output_dir: str) -> WrittenTable:
@@ -49,9 +46,3 @@ def export_bill_register(bills: DataFrame, billings: DataFrame, output_dir: str)
     )
     addressed = salted_join(register, entities, ["billingId"], "left", row_id="_id")
     return write_csv(addressed.drop("billingId"), output_dir, "bill_register")
-
-
-def _deliver(tables: Mapping[str, DataFrame], output_dir: str) -> list[WrittenTable]:
-    spark = next(iter(tables.values())).sparkSession
-    with Delivery(spark, output_dir) as delivery:
-        return concurrently(spark, [partial(delivery.write, df, n) for n, df in tables.items()])

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import filesystem
+from tallyhouse.session import concurrently
 from tallyhouse.sinks.files import WrittenTable, create_table
 
+# Marks in a staging folder: its tables are due to be moved into place, or no longer are.
+_DUE, _SETTLED = "_due", "_settled"
+
+# Deliveries run side by side, and none may take another's moves for interrupted ones.
+_MOVING = threading.Lock()
+
 
 class Delivery:
     """A ``with`` block whose tables appear below ``root`` only if the whole block succeeds.
@@ -16,39 +27,80 @@ class Delivery:
     Overwriting in place would take the old table away before the new one is known to be good.
     Here tables are written to a staging folder and renamed into place at the end. The tables
     that they replace are kept under ``root/_replaced``, by time of replacement.
+
+    If a write or a move fails, the old tables stay or are put back, and the staging folder goes. If
+    the process dies between moves, the next delivery to ``root`` completes them first.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._root = root
-        self._staging = filesystem.TemporaryFolder(spark, f"{root}/_staging").path
-        self._names: list[str] = []
-
-    def write(self, df: DataFrame, name: str, fmt: str = "parquet") -> WrittenTable:
+        with _MOVING:
+            for mark in filesystem.matching(spark, f"{root}/_staging/*/{_DUE}"):
+                self._move_in(mark.removesuffix(f"/{_DUE}"))
+        self._staging = filesystem.TemporaryFolder(spark, f"{root}/_staging")
+
+    def write(
+        self, df: DataFrame, name: str, fmt: str = "parquet", partition_by: Sequence[str] = ()
+    ) -> WrittenTable:
         """Stage ``df`` as the table ``root/name``, which can be read once the block has ended."""
-        staged = create_table(df, f"{self._staging}/{name}", fmt)
-        self._names.append(name)
+        staged = create_table(df, self._staged(name), fmt, partition_by)
         return replace(staged, path=f"{self._root}/{name}")
 
     def preview(self, table: WrittenTable) -> DataFrame:
         """Read a table of this delivery while the block is still open."""
-        return replace(table, path=self._staging + table.path.removeprefix(self._root)).read()
+        return replace(table, path=self._staged(table.path.removeprefix(f"{self._root}/"))).read()
 
     def __enter__(self) -> Delivery:
         return self
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
-        if error_type is not None:
-            return
-        for name in self._names:
-            target = filesystem.make_room(self._spark, self._root, name)
-            filesystem.move(self._spark, f"{self._staging}/{name}", target)
-
-
-def write_table(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> WrittenTable:
+        due = f"{self._staging.path}/{_DUE}"
+        try:
+            if error_type is None:
+                with _MOVING:
+                    self._staging.outlive_application()
+                    filesystem.make_folder(self._spark, due)
+                    self._move_in(self._staging.path)
+        finally:
+            if not filesystem.exists(self._spark, due):
+                self._staging.remove()
+
+    def _staged(self, name: str) -> str:
+        """The folder's name spells the table's, so that another process can finish the moves."""
+        return f"{self._staging.path}/{name.encode().hex()}"
+
+    def _move_in(self, staging: str) -> None:
+        move = partial(filesystem.move, self._spark)
+        undo = ExitStack()
+        try:
+            for folder in filesystem.committed_children(self._spark, staging):
+                name = bytes.fromhex(folder).decode()
+                source, target = f"{staging}/{folder}", f"{self._root}/{name}"
+                if kept := filesystem.set_aside(self._spark, self._root, name):
+                    undo.callback(move, kept, target)
+                move(source, target)
+                undo.callback(move, target, source)
+        except Exception:
+            undo.close()
+            move(f"{staging}/{_DUE}", f"{staging}/{_SETTLED}")
+            raise
+        move(f"{staging}/{_DUE}", f"{staging}/{_SETTLED}")
+
+
+def write_table(
+    df: DataFrame, root: str, name: str, fmt: str = "parquet", partition_by: Sequence[str] = ()
+) -> WrittenTable:
     """Make ``df`` the table ``root/name``, replacing any earlier one in full."""
     with Delivery(df.sparkSession, root) as delivery:
-        return delivery.write(df, name, fmt)
+        return delivery.write(df, name, fmt, partition_by)
+
+
+def write_tables(tables: Mapping[str, DataFrame], root: str) -> list[WrittenTable]:
+    """Replace several Parquet tables, given by name, together or not at all."""
+    spark = next(iter(tables.values())).sparkSession
+    with Delivery(spark, root) as delivery:
+        return concurrently(spark, [partial(delivery.write, df, n) for n, df in tables.items()])
 
 
 def write_csv(df: DataFrame, root: str, name: str) -> WrittenTable:

@@ -2,11 +2,11 @@
 
 A change is one Spark write of the changed rows into a new, numbered folder, so the stored rows
 are not rewritten. It counts once Spark has marked the write as finished, so a job that dies
-midway leaves the table as it was. Reading overlays the changes on the last snapshot, and every
-few changes a new snapshot keeps that overlay short.
+midway leaves the table as it was. Reading overlays the recent changes on the settled rows, which
+are partitioned by ranges of ids. Every few changes, the ranges that they touched are written anew;
+all others stay where they are.
 
-Nothing is ever removed. Folders numbered below the second-newest snapshot are no longer read
-and can be left to a storage expiry rule. A table has one writer at a time.
+Nothing is ever removed, and a table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -22,26 +22,38 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tallyhouse import filesystem
 from tallyhouse.functions.money import or_zero
-from tallyhouse.session import literal_table
+from tallyhouse.session import literal_table, materialize
 
 NO_VERSION = -1
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_DELETED = "_deleted"
+# The ``range_digits`` of tables that grow with the bills or companies: at most 4,096 ranges.
+ID_RANGE_DIGITS = 3
+
+# A folder holds all ranges, some ranges written anew, or changed rows.
+_SNAPSHOT, _RANGES, _CHANGES = "snapshot", "ranges", "changes"
+_DELETED, _RANGE = "_deleted", "id_range"
+# The range of keys that do not begin like an id.
+_OTHER = "other"
 
 
 def _name(kind: str, version: int) -> str:
     return f"{version:08d}-{kind}"
 
 
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_DELETED)).drop(_DELETED)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per value of ``keys``, which are never null.
 
     Attributes:
         origin: rows that the table holds before its first write. They are read where they are
-            until the first snapshot, so a large input need not be copied to be corrected.
-        snapshot_after: the number of changes after which a new snapshot is written.
+            until their range is written, so a large input need not be copied to be corrected.
+        range_digits: how many leading hex digits of the first key, a document id, name a range. Ids
+            begin with their time of creation, so 3 digits span twelve days. 0 makes one range.
+        settle_after: the number of changes after which the ranges that they touched are rewritten.
     """
 
     spark: SparkSession
@@ -49,7 +61,8 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     origin: DataFrame | None = None
-    snapshot_after: int = 10
+    range_digits: int = 0
+    settle_after: int = 10
 
     @property
     def version(self) -> int:
@@ -58,32 +71,31 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows at a version, by default the last. Later writes do not affect the result."""
-        snapshot, changes = self._parts(version)
-        if snapshot != NO_VERSION:
-            rows = self._load(_SNAPSHOT, snapshot, self.schema)
-        elif self.origin is not None:
-            rows = self.origin.select(self._columns())
-        else:
-            rows = literal_table(self.spark, [], self.schema).limit(0)
-        if not changes:
-            return rows
-        latest = self._latest(changes)
-        untouched = rows.join(latest.select(*self.keys), list(self.keys), "left_anti")
-        return latest.where(~F.col(_DELETED)).drop(_DELETED).unionByName(untouched)
+        return _live(self._overlay(version))
+
+    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows that match ``wanted``, a table of leading keys. No other range is opened.
+
+        ``wanted`` is read twice, so it should be cheap to compute.
+        """
+        rows = _live(self._overlay(version, self._ranges_of(wanted)))
+        return rows.join(wanted, wanted.columns, "left_semi")
+
+    def changes_since(self, version: int) -> DataFrame:
+        """Every row that was upserted after ``version``, also if it has been replaced since."""
+        parts = [self._load(_name(_CHANGES, n)) for n in self._changes_after(version)]
+        return _live(reduce(DataFrame.unionByName, parts, self._load()))
 
     def upserted_since(self, version: int) -> DataFrame:
         """The current rows that were upserted after ``version``, without reading the others."""
-        changes = [n for kind, n in self._writes() if kind == _CHANGES and n > version]
-        if not changes:
-            return self.read().limit(0)
-        return self._latest(changes).where(~F.col(_DELETED)).drop(_DELETED)
+        return _live(self._latest(self._changes_after(version)))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows.select(self._columns()), _SNAPSHOT, self._number(version))
+        self._write(self._marked(rows), _SNAPSHOT, self._number(version))
 
     def snapshot(self) -> None:
-        """Write the current rows out in full, so that reading them needs nothing else."""
+        """Write the current rows out in full. No folder numbered below is needed any more."""
         self.replace(self.read())
 
     def upsert(
@@ -95,10 +107,13 @@ class KeyedTable:
         again takes the place of its first delivery.
         """
         version = self._number(version)
-        deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
-        self._write(rows.select(*self._columns(), deleted.alias(_DELETED)), _CHANGES, version)
-        if len(self._parts(version)[1]) >= self.snapshot_after:
-            self._write(self.read(version), _SNAPSHOT, version)
+        filesystem.set_aside(self.spark, self.path, _name(_RANGES, version))
+        self._write(self._marked(rows, delete), _CHANGES, version)
+        recent = self._parts(version)[1]
+        if len(recent) >= self.settle_after:
+            # The marks of deleted rows go along, so that a range which is now empty has a folder.
+            touched = self._overlay(version, self._ranges_of(self._latest(recent)))
+            self._write(touched, _RANGES, version)
 
     def add(
         self, increments: DataFrame, delete: Column | None = None, version: int | None = None
@@ -106,8 +121,13 @@ class KeyedTable:
         """Add ``increments``, one row per key, to a table whose other columns are all sums."""
         version = self._number(version)
         sums = [name for name in self.schema.names if name not in self.keys]
-        stored = self.read(version - 1).select(*self.keys, F.struct(sums).alias("_stored"))
-        added = increments.join(stored, list(self.keys), "left").withColumns(
+        if self.range_digits:
+            increments = materialize(increments)
+            stored = self.lookup(increments.select(*self.keys), version - 1)
+        else:
+            stored = self.read(version - 1)
+        before = stored.select(*self.keys, F.struct(sums).alias("_stored"))
+        added = increments.join(before, list(self.keys), "left").withColumns(
             {name: F.col(name) + or_zero(F.col("_stored")[name]) for name in sums}
         )
         self.upsert(added, delete, version)
@@ -115,11 +135,9 @@ class KeyedTable:
     def sync(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Make the table hold exactly ``rows``, writing only what differs.
 
-        With ``scope``, stored rows that match none of its rows are left alone.
+        With ``scope``, a table of leading keys, stored rows that do not match it are left alone.
         """
-        stored = self.read()
-        if scope is not None:
-            stored = stored.join(scope, scope.columns, "left_semi")
+        stored = self.read() if scope is None else self.lookup(scope)
         row = F.struct(self._columns())
         both = rows.withColumn("_wanted", row).join(
             stored.select(*self.keys, row.alias("_stored")), list(self.keys), "full"
@@ -136,29 +154,89 @@ class KeyedTable:
     def _columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.schema]
 
-    def _load(self, kind: str, version: int, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{_name(kind, version)}")
+    def _marked(self, rows: DataFrame, delete: Column | None = None) -> DataFrame:
+        deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
+        return rows.select(*self._columns(), deleted.alias(_DELETED))
+
+    def _range(self) -> Column:
+        prefix = F.substring(self.keys[0], 1, self.range_digits)
+        return F.when(prefix.rlike(f"[0-9a-f]{{{self.range_digits}}}"), prefix).otherwise(_OTHER)
+
+    def _ranges_of(self, rows: DataFrame) -> set[str] | None:
+        """The ranges in which some keys lie; None stands for all."""
+        if not self.range_digits:
+            return None
+        return {row[0] for row in rows.select(self._range()).distinct().collect()}
+
+    def _within(self, rows: DataFrame, ranges: set[str] | None) -> DataFrame:
+        if ranges is None:
+            return rows
+        if ranges and _OTHER not in ranges:
+            # Unlike the exact test, this one lets Parquet skip by its statistics.
+            rows = rows.where(F.col(self.keys[0]).between(min(ranges), f"{max(ranges)}\U0010ffff"))
+        return rows.where(self._range().isin(list(ranges)))
+
+    def _load(self, *folders: str) -> DataFrame:
+        schema = StructType([*self.schema, StructField(_DELETED, BooleanType())])
+        if not folders:
+            return literal_table(self.spark, [], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.parquet(filesystem.make_room(self.spark, self.path, _name(kind, version)))
+        writer = rows.write
+        if self.range_digits and kind != _CHANGES:
+            ranged = rows.withColumn(_RANGE, self._range()).hint("rebalance", F.col(_RANGE))
+            writer = ranged.sortWithinPartitions(_RANGE, *self.keys).write.partitionBy(_RANGE)
+        writer.parquet(filesystem.make_room(self.spark, self.path, _name(kind, version)))
 
     def _writes(self) -> list[tuple[str, int]]:
         names = filesystem.committed_children(self.spark, self.path)
-        matches = (re.fullmatch(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})", name) for name in names)
+        matches = (re.fullmatch(rf"(\d+)-({_SNAPSHOT}|{_RANGES}|{_CHANGES})", n) for n in names)
         return [(match[2], int(match[1])) for match in matches if match]
 
-    def _parts(self, version: int | None) -> tuple[int, list[int]]:
-        """The snapshot on which a version rests, and the changes that lead from there to it."""
+    def _changes_after(self, version: int) -> list[int]:
+        return [n for kind, n in self._writes() if kind == _CHANGES and n > version]
+
+    def _parts(self, version: int | None) -> tuple[list[tuple[str, int]], list[int]]:
+        """The writes that hold a version's settled rows, oldest first, and the changes since."""
         writes = [(kind, n) for kind, n in self._writes() if version is None or n <= version]
         snapshot = max((n for kind, n in writes if kind == _SNAPSHOT), default=NO_VERSION)
-        return snapshot, [n for kind, n in writes if kind == _CHANGES and n > snapshot]
+        settled = [(kind, n) for kind, n in writes if kind != _CHANGES and n >= snapshot]
+        last = settled[-1][1] if settled else NO_VERSION
+        return settled, [n for kind, n in writes if kind == _CHANGES and n > last]
+
+    def _overlay(self, version: int | None, ranges: set[str] | None = None) -> DataFrame:
+        """The rows of some ranges at a version, with the marks of those deleted recently."""
+        writes, changes = self._parts(version)
+        rows = self._settled(writes, ranges).where(~F.col(_DELETED))
+        if not changes:
+            return rows
+        latest = self._within(self._latest(changes), ranges)
+        untouched = rows.join(latest.select(*self.keys), list(self.keys), "left_anti")
+        return latest.unionByName(untouched)
+
+    def _settled(self, writes: Sequence[tuple[str, int]], ranges: set[str] | None) -> DataFrame:
+        """Each range from the last write that holds it, or else from the origin."""
+        names = [_name(*write) for write in writes]
+        if names and not self.range_digits:
+            return self._load(names[-1])
+        homes = {
+            path.rpartition("=")[2]: name
+            for name in names
+            for path in filesystem.matching(self.spark, f"{self.path}/{name}/{_RANGE}=*")
+        }
+        wanted = homes.keys() if ranges is None else homes.keys() & ranges
+        rows = self._load(*(f"{homes[name]}/{_RANGE}={name}" for name in sorted(wanted)))
+        if self.origin is None or any(kind == _SNAPSHOT for kind, _ in writes):
+            return rows
+        origin = self._within(self._marked(self.origin), ranges)
+        return rows.unionByName(origin.where(~self._range().isin(list(homes))) if homes else origin)
 
     def _latest(self, changes: Sequence[int]) -> DataFrame:
         """The last word on each key; a key has at most one row in each set of changes."""
-        schema = StructType([*self.schema, StructField(_DELETED, BooleanType())])
-        parts = [self._load(_CHANGES, version, schema) for version in changes]
-        if len(parts) == 1:
-            return parts[0]
+        if len(changes) <= 1:
+            return self._load(*(_name(_CHANGES, version) for version in changes))
+        parts = [self._load(_name(_CHANGES, version)) for version in changes]
         aged = (part.withColumn("_age", F.lit(age)) for age, part in enumerate(reversed(parts)))
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
         ranked = reduce(DataFrame.unionByName, aged).withColumn("_place", place)

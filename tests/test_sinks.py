@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from types import SimpleNamespace
 
 import pytest
@@ -9,12 +10,13 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import materialize, scratch_folder
+from tallyhouse import filesystem
+from tallyhouse.session import ScratchTable, materialize, scratch_folder
 from tallyhouse.sinks.batch_log import BatchLog
-from tallyhouse.sinks.delivery import write_table
+from tallyhouse.sinks.delivery import write_table, write_tables
 from tallyhouse.sinks.keyed_table import NO_VERSION, KeyedTable
 from tallyhouse.sinks.publish import clean_for_readers, publish_counts, publish_tables
-from tests.helpers import frame, rows, sorted_rows
+from tests.helpers import frame, ranges_read, rows, sorted_rows
 
 PAIRS = "k string, v bigint"
 
@@ -33,10 +35,10 @@ def failing(spark):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["k"], snapshot_after=3)
+    return KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["k"], settle_after=3)
 
 
-def test_upserts_and_deletes_across_a_snapshot(stored, pairs, tmp_path):
+def test_upserts_and_deletes_across_a_settling(stored, pairs, tmp_path):
     assert (stored.version, rows(stored.read())) == (NO_VERSION, [])
     expected, history = {}, []
     for changes in ({"a": 1, "b": 2}, {"a": 0}, {"a": 3, "c": 4}, {"b": 0, "z": 0}, {"c": 5}):
@@ -45,7 +47,35 @@ def test_upserts_and_deletes_across_a_snapshot(stored, pairs, tmp_path):
         history.append(sorted(expected.items()))
     assert [sorted_rows(stored.read(version)) for version in range(5)] == history
     assert sorted_rows(stored.upserted_since(1)) == [("a", 3), ("c", 5)]
-    assert [folder.name for folder in tmp_path.glob("*-snapshot")] == ["00000002-snapshot"]
+    assert [folder.name for folder in tmp_path.glob("*-ranges")] == ["00000002-ranges"]
+
+
+@pytest.mark.parametrize("copied", [True, False])
+def test_a_small_change_neither_reads_nor_rewrites_other_ranges(spark, pairs, tmp_path, copied):
+    expected = {"a1": 1, "a2": 2, "b1": 3, "c1": 4, "d1": 5, "Junk/": 6}
+    schema, origin = StructType.fromDDL(PAIRS), pairs(**expected)
+    stored = KeyedTable(spark, str(tmp_path), schema, ["k"], origin, range_digits=1, settle_after=2)
+    if copied:
+        stored.snapshot()
+    stored.add(pairs(a1=10, e1=7))
+    stored.upsert(pairs(b1=0), delete=F.lit(True))
+    rewritten = sorted(folder.name[-1] for folder in tmp_path.glob("*-ranges/id_range=*"))
+    assert rewritten == ["a", "b", "e"]
+
+    stored.upsert(pairs(a2=20))
+    del expected["b1"]
+    assert dict(rows(stored.read())) == expected | {"a1": 11, "a2": 20, "e1": 7}
+    found = stored.lookup(pairs(a2=0, b1=0, c1=0, f1=0).select("k"))
+    assert dict(rows(found)) == {"a2": 20, "c1": 4}
+    assert ranges_read(found) == {"a", "b"} | ({"c"} if copied else set())
+    assert rows(stored.lookup(origin.select("k").where("v = 6"))) == [("Junk/", 6)]
+    assert rows(stored.lookup(pairs().select("k"))) == []
+
+
+def test_a_batch_delivered_again_after_it_was_settled_replaces_itself(stored, pairs):
+    for version, value in ((0, 1), (1, 1), (2, 5), (2, 1)):
+        stored.add(pairs(a=value), version=version)
+    assert rows(stored.read()) == [("a", 3)]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(stored, pairs, failing):
@@ -99,6 +129,30 @@ def test_publishing_is_all_or_nothing(spark, pairs, failing, tmp_path):
         publish_tables(spark, {"one": pairs(b=2), "two": failing}, str(tmp_path), "tabs")
     assert rows(earlier.table.read()) == [("a", 1)]
     assert [folder.name for folder in (tmp_path / "published/tabs").iterdir()] == ["one"]
+    assert not list((tmp_path / "_staging").iterdir())
+
+
+@pytest.mark.parametrize("failing_move", range(4))
+@pytest.mark.parametrize("error, value", [(OSError, 1), (SystemExit, 2)])
+def test_interrupted_moves_are_undone_or_finished(
+    spark, pairs, tmp_path, monkeypatch, failing_move, error, value
+):
+    """An error puts the old tables back. After the process dies, the next delivery goes on."""
+    write_tables({"one": pairs(a=1), "two": pairs(a=1)}, str(tmp_path))
+    move, calls = filesystem.move, itertools.count()
+
+    def unreliable(*arguments):
+        if next(calls) == failing_move:
+            raise error
+        move(*arguments)
+
+    monkeypatch.setattr(filesystem, "move", unreliable)
+    with pytest.raises(error):
+        write_tables({"one": pairs(a=2), "two": pairs(a=2)}, str(tmp_path))
+    write_table(pairs(), str(tmp_path), "unrelated")
+    for name in ("one", "two"):
+        assert rows(spark.read.schema(PAIRS).parquet(str(tmp_path / name))) == [("a", value)]
+    assert not list((tmp_path / "_staging").rglob("*.parquet"))
 
 
 def test_what_a_table_replaces_is_kept(pairs, tmp_path):
@@ -129,7 +183,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(f"{shared}/tallyhouse-" in file for file in files)
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_scratch_table_gives_its_space_back(spark):
+    with ScratchTable(spark.range(3)) as numbers:
+        files = numbers.inputFiles()
+        assert numbers.count() == 3
+    assert not any(filesystem.exists(spark, file) for file in files)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="all executors share"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "stage")
