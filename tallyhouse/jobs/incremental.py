@@ -13,7 +13,7 @@ from tallyhouse.functions.money import MONEY_SUM, total
 from tallyhouse.jobs.merges import StoredBills
 from tallyhouse.plans.ledger import monthly_totals, of_known_companies, summary_bills
 from tallyhouse.plans.reports.inactivity import inactivity_alerts
-from tallyhouse.sinks.keyed_table import NO_VERSION, KeyedTable
+from tallyhouse.sinks.keyed_table import ID_RANGE_DIGITS, NO_VERSION, KeyedTable
 from tallyhouse.sources.schemas import TEXT, record
 
 _TOTALS = record(societyId=TEXT, month=DateType(), n_bills=LongType(), totalAmount=MONEY_SUM)
@@ -31,22 +31,27 @@ class StoredMonthlyTotals:
         self._bills = bills.table
         self._societies = societies
         self.table = KeyedTable(
-            societies.sparkSession, f"{folder}/monthly_totals", _TOTALS, ["societyId", "month"]
+            societies.sparkSession,
+            f"{folder}/monthly_totals",
+            _TOTALS,
+            ["societyId", "month"],
+            range_digits=ID_RANGE_DIGITS,
         )
 
     def refresh(self) -> None:
         """Total all the bills the first time, and after that only what was corrected since.
 
         The old version of each corrected bill is taken out and the new one put in, which also
-        covers a bill that changes company, month or type.
+        covers a bill that changes company, month or type. The merge kept both versions, so the
+        stored bills are not read.
         """
         current, described = self._bills.version, self.table.version - 1
         if self.table.version == NO_VERSION:
             summary = summary_bills(self._bills.read(current))
             self.table.replace(monthly_totals(summary, self._societies), version=current + 1)
         elif described < current:
-            new = self._bills.upserted_since(described)
-            old = self._bills.read(described).join(new, "_id", "left_semi")
+            new = self._bills.changes_since(described)
+            old = new.select("previous.*")
             self.table.add(self._net(new, old), delete=F.col("n_bills") == 0, version=current + 1)
 
     def _net(self, new: DataFrame, old: DataFrame) -> DataFrame:

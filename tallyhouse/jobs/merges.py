@@ -11,17 +11,18 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from tallyhouse.operators.relational import last_per_group
-from tallyhouse.session import concurrently, materialize
+from tallyhouse.operators.skew import salted_join
+from tallyhouse.session import ScratchTable, concurrently, materialize
 from tallyhouse.settings import COMPANY_COPY_TIME
-from tallyhouse.sinks.keyed_table import KeyedTable
+from tallyhouse.sinks.keyed_table import ID_RANGE_DIGITS, KeyedTable
 from tallyhouse.sources.bill_export import (
     REJECTED_LINES,
-    latest_versions,
+    accepted_bills,
     parse_export,
     rejected_lines,
 )
@@ -35,30 +36,78 @@ from tallyhouse.sources.society_changes import (
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
+# Exported lines take effect in this order; see `LinePositions`.
+LINE_ORDER = ("line_id", "file_line")
+
+_FILES = record(file=TEXT, after_line=LongType(), first=LongType(), last=LongType())
+_LOG_END = record(line_id=LongType())
+
+
+class LinePositions:
+    """Gives exported lines a position that lasts from one delivery to the next.
+
+    A line of the export log has its own ``line_id``, and ``file_line`` 0. A file comes after all
+    that was delivered before it: its lines take the log's last ``line_id``, and ``file_line``
+    counts on from the files before. A file that is delivered again gets the same positions.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._files = KeyedTable(spark, f"{folder}/files", _FILES, ["file"])
+        self._log_ends = KeyedTable(spark, f"{folder}/log_ends", _LOG_END, ["line_id"])
+
+    def place(self, lines: DataFrame) -> DataFrame:
+        """Record a delivery, and return its lines with the columns of ``LINE_ORDER``."""
+        if "file" not in lines.columns:
+            self._log_ends.upsert(lines.agg(F.max("line_id").alias("line_id")).dropna())
+            return lines.withColumn("file_line", F.lit(0).cast("long"))
+        low, high = F.min("line_id").alias("low"), F.max("line_id").alias("high")
+        delivered = materialize(lines.groupBy("file").agg(low, high))
+        log_end = self._log_ends.read().agg(F.max("line_id")).first()[0] or 0
+        files_end = self._files.read().agg(F.max("last")).first()[0] or 0
+        new = delivered.join(self._files.read(), "file", "left_anti").select(
+            "file", F.lit(log_end), F.col("low") + files_end, F.col("high") + files_end
+        )
+        self._files.upsert(new.toDF(*_FILES.names))
+        files = delivered.join(self._files.read(), "file")
+        file_line = F.col("first") + F.col("line_id") - F.col("low")
+        placed = salted_join(lines, files, ["file"], row_id="line_id")
+        return placed.withColumns({"line_id": F.col("after_line"), "file_line": file_line})
+
 
 class StoredBills:
-    """The table ``bills`` with the export log merged in, kept in ``folder``."""
+    """The table ``bills`` with exports merged in, kept in ``folder``.
+
+    A corrected bill keeps its ``previous`` version, from which totals are adjusted.
+    """
 
     def __init__(self, bills: DataFrame, folder: str) -> None:
-        self.table = _starting_from(bills, BILLS, record(line_id=LongType()), f"{folder}/bills")
-        self.quarantine = KeyedTable(
-            bills.sparkSession, f"{folder}/quarantine/bill_export", REJECTED_LINES, ["line_id"]
-        )
+        spark, in_file = bills.sparkSession, record(file_line=LongType())
+        history = record(line_id=LongType(), file_line=LongType(), previous=BILLS)
+        self.table = _starting_from(bills, BILLS, history, f"{folder}/bills")
+        rejects = StructType([*REJECTED_LINES, *in_file])
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine/bill_export", rejects, LINE_ORDER)
+        self._positions = LinePositions(spark, f"{folder}/deliveries")
 
     def merge(self, export: DataFrame) -> None:
-        """Replace or add the latest version of each exported bill; quarantine rejected lines."""
-        lines = materialize(parse_export(export))
-        concurrently(
-            export.sparkSession,
-            [
-                partial(_apply_newer, self.table, latest_versions(lines), ["line_id"]),
-                partial(self.quarantine.upsert, rejected_lines(lines)),
-            ],
-        )
+        """Replace or add the latest version of each exported bill; quarantine rejected lines.
+
+        ``export`` is part of the export log, or files as ``read_export_files`` returns them.
+        """
+        with ScratchTable(parse_export(export)) as parsed:
+            lines = self._positions.place(parsed)
+            latest = last_per_group(accepted_bills(lines, "file_line"), ["_id"], LINE_ORDER)
+            ids = parsed.select("_id").dropna()
+            concurrently(
+                export.sparkSession,
+                [
+                    partial(_apply_newer, self.table, BILLS, ids, latest, LINE_ORDER),
+                    partial(self.quarantine.upsert, rejected_lines(lines, "file_line")),
+                ],
+            )
 
     def read(self) -> DataFrame:
         """The current bills, with their ``origin``."""
-        return self.table.read().drop("line_id")
+        return self.table.read().select(*BILLS.names, "origin")
 
 
 class StoredCompanies:
@@ -78,30 +127,32 @@ class StoredCompanies:
             societies.sparkSession,
             f"{folder}/quarantine/society_changes",
             SOCIETY_CHANGES,
-            ["change_id"],
+            CHANGE_ORDER,
         )
 
     def merge(self, changes: DataFrame) -> None:
         """Apply each company's last usable change since the copy; quarantine unreadable ones."""
-        parsed = materialize(parse_changes(changes.where(F.col("changedAt") >= self.copied_at)))
-        usable = parsed.where(is_delete() | F.col("company").isNotNull()).select(
-            "societyId",
-            *CHANGE_ORDER,
-            is_delete().alias("deleted"),
-            F.when(~is_delete(), F.col("company")).alias("company"),
-        )
-        deciding = (
-            last_per_group(usable, ["societyId"], CHANGE_ORDER)
-            .select("*", "company.*")
-            .withColumn("_id", F.col("societyId"))
-        )
-        concurrently(
-            changes.sparkSession,
-            [
-                partial(_apply_newer, self.table, deciding, CHANGE_ORDER),
-                partial(self.quarantine.upsert, unreadable_changes(parsed)),
-            ],
-        )
+        recent = changes.where(F.col("changedAt") >= self.copied_at)
+        with ScratchTable(parse_changes(recent)) as parsed:
+            usable = parsed.where(is_delete() | F.col("company").isNotNull()).select(
+                "societyId",
+                *CHANGE_ORDER,
+                is_delete().alias("deleted"),
+                F.when(~is_delete(), F.col("company")).alias("company"),
+            )
+            deciding = (
+                last_per_group(usable, ["societyId"], CHANGE_ORDER)
+                .select("*", "company.*")
+                .withColumn("_id", F.col("societyId"))
+            )
+            ids = usable.select(F.col("societyId").alias("_id"))
+            concurrently(
+                changes.sparkSession,
+                [
+                    partial(_apply_newer, self.table, SOCIETIES, ids, deciding, CHANGE_ORDER),
+                    partial(self.quarantine.upsert, unreadable_changes(parsed)),
+                ],
+            )
 
     def read(self) -> DataFrame:
         """The current companies, with their ``origin``."""
@@ -114,14 +165,23 @@ def _starting_from(
 ) -> KeyedTable:
     unchanged = {**{name: F.lit(None) for name in history.names}, "origin": F.lit(KEPT)}
     schema = StructType([*fields, *history, *record(origin=TEXT)])
-    return KeyedTable(copy.sparkSession, path, schema, ["_id"], origin=copy.withColumns(unchanged))
-
-
-def _apply_newer(table: KeyedTable, incoming: DataFrame, sequence: Sequence[str]) -> None:
-    # The semi-join lets Spark take a small set of changes to the table, not shuffle the table.
-    stored = table.read().join(incoming.select("_id"), "_id", "left_semi")
-    stored = stored.select(
-        "_id", F.struct(*sequence).alias("stored_at"), F.col("origin").alias("stored_origin")
+    origin = copy.withColumns(unchanged)
+    return KeyedTable(copy.sparkSession, path, schema, ["_id"], origin, ID_RANGE_DIGITS)
+
+
+def _apply_newer(
+    table: KeyedTable,
+    fields: StructType,
+    ids: DataFrame,
+    incoming: DataFrame,
+    sequence: Sequence[str],
+) -> None:
+    """Upsert those of the ``incoming`` rows, which have these ``ids``, that are not outdated."""
+    stored = table.lookup(ids).select(
+        "_id",
+        F.struct(*sequence).alias("stored_at"),
+        F.col("origin").alias("stored_origin"),
+        F.struct(fields.names).alias("previous"),
     )
     is_newer = F.col("stored_at").isNull() | (F.struct(*sequence) > F.col("stored_at"))
     origin = F.when(F.col("stored_origin").isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)

@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegerType, LongType
 
 from tallyhouse.functions.money import MONEY_SUM
 from tallyhouse.operators.relational import last_per_group
+from tallyhouse.session import ScratchTable
 from tallyhouse.sinks.keyed_table import KeyedTable
 from tallyhouse.sources.schemas import TEXT, record
 from tallyhouse.sources.society_changes import CHANGE_ORDER, company_states
@@ -22,14 +23,15 @@ class CompanyStatus(StreamJob):
     """The number of companies, and their subscriptions' list value, per status and pack.
 
     The state is each company's latest change, deletes included, so an older change that
-    arrives later neither overrides a newer one nor revives a deleted company.
+    arrives later neither overrides a newer one nor revives a deleted company. A batch takes the
+    companies that it touched out of the counts as they were, and puts them in as they are.
     """
 
     reads = ("society_changes",)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.companies = KeyedTable(spark, f"{folder}/companies", _COMPANIES, ["societyId"])
+        self.companies = self.table_by_id("companies", _COMPANIES, "societyId")
         # Groups may be null, so the few counts are always replaced whole and need no key.
         self.counts = KeyedTable(spark, f"{folder}/counts", _COUNTS, keys=[])
 
@@ -38,13 +40,20 @@ class CompanyStatus(StreamJob):
         return last_per_group(states, ["societyId"], CHANGE_ORDER)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.companies.upsert(batch, delete=F.col("deleted"), version=batch_id)
-        counts = (
-            self.companies.read()
-            .groupBy(_GROUP)
-            .agg(F.count("*").alias("n_companies"), F.sum("list_price").alias("list_total"))
-        )
-        self.counts.replace(counts)
+        def counted(companies: DataFrame, sign: int) -> DataFrame:
+            return companies.select(*_GROUP, F.lit(sign), sign * F.col("list_price"))
+
+        with ScratchTable(batch) as touched:
+            before = self.companies.lookup(touched.select("societyId"), batch_id - 1)
+            counts = (
+                self.counts.read(batch_id - 1)
+                .union(counted(before, -1))
+                .union(counted(touched.where(~F.col("deleted")), 1))
+                .groupBy(_GROUP)
+                .agg(*(F.sum(name).alias(name) for name in ("n_companies", "list_total")))
+            )
+            self.counts.replace(counts.where(F.col("n_companies") > 0), version=batch_id)
+            self.companies.upsert(touched, delete=F.col("deleted"), version=batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

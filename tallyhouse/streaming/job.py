@@ -10,8 +10,11 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tallyhouse import filesystem
 from tallyhouse.session import prepare, scratch_folder
+from tallyhouse.sinks.keyed_table import ID_RANGE_DIGITS, KeyedTable
 from tallyhouse.sources.schemas import TABLE_SCHEMAS
 from tallyhouse.sources.tables import Tables
 
@@ -39,6 +42,11 @@ class StreamJob(ABC):
         self.spark = prepare(spark)
         self.folder = folder
 
+    def table_by_id(self, name: str, schema: StructType, *keys: str) -> KeyedTable:
+        """A table of the job whose first key is a document id, partitioned by ranges of those."""
+        path = f"{self.folder}/{name}"
+        return KeyedTable(self.spark, path, schema, keys, range_digits=ID_RANGE_DIGITS)
+
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -72,7 +80,11 @@ class StreamJob(ABC):
 def watch(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in ``folder`` as a stream with the schema of ``table``."""
+    """The Parquet files that arrive in ``folder``, or that one file, as a stream of ``table``."""
+    if filesystem.is_file(spark, folder):
+        # Spark streams only folders and patterns, so this is a pattern that matches one name.
+        parent, slash, name = folder.rpartition("/")
+        folder = f"{parent}{slash}{{{name}}}"
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

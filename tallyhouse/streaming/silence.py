@@ -10,13 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
 from tallyhouse.functions.calendar import midnight, utc_day, within
+from tallyhouse.functions.ids import is_document_id
 from tallyhouse.plans.ledger import of_known_companies, summary_bills
+from tallyhouse.session import literal_table
 from tallyhouse.sinks.keyed_table import NO_VERSION, KeyedTable
 from tallyhouse.sources.schemas import INSTANT, TEXT, record
 from tallyhouse.streaming.job import StreamJob, cached
 
 _SPANS = record(societyId=TEXT, span=DateType(), first_at=INSTANT, last_at=INSTANT)
 _ALERTS = record(societyId=TEXT, silent_since=INSTANT, resumed_at=INSTANT)
+_TERMS = record(horizon=DateType(), silence=TEXT)
 
 _LONGEST_SPAN = timedelta(days=31)
 
@@ -47,16 +50,17 @@ class SilenceAlerts(StreamJob):
         self.societies = societies
         self.horizon = F.lit(midnight(horizon))
         self.silence = silence
-        self.spans = KeyedTable(self.spark, f"{folder}/spans", _SPANS, ["societyId", "span"])
-        self.alerts = KeyedTable(
-            self.spark, f"{folder}/alerts", _ALERTS, ["societyId", "silent_since"]
-        )
+        self.spans = self.table_by_id("spans", _SPANS, "societyId", "span")
+        self.alerts = self.table_by_id("alerts", _ALERTS, "societyId", "silent_since")
+        self._terms = horizon, str(silence)
+        self._last_terms = KeyedTable(self.spark, f"{folder}/terms", _TERMS, keys=[])
 
     def transform(self, bills: DataFrame) -> DataFrame:
         created = F.col("createdAt")
         span = F.when(created < self.horizon, F.col("month")).otherwise(utc_day(created))
         return (
             summary_bills(bills)
+            .where(is_document_id(F.col("societyId")))
             .groupBy("societyId", span.alias("span"))
             .agg(F.min(created).alias("first_at"), F.max(created).alias("last_at"))
         )
@@ -65,13 +69,14 @@ class SilenceAlerts(StreamJob):
         with cached(batch):
             self.spans.upsert(of_known_companies(batch, self.societies), version=batch_id)
         touched = self.spans.upserted_since(batch_id - 1).select("societyId")
-        spans = self.spans.read().join(touched, "societyId", "left_semi")
-        self.alerts.sync(self._gaps(spans), scope=touched)
+        self.alerts.sync(self._gaps(self.spans.lookup(touched)), scope=touched)
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Re-examine all companies first: time may have passed, and silence sends no bill."""
-        if self.spans.version != NO_VERSION:
-            self.alerts.sync(self._gaps(self.spans.read()))
+        """If the horizon has moved, re-examine all companies first: silence sends no bill."""
+        if self._last_terms.read().first() != self._terms:
+            if self.spans.version != NO_VERSION:
+                self.alerts.sync(self._gaps(self.spans.read()))
+            self._last_terms.replace(literal_table(self.spark, [self._terms], _TERMS))
         return super().start(*streams, **trigger)
 
     def result(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import LongType
 
 from tallyhouse.functions.calendar import format_month, utc_day, utc_midnight
 from tallyhouse.functions.company import report_name
+from tallyhouse.functions.ids import is_document_id
 from tallyhouse.functions.money import MONEY_SUM, ratio, total
 from tallyhouse.plans.ledger import monthly_sums, of_known_companies, summary_bills
 from tallyhouse.sinks.keyed_table import KeyedTable
@@ -31,11 +32,12 @@ class MonthlyConsumption(StreamJob):
     def __init__(self, societies: DataFrame, folder: str) -> None:
         super().__init__(societies.sparkSession, folder)
         self.societies = societies
-        keys = ["societyId", "yearMonth"]
-        self.totals = KeyedTable(self.spark, f"{folder}/totals", _MONTHS, keys)
+        self.totals = self.table_by_id("totals", _MONTHS, "societyId", "yearMonth")
 
     def transform(self, bills: DataFrame) -> DataFrame:
-        return monthly_sums(summary_bills(bills)).withColumn("yearMonth", format_month("month"))
+        # A malformed id matches no company, and would stay in the state for ever.
+        plausible = summary_bills(bills).where(is_document_id(F.col("societyId")))
+        return monthly_sums(plausible).withColumn("yearMonth", format_month("month"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

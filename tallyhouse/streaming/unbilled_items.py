@@ -6,18 +6,19 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.calendar import midnight, within
 from tallyhouse.functions.money import MONEY
+from tallyhouse.functions.text import or_blank
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.settings import CONFIRMED_ITEM
-from tallyhouse.sinks.batch_log import BatchLog
-from tallyhouse.sinks.keyed_table import KeyedTable
 from tallyhouse.sources.schemas import INSTANT, TEXT, record
 from tallyhouse.streaming.job import StreamJob, cached
 
 _ITEMS = record(item_id=TEXT, company_ref=TEXT, booked_at=INSTANT, amount=MONEY, billId=TEXT)
-_BILL_DATES = record(billId=TEXT, billed_at=INSTANT)
+_OPEN_ITEMS = StructType([*record(bill=TEXT), *_ITEMS])
+_BILL_DATES = record(bill=TEXT, billed_at=INSTANT)
 
 
 class UnbilledItems(StreamJob):
@@ -27,6 +28,8 @@ class UnbilledItems(StreamJob):
     Instead a new item is looked up among the bills so far and stays *open* unless one settles
     it, and a new bill closes the open items that it settles. An open item is overdue once its
     deadline lies before the day ``horizon``.
+
+    Both tables are keyed by the id of the bill, so a batch opens only the ranges of ids it names.
     """
 
     reads = ("trip_items", "bills")
@@ -41,40 +44,38 @@ class UnbilledItems(StreamJob):
         super().__init__(spark, folder)
         self.horizon = horizon
         self.deadline = deadline
-        self.bill_dates = BatchLog(spark, f"{folder}/bill_dates", _BILL_DATES, "billed_at")
-        self.open_items = KeyedTable(spark, f"{folder}/open_items", _ITEMS, ["item_id"])
+        self.bill_dates = self.table_by_id("bill_dates", _BILL_DATES, "bill")
+        self.open_items = self.table_by_id("open_items", _OPEN_ITEMS, "bill", "item_id")
 
     def transform(self, items: DataFrame, bills: DataFrame) -> DataFrame:
         dated = F.col("createdAt").isNotNull()
         confirmed = items.where(dated & (F.col("status") == CONFIRMED_ITEM))
-        booked = confirmed.select("_id", "society._id", "createdAt", "price.amount", "billId")
+        booked = confirmed.select(
+            or_blank(F.col("billId")), "_id", "society._id", "createdAt", "price.amount", "billId"
+        )
         billed = bills.where(dated).select("_id", "createdAt")
-        return booked.toDF(*_ITEMS.names).unionByName(
+        return booked.toDF(*_OPEN_ITEMS.names).unionByName(
             billed.toDF(*_BILL_DATES.names), allowMissingColumns=True
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            items = batch.where(F.col("item_id").isNotNull()).select(_ITEMS.names)
+            items = batch.where(F.col("item_id").isNotNull()).select(_OPEN_ITEMS.names)
             bills = batch.where(F.col("item_id").isNull()).select(_BILL_DATES.names)
-            self.bill_dates.append(bills, batch_id)
-            opened = self._match(items, self._bills_in_reach(items)).where(~F.col("settled"))
-            closed = self._match(self.open_items.read(batch_id - 1), bills).where("settled")
-            changes = opened.unionByName(closed)
-            self.open_items.upsert(changes, delete=F.col("settled"), version=batch_id)
+            self.bill_dates.upsert(bills, version=batch_id)
+            with (
+                cached(self.bill_dates.lookup(items.select("bill"))) as named_bills,
+                cached(self.open_items.lookup(bills.select("bill"), batch_id - 1)) as waiting,
+            ):
+                opened = self._match(items, named_bills).where(~F.col("settled"))
+                changes = opened.unionByName(self._match(waiting, bills).where("settled"))
+                self.open_items.upsert(changes, delete=F.col("settled"), version=batch_id)
 
     def result(self) -> DataFrame:
         overdue = F.col("booked_at") < midnight(self.horizon) - self.deadline
-        return self.open_items.read().where(overdue)
-
-    def _bills_in_reach(self, items: DataFrame) -> DataFrame:
-        booked = F.unix_micros("booked_at")
-        last_deadline = F.max(booked) + self.deadline // timedelta(microseconds=1)
-        bounds = items.agg(F.min(booked), last_deadline).first()
-        earliest, latest = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
-        return self.bill_dates.read().where(F.col("billed_at").between(earliest, latest))
+        return self.open_items.read().where(overdue).drop("bill")
 
     def _match(self, items: DataFrame, bills: DataFrame) -> DataFrame:
         in_time = within("booked_at", "billed_at", self.deadline).eqNullSafe(True)
-        joined = salted_join(items, bills, ["billId"], "left", row_id="item_id")
+        joined = salted_join(items, bills, ["bill"], "left", row_id="item_id")
         return joined.withColumn("settled", in_time)

@@ -18,9 +18,10 @@ from tallyhouse.jobs.reporting_run import run_reporting, status_log
 from tallyhouse.jobs.reports import ReportOptions, Reports
 from tallyhouse.plans.extracts.companies import newest_companies_first
 from tallyhouse.plans.quality.queries import company_id_audit
+from tallyhouse.sources.bill_export import read_export_files
 from tallyhouse.sources.schemas import SOCIETIES
 from tallyhouse.sources.tables import Tables
-from tests.helpers import rows, sorted_rows, table
+from tests.helpers import rows, sorted_rows, table, unreadable
 from tests.made_up import at, bill, change, company, export_line, oid, page, write_tables
 
 
@@ -97,6 +98,7 @@ def test_a_restart_after_a_corrupt_source_equals_an_undisturbed_run(
     assert statuses == ["success"] * 6 + ["failed", "skipped", "skipped"]
     assert not [name for name in written_tables(folder) if "crm" in name or "overview" in name]
     assert not (folder / "published/reports").exists()
+    assert not list((folder / "_staging").iterdir())
 
     run_reporting(tables, str(folder), resume=resume)
     assert (folder / "_replaced").exists() != resume
@@ -206,6 +208,44 @@ def test_bill_merges_ignore_repeats_and_stale_lines(spark, tmp_path):
     assert rows(bills.quarantine.read(), "line_id") == [(10,)]
 
 
+def test_a_later_folder_of_export_files_wins_and_repeats_change_nothing(either, tmp_path):
+    def line(number: int, amount: int) -> str:
+        return export_line(0, number, 1, "2024-01-02", amount)["doc"]
+
+    days = {"monday": [line(2, 1), "{monday", line(1, 10)], "friday": [line(1, 99), "{friday"]}
+    for day, lines in days.items():
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "export.json").write_text("\n".join(lines))
+    bills = StoredBills(table(either, "bills", []), str(tmp_path / "store"))
+
+    def amounts() -> list[int]:
+        return [amount for _, amount in sorted_rows(bills.read(), "_id", "price.amount")]
+
+    bills.merge(table(either, "bill_export", [export_line(500, 1, 1, "2024-01-02", 5)]))
+    for day, amount in (("monday", 10), ("friday", 99), ("monday", 99), ("friday", 99)):
+        bills.merge(read_export_files(either, str(tmp_path / day)))
+        assert amounts() == [amount, 1]
+    assert sorted_rows(bills.quarantine.read(), "doc") == [("{friday",), ("{monday",)]
+    assert bills.table.changes_since(2).isEmpty()
+    bills.merge(table(either, "bill_export", [export_line(501, 1, 1, "2024-01-02", 7)]))
+    assert amounts() == [7, 1]
+
+
+def test_merge_and_refresh_open_no_untouched_range(spark, tmp_path):
+    old, recent = "111" + oid(1)[3:], oid(2)
+    societies = table(spark, "societies", [{"_id": old}, company(2)])
+    original = [bill(1, 1, "2023-01-02", 10, _id=old, societyId=old), bill(2, 2, "2024-01-02", 20)]
+    bills = StoredBills(table(spark, "bills", original), str(tmp_path))
+    totals = StoredMonthlyTotals(bills, societies, str(tmp_path))
+    bills.table.snapshot()
+    totals.refresh()
+
+    with unreadable(tmp_path, "id_range=111/*.parquet"):
+        bills.merge(table(spark, "bill_export", [export_line(1, 2, 2, "2024-01-02", 25)]))
+        totals.refresh()
+    assert sorted_rows(totals.table.read(), "societyId", "totalAmount") == [(old, 10), (recent, 25)]
+
+
 def test_a_late_older_change_does_not_revive_a_company(spark, tmp_path):
     companies = StoredCompanies(table(spark, "societies", [company(1), company(2)]), str(tmp_path))
     newer = [change(5, 1, "2025-12-09", "delete"), cut_off(change(6, 2, "2025-12-09"))]

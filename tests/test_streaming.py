@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from tallyhouse import cli
+from tallyhouse.sinks.keyed_table import KeyedTable
 from tallyhouse.streaming.company_status import CompanyStatus
 from tallyhouse.streaming.export_ingest import ExportIngest
 from tallyhouse.streaming.job import StreamJob, watch
 from tallyhouse.streaming.silence import SilenceAlerts
 from tallyhouse.streaming.spend import MonthlyConsumption, WeeklyRefunds
 from tallyhouse.streaming.unbilled_items import UnbilledItems
-from tests.helpers import arrow_table, rows, sorted_rows, table
+from tests.helpers import arrow_table, rows, sorted_rows, table, unreadable
 from tests.made_up import at, bill, change, company, export_line, oid
 
 
@@ -32,15 +35,18 @@ class Feed:
     def job(self) -> StreamJob:
         return self.make_job(str(self.root / "job"))
 
-    def deliver(self, *records: list[dict], crash: bool = False) -> list[tuple]:
-        """With ``crash``, the job first dies between storing the batch and recording that."""
+    def streams_with(self, *records: list[dict]) -> list[DataFrame]:
+        """The job's streams, after one more file has arrived in each."""
         self.n_deliveries += 1
         for name, batch in zip(self.tables, records, strict=True):
             (self.root / name).mkdir(exist_ok=True)
             file = self.root / name / f"{self.n_deliveries}.parquet"
             pq.write_table(arrow_table(name, batch), file)
-        job = self.job
-        streams = [watch(job.spark, name, str(self.root / name)) for name in self.tables]
+        return [watch(self.job.spark, name, str(self.root / name)) for name in self.tables]
+
+    def deliver(self, *records: list[dict], crash: bool = False) -> list[tuple]:
+        """With ``crash``, the job first dies between storing the batch and recording that."""
+        job, streams = self.job, self.streams_with(*records)
         if crash:
             store = job.store
 
@@ -135,6 +141,55 @@ def test_an_older_change_neither_overrides_nor_revives(spark, tmp_path):
     assert feed.deliver([*older, deleted], crash=True) == [(0, "Pro", 1, 49)]
 
 
+# An id in another range than those of `oid`.
+FAR = "111" + oid(1)[3:]
+
+
+def bills_far_and_near() -> list[list[dict]]:
+    return [[bill(1, 1, "2024-01-02", 1, _id=FAR, societyId=FAR)], [bill(2, 1, "2024-01-02", 1)]]
+
+
+def items_far_and_near() -> list[list[dict]]:
+    item = {"status": "confirmed", "createdAt": at("2023-01-01")}
+    return [[{**item, "_id": key, "billId": key}] for key in (FAR, oid(1002))]
+
+
+@pytest.mark.parametrize("job_type", [SilenceAlerts, UnbilledItems, CompanyStatus])
+def test_a_batch_opens_no_range_of_ids_that_it_does_not_name(spark, tmp_path, job_type):
+    societies, horizon = table(spark, "societies", [{"_id": FAR}, company(1)]), date(2025, 1, 1)
+    far_change = change(1, 1, "2024-01-01", status=1) | {"societyId": FAR}
+    changes = [[far_change], [change(2, 1, "2024-01-01")]]
+    make_job, inputs = {
+        SilenceAlerts: (lambda f: SilenceAlerts(societies, f, horizon), [bills_far_and_near()]),
+        UnbilledItems: (
+            lambda f: UnbilledItems(spark, f, horizon),
+            [items_far_and_near(), bills_far_and_near()],
+        ),
+        CompanyStatus: (lambda f: CompanyStatus(spark, f), [changes]),
+    }[job_type]
+
+    def settling_at_once(folder: str) -> StreamJob:
+        job = make_job(folder)
+        for name, stored in vars(job).items():
+            if isinstance(stored, KeyedTable):
+                setattr(job, name, replace(stored, settle_after=1))
+        return job
+
+    feed = Feed(tmp_path, settling_at_once, *job_type.reads)
+    far, near = zip(*inputs, strict=True)
+    feed.deliver(*far)
+    with unreadable(tmp_path, "id_range=111/*.parquet"):
+        feed.job.start(*feed.streams_with(*near), availableNow=True).awaitTermination()
+    assert feed.job.result().count() == 2
+
+
+def test_the_command_line_streams_a_table_that_is_one_file(spark, tmp_path):
+    lines = arrow_table("bill_export", [export_line(1, 1, 1, "2024-01-02", 10)])
+    pq.write_table(lines, tmp_path / "bill_export.parquet")
+    assert cli.main(f"stream export_ingest --input {tmp_path} --output {tmp_path}".split()) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/results/export_ingest"), "amount") == [(10,)]
+
+
 def test_the_command_line_takes_in_only_new_files(spark, tmp_path):
     inbox = tmp_path / "bill_export.parquet"
     inbox.mkdir()
