@@ -24,9 +24,13 @@ def churn_risk(
 ) -> Evaluated:
     """Score the companies billed in the quarter before the month ``held_out``.
 
-    The same question is asked at the start of each earlier quarter, where the answer is known
-    before ``held_out``, and the model learns from those. Later bills only decide
-    ``went_silent``, against which the area under the ROC curve is measured.
+    The model learns from the same question asked at the start of earlier quarters, where the answer
+    is known before ``held_out``. Later bills only decide ``went_silent``, against which the area
+    under the ROC curve is measured.
+
+    Args:
+        training_quarters: the bound on the training sample: that many quarters, the latest ones,
+            each with all its companies.
     """
     cutoffs = [month_of(held_out, -_QUARTER * back) for back in range(training_quarters + 1)]
     activity = summary.groupBy("societyId", "month").agg(
@@ -47,9 +51,10 @@ def churn_risk(
         .where("was_billed")
     )
     is_held_out = F.col("cutoff") == cutoffs[0]
-    risk = fit_probability(snapshots.where(~is_held_out), list(features), "went_silent")
-    scores = snapshots.where(is_held_out).select("societyId", "went_silent", risk.alias("risk"))
-    return Evaluated(scores, {"area_under_roc": _area_under_roc(scores)})
+    fit = fit_probability(snapshots.where(~is_held_out), list(features), "went_silent")
+    risk = fit.prediction.alias("risk")
+    scores = snapshots.where(is_held_out).select("societyId", "went_silent", risk)
+    return Evaluated(scores, {"area_under_roc": _area_under_roc(scores), **fit.metrics})
 
 
 def _bills(newest: int, oldest: int) -> Column:

@@ -21,14 +21,16 @@ _HORIZON = 3
 _FEATURES = ("quarter_mean", "year_mean", "steady_mean", "same_month", "same_season")
 
 
-def spend_forecast(monthly: DataFrame, held_out: date, training_quarters: int = 7) -> Evaluated:
+def spend_forecast(monthly: DataFrame, held_out: date) -> Evaluated:
     """Forecast the three months from ``held_out`` for every company billed before it.
 
-    The model learns from the same forecast made at the start of each earlier quarter. Later
+    The model learns from the same forecast made at the start of every earlier quarter. Later
     bills only decide ``actual``. The error is reported beside that of ``baseline``, the spend of
     the same month a year earlier.
     """
-    origins = [month_of(held_out, -_HORIZON * back) for back in range(training_quarters + 1)]
+    monthly = materialize(monthly.select("societyId", "month", "totalAmount"))
+    history = monthly.agg(months_apart(F.min("month"), F.lit(held_out))).first()[0] or 0
+    origins = [month_of(held_out, -back) for back in range(0, max(history, 1), _HORIZON)]
     cases = materialize(
         monthly.withColumn("origin", F.explode(F.array(*map(F.lit, origins))))
         .withColumn("offset", months_apart("origin", "month"))
@@ -39,19 +41,19 @@ def spend_forecast(monthly: DataFrame, held_out: date, training_quarters: int =
         .select("societyId", "origin", F.inline("cases"))
     )
     is_held_out = F.col("origin") == origins[0]
-    fitted = fit_least_absolute(cases.where(~is_held_out), _FEATURES, "actual", F.col("year_mean"))
+    fit = fit_least_absolute(cases.where(~is_held_out), _FEATURES, "actual", F.col("year_mean"))
     forecasts = cases.where(is_held_out).select(
         "societyId",
         format_month(F.add_months("origin", F.col("ahead"))).alias("yearMonth"),
         "actual",
         "baseline",
-        F.greatest(fitted, F.lit(0.0)).alias("forecast"),
+        F.greatest(fit.prediction, F.lit(0.0)).alias("forecast"),
     )
     errors = [
         F.avg(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_mean_absolute_error")
         for name in ("forecast", "baseline")
     ]
-    return Evaluated(forecasts, forecasts.agg(*errors).first().asDict())
+    return Evaluated(forecasts, forecasts.agg(*errors).first().asDict() | fit.metrics)
 
 
 def _case(ahead: int) -> Column:

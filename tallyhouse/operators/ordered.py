@@ -188,30 +188,3 @@ def asof_join(
     order = ["_time", is_event, "_state_id", event_id]
     scanned = scan_in_order(timeline, keys, order, {into: last_known(F.col("_state"))})
     return scanned.where(is_event).select(*events.columns, into)
-
-
-def nearest_join(
-    seekers: DataFrame,
-    options: DataFrame,
-    keys: Sequence[str],
-    *,
-    position: str,
-    seeker_id: str,
-    option_id: str,
-) -> DataFrame:
-    """Add to each seeker the ``option_id`` of its key that is nearest in numeric ``position``.
-
-    The lower option wins a tie, and a key without options gives null. Positions must not be
-    null. Like ``asof_join`` this sorts instead of pairing: once upwards and once downwards.
-    """
-    line = seekers.unionByName(options.select(*keys, position, option_id), allowMissingColumns=True)
-    hot = find_hot_keys(line, keys)
-    place, is_seeker = F.col(position), F.col(option_id).isNull()
-    option = last_known(F.when(~is_seeker, F.struct(position, option_id)))
-    for name, direction in (("_below", place), ("_above", -place)):
-        order = [direction, is_seeker, option_id, seeker_id]
-        line = scan_in_order(line, keys, order, {name: option}, hot=hot)
-    below, above = F.col("_below"), F.col("_above")
-    above_wins = below.isNull() | (above[position] - place < place - below[position])
-    nearest = F.when(above_wins, above[option_id]).otherwise(below[option_id])
-    return line.where(is_seeker).select(*seekers.columns, nearest.alias(option_id))

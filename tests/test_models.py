@@ -11,12 +11,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.models import anomalies, churn, forecast, linkage, queries
+from tallyhouse.models import anomalies, churn, forecast, linkage, queries, regression
 from tallyhouse.plans.billing import controls
 from tallyhouse.plans.ledger import monthly_totals, monthly_totals_of, summary_bills
+from tallyhouse.sources.crm import organisations
 from tallyhouse.sources.tables import Tables
-from tests.helpers import rows, sorted_rows, table
-from tests.made_up import at, bill, company, oid
+from tests.helpers import frame, rows, sorted_rows, table
+from tests.made_up import at, bill, company, oid, page
 
 HELD_OUT = date(2025, 9, 1)
 
@@ -44,7 +45,7 @@ def test_churn_risk_ranks_held_out_silence(request, spark, tmp_path, extract, le
     _, silent, risk = map(np.array, zip(*scored, strict=True))
     area = (np.sign(risk[silent][:, None] - risk[~silent]).mean() + 1) / 2
     assert area >= least_area
-    assert reported(tmp_path) == {"area_under_roc": pytest.approx(area)}
+    assert reported(tmp_path) == {"area_under_roc": pytest.approx(area), "learned": 1}
     assert 0 <= risk.min() <= risk.max() <= 1
 
 
@@ -63,7 +64,7 @@ def test_the_forecast_beats_last_years_figure_without_seeing_ahead(
     actual, baseline, forecasts = np.array([row[2:] for row in predicted]).T
     errors = np.abs(forecasts - actual).mean(), np.abs(baseline - actual).mean()
     assert errors[0] < 0.9 * errors[1]
-    assert tuple(reported(tmp_path).values()) == pytest.approx(errors)
+    assert tuple(reported(tmp_path).values()) == pytest.approx((*errors, 1))
     totals = monthly_totals_of(tables).where(F.col("month").between(HELD_OUT, date(2025, 11, 1)))
     spend = {
         (company_id, f"{month:%Y-%m}"): float(amount)
@@ -147,3 +148,49 @@ def test_linkage_recovers_links_that_were_taken_away(tables):
     assert n_right >= 0.85 * len(truth) > 100
     assert n_right >= 0.95 * len(proposed.keys() & truth.keys())
     assert min(result.metrics.values()) >= 0.85
+
+
+def test_linkage_reaches_later_words_and_companies_that_are_not_the_nearest(spark):
+    rng = random.Random(0)
+    names = {n: "".join(rng.choices("bcdfglmnprstaeiou", k=9)) + " Conseil" for n in range(60)}
+    opened = {n: at("2019-01-01") + timedelta(days=n) for n in names}
+    entries = [
+        {"id": n, "name": name, "cf_company": oid(n), "cf_signature": f"{2018 + n % 2}-02-01"}
+        for n, name in names.items()
+    ]
+    names |= {
+        100: "Groupe Nouveau Zorblatt Conseil",
+        101: "Wexford Marine Atlantique Nord",
+        102: "Wexford Textile",
+    }
+    opened |= {100: at("2015-01-01"), 101: at("2015-01-01"), 102: at("2023-01-01")}
+    sought = {100: "Le Zorblatt Conseil", 101: "Wexford Marine Atlantique"}
+    entries += [
+        {"id": n, "name": name, "cf_signature": "2022-01-01", "cf_award": 1_200}
+        for n, name in sought.items()
+    ]
+    result = linkage.crm_record_linkage(
+        summary_bills(table(spark, "bills", [bill(1, 102, "2024-01-02", 100)])),
+        table(spark, "societies", [company(n, name=names[n], createdAt=opened[n]) for n in names]),
+        organisations(table(spark, "crm_pages", [page(1, *entries)])),
+    )
+    found = sorted_rows(result.predictions, "org_id", "societyId", "n_candidates")
+    assert [row[:2] for row in found] == [(100, oid(100)), (101, oid(101))]
+    assert max(row[2] for row in found) < 10
+    assert result.metrics["candidate_recall"] == 1
+
+
+def test_nine_examples_give_a_model_and_one_outcome_says_that_it_does_not(spark):
+    examples = frame(spark, [(n, n > 4, 3 * n) for n in range(9)], "x int, high boolean, y double")
+    chance = regression.fit_probability(examples, ["x"], "high")
+    line = regression.fit_least_absolute(examples, ["x"], "y", start=F.col("x"))
+    predicted = examples.select(chance.prediction > 0.5, F.round(line.prediction, 2))
+    assert rows(predicted) == rows(examples, "high", "y")
+    assert chance.metrics == line.metrics == {"learned": 1}
+    assert not regression.fit_probability(examples.where("high"), ["x"], "high").is_learned
+
+
+def test_the_forecast_learns_from_the_oldest_history_too(spark):
+    totals = [("a", date(2015, month, 1), 10.0 * month) for month in range(1, 13)]
+    monthly = frame(spark, totals, "societyId string, month date, totalAmount double")
+    assert forecast.spend_forecast(monthly, HELD_OUT).metrics["learned"] == 1
