@@ -123,6 +123,13 @@ def fiscal_month(
     return F.get(F.array(*labels), month_number - 1)
 
 
+def month_number(name: Column, names: Sequence[str] = MONTH_NAMES) -> Column:
+    """The calendar number of a month's name or fiscal label, in any case; null for other text."""
+    bare = F.regexp_replace(F.lower(F.trim(name)), r"\A\d\d-", "")
+    position = F.array_position(F.lit([known.lower() for known in names]), bare)
+    return F.nullif(position, F.lit(0)).cast("int")
+
+
 def in_period(day: Column, period: Period) -> Column:
     """Whether a date lies in a period."""
     return day.between(period.first_day, period.last_day)

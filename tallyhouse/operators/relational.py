@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.ordered import row_number, scan_in_order
 from tallyhouse.operators.skew import find_hot_keys, salted_join
+from tallyhouse.session import materialize
+
+# A Spark row ends at 2 GB, and takes up to twice the space of its JSON text.
+_MAX_FAMILY_BYTES = 1 << 30
 
 
 def flatten_struct(df: DataFrame, column: str, prefix: str = "") -> DataFrame:
@@ -49,18 +53,34 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return _pick_per_group(F.min_by, df, keys, order)
 
 
+def top_row_per_group(
+    df: DataFrame, keys: Sequence[str], score: Column, tie: Sequence[Column | str]
+) -> DataFrame:
+    """The whole row with the highest numeric ``score`` in each group, and the first by ``tie``.
+
+    Rows without a score do not compete, so a group that has none is left out.
+    """
+    return first_per_group(df.where(score.isNotNull()), keys, [-score, *tie])
+
+
 def _pick_per_group(pick, df: DataFrame, keys: Sequence[str], order) -> DataFrame:
     rest = F.struct(*(name for name in df.columns if name not in keys))
     picked = df.groupBy(*keys).agg(pick(rest, F.struct(*order)).alias("_row"))
     return picked.select(*keys, "_row.*").select(df.columns)
 
 
-def left_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join on columns that both sides have, letting null match null."""
-    others = (name for name in right.columns if name not in keys)
-    keyed = right.select(F.struct(*keys).alias("_keys"), *others)
-    same_keys = [F.col(key).eqNullSafe(F.col("_keys")[key]) for key in keys]
-    return left.join(keyed, same_keys, "left").drop("_keys")
+def left_join_keys(
+    left: DataFrame, right: DataFrame, left_on: Sequence[str], right_on: Sequence[str] = ()
+) -> DataFrame:
+    """Left-join on pairs of columns, by default of the same names, letting null match null.
+
+    A right key is kept only if its name differs from that of its left partner.
+    """
+    pairs = list(zip(left_on, right_on or left_on, strict=True))
+    keyed = right.withColumn("_keys", F.struct(*dict.fromkeys(theirs for _, theirs in pairs)))
+    same_keys = [left[ours].eqNullSafe(F.col("_keys")[theirs]) for ours, theirs in pairs]
+    shared = (theirs for ours, theirs in pairs if ours == theirs)
+    return left.join(keyed.drop(*shared), same_keys, "left").drop("_keys")
 
 
 def left_join_suffixed(
@@ -86,19 +106,55 @@ def lookup_nested(
     *,
     child_id: str,
     into: str,
-    page_size: int = 100_000,
+    max_bytes: int = _MAX_FAMILY_BYTES,
 ) -> DataFrame:
-    """Give each parent the array ``into`` of its whole child rows, sorted by ``child_id``.
+    """Give each parent, in one row, the array ``into`` of its whole children by ``child_id``.
 
-    Null matches null, and a parent without children gets an empty array. A family of more than
-    ``page_size`` continues in further rows, numbered by ``page`` from 0, so none is ever too
-    large for a row or a task.
+    Null matches null, and a parent without children gets an empty array. Sizes are summed first,
+    and a family of more than ``max_bytes`` as JSON raises an error before anything is gathered.
     """
+    keyed, family = _by_parent(parents, children, parent_key, child_key, child_id)
+    sizes = family.groupBy("_parent").agg(F.sum(F.octet_length(F.to_json("_child"))).alias("size"))
+    oversized = materialize(sizes.where(F.col("size") > max_bytes))
+    if found := oversized.join(keyed, "_parent", "left_semi").first():
+        raise ValueError(
+            f"The children of {parent_key} {found[0][0]!r} take {found.size:,} bytes, more than "
+            f"the {max_bytes:,} that fit into one row. Use nest_in_pages for families this large."
+        )
+    # Whatever is still oversized has no parent, and must not be gathered either.
+    nested = (
+        family.join(oversized, "_parent", "left_anti")
+        .groupBy("_parent")
+        .agg(F.sort_array(F.collect_list("_child")).alias(into))
+    )
+    joined = salted_join(keyed, nested, ["_parent"], "left")
+    return joined.withColumn(into, F.coalesce(into, F.array())).drop("_parent")
+
+
+def _by_parent(
+    parents: DataFrame, children: DataFrame, parent_key: str, child_key: str, child_id: str
+) -> tuple[DataFrame, DataFrame]:
     child = F.struct(child_id, *(name for name in children.columns if name != child_id))
     # Inside an array, a null key joins like any other.
     family = children.select(F.array(child_key).alias("_parent"), child.alias("_child"))
-    parents = parents.withColumn("_parent", F.array(parent_key))
+    return parents.withColumn("_parent", F.array(parent_key)), family
+
+
+def nest_in_pages(
+    parents: DataFrame,
+    children: DataFrame,
+    parent_key: str,
+    child_key: str,
+    *,
+    child_id: str,
+    into: str,
+    page_size: int,
+) -> DataFrame:
+    """Like ``lookup_nested``, but with a row per ``page``, from 0, of ``page_size`` children.
 
+    No family is then too large for a row or a task.
+    """
+    parents, family = _by_parent(parents, children, parent_key, child_key, child_id)
     hot = find_hot_keys(family, ["_parent"])
     order = [F.col("_child")[child_id]]
     pages = (

@@ -39,31 +39,43 @@ def fill_months(
     first: date | None = None,
     last: date,
 ) -> DataFrame:
-    """A gap-free series per key, from ``first`` (or the key's own first month) to ``last``.
+    """Add a row for each month from ``first`` (or a key's own first) to ``last`` that a key lacks.
 
-    Returns ``key``, ``month``, the ``values`` and ``filled``. A month without a row has values
-    of 0 and is marked ``filled``. Each row generates the months up to its successor, so there
-    is no calendar to join.
+    Returns ``key``, ``month``, the ``values`` and ``filled``. An added row has values of 0 and is
+    marked ``filled``; all given rows stay, also outside the range. Each row generates the months up
+    to its successor, so there is no calendar to join.
     """
     series = by_month(key)
     start = F.col("month")
     if first is not None:
         start = F.greatest(F.when(F.row_number().over(series) > 1, start), F.lit(first))
     end = F.least(F.add_months(F.lead("month").over(series), -1), F.lit(last))
-    spans = df.select(key, "month", *values, start.alias("_start"), end.alias("_end"))
-
-    offsets = F.sequence(F.lit(0), months_apart("_start", "_end"))
-    dense = spans.where(F.col("_start") <= F.col("_end")).withColumn("_offset", F.explode(offsets))
-    month = F.add_months("_start", F.col("_offset"))
-    filled = month != F.col("month")
-    return dense.select(
+    spans = df.select(
+        key,
+        "month",
+        *values,
+        months_apart("month", start).alias("_from"),
+        months_apart("month", end).alias("_to"),
+    )
+    own = F.array(F.lit(0))
+    offsets = F.when(F.col("_from") <= F.col("_to"), F.array_union(F.sequence("_from", "_to"), own))
+    filled = F.col("_offset") != 0
+    return spans.withColumn("_offset", F.explode(offsets.otherwise(own))).select(
         key,
-        month.alias("month"),
+        F.add_months("month", F.col("_offset")).alias("month"),
         *(F.when(filled, 0).otherwise(F.col(name)).alias(name) for name in values),
         filled.alias("filled"),
     )
 
 
+def dense_months(
+    df: DataFrame, key: str, values: Sequence[str], *, first: date | None = None, last: date
+) -> DataFrame:
+    """``fill_months`` without the rows outside the range: a gap-free series per key."""
+    filled = fill_months(df, key, values, first=first, last=last).where(F.col("month") <= last)
+    return filled if first is None else filled.where(F.col("month") >= first)
+
+
 def missing_months(df: DataFrame, key: str, first: date, last: date) -> DataFrame:
     """The months from ``first`` to ``last`` in which a key has no row."""
     return fill_months(df, key, [], first=first, last=last).where("filled").drop("filled")

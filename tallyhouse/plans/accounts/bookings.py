@@ -11,47 +11,37 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import format_month, utc_day
 from tallyhouse.functions.company import FLIGHT_CODE, HOTEL_CODE, is_active, list_price, pack_name
 from tallyhouse.functions.money import ratio, to_number, total
-from tallyhouse.operators.relational import lookup_nested
+from tallyhouse.operators.relational import lookup_nested, nest_in_pages
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.plans.ledger import companies
 from tallyhouse.settings import CONFIRMED_ITEM
 
 
-def company_items(societies: DataFrame, trip_items: DataFrame, **paging: int) -> DataFrame:
+def company_items(societies: DataFrame, trip_items: DataFrame) -> DataFrame:
     """Each active company with its whole items as the array ``items``, in the order of their ids.
 
-    A company without an ``id`` gets the items without a company. One with more items than
-    ``page_size`` has several rows; see ``lookup_nested``.
+    A company without an ``id`` gets the items without a company. One whose items cannot fit into a
+    row, some five million, raises an error.
     """
     active = companies(societies.where(is_active()), "id")
-    return lookup_nested(
-        active, trip_items, "id", "society._id", child_id="_id", into="items", **paging
+    return lookup_nested(active, trip_items, "id", "society._id", child_id="_id", into="items")
+
+
+def company_item_pages(societies: DataFrame, trip_items: DataFrame, page_size: int) -> DataFrame:
+    """The same with a row per ``page`` of items, which suits companies of any size."""
+    active = companies(societies.where(is_active()), "id")
+    return nest_in_pages(
+        active, trip_items, "id", "society._id", child_id="_id", into="items", page_size=page_size
     )
 
 
-def item_ids_per_page(nested: DataFrame) -> DataFrame:
-    """Flatten ``company_items`` to the number of items and their ids, joined by commas."""
+def list_item_ids(nested: DataFrame) -> DataFrame:
+    """Flatten ``items`` to their number and their ids, joined by commas."""
     ids = F.col("items._id")
     listed = {"n_items": F.size(ids).cast("long"), "item_ids": F.array_join(ids, ",")}
     return nested.withColumns(listed).drop("items")
 
 
-def item_ids_per_company(nested: DataFrame) -> DataFrame:
-    """The same with a company's pages strung together.
-
-    One text value holds at most 2 GB, or some 80 million ids; beyond that, read the pages.
-    """
-    pages = F.sort_array(F.collect_list(F.struct("page", "item_ids")))
-    return (
-        item_ids_per_page(nested)
-        .groupBy("societyId", "id")
-        .agg(
-            F.sum("n_items").alias("n_items"),
-            F.array_join(pages["item_ids"], ",").alias("item_ids"),
-        )
-    )
-
-
 def negotiated_rate_usage(societies: DataFrame, trip_items: DataFrame) -> DataFrame:
     """The share of confirmed items booked at a negotiated rate, per active company and item type.
 

@@ -38,14 +38,14 @@ def company_items_nested(
     tables = Tables(spark, data_dir)
     nested = bookings.company_items(tables.societies, tables.trip_items)
     stored = write_table(nested, output_folder(spark, output_dir), "company_items")
-    return bookings.item_ids_per_company(stored.read())
+    return bookings.list_item_ids(stored.read())
 
 
 def company_item_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
     """All booked items of every active company, listed in pages of bounded size."""
     tables = Tables(spark, data_dir)
-    pages = bookings.company_items(tables.societies, tables.trip_items, page_size=page_size)
-    return bookings.item_ids_per_page(pages)
+    pages = bookings.company_item_pages(tables.societies, tables.trip_items, page_size)
+    return bookings.list_item_ids(pages)
 
 
 def negotiated_rate_usage(spark: SparkSession, data_dir: str) -> DataFrame:

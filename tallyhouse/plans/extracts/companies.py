@@ -93,8 +93,8 @@ def entity_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.select("societyId", F.col("e._id").alias("entity_id"), payment.alias("payment"))
 
 
-def company_billing_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
-    """Every company with the ids of all its billing records, in pages; empty if it has none."""
+def company_billing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company with the ids of all its billing records; empty if it has none."""
     tables = Tables(spark, data_dir)
     nested = relational.lookup_nested(
         companies(tables.societies),
@@ -103,9 +103,8 @@ def company_billing_pages(spark: SparkSession, data_dir: str, page_size: int = 1
         "companyId",
         child_id="_id",
         into="records",
-        page_size=page_size,
     )
-    return nested.select("societyId", "page", F.array_join("records._id", ",").alias("record_ids"))
+    return nested.select("societyId", F.array_join("records._id", ",").alias("record_ids"))
 
 
 def billing_records_with_company(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyhouse.functions import calendar
 from tallyhouse.functions.company import report_name
 from tallyhouse.functions.money import amounts_as_doubles, pct_change, ratio, round_scaled
 from tallyhouse.operators import series
-from tallyhouse.operators.relational import last_per_group, left_join_keys
+from tallyhouse.operators.relational import left_join_keys, top_row_per_group
 from tallyhouse.plans.ledger import (
     companies,
     monthly_sums,
@@ -89,9 +89,11 @@ def average_bills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's highest month ever; the earliest wins a tie."""
-    merit = ["totalAmount", -F.unix_date("month")]
-    return _listed(last_per_group(_monthly(spark, data_dir), ["societyId"], merit), "totalAmount")
+    """Each company's highest month in the reported periods, if any; the earliest wins a tie."""
+    is_reported = calendar.label_period(F.col("month"), REPORTED_PERIODS).isNotNull()
+    score = F.when(is_reported, F.col("totalAmount"))
+    best = top_row_per_group(_monthly(spark, data_dir), ["societyId"], score, ["month"])
+    return _listed(best, "totalAmount")
 
 
 def look_back_calendar(
@@ -119,11 +121,14 @@ def look_back_unbilled_months(
     return _listed(series.missing_months(monthly, "societyId", spine[0], spine[-1]))
 
 
-def look_back_totals(
+def filled_totals(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Every billed company's spend in each month of the look-back, 0 where ``filled``."""
-    return _listed(_look_back(spark, data_dir, run_date), "totalAmount", "filled")
+    """All monthly totals, and a 0 marked ``filled`` for each gap in a company's look-back."""
+    first, *_, last = calendar.month_spine(run_date)
+    monthly = _monthly(spark, data_dir)
+    filled = series.fill_months(monthly, "societyId", ["totalAmount"], first=first, last=last)
+    return _listed(filled, "totalAmount", "filled")
 
 
 def look_back_changes(

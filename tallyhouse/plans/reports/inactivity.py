@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import format_month, month_of, month_spine, months_apart, utc_day
 from tallyhouse.functions.money import MONEY, total
-from tallyhouse.operators.series import by_month, fill_months, zero_streak
+from tallyhouse.operators.series import by_month, dense_months, zero_streak
 from tallyhouse.plans.ledger import of_known_companies
 from tallyhouse.settings import ALERT_THRESHOLD, LOOK_BACK_MONTHS
 
@@ -73,7 +73,7 @@ def inactivity_alert_history(
     monthly = summary.groupBy("societyId", "month").agg(*(m.alias(n) for n, m in measures.items()))
 
     series = by_month("societyId")
-    dense = fill_months(
+    dense = dense_months(
         of_known_companies(monthly, societies), "societyId", [*measures], last=month_of(last_run)
     ).withColumns(
         {"streak": zero_streak(F.col("totalAmount"), series), "age": F.row_number().over(series)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import fiscal_start_year, format_month, month_of, months_apart
 from tallyhouse.functions.money import ratio
-from tallyhouse.operators.series import by_month, fill_months, run_id, so_far, zero_streak
+from tallyhouse.operators.series import by_month, dense_months, run_id, so_far, zero_streak
 from tallyhouse.settings import ALERT_THRESHOLD, Period
 
 # The same quarter of the year before begins this many months before a quarter ends.
@@ -18,7 +18,7 @@ DROP_HISTORY_MONTHS = 14
 
 def dense_totals(monthly: DataFrame, last: date, first: date | None = None) -> DataFrame:
     """Each company's ``totalAmount`` for every month up to ``last``, 0 where ``filled``."""
-    return fill_months(monthly, "societyId", ["totalAmount"], first=first, last=last)
+    return dense_months(monthly, "societyId", ["totalAmount"], first=first, last=last)
 
 
 def dense_monthly_spend(monthly: DataFrame, last: date) -> DataFrame:
@@ -157,7 +157,7 @@ def cohort_retention(monthly: DataFrame, last: date) -> DataFrame:
     )
     size = F.first("n_active").over(by_month("cohort"))
     return (
-        fill_months(cells, "cohort", ["n_active", "spend"], last=last)
+        dense_months(cells, "cohort", ["n_active", "spend"], last=last)
         .withColumn("cohort_size", size)
         .select(
             format_month("cohort").alias("cohort"),

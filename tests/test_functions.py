@@ -151,3 +151,8 @@ def test_display_text(either):
     )
     shown = values.select(*(text.display_text(F.col(f.name), f.dataType) for f in values.schema))
     assert rows(shown) == [("", "", "2024-03-31 02:30:00.25", '["é",null]'), ("NaN", "1.5", "", "")]
+
+
+def test_month_numbers_from_names(spark):
+    cases = [("janvier", 1), (" AOÛT ", 8), ("03-décembre", 12), ("August", None), (None, None)]
+    check(spark, "name string", calendar.month_number, cases)

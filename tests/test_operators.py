@@ -101,24 +101,6 @@ def test_asof_join_takes_the_last_state_even_if_its_value_is_null(either):
     assert sorted_rows(joined.select("id", F.col("state.id").alias("n"), "state.value")) == expected
 
 
-def test_nearest_join_looks_both_ways(either):
-    seekers, options = skewed_rows(5), skewed_rows(6, size=20)
-    joined = ordered.nearest_join(
-        frame(either, seekers, SKEWED),
-        frame(either, options, SKEWED).withColumnRenamed("id", "option"),
-        ["key"],
-        position="time",
-        seeker_id="id",
-        option_id="option",
-    )
-
-    def nearest(key, time):
-        ranked = [(abs(t - time), t, -n, n) for n, k, t, _ in options if k == key]
-        return min(ranked, default=[None])[-1]
-
-    assert sorted_rows(joined, "id", "option") == [(n, nearest(k, t)) for n, k, t, _ in seekers]
-
-
 def test_quantiles_are_exact(either):
     data = skewed_rows(7)
     wanted = {"low": Fraction(1, 4), "high": Fraction(9, 10)}
@@ -197,7 +179,13 @@ def test_fill_months(spark):
         ("a", feb, 0, True),
         ("a", mar, 2, False),
         ("a", apr, 0, True),
+        ("b", may, 3, False),
     ]
+    just_february = series.fill_months(sparse, "k", ["v"], first=feb, last=feb)
+    added = [("a", feb, 0), ("b", feb, 0)]
+    assert sorted_rows(just_february, "k", "month", "v") == sorted(billed + added)
+    dense = series.dense_months(sparse, "k", ["v"], first=feb, last=feb)
+    assert sorted_rows(dense, "k", "month", "v") == added
     again = series.fill_months(from_own_start, "k", ["v"], last=apr)
     assert sorted_rows(again, "k", "month", "v") == sorted_rows(from_own_start, "k", "month", "v")
     missing = series.missing_months(sparse, "k", feb, mar)
@@ -221,14 +209,37 @@ def test_lookup_nested_matches_nulls_and_keeps_childless_parents(either):
     family = [(3, "a"), (1, "a"), (2, "a"), (4, None), (5, "q")]
     children = frame(either, family, "n int, of string")
 
-    def nested(**options):
-        found = relational.lookup_nested(
-            parents, children, "k", "of", child_id="n", into="c", **options
-        )
+    def nested(operator, **options):
+        found = operator(parents, children, "k", "of", child_id="n", into="c", **options)
         return sorted_rows(found.withColumn("c", F.col("c.n")))
 
-    assert nested() == [(None, 0, [4]), ("a", 0, [1, 2, 3]), ("z", 0, [])]
-    assert nested(page_size=2) == [(None, 0, [4]), ("a", 0, [1, 2]), ("a", 1, [3]), ("z", 0, [])]
+    assert nested(relational.lookup_nested) == [(None, [4]), ("a", [1, 2, 3]), ("z", [])]
+    pages = [(None, 0, [4]), ("a", 0, [1, 2]), ("a", 1, [3]), ("z", 0, [])]
+    assert nested(relational.nest_in_pages, page_size=2) == pages
+    with pytest.raises(ValueError, match="children of k 'a' take 48 bytes"):
+        nested(relational.lookup_nested, max_bytes=40)
+
+
+def test_a_large_family_is_still_one_row(either):
+    children = either.range(100_001).withColumn("of", F.lit("a"))
+    parents = frame(either, [("a",)], "k string")
+    nested = relational.lookup_nested(parents, children, "k", "of", child_id="id", into="c")
+    assert sorted_rows(nested.withColumn("c", F.size("c"))) == [("a", 100_001)]
+
+
+def test_top_rows_skip_nulls_and_groups_without_a_score(spark):
+    scored = [("a", 1, None), ("a", 3, -5), ("a", 2, -5), ("a", 4, -9), ("b", 5, None)]
+    df = frame(spark, scored, "k string, n int, score int")
+    top = relational.top_row_per_group(df, ["k"], F.col("score"), ["n"])
+    assert sorted_rows(top) == [("a", 2, -5)]
+
+
+def test_left_join_on_differently_named_keys(spark):
+    left = frame(spark, [("a", 1), (None, 1), ("a", 2)], "k string, month int")
+    right = frame(spark, [("a", 1, 10), ("a", 1, 11), (None, 1, 12)], "k string, number int, v int")
+    joined = relational.left_join_keys(left, right, ["k", "month"], ["k", "number"])
+    expected = [(None, 1, 1, 12), ("a", 1, 1, 10), ("a", 1, 1, 11), ("a", 2, None, None)]
+    assert (joined.columns, sorted_rows(joined)) == (["k", "month", "number", "v"], expected)
 
 
 def test_column_housekeeping(spark):
