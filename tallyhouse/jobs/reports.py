@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import cached_property, partial
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.ids import is_malformed_id
 from tallyhouse.plans import ledger
 from tallyhouse.plans.reports import companies, consumption, inactivity, overview
-from tallyhouse.session import concurrently
+from tallyhouse.session import ScratchTable, concurrently
 from tallyhouse.settings import (
     CRM_STATUS_LABELS,
     CUTOFF,
@@ -34,7 +35,7 @@ from tallyhouse.settings import (
 from tallyhouse.sinks.delivery import Delivery
 from tallyhouse.sinks.files import WrittenTable
 from tallyhouse.sinks.publish import Publication, clean_for_readers, publish_tables
-from tallyhouse.sources.crm import failed_pages
+from tallyhouse.sources.crm import page_contents, split_contents
 from tallyhouse.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -88,12 +89,13 @@ class Reports:
     @cached_property
     def monthly_totals(self) -> WrittenTable:
         """Spend per company and month. No other report reads the bills."""
-        bills, since = self.tables.bills, self.options.since
-        totals = ledger.monthly_totals(
-            ledger.summary_bills(bills, since), self.tables.societies, self.options.strict_ids
-        )
-        malformed = bills.where(ledger.in_scope(since) & is_malformed_id(F.col("societyId")))
-        return self._save("monthly_totals", totals, csv=False, quarantine={"bills": malformed})
+        sums = ledger.sums_keeping_malformed(self.tables.bills, self.options.since)
+        with self._computed_once("monthly_totals", sums) as sums:
+            totals = ledger.named_totals(
+                sums.drop("malformed"), self.tables.societies, self.options.strict_ids
+            )
+            malformed = sums.where(F.col("malformed").isNotNull()).select("malformed.*")
+            return self._save("monthly_totals", totals, csv=False, quarantine={"bills": malformed})
 
     @cached_property
     def fiscal_consumption(self) -> WrittenTable:
@@ -136,9 +138,11 @@ class Reports:
 
     @cached_property
     def crm_portfolio(self) -> WrittenTable:
-        portfolio = overview.crm_portfolio(self.tables.organisations, self.options.status_labels)
-        failed = failed_pages(self.tables.crm_pages)
-        return self._save("crm_portfolio", portfolio, quarantine={"crm_pages": failed})
+        contents = page_contents(self.tables.crm_pages, self.tables.crm_fields)
+        with self._computed_once("crm_portfolio", contents) as contents:
+            organisations, failed = split_contents(contents)
+            portfolio = overview.crm_portfolio(organisations, self.options.status_labels)
+            return self._save("crm_portfolio", portfolio, quarantine={"crm_pages": failed})
 
     @cached_property
     def account_overview(self) -> WrittenTable:
@@ -175,6 +179,10 @@ class Reports:
         saved = concurrently(self.spark, [partial(getattr, self, name) for name in names])
         return [table.read() for table in saved]
 
+    def _computed_once(self, report: str, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The rows from which both a report and its quarantine come, unless the report is kept."""
+        return nullcontext(rows) if report in self._kept else ScratchTable(rows)
+
     def _save(
         self,
         name: str,

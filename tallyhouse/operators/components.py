@@ -16,7 +16,7 @@ from tallyhouse.operators.skew import (
     hot_group_rows,
     with_group_aggregates,
 )
-from tallyhouse.session import materialize
+from tallyhouse.session import ScratchTable, materialize
 
 _NO_HUBS = HotKeys(("node",))
 
@@ -42,14 +42,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("neighbour")
     )
+    table = ScratchTable(downward.distinct())
     while True:
-        downward = materialize(downward.distinct())
+        downward = table.rows
         both_ways = downward.union(downward.select("neighbour", "node"))
         n_unsettled, n_hubs = _take_stock(both_ways)
         if n_unsettled == 0:
             break
         hubs = find_hot_keys(both_ways, ["node"]) if n_hubs else _NO_HUBS
-        downward = _small_star(_large_star(both_ways, hubs), hubs)
+        with table:
+            table = ScratchTable(_small_star(_large_star(both_ways, hubs), hubs).distinct())
     leaves = downward.select("node", F.col("neighbour").alias("root"))
     centres = leaves.select(F.col("root").alias("node"), "root").distinct()
     return leaves.unionByName(centres)

@@ -8,13 +8,14 @@ from __future__ import annotations
 from datetime import date, timedelta
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import (
     fiscal_start_year,
-    fiscal_year_name,
+    fiscal_year,
     month_spine,
+    utc_day,
     utc_month,
     within,
 )
@@ -22,7 +23,7 @@ from tallyhouse.functions.money import or_zero, total
 from tallyhouse.functions.text import or_blank
 from tallyhouse.operators.ordered import last_known, previous, running_sum, scan_in_order
 from tallyhouse.operators.quantiles import with_quantiles
-from tallyhouse.operators.skew import find_hot_keys
+from tallyhouse.operators.skew import hot_keys_among
 from tallyhouse.plans.ledger import companies, counted_bills, created_in, of_known_companies
 from tallyhouse.plans.reports.companies import deactivated
 from tallyhouse.session import materialize
@@ -100,28 +101,37 @@ def refund_matching(
 def audit_sample(summary: DataFrame, societies: DataFrame, interval: int = 50_000) -> DataFrame:
     """A monetary-unit sample: the bills at which a fiscal year's running total of positive
     amounts passes a multiple of ``interval``. ``n_hits`` counts the multiples passed.
+
+    Bills are ordered within their day only; daily subtotals give each day its starting total.
     """
-    amount, cumulative = F.col("amount"), F.col("cumulative_amount")
+    amount = F.col("amount")
     charges = summary.where(amount > 0).select(
-        "bill_id", "societyId", "createdAt", amount, fiscal_start_year("month").alias("year")
+        "bill_id", "societyId", "createdAt", amount, utc_day("createdAt").alias("day")
     )
+    counted = materialize(counted_bills(charges, societies))
+    subtotals = counted.groupBy("day").agg(F.count("*").alias("n"), F.sum(amount).alias("subtotal"))
+    in_year = Window.partitionBy(fiscal_start_year("day")).orderBy("day")
+    before = F.sum("subtotal").over(in_year) - F.col("subtotal")
+    days = materialize(subtotals.withColumn("before", before))
     accumulated = scan_in_order(
-        counted_bills(charges, societies),
-        ["year"],
+        counted,
+        ["day"],
         ["createdAt", "bill_id"],
-        {"cumulative_amount": running_sum(amount)},
-        hot=find_hot_keys(charges, ["year"]),
+        {"in_day": running_sum(amount)},
+        lookup=days.select("day", "before"),
+        hot=hot_keys_among(days, ["day"], F.col("n")),
     )
+    cumulative = F.col("before") + F.col("in_day")
 
     def multiples(value: Column) -> Column:
         return F.call_function("div", value, F.lit(interval))
 
     return accumulated.select(
         "bill_id",
-        fiscal_year_name(F.col("year")).alias("fiscal_year"),
+        fiscal_year("day").alias("fiscal_year"),
         "societyId",
         amount,
-        cumulative,
+        cumulative.alias("cumulative_amount"),
         (multiples(cumulative) - multiples(cumulative - amount)).alias("n_hits"),
     ).where(F.col("n_hits") > 0)
 

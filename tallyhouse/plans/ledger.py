@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import fiscal_start_year, midnight, month_of, utc_month
 from tallyhouse.functions.company import report_name
-from tallyhouse.functions.ids import normalize_id
+from tallyhouse.functions.ids import is_malformed_id, normalize_id
 from tallyhouse.functions.money import total
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.settings import CUTOFF, SUMMARY_BILL
@@ -25,7 +25,7 @@ def in_scope(since: datetime = CUTOFF) -> Column:
     return (F.col("type") == SUMMARY_BILL) & (F.col("createdAt") > F.lit(since))
 
 
-def summary_bills(bills: DataFrame, since: datetime = CUTOFF) -> DataFrame:
+def summary_bills(bills: DataFrame, since: datetime = CUTOFF, *extra: Column) -> DataFrame:
     """The bills in scope, flattened, with their ``month`` and a lower-case company id.
 
     Their company may still be unknown. Plans check that as late as they can, after
@@ -39,6 +39,7 @@ def summary_bills(bills: DataFrame, since: datetime = CUTOFF) -> DataFrame:
         "storedAt",
         utc_month("createdAt").alias("month"),
         F.col("price.amount").alias("amount"),
+        *extra,
     )
 
 
@@ -67,22 +68,35 @@ def counted_bills(summary: DataFrame, societies: DataFrame) -> DataFrame:
     return salted_join(summary, known, ["societyId"], "left_semi", row_id="bill_id")
 
 
-def monthly_sums(summary: DataFrame) -> DataFrame:
+def monthly_sums(summary: DataFrame, *further_keys: str) -> DataFrame:
     """``n_bills`` and ``totalAmount`` per company id, known or not, and billed ``month``."""
-    return summary.groupBy("societyId", "month").agg(
+    return summary.groupBy("societyId", "month", *further_keys).agg(
         F.count("*").alias("n_bills"), total("amount").alias("totalAmount")
     )
 
 
-def monthly_totals(summary: DataFrame, societies: DataFrame, strict: bool = False) -> DataFrame:
-    """The monthly sums of known companies, with ``societyName``.
+def sums_keeping_malformed(bills: DataFrame, since: datetime = CUTOFF) -> DataFrame:
+    """The monthly sums, except that a bill with a malformed company id stays a row of its own.
+
+    That row holds the whole bill as ``malformed``, so setting it aside takes no second scan.
+    """
+    malformed = F.when(is_malformed_id(F.col("societyId")), F.struct(bills.columns))
+    return monthly_sums(summary_bills(bills, since, malformed.alias("malformed")), "malformed")
+
+
+def named_totals(sums: DataFrame, societies: DataFrame, strict: bool = False) -> DataFrame:
+    """Those of the monthly sums whose company is known, with ``societyName``.
 
     If ``strict``, a malformed company id fails the query instead of being left out.
     """
-    totals = monthly_sums(summary)
     if strict:
-        totals = totals.withColumn("societyId", normalize_id(F.col("societyId"), strict=True))
-    return of_known_companies(totals, societies, report_name().alias("societyName"))
+        sums = sums.withColumn("societyId", normalize_id(F.col("societyId"), strict=True))
+    return of_known_companies(sums, societies, report_name().alias("societyName"))
+
+
+def monthly_totals(summary: DataFrame, societies: DataFrame, strict: bool = False) -> DataFrame:
+    """The ``named_totals`` of some summary bills."""
+    return named_totals(monthly_sums(summary), societies, strict)
 
 
 def yearly_totals(summary: DataFrame, societies: DataFrame, *attributes: Column | str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -10,9 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEYS = ["source", "path", "json_type"]
-_COUNTS = ["n_values", "n_documents"]
-_TALLY = "source string, path string, json_type string, n_values bigint, n_documents bigint"
+from tallyhouse.session import materialize
+
+_SHAPED = (
+    "source string, id bigint, shape binary, "
+    "fields array<struct<path: string, json_type: string, n: bigint>>"
+)
 
 _JSON_TYPES = {
     dict: "object",
@@ -25,26 +29,37 @@ _JSON_TYPES = {
 
 
 def raw_documents(export: DataFrame, changes: DataFrame, pages: DataFrame) -> DataFrame:
-    """``source`` and ``text`` of every document in the two logs and the CRM pages, once each."""
+    """``source``, ``id`` and ``text`` of every document in the two logs and the CRM pages."""
 
-    def texts(rows: DataFrame, source: str, column: str) -> DataFrame:
-        return rows.select(F.lit(source).alias("source"), F.col(column).alias("text"))
+    def texts(rows: DataFrame, source: str, id_column: str, text: str) -> DataFrame:
+        return rows.select(F.lit(source), id_column, text).toDF("source", "id", "text")
 
     return (
-        texts(export.select("line_id", "doc").distinct(), "bill_export", "doc")
-        .unionByName(texts(changes.select("change_id", "doc").distinct(), "society_changes", "doc"))
-        .unionByName(texts(pages, "crm_pages", "body"))
+        texts(export, "bill_export", "line_id", "doc")
+        .unionByName(texts(changes, "society_changes", "change_id", "doc"))
+        .unionByName(texts(pages, "crm_pages", "page_id", "body"))
     )
 
 
 def document_field_profile(documents: DataFrame) -> DataFrame:
     """How many values, in how many documents, each source has per field path and JSON type.
 
-    Paths join keys with ``.`` and mark array elements with ``[]``. Documents are counted where
-    they lie, so only a few tallies per batch are shuffled.
+    Paths join keys with ``.`` and mark array elements with ``[]``; copies of an id count once. No
+    text is shuffled: a document is reduced where it lies to a digest of its *shape*, the tally of
+    its fields, and only the first document of a shape in each batch spells that tally out.
     """
-    tallies = documents.mapInArrow(_batch_tallier(), _TALLY)
-    return tallies.groupBy(_KEYS).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    shaped = materialize(documents.mapInArrow(_batch_tallier(), _SHAPED))
+    uses = shaped.select("source", "id", "shape").distinct().groupBy("source", "shape").count()
+    tallies = shaped.select("shape", "fields").dropna().dropDuplicates(["shape"])
+    return (
+        uses.join(tallies, "shape")
+        .select("source", "count", F.inline("fields"))
+        .groupBy("source", "path", "json_type")
+        .agg(
+            F.sum(F.col("n") * F.col("count")).alias("n_values"),
+            F.sum("count").alias("n_documents"),
+        )
+    )
 
 
 def _batch_tallier() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -56,33 +71,34 @@ def _batch_tallier() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    def fields(text: str | None) -> Iterator[tuple[str, type]]:
+    def fields(text: str | None) -> Iterator[tuple[str, str]]:
+        if not text or not text.lstrip().startswith("{") or not text.rstrip().endswith("}"):
+            return
         try:
-            root = json.loads(text or "", parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
+            waiting = list(json.loads(text, parse_int=float, parse_constant=refuse).items())
+        except ValueError:
             return
-        waiting = list(root.items()) if isinstance(root, dict) else []
         while waiting:
             path, value = waiting.pop()
-            yield path, type(value)
+            # A key may hold half a surrogate pair, which UTF-8 cannot express.
+            yield path.encode(errors="replace").decode(), _JSON_TYPES[type(value)]
             if isinstance(value, dict):
                 waiting += [(f"{path}.{key}", member) for key, member in value.items()]
             elif isinstance(value, list):
                 waiting += [(f"{path}[]", element) for element in value]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entry = pa.struct({"path": pa.string(), "json_type": pa.string(), "n": pa.int64()})
         for batch in batches:
-            values, documents = Counter(), Counter()
-            for row in batch.to_pylist():
-                found = [(row["source"], *field) for field in fields(row["text"])]
-                values.update(found)
-                documents.update(set(found))
-            if values:
-                sources, paths, types = zip(*values, strict=True)
-                # A key may hold half a surrogate pair, which UTF-8 cannot express.
-                paths = [path.encode(errors="replace").decode() for path in paths]
-                counts = [list(values.values()), [documents[key] for key in values]]
-                columns = [sources, paths, [_JSON_TYPES[kind] for kind in types], *counts]
-                yield pa.record_batch(columns, names=_KEYS + _COUNTS)
+            shapes, tallies, seen = [], [], set()
+            for text in batch["text"].to_pylist():
+                counts = sorted((*field, n) for field, n in Counter(fields(text)).items())
+                shape = hashlib.blake2b(repr(counts).encode(), digest_size=16).digest()
+                shapes.append(shape)
+                tallies.append(None if shape in seen else counts)
+                seen.add(shape)
+            columns = {"source": batch["source"], "id": batch["id"].cast(pa.int64())}
+            columns["shape"] = pa.array(shapes, pa.binary())
+            yield pa.record_batch({**columns, "fields": pa.array(tallies, pa.list_(entry))})
 
     return tally
