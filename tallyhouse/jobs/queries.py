@@ -7,24 +7,28 @@ returns what it wrote as read back from there. ``options`` are the fields of ``R
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import month_of
+from tallyhouse.functions.calendar import midnight, month_of
 from tallyhouse.functions.company import FLIGHT_CODE, SUBSCRIPTIONS, length_or_zero, pack_name
 from tallyhouse.functions.money import amounts_as_doubles
 from tallyhouse.functions.text import or_blank
-from tallyhouse.jobs import transfers
+from tallyhouse.jobs import dossiers, transfers
 from tallyhouse.jobs.incremental import StoredAlerts, StoredMonthlyTotals
 from tallyhouse.jobs.merges import StoredBills, StoredCompanies
-from tallyhouse.jobs.reporting_run import run_reporting, step_log
+from tallyhouse.jobs.reporting_run import SUCCESS, run_reporting, step_log
 from tallyhouse.jobs.reports import ReportOptions, Reports
+from tallyhouse.jobs.schedule import Changes, ReportingStore, run_scheduled
+from tallyhouse.plans.crm import master_records
+from tallyhouse.plans.ledger import monthly_totals_of
 from tallyhouse.plans.reports import consumption
-from tallyhouse.session import output_folder
+from tallyhouse.session import materialize, output_folder
 from tallyhouse.settings import DEFAULT_RUN_DATE, REPORTED_PERIODS, Period
-from tallyhouse.sinks.delivery import write_csv
+from tallyhouse.sinks.delivery import write_csv, write_tables
 from tallyhouse.sinks.keyed_table import NO_VERSION
 from tallyhouse.sinks.publish import publish_counts
 from tallyhouse.sources.tables import Tables
@@ -296,3 +300,61 @@ def alert_changes(
         a_month_earlier = month_of(run_date, -1).replace(day=min(run_date.day, 28))
         alerts.update(tables.bills, tables.societies, a_month_earlier)
     return alerts.update(tables.bills, tables.societies, run_date)
+
+
+def scheduled_reporting(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Each billed company as reported by three weekly runs, the last on the run date.
+
+    The first merges nothing, the second the changes logged before its day, the third all others.
+    """
+    tables = Tables(spark, data_dir)
+    store = ReportingStore(tables, output_folder(spark, output_dir))
+    days = [run_date - timedelta(weeks=back) for back in (2, 1, 0)]
+    exported, changed = (F.col(name) < midnight(days[1]) for name in ("exportedAt", "changedAt"))
+    deliveries = [
+        Changes(),
+        Changes(tables.bill_export.where(exported), tables.society_changes.where(changed)),
+        Changes(tables.bill_export.where(~exported), tables.society_changes.where(~changed)),
+    ]
+    summaries = []
+    for day, delivery in zip(days, deliveries, strict=True):
+        outcome = run_scheduled(store, delivery, day)
+        if outcome.status != SUCCESS:
+            raise RuntimeError(f"The run of {day} failed: {outcome.message}")
+        # The next run replaces the reports, so this one's are read now.
+        summary = store.company_summary().select(F.lit(day).alias("run_date"), "*")
+        summaries.append(materialize(summary))
+    return amounts_as_doubles(reduce(DataFrame.union, summaries))
+
+
+def manager_dossiers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """All account managers' dossiers: the spend history of each of their alerted companies."""
+    tables = Tables(spark, data_dir)
+    histories = dossiers.alerted_histories(
+        monthly_totals_of(tables), tables.societies, tables.organisations, run_date
+    )
+    written = dossiers.deliver_dossiers(histories, output_folder(spark, output_dir))
+    return amounts_as_doubles(written.read().drop("dossier"))
+
+
+def crm_master_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """One CRM record per company. Organisations of none are set aside in the quarantine."""
+    tables = Tables(spark, data_dir)
+    linked = master_records.linked_organisations(tables.organisations, tables.societies)
+    outputs = {
+        "crm_master_records": master_records.master_records(linked),
+        "quarantine/unlinked_organisations": linked.where("linked_to IS NULL").drop("linked_to"),
+    }
+    return write_tables(outputs, output_folder(spark, output_dir))[0].read()

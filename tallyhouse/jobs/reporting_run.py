@@ -68,7 +68,11 @@ class RunOutcome:
 
 
 def run_reporting(
-    tables: Tables, output_dir: str, options: ReportOptions | None = None, resume: bool = False
+    tables: Tables,
+    output_dir: str,
+    options: ReportOptions | None = None,
+    resume: bool = False,
+    refresh: Callable[[], Tables] | None = None,
 ) -> RunOutcome:
     """Run the steps in order, stop at the first that fails, and log the attempt.
 
@@ -76,6 +80,8 @@ def run_reporting(
     folder needs no clean-up. Normally every step is then redone. With ``resume``, if the last
     attempt failed under the same options, the steps that it finished are kept; that spares
     reading the bills again, and is right as long as those steps' sources have not changed.
+
+    ``refresh`` brings the sources up to date and returns them. It is part of the first step.
     """
     spark, options = tables.spark, options or ReportOptions()
     attempt = len(filesystem.committed_children(spark, f"{output_dir}/log/status")) + 1
@@ -88,6 +94,8 @@ def run_reporting(
             steps.append(StepOutcome(number, name, SKIPPED))
             continue
         try:
+            if refresh:
+                reports.tables, refresh = refresh(), None
             steps.append(StepOutcome(number, name, SUCCESS, step(reports)))
             logger.info("Step %d, %s: %d rows", number, name, steps[-1].n_rows)
         except Exception as error:

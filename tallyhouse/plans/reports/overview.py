@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import date_prefix
@@ -13,21 +13,26 @@ from tallyhouse.operators.relational import left_join_suffixed
 from tallyhouse.settings import CRM_STATUS_LABELS
 
 
+def portfolio_columns(status_labels: Mapping[str, str] = CRM_STATUS_LABELS) -> dict[str, Column]:
+    """What the portfolio shows of an organisation, by column name."""
+    return {
+        "societyName": F.col("name"),
+        "societyId": F.col("societyId"),
+        "company_status": map_codes(F.col("status_code"), status_labels),
+        "company_golive": date_prefix(F.col("golive")),
+        "signature": F.col("signature"),
+        "fin_contrat": F.col("contract_end"),
+        "awarde": F.col("award"),
+        "account": F.col("account"),
+        "churn": F.col("churn"),
+    }
+
+
 def crm_portfolio(
     orgs: DataFrame, status_labels: Mapping[str, str] = CRM_STATUS_LABELS
 ) -> DataFrame:
     """Status, contract dates, award and account manager of each organisation, all as text."""
-    return orgs.select(
-        F.col("name").alias("societyName"),
-        "societyId",
-        map_codes(F.col("status_code"), status_labels).alias("company_status"),
-        date_prefix(F.col("golive")).alias("company_golive"),
-        "signature",
-        F.col("contract_end").alias("fin_contrat"),
-        F.col("award").alias("awarde"),
-        "account",
-        "churn",
-    )
+    return orgs.select([value.alias(n) for n, value in portfolio_columns(status_labels).items()])
 
 
 def account_overview(fiscal: DataFrame, base: DataFrame, portfolio: DataFrame) -> DataFrame:
