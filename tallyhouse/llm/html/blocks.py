@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 BLOCKS = """array<struct<
     text: string, tag: string, parent: int, n_words: int, link_share: double, region: int>>"""
@@ -55,52 +56,98 @@ class _Furniture:
 
 @dataclass(slots=True)
 class _Element:
+    """An open element. ``box`` numbers the innermost block element, itself included."""
+
     tag: str
-    block_tag: str
-    block_number: int
-    parent_number: int
+    box: int = 0
     region: int = UNMARKED
     furniture: _Furniture | None = None
     is_unseen: bool = False
 
 
+class _Box(NamedTuple):
+    """A block element: its tag, its class attribute, and the number of the box around it."""
+
+    tag: str
+    style: str
+    parent: int
+
+
+class _Block(NamedTuple):
+    text: str
+    n_words: int
+    link_share: float
+    element: _Element
+
+
 def page_blocks(html: str) -> list[tuple]:
     """The blocks of a page in order, as ``BLOCKS``. Any text is accepted as markup."""
-    reader = _Reader()
-    reader.feed(html)
-    reader.close()
-    for part in reversed(reader.furniture):
+    page = _Reader()
+    page.feed(html)
+    page.close()
+    boxes = (page.boxes[block.element.box] for block in page.blocks)
+    return [
+        (block.text, box.tag, box.parent, block.n_words, block.link_share, region)
+        for block, box, region in zip(page.blocks, boxes, _regions(page), strict=True)
+    ]
+
+
+def _regions(page: _Reader) -> list[int]:
+    for part in reversed(page.furniture):
         if part.outer:
             part.outer.n_chars += part.n_chars
             part.outer.has_title |= part.has_title
-
-    def region(element: _Element) -> int:
+    regions, chars = [], Counter()
+    for block in page.blocks:
         # What holds the title and most of the text wraps the page, whatever it is called.
-        part = element.furniture
-        is_apart = part and not (part.has_title and 2 * part.n_chars > reader.n_chars)
-        return FURNITURE if is_apart else element.region
-
-    regions = [region(element) for *_, element in reader.blocks]
-    chars = Counter()
-    for (text, *_), place in zip(reader.blocks, regions, strict=True):
-        chars[place] += len(text)
-    if 2 * (chars[MAIN] + chars[ARTICLE]) > chars[UNMARKED]:
-        regions = [BESIDE_ARTICLE if place == UNMARKED else place for place in regions]
-    return [
-        (text, element.block_tag, element.parent_number, n_words, link_share, place)
-        for (text, n_words, link_share, element), place in zip(reader.blocks, regions, strict=True)
-    ]
+        part = block.element.furniture
+        is_apart = part and not (part.has_title and 2 * part.n_chars > page.n_chars)
+        regions.append(FURNITURE if is_apart else block.element.region)
+        chars[regions[-1]] += len(block.text)
+
+    if 2 * chars[ARTICLE] > chars[UNMARKED] + chars[MAIN]:
+        return [BESIDE_ARTICLE if region in (UNMARKED, MAIN) else region for region in regions]
+    if 2 * chars[MAIN] > chars[UNMARKED]:
+        regions = [BESIDE_ARTICLE if region == UNMARKED else region for region in regions]
+    placed = list(zip(page.blocks, regions, strict=True))
+    inside = _likeliest_container(page.boxes, [b for b, region in placed if region >= UNMARKED])
+    return [r if inside[block.element.box] else min(r, BESIDE_ARTICLE) for block, r in placed]
+
+
+def _likeliest_container(boxes: list[_Box], blocks: list[_Block]) -> list[bool]:
+    """Per box, whether it lies where the article of a page that marks none is likely to be.
+
+    That is the smallest box around the title with a third of the prose or, without a title, around
+    the longest block with two thirds. Its siblings of the same class continue it.
+    """
+    prose = [0.0] * len(boxes)
+    for block in blocks:
+        prose[block.element.box] += len(block.text) * (1 - block.link_share)
+    titles = [block.element.box for block in blocks if boxes[block.element.box].tag == "h1"]
+    seed = max(titles or range(len(boxes)), key=prose.__getitem__)
+    for title in titles:
+        prose[title] = 0
+    for number in range(len(boxes) - 1, 0, -1):
+        prose[boxes[number].parent] += prose[number]
+    chosen = boxes[seed].parent
+    while 3 * prose[chosen] < (1 if titles else 2) * prose[0]:
+        chosen = boxes[chosen].parent
+    inside = [chosen == 0]
+    for number, box in enumerate(boxes[1:], start=1):
+        continues = bool(box.style) and box == boxes[chosen]
+        inside.append(number == chosen or continues or inside[box.parent])
+    return inside
 
 
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[tuple[str, int, float, _Element]] = []
+        self.blocks: list[_Block] = []
+        self.boxes = [_Box("", "", 0)]
         self.furniture: list[_Furniture] = []
         self.n_chars = 0
-        self._open = [_Element("", "", 0, 0)]
+        self._open = [_Element("")]
         self._n_open = Counter()
-        self._n_elements = 0
         self._texts: list[str] = []
         self._link_chars = 0
         self._longest: tuple[int, _Element] = (0, self._open[0])
@@ -126,11 +173,12 @@ class _Reader(HTMLParser):
             self._close("a")
         if tag in _VOID:
             return
-        outer, self._n_elements = self._open[-1], self._n_elements + 1
-        own = tag, self._n_elements, outer.block_number
-        block = own if is_block else (outer.block_tag, outer.block_number, outer.parent_number)
+        outer = self._open[-1]
         is_unseen = outer.is_unseen or tag in _UNSEEN
-        element = _Element(tag, *block, outer.region, outer.furniture, is_unseen)
+        element = _Element(tag, outer.box, outer.region, outer.furniture, is_unseen)
+        if is_block:
+            element.box = len(self.boxes)
+            self.boxes.append(_Box(tag, dict(attrs).get("class") or "", outer.box))
         if attrs or tag in _FURNITURE_TAGS or tag in ("article", "main", "h1"):
             self._read_marks(element, dict(attrs))
         self._open.append(element)
@@ -182,7 +230,8 @@ class _Reader(HTMLParser):
             return
         if words := "".join(self._texts).split():
             text, element = " ".join(words), self._longest[1]
-            self.blocks.append((text, len(words), min(1.0, self._link_chars / len(text)), element))
+            link_share = min(1.0, self._link_chars / len(text))
+            self.blocks.append(_Block(text, len(words), link_share, element))
             self.n_chars += len(text)
             if element.furniture:
                 element.furniture.n_chars += len(text)

@@ -29,6 +29,10 @@ LAYOUTS = {
     f"<section class=comments><article>{OTHER}</article></section></article>",
     "unmarked": f"<div>{LINKS}</div><div>{STORY}</div><div><div>Call us</div>"
     "<div>&copy; Somebody. All rights reserved.</div></div>",
+    "opaque": f"<div class=x1>{OTHER}</div><div class=x2><div class=x3>{STORY}</div>"
+    f"<div class=x4><div>{OTHER}</div></div></div>",
+    "continued": f"<div class=c><h1>{LINES[0]}</h1><p>{LINES[1]}</div><div class=d>Buy now.</div>"
+    f"<div class=c><p>{LINES[2]}<p>{LINES[3]}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td><a href=x>Up</a> | <a href=y>Down</a></table>",
     "wrapped": f"<form><div class='has-sidebar'><div>{STORY}</div><aside>Hi</aside></div></form>",
     "hidden": f"<title>T</title><script>'<p>x</p>'</script><style>p{{}}</style><!-- <p>no</p> -->"
