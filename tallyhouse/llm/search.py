@@ -7,6 +7,9 @@ one block from it; the shards' answers are then merged. Weights may be negative.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +101,14 @@ def _each_of(n: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1)))
 
 
+class _QueryTerm(NamedTuple):
+    """``bound`` is the most that the term can add to a score in one shard."""
+
+    bound: int
+    term: int
+    weight: int
+
+
 class ShardIndex:
     """The posting lists of one shard. A posting is a row's place in id order, and a weight."""
 
@@ -123,49 +134,52 @@ class ShardIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the shard's best ``k`` rows for one query."""
         query = self._by_bound(terms, weights)
-        allowed = np.flatnonzero(self._ids != skipped_id)
+        # The most that the n weakest terms can add together, by n.
+        headroom = [0, *accumulate(term.bound for term in query)]
+        rows = np.flatnonzero(self._ids != skipped_id)
+
+        # The strongest quarter of the terms points out good rows, which set a first threshold.
+        n_unread = 3 * len(query) // 4
+        scores = self._traverse(query[n_unread:])[rows]
+        threshold = self._threshold(query[:n_unread], rows, scores, k)
+
+        # Weak terms that cannot reach it even together are non-essential.
+        n_optional = max(0, bisect_left(headroom, threshold, hi=n_unread + 1) - 1)
+        scores += self._traverse(query[n_optional:n_unread])[rows]
+        threshold = max(threshold, self._threshold(query[:n_optional], rows, scores, k))
+
+        for n in range(n_optional, 0, -1):
+            competitive = scores + headroom[n] >= threshold
+            _, term, weight = query[n - 1]
+            rows = rows[competitive]
+            scores = scores[competitive] + weight * self._probe(term, rows)
+        finalists = np.flatnonzero(scores >= threshold)
+        best = finalists[np.argsort(-scores[finalists], kind="stable")[:k]]
+        return self._ids[rows[best]], scores[best]
+
+    def _traverse(self, essential: list[_QueryTerm]) -> np.ndarray:
+        """Every row's score from some terms, by reading all their postings."""
         scores = np.zeros(len(self._ids), np.int64)
-        headroom = sum(bound for bound, _, _ in query)
-        threshold = -math.inf
-
-        # A term is essential while it and the weaker ones could lift a row to the threshold.
-        n_traversed = 0
-        while query and headroom >= threshold:
-            bound, term, weight = query.pop()
+        for _, term, weight in essential:
             rows, held = self._postings[term]
             scores[rows] += weight * held
             self.postings_read += len(rows)
-            headroom -= bound
-            n_traversed += 1
-            if n_traversed == math.ceil(len(terms) / 4):
-                threshold = self._threshold(query, allowed, scores[allowed], k)
-
-        rows, scores = allowed, scores[allowed]
-        threshold = max(threshold, self._threshold(query, rows, scores, k))
-        while True:
-            competitive = scores >= threshold - headroom
-            rows, scores = rows[competitive], scores[competitive]
-            if not query:
-                best = np.argsort(-scores, kind="stable")[:k]
-                return self._ids[rows[best]], scores[best]
-            bound, term, weight = query.pop()
-            scores += weight * self._probe(term, rows)
-            headroom -= bound
+        return scores
 
-    def _by_bound(self, terms: list[int], weights: list[int]) -> list[tuple[int, int, int]]:
-        """The most that each term can add to a score, the term and its weight; weakest first."""
+    def _by_bound(self, terms: list[int], weights: list[int]) -> list[_QueryTerm]:
+        """The terms of a query that occur in the shard, weakest first."""
         query, magnitude = [], 0
         for term, weight in zip(terms, weights, strict=True):
             if weight and term in self._extremes:
                 low, high = self._extremes[term]
-                query.append((max(0, weight * low, weight * high), term, weight))
+                query.append(_QueryTerm(max(0, weight * low, weight * high), term, weight))
                 magnitude += abs(weight) * max(-low, high, 1)
         if magnitude >= 2**62:
             raise OverflowError("Scores could exceed 64 bits; use smaller weights")
         return sorted(query)
 
     def _threshold(
-        self, unread: list[tuple[int, int, int]], rows: np.ndarray, partial: np.ndarray, k: int
+        self, unread: list[_QueryTerm], rows: np.ndarray, partial: np.ndarray, k: int
     ) -> float:
         """A score that ``k`` rows are known to reach, from completing the leading ones."""
         if len(rows) < k:
