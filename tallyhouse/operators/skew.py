@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +21,8 @@ _DEFAULT_HOT_GROUP_ROWS = 250_000
 _SIGHTINGS = 100
 
 _SALT = "_salt"
+# The tasks over which a key that is only just hot is dealt.
+_LEAST_SALTS = 8
 
 
 @dataclass(frozen=True)
@@ -29,6 +34,7 @@ class HotKeys:
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...] = ()
+    sizes: tuple[float, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -38,6 +44,15 @@ class HotKeys:
         """Whether a row carries one of these keys; never null."""
         return F.xxhash64(*self.keys).isin(*self.hashes)
 
+    def n_salts(self, spark: SparkSession) -> Column:
+        """Over how many tasks to deal a row's key: 1 unless it is hot, then by its size."""
+        most, tiers = shuffle_partitions(spark), defaultdict(list)
+        for key, size in zip_longest(self.hashes, self.sizes, fillvalue=math.inf):
+            wanted = min(most, _LEAST_SALTS * size / hot_group_rows(spark))
+            tiers[min(most, 2 ** math.ceil(math.log2(wanted)))].append(key)
+        own = F.xxhash64(*self.keys)
+        return F.coalesce(*(F.when(own.isin(keys), n) for n, keys in tiers.items()), F.lit(1))
+
 
 def hot_group_rows(spark: SparkSession) -> int:
     """The number of rows from which the session treats a group as hot."""
@@ -64,7 +79,7 @@ def hot_keys_among(groups: DataFrame, keys: Sequence[str], n_rows: Column) -> Ho
         .orderBy(F.desc("n_rows"))
         .take(shuffle_partitions(spark))
     )
-    return HotKeys(tuple(keys), tuple(row.hash for row in heaviest))
+    return HotKeys(tuple(keys), *zip(*heaviest, strict=True))
 
 
 def salted_join(
@@ -78,7 +93,7 @@ def salted_join(
 ) -> DataFrame:
     """Equi-join a table that may have hot keys to one with few rows per key.
 
-    The rows of a hot key are dealt over all shuffle partitions, and only that key's rows in
+    The rows of a hot key are dealt over as many tasks as it needs, and only that key's rows in
     ``few`` are copied to meet them. Without hot keys this is an ordinary join.
 
     Args:
@@ -101,14 +116,14 @@ def salted_join(
         return matched.unionByName(unmatched, allowMissingColumns=True)
 
     # Both ways of dealing are repeatable, so a retried task sends each row where it went before.
-    ways = shuffle_partitions(many.sparkSession)
+    spark = many.sparkSession
     if row_id is None:
-        many, deal = many.repartition(ways), F.spark_partition_id()
+        many, deal = many.repartition(shuffle_partitions(spark)), F.spark_partition_id()
     else:
-        deal = F.pmod(F.xxhash64(row_id), F.lit(ways)).cast("int")
-    dealt = many.withColumn(_SALT, F.when(hot.holds_row, deal).otherwise(0))
-    last_salt = F.when(hot.holds_row, ways - 1).otherwise(0)
-    copied = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        deal = F.xxhash64(row_id)
+    n_salts = hot.n_salts(spark)
+    dealt = many.withColumn(_SALT, F.pmod(deal, n_salts).cast("int"))
+    copied = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
