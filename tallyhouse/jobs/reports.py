@@ -94,7 +94,7 @@ class Reports:
             totals = ledger.named_totals(
                 sums.drop("malformed"), self.tables.societies, self.options.strict_ids
             )
-            malformed = sums.where(F.col("malformed").isNotNull()).select("malformed.*")
+            malformed = sums.where(F.col("malformed.societyId").isNotNull()).select("malformed.*")
             return self._save("monthly_totals", totals, csv=False, quarantine={"bills": malformed})
 
     @cached_property

@@ -94,7 +94,7 @@ def page_contents(pages: DataFrame, fields: CrmFields = CRM_FIELDS) -> DataFrame
 
 def split_contents(contents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``organisations``, and the ``failed_pages``."""
-    has_failed = F.col("failure").isNotNull()
+    has_failed = F.col("failure.state").isNotNull()
     failures = contents.where(has_failed).select("failure.*")
     return contents.where(~has_failed).drop("failure"), failures
 
