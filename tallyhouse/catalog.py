@@ -46,6 +46,7 @@ def restated_sql(name: str) -> str | None:
 
     It is the file ``sql/<name>.sql`` beside the code. A line ``-- uses: a, b`` in it names other
     such files that it selects from, and those are put before it as common table expressions.
+    The files are part of the source tree only, not of the installed package.
     """
     files = {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}
     if name not in files:
