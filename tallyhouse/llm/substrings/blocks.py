@@ -18,12 +18,17 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
 from tallyhouse.llm.batches import each_row
+from tallyhouse.llm.substrings.keys import lexical_order
 
 # A block's unpacked arrays, by column name.
-Block = dict[str, np.ndarray]
+Block = dict[str, list[np.ndarray]]
+# An array per field, each of the narrowest type that fits: block, offset, and the described values.
+Records = list[np.ndarray]
 
 _SAMPLES_PER_BUCKET = 32
 _BLOCKS_PER_TASK = 4
+# Sorted fields are mostly runs and the others are noise, so entropy coding would gain little.
+_FAST_LEVEL = -1
 
 
 @dataclass(frozen=True)
@@ -35,19 +40,17 @@ class Blocks:
     block_size: int
 
     def spread(self, df: DataFrame, key: str) -> GroupedData:
-        """Group a table of this one's volume so that a task gets few groups."""
+        """Group a table as large as this one by a number, dealing each task a few groups."""
         n_blocks = self.n_symbols / self.block_size
         n_cores = df.sparkSession.sparkContext.defaultParallelism
         n_tasks = math.ceil(max(1, min(n_cores, n_blocks), n_blocks / _BLOCKS_PER_TASK))
-        return df.repartition(n_tasks, key).groupBy(key)
+        return df.repartitionById(n_tasks, key).groupBy(key)
 
 
 @dataclass(frozen=True)
 class Sort:
     """What to sort and what to learn from the order.
 
-    Records are the columns of a matrix whose rows are block, offset and the described values.
-
     Attributes:
         select: the offsets in a block that have a record.
         describe: the values of the records at some offsets of a block.
@@ -57,11 +60,12 @@ class Sort:
 
     select: Callable[[Block], np.ndarray]
     describe: Callable[[Block, np.ndarray], Sequence[np.ndarray]]
-    order: Callable[[np.ndarray], np.ndarray]
-    grade: Callable[[np.ndarray], np.ndarray]
+    order: Callable[[Records], np.ndarray]
+    grade: Callable[[Records], np.ndarray]
 
-    def records(self, number: int, block: Block, offsets: np.ndarray) -> np.ndarray:
-        return np.stack([np.full(len(offsets), number), offsets, *self.describe(block, offsets)])
+    def records(self, number: int, block: Block, offsets: np.ndarray) -> Records:
+        numbers = np.full(len(offsets), number, np.min_scalar_type(number))
+        return [numbers, offsets.astype(np.uint32), *self.describe(block, offsets)]
 
 
 def grade_in_order(blocks: Blocks, sort: Sort) -> DataFrame:
@@ -76,27 +80,27 @@ def grade_in_order(blocks: Blocks, sort: Sort) -> DataFrame:
         for number, block in each_block(batches):
             own = sort.records(number, block, sort.select(block))
             cuts = [pack(part) for part in _cut(own, number, splitters.value, sort)]
-            yield pa.record_batch(
-                {"bucket": np.arange(len(cuts)), "block": [number] * len(cuts), "records": cuts}
-            )
+            buckets = np.arange(len(cuts), dtype=np.int32)
+            senders = np.full_like(buckets, number)
+            yield pa.record_batch({"bucket": buckets, "block": senders, "records": cuts})
 
     def grade(bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by("block")
-        records = np.hstack([unpack(part.as_py()) for part in bucket["records"]])
-        records = records.take(sort.order(records), axis=1)
+        records = _joined([unpack(part.as_py()) for part in bucket["records"]])
+        records = _taken(records, sort.order(records))
         grades = sort.grade(records)
         graded = np.flatnonzero(grades >= 0)
-        graded = graded[lexical_order([records[0][graded]])]
+        graded = graded[np.argsort(records[0][graded], kind="stable")]
         borders = records[0][graded].searchsorted(bucket["block"].to_numpy()[1:])
         answers = [pack([records[1][own], grades[own]]) for own in np.split(graded, borders)]
-        top = np.full(len(bucket), grades.max(initial=0))
+        top = np.full(len(bucket), grades.max(initial=0), np.int64)
         return pa.table(
             {"bucket": bucket["bucket"], "block": bucket["block"], "top": top, "grades": answers}
         )
 
-    cuts = blocks.rows.mapInArrow(cut, "bucket long, block long, records binary")
+    cuts = blocks.rows.mapInArrow(cut, "bucket int, block int, records binary")
     return blocks.spread(cuts, "bucket").applyInArrow(
-        grade, "bucket long, block long, top long, grades binary"
+        grade, "bucket int, block int, top long, grades binary"
     )
 
 
@@ -105,12 +109,12 @@ def gather_grades(answers: pa.Table, n_offsets: int) -> np.ndarray:
     gathered, base = np.zeros(n_offsets, np.int64), 1
     for answer in answers.sort_by("bucket").to_pylist():
         offsets, grades = unpack(answer["grades"])
-        gathered[offsets] = base + grades
+        gathered[offsets] = grades.astype(np.int64) + base
         base += answer["top"]
     return gathered
 
 
-def _splitters(blocks: Blocks, sort: Sort) -> np.ndarray:
+def _splitters(blocks: Blocks, sort: Sort) -> Records:
     """Records that cut the order into buckets as large as a block, from a sample of 32 for each."""
     share = min(1.0, _SAMPLES_PER_BUCKET / blocks.block_size)
 
@@ -121,19 +125,27 @@ def _splitters(blocks: Blocks, sort: Sort) -> np.ndarray:
             yield pa.record_batch({"records": [pack(sort.records(number, block, drawn))]})
 
     drawn = blocks.rows.mapInArrow(sample, "records binary").collect()
-    records = np.hstack([unpack(row.records) for row in drawn])
-    records = records[:, lexical_order(records[:2])]
-    return records[:, sort.order(records)[_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET]]
+    records = _joined([unpack(row.records) for row in drawn])
+    records = _taken(records, lexical_order(records[:2]))
+    return _taken(records, sort.order(records)[_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET])
 
 
-def _cut(own: np.ndarray, number: int, splitters: np.ndarray, sort: Sort) -> Iterator[np.ndarray]:
+def _cut(own: Records, number: int, splitters: Records, sort: Sort) -> Iterator[Records]:
     is_earlier = splitters[0] < number
-    records = np.hstack([splitters[:, is_earlier], own, splitters[:, ~is_earlier]])
+    records = _joined([_taken(splitters, is_earlier), own, _taken(splitters, ~is_earlier)])
     order = sort.order(records)
-    own_from = int(is_earlier.sum())
-    borders = np.flatnonzero((order < own_from) | (order >= own_from + own.shape[1])).tolist()
+    records, own_from = _taken(records, order), int(is_earlier.sum())
+    borders = np.flatnonzero((order < own_from) | (order >= own_from + len(own[0]))).tolist()
     for first, last in zip([0, *borders], [*borders, len(order)], strict=True):
-        yield records.take(order[first : last + 1], axis=1)
+        yield _taken(records, slice(first, last + 1))
+
+
+def _joined(parts: Sequence[Records]) -> Records:
+    return [np.concatenate(field) for field in zip(*parts, strict=True)]
+
+
+def _taken(records: Records, which: np.ndarray | slice) -> Records:
+    return [field[which] for field in records]
 
 
 def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
@@ -143,52 +155,25 @@ def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]
 
 
 def pack(arrays: Sequence[np.ndarray]) -> bytes:
-    """Compress integer arrays of one length. Bytes of like weight go side by side."""
+    """Compress equally long arrays of natural numbers. Bytes of like weight go side by side."""
     planes, widths = [], []
     for array in arrays:
-        values = np.ascontiguousarray(array, "<i8").view("<u8")
+        values = np.ascontiguousarray(array, array.dtype.newbyteorder("<"))
         widths.append(math.ceil(int(values.max(initial=1)).bit_length() / 8))
-        planes.append(values.view(np.uint8).reshape(-1, 8).T[: widths[-1]].copy())
-    return zstandard.compress(b"".join([bytes([len(widths), *widths]), *planes]), 1)
+        planes.append(values.view(np.uint8).reshape(-1, values.itemsize).T[: widths[-1]].copy())
+    return zstandard.compress(b"".join([bytes([len(widths), *widths]), *planes]), _FAST_LEVEL)
 
 
-def unpack(packed: bytes) -> np.ndarray:
-    """What ``pack`` was given, as the rows of a matrix."""
+def unpack(packed: bytes) -> list[np.ndarray]:
+    """What ``pack`` was given, each array in the narrowest unsigned type that holds it."""
     data = np.frombuffer(zstandard.decompress(packed), np.uint8)
     widths = data[1 : 1 + data[0]].tolist()
     planes = data[1 + len(widths) :].reshape(sum(widths), -1)
-    matrix = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
-    places = ((row, byte) for row, width in enumerate(widths) for byte in range(width))
-    for (row, byte), plane in zip(places, planes, strict=True):
-        matrix[row, :, byte] = plane
-    return matrix.view("<i8")[:, :, 0]
-
-
-def lexical_order(keys: Sequence[np.ndarray]) -> np.ndarray:
-    """The stable order by several integer keys, the first being the most significant.
-
-    This is ``np.lexsort``, several times faster: it sorts numbers that hold key bits and index.
-    """
-    indexes = order = np.arange(len(keys[0]))
-    index_bits = len(indexes).bit_length()
-    for digit in _digits(keys, 63 - index_bits) if len(indexes) else ():
-        numbers = (digit if order is indexes else digit[order]) << index_bits
-        numbers |= indexes
-        numbers.sort()
-        numbers &= (1 << index_bits) - 1
-        order = numbers if order is indexes else order[numbers]
-    return order
-
-
-def _digits(keys: Sequence[np.ndarray], room: int) -> Iterator[np.ndarray]:
-    """The bits of the keys in groups of ``room``, least significant first."""
-    digit, used = 0, 0
-    for key in keys[::-1]:
-        rest = key - key.min()
-        bits = int(rest.max()).bit_length()
-        while used + bits > room:
-            yield digit | (rest & (1 << room - used) - 1) << used
-            rest, bits = rest >> room - used, bits - (room - used)
-            digit, used = 0, 0
-        digit, used = digit | rest << used, used + bits
-    yield digit
+    arrays, next_plane = [], iter(planes)
+    for width in widths:
+        size = 1 << (width - 1).bit_length()
+        spelled = np.zeros((planes.shape[1], size), np.uint8)
+        for byte in range(width):
+            spelled[:, byte] = next(next_plane)
+        arrays.append(spelled.view(f"<u{size}").ravel())
+    return arrays

@@ -6,8 +6,9 @@ As in Kärkkäinen, Sanders and Burkhardt, "Linear Work Suffix Array Constructio
 2. Rank the sample suffixes by recursing on the strings of names, which are two thirds as long.
 3. Merge in the other suffixes: any two reach sample positions together within two symbols.
 
-Only the first ``length`` bytes of a suffix matter here, so the recursion ends once a name stands
-for that many. Each block recurses on its own string, while names and ranks hold across blocks.
+Only the first ``length`` bytes of a suffix matter here, so once a few names stand for that many,
+the recursion ends in a direct sort. Each block recurses on its own string, while names and ranks
+hold across blocks.
 """
 
 from __future__ import annotations
@@ -26,30 +27,36 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.substrings.blocks import (
     Block,
     Blocks,
+    Records,
     Sort,
     each_block,
     gather_grades,
     grade_in_order,
-    lexical_order,
     pack,
 )
+from tallyhouse.llm.substrings.keys import count_below, lexical_order
 from tallyhouse.session import ScratchTable, materialize
 
 # ``symbols`` packs two arrays: the symbols, from 1, and whether the suffix at each is wanted.
-_STRINGS = "block long, symbols binary"
+_STRINGS = "block int, symbols binary"
 _ALPHABET = 257
+_PASSAGE_ORDER = [("key", "ascending"), ("offset", "ascending")]
 
 # Suffixes with different first bytes cannot match, so the last and largest merge is done in parts.
 _MERGE_PASSES = 2
 
+# Suffixes that matter up to this many symbols are sorted by those, without further recursion.
+_DIRECT_SYMBOLS = 6
+
+_DIGESTS_AT_ONCE = 1 << 14
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 def repeated_windows(strings: DataFrame, length: int, min_block_size: int) -> DataFrame:
-    """Where, in the rows ``name`` and ``content``, the ``length`` bytes also start elsewhere.
+    """Where in some passages the next ``length`` bytes also start elsewhere.
 
-    Both columns are binary; names are distinct and contents at least ``length`` long. Returns
-    ``name`` with the ``start`` and exclusive ``end`` of the bytes in each run of such windows.
+    A passage is the ``content``, at least that long, at an ``offset`` of the text with a binary
+    ``key``. Returns ``key`` with the ``start`` and exclusive ``end`` of each run of such windows.
 
     A task holds about 200 bytes per symbol of a block. Blocks grow with the root of the input from
     ``min_block_size`` on, which bounds the splitters by an eighth of that root.
@@ -57,27 +64,27 @@ def repeated_windows(strings: DataFrame, length: int, min_block_size: int) -> Da
     n_bytes = strings.agg(F.sum(F.length("content"))).first()[0]
     if not n_bytes:
         no_span = F.lit(0).cast("long")
-        return materialize(strings.select("name", no_span.alias("start"), no_span.alias("end")))
+        return materialize(strings.select("key", no_span.alias("start"), no_span.alias("end")))
     text = Blocks(strings, n_bytes, max(min_block_size, 8 * math.isqrt(n_bytes)))
-    number = F.pmod(F.xxhash64("name"), F.lit(math.ceil(n_bytes / text.block_size)))
-    dealt = strings.withColumn("block", number)
+    number = F.pmod(F.xxhash64("key", "offset"), F.lit(math.ceil(n_bytes / text.block_size)))
+    dealt = strings.withColumn("block", number.cast("int"))
 
     def join_up(members: pa.Table) -> pa.Table:
-        contents = members.sort_by("name")["content"].to_pylist()
-        symbols = np.frombuffer(b"".join(contents), np.uint8).astype(np.int64) + 1
+        contents = members.sort_by(_PASSAGE_ORDER)["content"].to_pylist()
+        symbols = np.frombuffer(b"".join(contents), np.uint8).astype(np.uint16) + 1
         sizes = [len(content) for content in contents]
         has_window = np.cumsum(sizes).repeat(sizes) - np.arange(len(symbols)) >= length
         return pa.table({"block": members["block"][:1], "symbols": [pack([symbols, has_window])]})
 
     def locate(members: pa.Table, answers: pa.Table) -> pa.Table:
-        members = members.sort_by("name")
+        members = members.sort_by(_PASSAGE_ORDER)
         begins = np.append(0, np.cumsum(members["size"]))
         offsets = np.flatnonzero(gather_grades(answers, begins[-1]))
         owners = begins.searchsorted(offsets, "right") - 1
         firsts = np.flatnonzero(np.diff(offsets + owners, prepend=-2) > 1)
-        start = offsets[firsts] - begins[owners[firsts]]
+        start = offsets[firsts] + (members["offset"].to_numpy() - begins[:-1])[owners[firsts]]
         end = start + np.diff(firsts, append=len(offsets)) + length - 1
-        return pa.table({"name": members["name"].take(owners[firsts]), "start": start, "end": end})
+        return pa.table({"key": members["key"].take(owners[firsts]), "start": start, "end": end})
 
     with ExitStack() as scratch:
 
@@ -91,20 +98,23 @@ def repeated_windows(strings: DataFrame, length: int, min_block_size: int) -> Da
             for part in range(_MERGE_PASSES)
         ]
         answers = text.spread(functools.reduce(DataFrame.union, passes), "block")
-        members = dealt.select("block", "name", F.length("content").alias("size"))
+        members = dealt.select("block", "key", "offset", F.length("content").alias("size"))
         both = text.spread(members, "block").cogroup(answers)
-        return materialize(both.applyInArrow(locate, "name binary, start long, end long"))
+        return materialize(both.applyInArrow(locate, "key binary, start long, end long"))
 
 
 def rank_samples(level: Blocks, length: int, symbol_bytes: int = 1) -> ScratchTable:
     """The blocks with ``ranks``, which order their sample suffixes by ``length`` bytes or more."""
-    with ScratchTable(_name_triples(level, symbol_bytes)) as names:
-        if 3 * symbol_bytes >= length:
-            return ScratchTable(level.rows.join(names.toDF("block", "ranks"), "block"))
-        deeper = replace(level, rows=names, n_symbols=level.n_symbols * 2 // 3)
-        ranked = rank_samples(deeper, length, 3 * symbol_bytes)
-    with ranked as rows:
-        merged = ScratchTable(grade_in_order(replace(deeper, rows=rows), _MERGE))
+    n_symbols = math.ceil(length / (3 * symbol_bytes))
+    strings = ScratchTable(_name_triples(level, symbol_bytes))
+    deeper = replace(level, rows=strings.rows, n_symbols=level.n_symbols * 2 // 3)
+    if n_symbols <= _DIRECT_SYMBOLS:
+        sort = _direct_sort(n_symbols)
+    else:
+        with strings:
+            sort, strings = _MERGE, rank_samples(deeper, length, 3 * symbol_bytes)
+    with strings as rows:
+        merged = ScratchTable(grade_in_order(replace(deeper, rows=rows), sort))
 
     def attach(own: pa.Table, answers: pa.Table) -> pa.Table:
         ((_, block),) = each_block(own.to_batches())
@@ -121,7 +131,7 @@ def _name_triples(level: Blocks, symbol_bytes: int) -> DataFrame:
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in each_block(batches):
-            a, b, c = _triples(block, _all_samples(block))
+            a, b, c = (symbol.astype(np.uint32) for symbol in _triples(block, _all_samples(block)))
             yield _string_of_names(number, block, (a * _ALPHABET + b) * _ALPHABET + c + 1)
 
     def collect(own: pa.Table, answers: pa.Table) -> pa.Table:
@@ -139,12 +149,12 @@ def _string_of_names(number: int, block: Block, names: np.ndarray) -> pa.RecordB
     wanted = np.zeros(len(names), bool)
     for samples in _next_samples(block, _wanted(block)):
         wanted[samples] = True
-    return pa.record_batch({"block": [number], "symbols": [pack([names, wanted])]})
+    return pa.record_batch({"block": np.int32([number]), "symbols": [pack([names, wanted])]})
 
 
 def _half(block: Block) -> int:
     """The samples per residue. The last lies past the end, and so closes its half."""
-    return block["symbols"].shape[1] // 3 + 2
+    return len(block["symbols"][0]) // 3 + 2
 
 
 def _all_samples(block: Block) -> np.ndarray:
@@ -156,7 +166,7 @@ def _wanted(block: Block) -> np.ndarray:
 
 
 def _padded(block: Block) -> np.ndarray:
-    return np.append(block["symbols"][0], np.zeros(8, np.int64))
+    return np.pad(block["symbols"][0], (0, 8))
 
 
 def _triples(block: Block, samples: np.ndarray) -> list[np.ndarray]:
@@ -167,14 +177,17 @@ def _triples(block: Block, samples: np.ndarray) -> list[np.ndarray]:
 
 def _next_samples(block: Block, offsets: np.ndarray) -> list[np.ndarray]:
     """Where the first two samples at or after each offset lie in the string of names."""
-    passed = 2 * offsets // 3
-    return [(nth >> 1) + (nth & 1) * _half(block) for nth in (passed, passed + 1)]
+    in_text_order = _all_samples(block).reshape(2, -1).T.ravel()
+    passed = 2 * offsets.astype(np.uint32) // 3
+    return [in_text_order[passed], in_text_order[1:][passed]]
 
 
-def _count_changes(records: np.ndarray) -> np.ndarray:
-    is_new = np.zeros(records.shape[1], bool)
-    is_new[1:] = (records[2:, 1:] != records[2:, :-1]).any(axis=0)
-    return np.cumsum(is_new)
+def _differs(fields: Records) -> np.ndarray:
+    """Whether each record differs from the one before it."""
+    differs = np.zeros(len(fields[0]), bool)
+    for field in fields:
+        differs[1:] |= field[1:] != field[:-1]
+    return differs
 
 
 def _suffix_keys(block: Block, offsets: np.ndarray) -> list[np.ndarray]:
@@ -183,22 +196,47 @@ def _suffix_keys(block: Block, offsets: np.ndarray) -> list[np.ndarray]:
     return [symbols[offsets], symbols[1:][offsets], ranks[near], ranks[far]]
 
 
-def _suffix_order(records: np.ndarray) -> np.ndarray:
-    """Each two residues have a key in common. A suffix's place adds up from two such orders."""
+def _suffix_order(records: Records) -> np.ndarray:
+    """Samples by their rank and the others by symbol and next rank, merged."""
     _, offsets, first, second, near, far = records[:6]
     residues = (offsets % 3).astype(np.int8)
-    with_next_residue = [first, np.where(residues == 0, near, far)], [near], [first, second, far]
-    places = np.zeros(len(offsets), np.int64)
-    for own, keys in enumerate(with_next_residue):
-        pair = np.flatnonzero(residues != (own + 2) % 3)
-        pair = pair[lexical_order([key[pair] for key in keys])]
-        is_own = residues[pair] == own
-        places[pair] += np.where(is_own, np.arange(len(pair)), np.cumsum(is_own))
-    return lexical_order([places])
+    samples, others = np.flatnonzero(residues != 0), np.flatnonzero(residues == 0)
+    samples = samples[lexical_order([near[samples]])]
+    others = others[lexical_order([first[others], near[others]])]
+
+    # Another suffix and a sample are both at samples after one symbol, or else after two.
+    is_one = residues[samples] == 1
+    ones, twos, leading = samples.compress(is_one), samples.compress(~is_one), first[others]
+    n_ones = count_below([first[ones], far[ones]], [leading, near[others]])
+    n_twos = count_below(
+        [first[twos], second[twos], far[twos]], [leading, second[others], far[others]]
+    )
+    # Suffixes that agree as far as they matter may compare either way, but must not cross.
+    places = np.maximum.accumulate(n_ones + n_twos) + np.arange(len(others))
+    order = np.full(len(offsets), -1)
+    order[places] = others
+    order[np.flatnonzero(order < 0)] = samples
+    return order
+
+
+def _by_values(records: Records) -> np.ndarray:
+    return lexical_order(records[2:])
+
+
+def _places(records: Records) -> np.ndarray:
+    return np.arange(len(records[0]), dtype=np.int32)
 
 
-_NAMING = Sort(_all_samples, _triples, lambda records: lexical_order(records[2:]), _count_changes)
-_MERGE = Sort(_wanted, _suffix_keys, _suffix_order, lambda records: np.arange(records.shape[1]))
+_NAMING = Sort(_all_samples, _triples, _by_values, lambda records: np.cumsum(_differs(records[2:])))
+_MERGE = Sort(_wanted, _suffix_keys, _suffix_order, _places)
+
+
+def _direct_sort(n_symbols: int) -> Sort:
+    def describe(block: Block, offsets: np.ndarray) -> list[np.ndarray]:
+        symbols = _padded(block)
+        return [symbols[shift:][offsets] for shift in range(n_symbols)]
+
+    return Sort(_wanted, describe, _by_values, _places)
 
 
 def _neighbour_check(length: int, part: int) -> Sort:
@@ -212,11 +250,10 @@ def _neighbour_check(length: int, part: int) -> Sort:
         digests = _prefix_digests(block["symbols"][0], offsets, length)
         return [*_suffix_keys(block, offsets), digests]
 
-    def grade(records: np.ndarray) -> np.ndarray:
-        is_other_place = (records[:2, 1:] != records[:2, :-1]).any(axis=0)
-        matches = np.flatnonzero(is_other_place & (records[-1, 1:] == records[-1, :-1]))
-        grades = np.full(records.shape[1], -1)
-        grades[matches] = grades[matches + 1] = 0
+    def grade(records: Records) -> np.ndarray:
+        matches = np.flatnonzero(_differs(records[:2]) & ~_differs(records[-1:]))
+        grades = np.full(len(records[0]), -1, np.int8)
+        grades[matches] = grades[matches - 1] = 0
         return grades
 
     return Sort(select, describe, _suffix_order, grade)
@@ -230,6 +267,14 @@ def _prefix_digests(symbols: np.ndarray, offsets: np.ndarray, length: int) -> np
     if len(offsets) * length < len(symbols):
         symbols = symbols[offsets[:, None] + np.arange(length)].ravel()
         offsets = np.arange(len(offsets)) * length
+    pieces = [
+        _window_digests(symbols[start : start + _DIGESTS_AT_ONCE + length - 1], length)
+        for start in range(0, len(symbols) + 1, _DIGESTS_AT_ONCE)
+    ]
+    return np.concatenate(pieces)[offsets]
+
+
+def _window_digests(symbols: np.ndarray, length: int) -> np.ndarray:
     digests, covered = symbols.astype(np.uint64), 1
     while covered < length:
         step = min(covered, length - covered)
@@ -238,4 +283,4 @@ def _prefix_digests(symbols: np.ndarray, offsets: np.ndarray, length: int) -> np
         mixed *= _MULTIPLIERS[1] + np.uint64(2 * covered)
         mixed += digests[step:]
         digests, covered = mixed, covered + step
-    return digests[offsets].view(np.int64)
+    return digests

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import let, merge_spans, or_empty, outside, row_key, unused_name
+from tallyhouse.llm.columns import let, merge_spans, or_empty, outside, unused_name
 from tallyhouse.llm.substrings.difference_cover import repeated_windows
 from tallyhouse.llm.substrings.screening import suspect_passages
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import hot_keys_among, salted_join
 from tallyhouse.session import ScratchTable, materialize, releasing_shuffles
 
 _SPANS = "array<struct<start: int, end: int>>"
@@ -34,31 +34,27 @@ def remove_repeated_strings(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    key, content = row_key(id_column, text), or_empty(text).cast("binary")
+    content = or_empty(text).cast("binary")
+    key, digest = unused_name(docs, "key"), F.unhex(F.sha2(content, 256))
+    copies = docs.groupBy(digest.alias("key")).agg(
+        F.first(content).alias("content"), F.count("*").alias("n")
+    )
     with releasing_shuffles(docs.sparkSession):
-        texts = docs.select(key.alias("key"), content.alias("content"))
-        removed = _repeated_spans(texts, min_bytes, block_size)
-    name = unused_name(docs, "key")
-    keyed = docs.drop("removed_spans").withColumn(name, key)
-    marked = keyed.join(removed.toDF(name, "removed_spans"), name, "left").drop(name)
+        # Copies of a whole text are sorted once. They go in full, if they are long enough.
+        with ScratchTable(copies) as texts:
+            much_copied = hot_keys_among(texts.withColumnRenamed("key", key), [key], F.col("n"))
+            size = F.length("content")
+            copied = texts.where((F.col("n") > 1) & (size >= min_bytes))
+            in_full = materialize(copied.select("key", F.lit(0).alias("start"), size.alias("end")))
+            suspects = suspect_passages(texts, min_bytes)
+        with suspects as passages:
+            runs = repeated_windows(passages, min_bytes, block_size).union(in_full)
+        merged = merge_spans(F.collect_list(F.struct("start", "end"))).cast(_SPANS)
+        removed = materialize(runs.groupBy("key").agg(merged).toDF(key, "removed_spans"))
+
+    keyed = docs.drop("removed_spans").withColumn(key, digest)
+    marked = salted_join(keyed, removed, [key], "left", row_id=id_column, hot=much_copied).drop(key)
     spans = F.coalesce("removed_spans", F.array().cast(_SPANS))
     # Casting between bytes and text neither checks nor changes the bytes.
     kept = let(spans, lambda runs: F.array_join(outside(content, runs).cast("array<string>"), ""))
     return marked.withColumns({"removed_spans": spans, "kept_bytes": kept.cast("binary")})
-
-
-def _repeated_spans(texts: DataFrame, length: int, block_size: int) -> DataFrame:
-    """Per ``key`` with any, the merged spans. Identical passages are sorted only once."""
-    with suspect_passages(texts, length) as passages:
-        named = passages.withColumn("name", F.unhex(F.sha2("content", 256)))
-        places = materialize(named.drop("content"))
-        counted = ScratchTable(
-            named.groupBy("name").agg(F.first("content").alias("content"), F.count("*").alias("n"))
-        )
-    with counted as distinct:
-        in_part = repeated_windows(distinct.drop("n"), length, block_size)
-        in_full = distinct.where(F.col("n") > 1).select("name", F.lit(0), F.length("content"))
-        placed = salted_join(places, in_part.union(in_full), ["name"], row_id="key")
-        span = F.struct(*((F.col("offset") + F.col(at)).alias(at) for at in ("start", "end")))
-        spans = merge_spans(F.collect_set(span)).cast(_SPANS)
-        return materialize(placed.groupBy("key").agg(spans.alias("spans")))

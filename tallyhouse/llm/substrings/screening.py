@@ -1,9 +1,9 @@
 """Setting aside the text that provably holds no repeated window, before suffixes are sorted.
 
-Each window picks one half-length string inside it, its *anchor*, by content alone: the winnowing of
-Schleimer et al. (2003). Equal windows pick equal anchors, so a window whose anchor was picked in
-one place only cannot repeat. Nothing that repeats is ever set aside, and nothing is decided here:
-a collision of hashes merely keeps more text.
+Each window picks a string of two thirds its length inside it, its *anchor*, by content alone: the
+winnowing of Schleimer et al. (2003). Equal windows pick equal anchors, so a window whose anchor was
+picked in one place only cannot repeat. Nothing that repeats is ever set aside, and nothing is
+decided here: a collision of hashes merely keeps more text.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
 
 def suspect_passages(texts: DataFrame, length: int) -> ScratchTable:
-    """From ``key`` and binary ``content``, the passages that may repeat: also their ``offset``.
+    """From distinct ``key`` and binary ``content``, what may repeat, with its ``offset``.
 
     Every repeated window of ``length`` bytes lies in exactly one passage of its row.
     """
@@ -65,7 +65,7 @@ def suspect_passages(texts: DataFrame, length: int) -> ScratchTable:
 
 def _stretches(content: bytes, length: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with equal anchors: the hash, the run's span and the places picked in it."""
-    anchor_bytes = (length + 1) // 2
+    anchor_bytes = length - length // 3
     n_choices, n_places = length - anchor_bytes + 1, len(content) - anchor_bytes + 1
     heads = np.ndarray(n_places, "<u8", content + bytes(7), strides=1)
     heads = heads << np.uint64(8 * max(0, 8 - anchor_bytes))

@@ -4,21 +4,16 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.substrings.blocks import (
-    Blocks,
-    Sort,
-    grade_in_order,
-    lexical_order,
-    pack,
-    unpack,
-)
+from tallyhouse.llm.substrings.blocks import Blocks, Sort, grade_in_order, pack, unpack
 from tallyhouse.llm.substrings.difference_cover import rank_samples
+from tallyhouse.llm.substrings.keys import count_below, lexical_order
 from tallyhouse.llm.substrings.removal import remove_repeated_strings
 from tests.helpers import frame, rows, sorted_rows
 from tests.llm.corpus import cluttered, documents, prose, sha256, stored
@@ -44,8 +39,8 @@ def assert_like_brute_force(spark, texts, length, block_size):
 
 
 def blocks_of(spark, strings, block_size):
-    packed = [(i, pack([np.array(s), np.ones(len(s))])) for i, s in enumerate(strings)]
-    table = frame(spark, packed, "block long, symbols binary")
+    packed = [(i, pack([np.array(s), np.ones(len(s), bool)])) for i, s in enumerate(strings)]
+    table = frame(spark, packed, "block int, symbols binary")
     return Blocks(table, sum(map(len, strings)), block_size)
 
 
@@ -66,6 +61,15 @@ def test_random_texts_over_many_blocks(spark, length, alphabet):
     assert_like_brute_force(spark, [*texts, "xyz"], length, block_size=1)
 
 
+@pytest.mark.parametrize("length", [19, 60])
+def test_mutated_copies_of_periodic_text_over_many_blocks(spark, length):
+    rng = random.Random(length)
+    source = "".join(rng.choices(["ab", "aab", "a" * 30, "b"], k=60))
+    cuts = (source[rng.randrange(300) :][: rng.randrange(200)] for _ in range(120))
+    texts = ["".join(rng.choice("xyz") if rng.random() < 0.02 else c for c in cut) for cut in cuts]
+    assert_like_brute_force(spark, texts, length, block_size=1)
+
+
 def test_borders_of_the_rule_and_odd_texts(stressed):
     exact, short, halves = prose(1, 200)[:100], prose(2, 200)[:99], prose(3, 200)[:100]
     long = prose(4, 25_000)
@@ -107,10 +111,10 @@ def test_sample_suffixes_are_ranked_across_blocks(spark):
 
 def test_equal_records_spread_over_buckets(spark):
     all_equal = Sort(
-        select=lambda block: np.arange(block["symbols"].shape[1]),
+        select=lambda block: np.arange(len(block["symbols"][0])),
         describe=lambda block, offsets: [block["symbols"][0][offsets]],
         order=lambda records: np.argsort(records[2], kind="stable"),
-        grade=lambda records: np.arange(records.shape[1]),
+        grade=lambda records: np.arange(len(records[0])),
     )
     answers = grade_in_order(blocks_of(spark, [[7] * 200] * 20, 200), all_equal)
     assert max(top for (top,) in rows(answers, "top")) < 3 * 200 + 2 * 20
@@ -120,5 +124,9 @@ def test_packing_and_ordering_of_wide_numbers():
     rng = np.random.default_rng(0)
     keys = np.stack([rng.choice(rng.integers(0, 2**bits, 4), 500) for bits in (62, 1, 40, 30, 55)])
     assert lexical_order(keys).tolist() == np.lexsort(keys[::-1]).tolist()
-    assert (unpack(pack(-keys)) == -keys).all()
-    assert unpack(pack(keys[:, :0])).shape == (5, 0)
+    ordered = keys[:, lexical_order(keys[:, :200])]
+    expected = [bisect_left(ordered.T.tolist(), record) for record in keys.T.tolist()]
+    assert count_below(ordered, keys).tolist() == expected
+    assert count_below(keys[:, :0], keys).tolist() == [0] * 500
+    assert [array.tolist() for array in unpack(pack(keys))] == keys.tolist()
+    assert [array.tolist() for array in unpack(pack(keys[:, :0]))] == [[]] * 5
