@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import (
     HotKeys,
-    find_hot_keys,
-    hot_group_rows,
+    outsized_keys_among,
+    outsized_rows,
     with_group_aggregates,
 )
 from tallyhouse.session import ScratchTable, materialize
@@ -46,10 +46,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         downward = table.rows
         both_ways = downward.union(downward.select("neighbour", "node"))
-        n_unsettled, n_hubs = _take_stock(both_ways)
+        nodes, degree = _describe_nodes(both_ways), F.col("degree")
+        # Such a node is neither the leaf nor the centre of a star.
+        unsettled = F.count_if(F.col("points_down") & (degree > 1))
+        n_unsettled, total, most = nodes.agg(unsettled, F.sum(degree), F.max(degree)).first()
         if n_unsettled == 0:
             break
-        hubs = find_hot_keys(both_ways, ["node"]) if n_hubs else _NO_HUBS
+        has_hubs = most >= outsized_rows(edges.sparkSession, total)
+        hubs = outsized_keys_among(nodes, ["node"], degree) if has_hubs else _NO_HUBS
         with table:
             table = ScratchTable(_small_star(_large_star(both_ways, hubs), hubs).distinct())
     leaves = downward.select("node", F.col("neighbour").alias("root"))
@@ -57,15 +61,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return leaves.unionByName(centres)
 
 
-def _take_stock(both_ways: DataFrame) -> tuple[int, int]:
-    """Count the nodes that are neither leaf nor centre of a star, and those with hot degrees."""
-    nodes = both_ways.groupBy("node").agg(
+def _describe_nodes(both_ways: DataFrame) -> DataFrame:
+    return both_ways.groupBy("node").agg(
         F.count("*").alias("degree"),
         F.bool_or(F.col("neighbour") < F.col("node")).alias("points_down"),
     )
-    unsettled = F.col("points_down") & (F.col("degree") > 1)
-    is_hub = F.col("degree") >= hot_group_rows(both_ways.sparkSession)
-    return nodes.agg(F.count_if(unsettled), F.count_if(is_hub)).first()
 
 
 def _with_smallest_neighbour(edges: DataFrame, hubs: HotKeys | None = None) -> DataFrame:

@@ -6,7 +6,6 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +19,9 @@ _DEFAULT_HOT_GROUP_ROWS = 250_000
 # How many rows of a just-hot group the probe expects to see; 100 gives a 10% standard error.
 _SIGHTINGS = 100
 
+# A group smaller than this is not worth splitting, whatever its share.
+_FEW_ROWS = 100
+
 _SALT = "_salt"
 # The tasks over which a key that is only just hot is dealt.
 _LEAST_SALTS = 8
@@ -34,7 +36,8 @@ class HotKeys:
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...] = ()
-    sizes: tuple[float, ...] = ()
+    # The size of each, as a multiple of the size from which a key counted as hot.
+    loads: tuple[float, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -47,9 +50,8 @@ class HotKeys:
     def n_salts(self, spark: SparkSession) -> Column:
         """Over how many tasks to deal a row's key: 1 unless it is hot, then by its size."""
         most, tiers = shuffle_partitions(spark), defaultdict(list)
-        for key, size in zip_longest(self.hashes, self.sizes, fillvalue=math.inf):
-            wanted = min(most, _LEAST_SALTS * size / hot_group_rows(spark))
-            tiers[min(most, 2 ** math.ceil(math.log2(wanted)))].append(key)
+        for key, load in zip(self.hashes, self.loads, strict=True):
+            tiers[min(most, _LEAST_SALTS << math.ceil(math.log2(load)))].append(key)
         own = F.xxhash64(*self.keys)
         return F.coalesce(*(F.when(own.isin(keys), n) for n, keys in tiers.items()), F.lit(1))
 
@@ -72,12 +74,26 @@ def hot_keys_among(groups: DataFrame, keys: Sequence[str], n_rows: Column) -> Ho
     At most one key per shuffle partition comes back. That loses nothing: a key ranked lower
     holds fewer rows than an average partition does.
     """
-    spark = groups.sparkSession
+    return _keys_from(groups, keys, n_rows, hot_group_rows(groups.sparkSession))
+
+
+def outsized_keys_among(groups: DataFrame, keys: Sequence[str], n_rows: Column) -> HotKeys:
+    """Like ``hot_keys_among``, but also the keys that alone hold an average task's share."""
+    total = groups.agg(F.sum(n_rows)).first()[0] or 0
+    return _keys_from(groups, keys, n_rows, outsized_rows(groups.sparkSession, total))
+
+
+def outsized_rows(spark: SparkSession, total: int) -> float:
+    """The size from which a group is hot, or outsized among ``total`` rows."""
+    return min(hot_group_rows(spark), max(_FEW_ROWS, total / shuffle_partitions(spark)))
+
+
+def _keys_from(groups: DataFrame, keys: Sequence[str], n_rows: Column, least: float) -> HotKeys:
     heaviest = (
-        groups.select(F.xxhash64(*keys).alias("hash"), n_rows.alias("n_rows"))
-        .where(F.col("n_rows") >= hot_group_rows(spark))
-        .orderBy(F.desc("n_rows"))
-        .take(shuffle_partitions(spark))
+        groups.where(n_rows >= least)
+        .select(F.xxhash64(*keys), (n_rows / least).alias("load"))
+        .orderBy(F.desc("load"))
+        .take(shuffle_partitions(groups.sparkSession))
     )
     return HotKeys(tuple(keys), *zip(*heaviest, strict=True))
 
