@@ -7,7 +7,7 @@ learned from a whole corpus. All of it runs as native Spark expressions, and no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -139,9 +139,7 @@ def _measures(text: Column, reference: Column, limits: QualityLimits) -> Column:
         n_words, n_chars = F.size(tokens).cast("long"), _total(classes)
         count_of = {name: classes[i] for i, name in enumerate(_CLASSES)}
         char_distance = jensen_shannon(_shares(classes), reference.class_shares)
-        common = F.transform(
-            reference.common_words, lambda word: n_words - F.size(F.array_remove(tokens, word))
-        )
+        common = _occurrences(reference.common_words, tokens).cast("array<long>")
         word_shares = _shares(_with_remainder(common, n_words))
         word_distance = jensen_shannon(word_shares, reference.word_shares)
         return F.struct(
@@ -206,42 +204,67 @@ def _class_counts(text: Column, patterns: Sequence[str] = tuple(_CLASSES.values(
     )
 
 
+def _occurrences(wanted: Column, tokens: Column) -> Column:
+    """How often each wanted word is among the tokens. Searching one text beats comparing each."""
+
+    def short_tokens(longest: Column) -> Column:
+        short = F.filter(tokens, lambda token: F.octet_length(token) <= longest)
+        return _spaced(F.array_join(short, "  "))
+
+    def count(word: Column, listed: Column) -> Column:
+        removed = F.octet_length(listed) - F.octet_length(F.replace(listed, _spaced(word)))
+        return removed / (F.octet_length(word) + 2)
+
+    listing = let(F.array_max(F.transform(wanted, F.octet_length)), short_tokens)
+    return let(listing, lambda listed: F.transform(wanted, lambda word: count(word, listed)))
+
+
+def _spaced(text: Column) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))
+
+
 def _n_duplicate_lines(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept)))
 
 
 def _n_repeat_words(tokens: Column) -> Column:
-    """Hashes clear most texts of repeats at once; the others are settled on the words."""
+    """Hashes narrow the windows down to those that may repeat; their words then settle it."""
     n_windows = F.size(tokens) - (_WINDOW_WORDS - 1)
 
     def doubled(grams: Column, span: int) -> Column:
         return let(grams, lambda g: F.zip_with(g, F.slice(g, span + 1, F.size(g)), _pair_hash))
 
-    hashes = F.slice(doubled(doubled(doubled(tokens, 1), 2), 4), 1, n_windows)
-    windows = F.transform(
-        F.sequence(F.lit(0), n_windows - 1),
-        lambda start: F.struct(
-            F.concat_ws(" ", *(tokens[start + i] for i in range(_WINDOW_WORDS))).alias("words"),
-            start.alias("start"),
-        ),
-    )
-    return (
-        F.when(n_windows < 2, 0)
-        .when(F.size(F.array_distinct(hashes)) == n_windows, 0)
-        .otherwise(let(let(F.sort_array(windows), _repeated_starts), _n_covered))
-    )
+    def spelled(start: Column) -> Column:
+        window = F.concat_ws(" ", *(tokens[start + i] for i in range(_WINDOW_WORDS)))
+        return F.struct(window.alias("words"), start.alias("start"))
+
+    def settled(hashes: Column) -> Column:
+        # Half a hash and a position fit into one number, which sorts far faster than a struct.
+        tagged = F.transform(hashes, lambda value, start: F.shiftleft(value, 32) + start)
+        suspects = _with_twin(tagged, lambda tag: F.shiftright(tag, 32))
+        windows = F.transform(suspects, lambda tag: spelled(tag.bitwiseAND(2**32 - 1).cast("int")))
+        starts = F.sort_array(_with_twin(windows, lambda window: window.words).start)
+        all_differ = F.size(F.array_distinct(hashes)) == n_windows
+        return F.when(all_differ, 0).otherwise(let(starts, _n_covered))
+
+    hashed = F.slice(doubled(doubled(doubled(tokens, 1), 2), 4), 1, n_windows)
+    return F.when(n_windows < 2, 0).otherwise(let(hashed, settled))
 
 
 def _pair_hash(left: Column, right: Column) -> Column:
     return F.xxhash64(left, right)
 
 
-def _repeated_starts(ordered: Column) -> Column:
-    def has_twin(window: Column, i: Column) -> Column:
-        return window.words.isin(F.get(ordered, i - 1).words, F.get(ordered, i + 1).words)
+def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose ``key``, by which they must sort, is that of another value too."""
+
+    def twins(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda own, i: key(own).isin([key(F.get(ordered, i + d)) for d in (-1, 1)])
+        )
 
-    return F.sort_array(F.filter(ordered, has_twin).start)
+    return let(F.sort_array(values), twins)
 
 
 def _n_covered(starts: Column) -> Column:
