@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
-from itertools import batched, groupby
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, groupby
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm import chat, classifier, mixing, quality_rules, search, secrets, simhash
-from tallyhouse.llm.batches import each_row
+from tallyhouse.llm.batches import each_row, map_values
 from tallyhouse.llm.columns import or_empty
 from tallyhouse.llm.html.classifier import fit_block_model
 from tallyhouse.llm.html.extraction import extract_main_text
@@ -25,6 +26,10 @@ from tallyhouse.session import output_folder, prepare
 
 STANDARD_MIX = mixing.Recipe(weights=(3, 1, 2), volume=1.5, max_repeats=2)
 
+_READ_BACK = """struct<
+    conv_id: long, n_turns: long, turns_sha256: string,
+    loss_chars: long, loss_sha256: string, formatted_chars: long>"""
+
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
     SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS v
@@ -144,37 +149,44 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), STANDARD_MIX)
 
 
-def chat_round_trips(turns: DataFrame) -> DataFrame:
+def chat_round_trips(turns: DataFrame, part_turns: int = 64) -> DataFrame:
     """Format conversations, and digest the turns and the loss text that the output reads back as.
 
-    A digest must see a conversation's parts in order, so they stream through it one at a time.
+    A conversation of one part is read back where it was formatted. The parts of a longer one must
+    meet the digest in order, so they are shuffled and streamed through it one at a time.
     """
-    template = chat.BracketTemplate()
-    schema = StructType.fromDDL(
-        "conv_id long, n_turns long, turns_sha256 string, "
-        "loss_chars long, loss_sha256 string, formatted_chars long"
+    schema = to_arrow_schema(StructType.fromDDL(_READ_BACK))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def results() -> Iterator[dict]:
+            for _, rows in groupby(each_row(batches), itemgetter("conv_id")):
+                first = next(rows)
+                yield first["done"] or _read_back(map(itemgetter("open"), chain([first], rows)))
+
+        for rows in batched(results(), 1024):
+            yield pa.RecordBatch.from_pylist(list(rows), schema)
+
+    is_whole = (F.col("part") == 0) & (F.size("turns") < part_turns)
+    output = F.struct("conv_id", "text", "loss_spans")
+    done = map_values(F.when(is_whole, output), lambda one: one and _read_back([one]), _READ_BACK)
+    parts = chat.format_conversations(turns, chat.BracketTemplate(), part_turns=part_turns).select(
+        "conv_id", "part", done.alias("done"), F.when(~is_whole, output).alias("open")
     )
-
-    def digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
-        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for part in parts:
-            formatted_chars += len(part["text"])
-            for role, text in template.parse(part["text"]):
-                of_turns.update(f"{role}\n{text}\n".encode())
-                n_turns += 1
-            for span in part["loss_spans"]:
-                learned = template.unescape(part["text"][span["start"] : span["end"]])
-                of_loss.update(learned.encode())
-                loss_chars += len(learned)
-        values = conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest()
-        return dict(zip(schema.names, (*values, formatted_chars), strict=True))
-
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(each_row(batches), lambda part: part["conv_id"])
-        for rows in batched((digest(*conversation) for conversation in conversations), 1024):
-            yield pa.RecordBatch.from_pylist(list(rows), to_arrow_schema(schema))
-
-    parts = chat.format_conversations(turns, template)
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.select("conv_id", "text", "loss_spans").mapInArrow(read_back, schema)
+    return in_order.mapInArrow(finish, _READ_BACK)
+
+
+def _read_back(parts: Iterable[dict]) -> dict:
+    template, of_turns, of_loss = chat.BracketTemplate(), hashlib.sha256(), hashlib.sha256()
+    found = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars"], 0)
+    for part in parts:
+        found["conv_id"] = part["conv_id"]
+        found["formatted_chars"] += len(part["text"])
+        for role, text in template.parse(part["text"]):
+            of_turns.update(f"{role}\n{text}\n".encode())
+            found["n_turns"] += 1
+        for span in part["loss_spans"]:
+            learned = template.unescape(part["text"][span["start"] : span["end"]])
+            of_loss.update(learned.encode())
+            found["loss_chars"] += len(learned)
+    return found | {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
