@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import or_empty, row_key, uniform, unused_name, words
 from tallyhouse.operators.ordered import row_number, running_sum, scan_in_order
-from tallyhouse.operators.skew import HotKeys
-from tallyhouse.session import materialize, shuffle_partitions
+from tallyhouse.operators.skew import outsized_keys_among
+from tallyhouse.session import materialize
 
 # Decimal sums are exact, so no boundary moves with the way in which rows are spread over tasks.
 _COPIES = "decimal(26, 15)"
@@ -103,7 +103,7 @@ def _draw(docs: DataFrame, recipe: Recipe, id_column: str, text: str, source: st
         ["size", F.xxhash64("key", F.lit(recipe.seed)), "key"],
         {"reached": running_sum(F.col("expected"))},
         lookup=targets.select("source", "source_size", "target", expected.alias("expected")),
-        hot=_largest(sources),
+        hot=outsized_keys_among(sources, ["source"], F.col("n")),
     )
     offset = uniform("source", F.lit(recipe.seed)).cast(_COPIES)
     end = F.col("reached").cast(_POSITION) + offset
@@ -111,13 +111,6 @@ def _draw(docs: DataFrame, recipe: Recipe, id_column: str, text: str, source: st
     return laid_out.withColumn("copies", n_crossed.cast("long"))
 
 
-def _largest(sources: DataFrame) -> HotKeys:
-    """The sources to sum in slices. Any other holds fewer rows than an average task."""
-    leaders = sources.orderBy(F.desc("n")).select(F.xxhash64("source"))
-    hashes = leaders.take(shuffle_partitions(sources.sparkSession))
-    return HotKeys(("source",), tuple(row[0] for row in hashes))
-
-
 def _with_weights(
     sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]
 ) -> DataFrame:

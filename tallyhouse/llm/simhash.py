@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import map_values
 from tallyhouse.llm.columns import or_empty, row_key, unused_name
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.skew import hot_keys_among, salted_join
+from tallyhouse.operators.skew import outsized_keys_among, salted_join
 from tallyhouse.session import materialize
 
 _VOTES_AT_ONCE = 1 << 16
@@ -68,8 +68,9 @@ def near_duplicate_groups(
     Repeated rows stay, in one group; a null id counts as the largest. Other columns are dropped.
     """
     rows = _fingerprints(docs, simhash, id_column, text)
-    groups = _groups(rows, simhash)
-    much_copied = hot_keys_among(groups, ["fingerprint"], F.col("n_rows"))
+    distinct = _distinct(rows)
+    much_copied = outsized_keys_among(distinct, ["fingerprint"], F.col("n_rows"))
+    groups = _groups(distinct, simhash)
     labelled = salted_join(rows, groups, ["fingerprint"], row_id="key", hot=much_copied)
     return labelled.select(
         F.col("key.id").alias(id_column), "fingerprint", F.col("first.id").alias("component_id")
@@ -81,10 +82,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, that of the smallest id, of each of ``near_duplicate_groups``."""
     key = unused_name(docs, "key")
-    groups = _groups(_fingerprints(docs, simhash, id_column, text), simhash)
+    groups = _groups(_distinct(_fingerprints(docs, simhash, id_column, text)), simhash)
     keyed = docs.withColumn(key, row_key(id_column, text))
-    firsts = keyed.join(groups.select(F.col("first").alias(key)), key, "left_semi")
-    return firsts.dropDuplicates([key]).drop(key)
+    firsts = groups.where(F.col("own") == F.col("first")).select(F.col("own").alias(key))
+    return keyed.join(firsts, key).dropDuplicates([key]).drop(key)
 
 
 def _fingerprints(docs: DataFrame, simhash: SimHash, id_column: str, text: str) -> DataFrame:
@@ -94,18 +95,22 @@ def _fingerprints(docs: DataFrame, simhash: SimHash, id_column: str, text: str)
     return materialize(docs.select(key.alias("key"), fingerprint.alias("fingerprint")))
 
 
-def _groups(rows: DataFrame, simhash: SimHash) -> DataFrame:
-    """Per fingerprint: ``n_rows``, and the key of the ``first`` row of its whole component."""
-    distinct = materialize(
+def _distinct(rows: DataFrame) -> DataFrame:
+    return materialize(
         rows.groupBy("fingerprint").agg(F.min("key").alias("own"), F.count("*").alias("n_rows"))
     )
+
+
+def _groups(distinct: DataFrame, simhash: SimHash) -> DataFrame:
+    """Per fingerprint, the key of the ``first`` row of its whole component."""
     roots = connected_components(link_fingerprints(distinct.select("fingerprint"), simhash))
     linked = materialize(distinct.join(roots.toDF("fingerprint", "root"), "fingerprint"))
-    firsts = linked.groupBy("root").agg(F.min("own").alias("first"))
-    led = salted_join(linked.select("fingerprint", "root"), firsts, ["root"], row_id="fingerprint")
-    return distinct.join(led, "fingerprint", "left").select(
-        "fingerprint", "n_rows", F.coalesce("first", "own").alias("first")
-    )
+    firsts = linked.groupBy("root").agg(F.min("own").alias("first"), F.count("*").alias("size"))
+    large = outsized_keys_among(firsts, ["root"], F.col("size"))
+    members = linked.select("fingerprint", "root")
+    led = salted_join(members, firsts, ["root"], row_id="fingerprint", hot=large)
+    first = F.coalesce("first", "own").alias("first")
+    return distinct.join(led, "fingerprint", "left").select("fingerprint", "own", first)
 
 
 def link_fingerprints(prints: DataFrame, simhash: SimHash) -> DataFrame:
