@@ -73,11 +73,15 @@ def outside(content: Column, runs: Column) -> Column:
 
 
 def row_key(id_column: str, *content: Column | str) -> Column:
-    """A key that tells rows apart even where ids repeat or are null. It sorts by id, nulls last."""
+    """A key that tells rows apart even where ids repeat or are null. It sorts by id, nulls last.
+
+    Its fields are nullable, as they are once written. Otherwise a join with written keys would cast
+    it, and whatever groups by it next would shuffle the rows again.
+    """
     return F.struct(
-        F.col(id_column).isNull().alias("lacks_id"),
+        F.when(F.col(id_column).isNull(), True).alias("lacks_id"),
         F.col(id_column).alias("id"),
-        F.xxhash64(*content).alias("content"),
+        F.nullif(F.xxhash64(*content), F.lit(0)).alias("content"),
     )
 
 
