@@ -13,10 +13,8 @@ hold across blocks.
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterator
-from contextlib import ExitStack
 from dataclasses import replace
 
 import numpy as np
@@ -42,9 +40,6 @@ _STRINGS = "block int, symbols binary"
 _ALPHABET = 257
 _PASSAGE_ORDER = [("key", "ascending"), ("offset", "ascending")]
 
-# Suffixes with different first bytes cannot match, so the last and largest merge is done in parts.
-_MERGE_PASSES = 2
-
 # Suffixes that matter up to this many symbols are sorted by those, without further recursion.
 _DIRECT_SYMBOLS = 6
 
@@ -86,20 +81,12 @@ def repeated_windows(strings: DataFrame, length: int, min_block_size: int) -> Da
         end = start + np.diff(firsts, append=len(offsets)) + length - 1
         return pa.table({"key": members["key"].take(owners[firsts]), "start": start, "end": end})
 
-    with ExitStack() as scratch:
-
-        def keep(df: DataFrame) -> DataFrame:
-            return scratch.enter_context(ScratchTable(df))
-
-        with ScratchTable(text.spread(dealt, "block").applyInArrow(join_up, _STRINGS)) as rows:
-            ranked = scratch.enter_context(rank_samples(replace(text, rows=rows), length))
-        passes = [
-            keep(grade_in_order(replace(text, rows=ranked), _neighbour_check(length, part)))
-            for part in range(_MERGE_PASSES)
-        ]
-        answers = text.spread(functools.reduce(DataFrame.union, passes), "block")
+    with ScratchTable(text.spread(dealt, "block").applyInArrow(join_up, _STRINGS)) as rows:
+        ranked = rank_samples(replace(text, rows=rows), length)
+    with ranked as rows:
+        answers = grade_in_order(replace(text, rows=rows), _neighbour_check(length))
         members = dealt.select("block", "key", "offset", F.length("content").alias("size"))
-        both = text.spread(members, "block").cogroup(answers)
+        both = text.spread(members, "block").cogroup(text.spread(answers, "block"))
         return materialize(both.applyInArrow(locate, "key binary, start long, end long"))
 
 
@@ -113,15 +100,14 @@ def rank_samples(level: Blocks, length: int, symbol_bytes: int = 1) -> ScratchTa
     else:
         with strings:
             sort, strings = _MERGE, rank_samples(deeper, length, 3 * symbol_bytes)
-    with strings as rows:
-        merged = ScratchTable(grade_in_order(replace(deeper, rows=rows), sort))
 
     def attach(own: pa.Table, answers: pa.Table) -> pa.Table:
         ((_, block),) = each_block(own.to_batches())
         ranks = gather_grades(answers, 2 * _half(block))
         return own.append_column("ranks", [[pack([ranks])]])
 
-    with merged as answers:
+    with strings as rows:
+        answers = grade_in_order(replace(deeper, rows=rows), sort)
         both = level.spread(level.rows, "block").cogroup(level.spread(answers, "block"))
         return ScratchTable(both.applyInArrow(attach, f"{_STRINGS}, ranks binary"))
 
@@ -239,13 +225,9 @@ def _direct_sort(n_symbols: int) -> Sort:
     return Sort(_wanted, describe, _by_values, _places)
 
 
-def _neighbour_check(length: int, part: int) -> Sort:
+def _neighbour_check(length: int) -> Sort:
     """The merge of the bytes' own suffixes, which grades those that begin like a neighbour."""
 
-    def select(block: Block) -> np.ndarray:
-        symbols, wanted = block["symbols"]
-        return np.flatnonzero(wanted & (symbols % _MERGE_PASSES == part))
-
     def describe(block: Block, offsets: np.ndarray) -> list[np.ndarray]:
         digests = _prefix_digests(block["symbols"][0], offsets, length)
         return [*_suffix_keys(block, offsets), digests]
@@ -256,7 +238,7 @@ def _neighbour_check(length: int, part: int) -> Sort:
         grades[matches] = grades[matches - 1] = 0
         return grades
 
-    return Sort(select, describe, _suffix_order, grade)
+    return Sort(_wanted, describe, _suffix_order, grade)
 
 
 def _prefix_digests(symbols: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:

@@ -41,11 +41,10 @@ def remove_repeated_strings(
     )
     with releasing_shuffles(docs.sparkSession):
         # Copies of a whole text are sorted once. They go in full, if they are long enough.
-        with ScratchTable(copies) as texts:
+        with ScratchTable(copies.withColumn("end", F.length("content"))) as texts:
             much_copied = hot_keys_among(texts.withColumnRenamed("key", key), [key], F.col("n"))
-            size = F.length("content")
-            copied = texts.where((F.col("n") > 1) & (size >= min_bytes))
-            in_full = materialize(copied.select("key", F.lit(0).alias("start"), size.alias("end")))
+            copied = texts.where((F.col("n") > 1) & (F.col("end") >= min_bytes))
+            in_full = materialize(copied.select("key", F.lit(0).alias("start"), "end"))
             suspects = suspect_passages(texts, min_bytes)
         with suspects as passages:
             runs = repeated_windows(passages, min_bytes, block_size).union(in_full)
