@@ -83,6 +83,9 @@ class Normalizer:
         if self._squeeze_spaces:
             data, origin = self._squeeze(data, origin)
             is_blank = len(data) == 0
+            if is_blank and self._space_last:
+                # A closing space follows anything but spaces, even what the rules erased.
+                is_blank = set(replaced[1::2]) <= {b" "} and not b"".join(replaced).strip(b" ")
         if self._add_space and not is_blank:
             at = len(data) if self._space_last else 0
             data = np.concatenate([data[:at], np.uint8([_SPACE]), data[at:]])
@@ -93,7 +96,7 @@ class Normalizer:
         return data.tobytes().replace(b" ", SPACE_MARK), origin.repeat(widths)
 
     def _replace(self, text: bytes) -> Iterator[tuple[bytes, np.ndarray]]:
-        """Stretches of output with their origins. A replacement stems from where it began."""
+        """Kept stretches and replacements in turn, with origins. The latter's is their start."""
         done = 0
         if self._replaces:
             data = np.frombuffer(text + b"\0", np.uint8)
@@ -109,9 +112,11 @@ class Normalizer:
         return (symbol.end(), symbol[0]) if symbol else self._rules.longest_match(text, start)
 
     def _squeeze(self, data: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Drop spaces at either end and after another space."""
+        """Drop spaces at either end, and keep of a run only those that stem from its start."""
         is_space = data == _SPACE
-        kept = ~(is_space & np.append(True, is_space)[:-1])
+        opens_run = is_space & ~np.append(True, is_space)[:-1]
+        run_origin = np.maximum.accumulate(np.where(opens_run, origin[:-1], -1))
+        kept = ~is_space | (origin[:-1] == run_origin)
         data, origin = data[kept], origin[np.append(kept, True)]
         content, end = data.tobytes(), len(data)
         while content.endswith((b" ", SPACE_MARK) if self._mark_spaces else b" ", 0, end):

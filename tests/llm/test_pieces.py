@@ -25,12 +25,40 @@ def plain():
     return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
 
 
+def field(number, content):
+    """A protocol-buffer field of bytes. Appended to a model, it adds to or overrides its parts."""
+    size = [len(content) & 0x7F | 0x80, len(content) >> 7 & 0x7F | 0x80, len(content) >> 14]
+    return bytes([number << 3 | 2, *size]) + content
+
+
+def user_symbols(*symbols):
+    return b"".join(field(1, field(1, symbol.encode()) + b"\x18\x04") for symbol in symbols)
+
+
+# The trainer's setting that puts the space mark after a word instead of before it.
+SPACE_LAST = field(2, b"\xc0\x01\x01")
+
+# A made-up vocabulary without byte pieces, so that most characters are unknown to it.
+TINY_MODEL = field(1, field(1, b"<unk>") + b"\x18\x02") + b"".join(
+    field(1, field(1, piece.encode())) for piece in ("▁", "a", "▁a", "The", "é", "1", "f", "i")
+)
+
+
 def with_rules(model, rule_name, **flags):
     """The same vocabulary behind one of the library's built-in character maps."""
     normalizer = SentencePieceNormalizer(rule_name=rule_name, escape_whitespaces=True, **flags)
-    spec = normalizer.serialized_normalizer_spec()
-    size = [len(spec) & 0x7F | 0x80, len(spec) >> 7 & 0x7F | 0x80, len(spec) >> 14]
-    return model + bytes([3 << 3 | 2, *size]) + spec
+    return model + field(3, normalizer.serialized_normalizer_spec())
+
+
+def covered_texts(serialized):
+    """Random texts, each with what its pieces span. Their ids must be the library's."""
+    model, library = PieceModel(serialized), SentencePieceProcessor(model_proto=serialized)
+    rng = random.Random(0)
+    for _ in range(2_000):
+        text = "".join(rng.choices(FRAGMENTS, k=rng.randint(0, 8)))
+        ids, starts, ends = model.encode(text.encode())
+        assert ids.tolist() == library.encode(text), ascii(text)
+        yield text, "".join(text.encode()[a:b].decode() for a, b in zip(starts, ends, strict=True))
 
 
 def surfaces(model, text):
@@ -61,16 +89,28 @@ def test_sample_matches_the_library(spark, sample_dir, plain):
 def test_random_texts_match_the_library_and_spans_tile(plain, rules, add_space, squeeze):
     flags = {"add_dummy_prefix": add_space, "remove_extra_whitespaces": squeeze}
     serialized = with_rules(plain, rules, **flags) if rules else plain
-    model, library = PieceModel(serialized), SentencePieceProcessor(model_proto=serialized)
-    rng = random.Random(0)
-    for _ in range(2_000):
-        text = "".join(rng.choices(FRAGMENTS, k=rng.randint(0, 8)))
-        ids, starts, ends = model.encode(text.encode())
-        assert ids.tolist() == library.encode(text), ascii(text)
-        covered = "".join(text.encode()[a:b].decode() for a, b in zip(starts, ends, strict=True))
+    for text, covered in covered_texts(serialized):
         assert covered in text if rules else covered == text
 
 
+@pytest.mark.parametrize("squeeze", [False, True])
+@pytest.mark.parametrize(
+    "option",
+    [user_symbols("ﬁ12", "Ⅷ", "Ⅷa"), user_symbols("a  ", "  The", "12   "), SPACE_LAST],
+    ids=["user_symbols", "user_symbols_with_spaces", "space_last"],
+)
+def test_model_options_match_the_library(plain, option, squeeze):
+    flags = {"add_dummy_prefix": True, "remove_extra_whitespaces": squeeze}
+    for text, covered in covered_texts(with_rules(plain + option, "nmt_nfkc", **flags)):
+        assert covered in text
+
+
+def test_a_run_of_unknown_characters_is_one_piece():
+    assert surfaces(TINY_MODEL, "a 😀🫠é") == ["a", " ", "😀🫠", "é"]
+    for text, covered in covered_texts(TINY_MODEL):
+        assert covered in text
+
+
 def test_spans_point_into_the_original_text(plain):
     assert surfaces(plain, "Hello  é🫠") == ["Hello", " ", " é", "", "", "", "🫠"]
     folding = with_rules(plain, "nmt_nfkc", add_dummy_prefix=True, remove_extra_whitespaces=True)
