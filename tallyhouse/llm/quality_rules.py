@@ -41,7 +41,11 @@ class QualityLimits:
         max_char_distance: the farthest that the character classes may be from the language's.
         odd_chars: that limit is widened by what this many foreign characters would add to the
             divergence, so that a phone number does not condemn a short text.
-        max_word_distance: the farthest that the common words may be from the language's.
+        max_word_fraction: the farthest that the common words may be from the language's, as a
+            fraction of the distance of a text that has none of them.
+        odd_words: that limit is widened likewise, so it falls as a text grows and chance evens out.
+        common_shortfall: however wide its limit, a text fails if one of its length usually has this
+            many times as many common words. None counts as one, so chance alone seldom fails it.
         min_chars_to_compare, min_words_to_compare: a shorter text's histogram is mostly chance,
             so that distance is not held against it.
         min_reference_docs: a language with fewer documents behind its reference rejects none.
@@ -51,9 +55,11 @@ class QualityLimits:
     max_repeat_percent: int = 30
     max_char_distance: float = 0.16
     odd_chars: int = 40
-    max_word_distance: float = 0.38
+    max_word_fraction: float = 0.7
+    odd_words: int = 7
+    common_shortfall: int = 8
     min_chars_to_compare: int = 200
-    min_words_to_compare: int = 80
+    min_words_to_compare: int = 40
     min_reference_docs: int = 10
 
 
@@ -116,30 +122,38 @@ def judge_documents(
     - ``n_words``, ``word_chars`` (code points in words) and ``n_symbols``;
     - ``n_dup_lines``: lines with a word that equal an earlier line;
     - ``n_repeat_words``: words in an 8-word window that the text holds twice or more;
+    - ``n_common``: words that are common ones of its language; null without an adequate reference;
     - ``base_failed``: whether it is too short or too repetitive;
     - ``char_distance`` and ``word_distance``: null if the text is too short to compare, or if its
       language is null or has no adequate reference;
-    - ``kept``: true unless it failed the base rules or a distance is beyond its limit.
+    - ``kept``: true unless it failed the base rules, a distance is beyond its limit, or it has far
+      too few common words for its length.
 
     A null text is empty, and so fails. Rows are judged one by one, whole, and repeated ones alike.
     """
     name = unused_name(docs, "reference")
     usable = references.where(F.col("n_docs") >= limits.min_reference_docs)
-    usable = usable.select(F.struct("*").alias(name))
+    usable = _with_foreign_distance(usable).select(F.struct("*").alias(name))
     n_bytes = usable.agg(F.sum(F.octet_length(F.to_json(name)))).first()[0] or 0
     lookup = F.broadcast(usable) if n_bytes <= _BROADCAST_BYTES else usable
     paired = docs.join(lookup, F.col(language) == F.col(name)["language"], "left")
     measures = _measures(or_empty(text), F.col(name), limits)
-    verdict = let(measures, lambda m: _with_verdict(m, F.length(text), limits))
+    verdict = let(measures, lambda m: _with_verdict(m, F.length(text), F.col(name), limits))
     return with_fields(paired, verdict).drop(name)
 
 
+def _with_foreign_distance(references: DataFrame) -> DataFrame:
+    """Add the share of all common words together, and the distance of a text that has none."""
+    others = F.element_at("word_shares", -1)
+    distance = jensen_shannon(F.lit([0.0, 1.0]), F.array(1 - others, others))
+    return references.withColumns({"common_share": 1 - others, "foreign_distance": distance})
+
+
 def _measures(text: Column, reference: Column, limits: QualityLimits) -> Column:
-    def measured(tokens: Column, classes: Column) -> Column:
+    def measured(tokens: Column, classes: Column, common: Column) -> Column:
         n_words, n_chars = F.size(tokens).cast("long"), _total(classes)
         count_of = {name: classes[i] for i, name in enumerate(_CLASSES)}
         char_distance = jensen_shannon(_shares(classes), reference.class_shares)
-        common = _occurrences(reference.common_words, tokens).cast("array<long>")
         word_shares = _shares(_with_remainder(common, n_words))
         word_distance = jensen_shannon(word_shares, reference.word_shares)
         return F.struct(
@@ -148,25 +162,39 @@ def _measures(text: Column, reference: Column, limits: QualityLimits) -> Column:
             count_of["symbol"].cast("long").alias("n_symbols"),
             _n_duplicate_lines(text).cast("long").alias("n_dup_lines"),
             _n_repeat_words(tokens).cast("long").alias("n_repeat_words"),
+            _total(common).cast("long").alias("n_common"),
             F.when(n_chars >= limits.min_chars_to_compare, char_distance).alias("char_distance"),
             F.when(n_words >= limits.min_words_to_compare, word_distance).alias("word_distance"),
         )
 
-    return let(words(text), lambda w: let(_class_counts(text), lambda c: measured(w, c)))
+    def counted(tokens: Column, classes: Column) -> Column:
+        common = _occurrences(reference.common_words, tokens).cast("array<long>")
+        return let(common, lambda counts: measured(tokens, classes, counts))
+
+    return let(words(text), lambda w: let(_class_counts(text), lambda c: counted(w, c)))
 
 
-def _with_verdict(measures: Column, n_chars: Column, limits: QualityLimits) -> Column:
+def _with_verdict(
+    measures: Column, n_chars: Column, reference: Column, limits: QualityLimits
+) -> Column:
     base_failed = (measures.n_words < limits.min_words) | (
         100 * measures.n_repeat_words > limits.max_repeat_percent * measures.n_words
     )
     allowance = F.try_divide(F.lit(limits.odd_chars / 2), n_chars)
-    diverges = (measures.char_distance > F.sqrt(limits.max_char_distance**2 + allowance)) | (
-        measures.word_distance > limits.max_word_distance
-    )
+    chars_diverge = measures.char_distance > F.sqrt(limits.max_char_distance**2 + allowance)
+    diverges = chars_diverge | _words_diverge(measures, reference, limits)
     kept = ~base_failed & ~F.coalesce(diverges, F.lit(False))
     return measures.withField("base_failed", base_failed).withField("kept", kept)
 
 
+def _words_diverge(measures: Column, reference: Column, limits: QualityLimits) -> Column:
+    allowance = F.try_divide(F.lit(limits.odd_words / 2), measures.n_words)
+    limit = F.sqrt((limits.max_word_fraction * reference.foreign_distance) ** 2 + allowance)
+    n_expected = measures.n_words * reference.common_share
+    too_few = limits.common_shortfall * F.greatest(measures.n_common, F.lit(1)) <= n_expected
+    return measures.word_distance.isNotNull() & ((measures.word_distance > limit) | too_few)
+
+
 def jensen_shannon(p: Column, q: Column) -> Column:
     """The Jensen-Shannon distance, in base 2, of two arrays of shares; null if either is."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import random
 import re
 from collections import Counter
@@ -85,6 +86,50 @@ def test_each_distance_rejects_only_where_it_can_tell(spark, references):
     assert kept == [(i, case[2]) for i, case in enumerate(cases)]
 
 
+def test_scrambled_and_mislabelled_sample_texts_are_rejected(spark, sample_dir):
+    learned = language_references(queries.read_table(spark, sample_dir, "documents"))
+    clean = {row["doc_id"] for row in stored(sample_dir, "labels") if row["quality"] == 1}
+    cases = []
+    for doc in stored(sample_dir, "documents"):
+        text, lang = doc["text"], doc["lang"]
+        if doc["doc_id"] in clean and lang and len(words_of(text)) >= 40:
+            # The scrambled texts and the wrong languages are made up for the test.
+            cases += [("clean", text, lang), ("scrambled", codecs.encode(text, "rot13"), lang)]
+            cases += [("mislabelled", text, "de" if lang == "en" else "en")]
+    judged = judge_documents(frame(spark, cases, "kind string, text string, lang string"), learned)
+    kept, n_each = Counter(kind for (kind,) in rows(judged.where("kept"), "kind")), len(cases) / 3
+    assert n_each > 100
+    assert kept["scrambled"] == 0
+    assert kept["mislabelled"] <= 0.01 * n_each
+    assert kept["clean"] >= 0.99 * n_each
+
+
+def test_the_word_limit_follows_the_length_and_the_language(spark):
+    # The languages and their texts are made up: "the" is the one common word of both.
+    def text(n_words, n_common):
+        words = [word for word in prose(3, 2_000).split() if len(word) > 5][:n_words]
+        words[: 4 * n_common : 4] = ["the"] * n_common
+        return " ".join(words)
+
+    usual = [(text(400, 100), "often"), (text(400, 20), "seldom")] * 10
+    learned = language_references(frame(spark, usual, "text string, lang string"), n_common_words=1)
+    cases = [
+        (text(39, 0), "often", True),
+        (text(40, 0), "often", False),
+        (text(50, 1), "often", False),
+        (text(60, 2), "often", True),
+        (text(600, 20), "often", False),
+        (text(500, 10), "often", False),
+        (text(500, 100), "often", True),
+        (text(40, 0), "seldom", True),
+        (text(500, 10), "seldom", True),
+        (text(500, 0), "seldom", False),
+    ]
+    docs = frame(spark, [(i, *case[:2], None, None) for i, case in enumerate(cases)], DOCUMENTS)
+    kept = sorted_rows(judge_documents(docs, learned), "doc_id", "kept")
+    assert kept == [(i, case[2]) for i, case in enumerate(cases)]
+
+
 def test_references_ignore_a_minority_of_junk(spark):
     docs = documents(spark, ["aa b", "aa b", "aa b", "####", None, " "])
     assert rows(language_references(docs, n_common_words=1)) == [
