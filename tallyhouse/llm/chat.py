@@ -44,6 +44,9 @@ class BracketTemplate:
     So no control string occurs in the output except where the template put it.
     """
 
+    # A subclass whose turns depend on one another must set this to False.
+    independent_of_history = True
+
     _BEGIN = "<s>"
     _MARKS = {
         "system": ("[SYS]", "[/SYS]"),
@@ -88,9 +91,14 @@ def format_conversations(
 ) -> DataFrame:
     """Render the rows ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    Returns a row per ``conv_id`` and ``part``, numbered from 0, of at most ``part_turns`` turns, so
-    that no row or task grows with a conversation. A later part is rendered after the two turns
-    before it, which are then cut off; the parts' texts put end to end are the conversation.
+    Returns a row per ``conv_id`` and ``part``, numbered from 0; the parts' texts put end to end are
+    the conversation. By default there is one part, rendered from the conversation's true prefixes.
+    It must fit in one task's memory, and takes time that grows with the square of its turns.
+
+    A template may set the attribute ``independent_of_history`` to promise that a turn's rendering
+    depends neither on its position, nor on later turns, nor on any but the two before it. That is
+    not checked. Only then are parts at most ``part_turns`` turns, so that no row or task grows with
+    a conversation: a later part is rendered after the two turns before it, which are then cut off.
 
     - ``text``: the formatted text;
     - ``turns``: per turn its ``role``, its span ``start`` to ``end`` and that of its own text,
@@ -109,9 +117,11 @@ def format_conversations(
     )
     order = [F.col("turn").isNull(), "turn", "role", "text"]
     numbered = scan_in_order(rows, ["conv_id"], order, {"number": row_number()})
-    own_part, next_part = (
-        F.floor((F.col("number") - 1 + ahead) / part_turns) for ahead in (0, _CONTEXT_TURNS)
-    )
+    own_part = next_part = F.lit(0).cast("long")
+    if getattr(template, "independent_of_history", False):
+        own_part, next_part = (
+            F.floor((F.col("number") - 1 + ahead) / part_turns) for ahead in (0, _CONTEXT_TURNS)
+        )
     dealt = numbered.withColumn("part", F.explode(F.sequence(own_part, next_part)))
     message = F.struct("number", (F.col("part") != own_part).alias("is_context"), "role", "text")
     parts = (

@@ -22,6 +22,7 @@ DIALOGUE = [
     (1, 2, "user", "b"),
     (1, 3, "assistant", "assistant"),
 ]
+LONG_DIALOGUE = [(1, i, ("user", "assistant")[i % 2], f"text {i}") for i in range(140)]
 FRAGMENTS = ["[", "]", "INST", "[/INST]", "</s>", "<", "s>", "\\", "[ROLE]", "[TEXT]", "\n", "é"]
 awkward = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
@@ -78,11 +79,13 @@ def test_spans_worked_by_hand(spark):
     ]
 
 
+@pytest.mark.parametrize("independent", [False, True])
 @pytest.mark.parametrize("part_turns", [2, 3, 64])
-def test_an_unknown_template_that_trims(spark, part_turns):
+def test_an_unknown_template_that_trims(spark, part_turns, independent):
     def template(messages):
         return "START" + "".join(f"<|{role}|>\n{text.strip()}<|end|>\n" for role, text in messages)
 
+    template.independent_of_history = independent
     formatted = format_conversations(frame(spark, DIALOGUE, TURNS), template, part_turns=part_turns)
     parts = rows(formatted.where("not rewrites_history").orderBy("part"), "text", "loss_spans")
     assert "".join(text for text, _ in parts) == template([row[2:] for row in DIALOGUE])
@@ -98,3 +101,30 @@ def test_a_template_that_drops_earlier_reasoning_is_detected(spark):
     assert sorted_rows(formatted, "rewrites_history") == [(True,)]
     assert rows(formatted, "turns.text_start") == [([0, None, 7, 9],)]
     assert loss_texts(rows(formatted, "text", "loss_spans")) == ["assistant"]
+
+
+def test_a_long_conversation_is_rendered_from_its_true_prefixes(either):
+    def template(messages):
+        return "".join(f"{n} {role}: {text}\n" for n, (role, text) in enumerate(messages))
+
+    formatted = format_conversations(frame(either, LONG_DIALOGUE, TURNS), template)
+    parts = rows(formatted.orderBy("part"), "text", "loss_spans")
+    assert "".join(text for text, _ in parts) == template([row[2:] for row in LONG_DIALOGUE])
+    assert loss_texts(parts) == [row[3] for row in LONG_DIALOGUE[1::2]]
+
+
+def test_a_late_rewrite_of_the_first_turn_is_detected(spark):
+    def template(messages):
+        texts = [text for _, text in messages]
+        return "".join(f"{text};" for text in (texts[1:] if "text 100" in texts else texts))
+
+    formatted = format_conversations(frame(spark, LONG_DIALOGUE, TURNS), template)
+    whole = template([row[2:] for row in LONG_DIALOGUE])
+    assert rows(formatted, "text", "rewrites_history") == [(whole, True)]
+
+
+def test_a_template_independent_of_history_is_rendered_in_parts(spark):
+    formatted = format_conversations(frame(spark, LONG_DIALOGUE, TURNS), BracketTemplate())
+    texts, turns = zip(*rows(formatted.orderBy("part"), "text", "turns"), strict=True)
+    assert list(map(len, turns)) == [64, 64, 12]
+    assert "".join(texts) == BracketTemplate()([row[2:] for row in LONG_DIALOGUE])
