@@ -56,6 +56,8 @@ class ReportOptions:
         status_labels: the label of each CRM status code.
         strict_ids: fail on a malformed company id instead of quarantining its row.
         publish_format: the file format of the published tables.
+        csv_compression: the codec of the CSV reports, or ``none``. By default they are plain,
+            except that scheduled runs use ``gzip``.
     """
 
     run_date: date = DEFAULT_RUN_DATE
@@ -65,6 +67,7 @@ class ReportOptions:
     status_labels: Mapping[str, str] = field(default_factory=CRM_STATUS_LABELS.copy)
     strict_ids: bool = False
     publish_format: str = "parquet"
+    csv_compression: str | None = None
 
 
 class Reports:
@@ -203,7 +206,9 @@ class Reports:
                 saved = delivery.write(report, f"saved/{name}")
                 if csv:
                     rows = delivery.preview(saved)
-                    delivery.write(rows.orderBy(*order) if order else rows, f"csv/{name}", "csv")
+                    rows = rows.orderBy(*order) if order else rows
+                    codec = self.options.csv_compression
+                    delivery.write(rows, f"csv/{name}", "csv", compression=codec)
                 return saved
 
             set_aside = [

@@ -87,8 +87,11 @@ def run_scheduled(
 ) -> RunOutcome:
     """Merge a delivery, then produce and publish all reports from the whole store.
 
-    The run's final status is logged like that of any other, also if the merge fails.
+    The run's final status is logged like that of any other, also if the merge fails. Every run
+    writes the reports anew and keeps those it replaces, so their CSV files are gzipped unless
+    ``options`` say otherwise.
     """
-    options = replace(options or ReportOptions(), run_date=run_date)
+    options = options or ReportOptions()
+    options = replace(options, run_date=run_date, csv_compression=options.csv_compression or "gzip")
     merge = partial(store.merge, delivery)
     return run_reporting(store.extract, store.folder, options, refresh=merge)

@@ -22,7 +22,9 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tallyhouse import filesystem
 from tallyhouse.functions.money import or_zero
+from tallyhouse.operators.membership import with_keys, without_keys
 from tallyhouse.session import literal_table, materialize
+from tallyhouse.sinks.files import PARQUET_CODEC
 
 NO_VERSION = -1
 
@@ -76,9 +78,11 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows that match ``wanted``, a table of leading keys. No other range is opened.
 
-        ``wanted`` is read twice, so it should be cheap to compute.
+        ``wanted`` is read three times, so it should be cheap to compute.
         """
         rows = _live(self._overlay(version, self._ranges_of(wanted)))
+        if self.range_digits:
+            return with_keys(rows, wanted)
         return rows.join(wanted, wanted.columns, "left_semi")
 
     def changes_since(self, version: int) -> DataFrame:
@@ -96,7 +100,8 @@ class KeyedTable:
 
     def snapshot(self) -> None:
         """Write the current rows out in full. No folder numbered below is needed any more."""
-        self.replace(self.read())
+        rows = self._marked(self.read())
+        self._write(rows, _SNAPSHOT, self._number(None), gather=self._is_scattered(rows))
 
     def upsert(
         self, rows: DataFrame, delete: Column | None = None, version: int | None = None
@@ -182,12 +187,24 @@ class KeyedTable:
             return literal_table(self.spark, [], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+    def _is_scattered(self, rows: DataFrame) -> bool:
+        """Whether writing rows where they lie would cut their ranges into many small files."""
+        if not self.range_digits:
+            return False
+        files = rows.select(F.spark_partition_id().alias("task"), self._range().alias(_RANGE))
+        # Rows in key order give at most one file per task and one more per range.
+        in_order = F.count_distinct("task") + F.count_distinct(_RANGE)
+        return files.distinct().agg(F.count("*") > 2 * in_order).first()[0]
+
+    def _write(self, rows: DataFrame, kind: str, version: int, gather: bool = True) -> None:
         writer = rows.write
         if self.range_digits and kind != _CHANGES:
-            ranged = rows.withColumn(_RANGE, self._range()).hint("rebalance", F.col(_RANGE))
+            ranged = rows.withColumn(_RANGE, self._range())
+            if gather:
+                ranged = ranged.hint("rebalance", F.col(_RANGE))
             writer = ranged.sortWithinPartitions(_RANGE, *self.keys).write.partitionBy(_RANGE)
-        writer.parquet(filesystem.make_room(self.spark, self.path, _name(kind, version)))
+        folder = filesystem.make_room(self.spark, self.path, _name(kind, version))
+        writer.parquet(folder, compression=PARQUET_CODEC)
 
     def _writes(self) -> list[tuple[str, int]]:
         names = filesystem.committed_children(self.spark, self.path)
@@ -212,7 +229,11 @@ class KeyedTable:
         if not changes:
             return rows
         latest = self._within(self._latest(changes), ranges)
-        untouched = rows.join(latest.select(*self.keys), list(self.keys), "left_anti")
+        changed = self._load(*(_name(_CHANGES, n) for n in changes)).select(*self.keys)
+        if self.range_digits:
+            untouched = without_keys(rows, self._within(changed, ranges))
+        else:
+            untouched = rows.join(changed, list(self.keys), "left_anti")
         return latest.unionByName(untouched)
 
     def _settled(self, writes: Sequence[tuple[str, int]], ranges: set[str] | None) -> DataFrame:

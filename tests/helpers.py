@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import pyarrow as pa
@@ -60,6 +61,16 @@ def ranges_read(df: DataFrame) -> set[str]:
     return set(re.findall(r"id_range=(\w+)", " ".join(df.inputFiles())))
 
 
+def rows_shuffled(df: DataFrame) -> float:
+    """Run a plan, and count to three digits the rows that crossed its shuffles."""
+    df.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())
+    assert counts
+    return sum(map(float, counts))
+
+
 @contextmanager
 def unreadable(folder: Path, pattern: str) -> Iterator[None]:
     """Corrupt the matching files for the length of a block, so that any read of them fails."""
